@@ -1,0 +1,78 @@
+"""The steps of cleaning a delivery, and their results."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmart.jobs.clean import quarantine_rejects
+from reelmart.operators.frames import decimals_as_doubles
+from reelmart.plans import cleaning, rejects
+from reelmart.sources.batches import batch_records, report_unreadable_batches
+from reelmart.sources.delivery import Delivery
+from reelmart.storage.scratch import scratch_folder
+
+
+def read_budget_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of the batch files. Bad lines are skipped; unreadable files are skipped and logged."""
+    lines = Delivery(spark, data_dir).batch_lines
+    report_unreadable_batches(lines)
+    return decimals_as_doubles(batch_records(lines))
+
+
+def dedup_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first record of each id, and of those the first of each title."""
+    return decimals_as_doubles(_deduplicated(Delivery(spark, data_dir)))
+
+
+def fill_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated movies that have a date of their own, or get one from the title search."""
+    delivery = Delivery(spark, data_dir)
+    filled = cleaning.fill_release_dates(_deduplicated(delivery), delivery.search_hits)
+    return decimals_as_doubles(filled.filter("release_date IS NOT NULL"))
+
+
+def fill_zero_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money of the deduplicated movies after the batch files replaced zeros, and what changed."""
+    delivery = Delivery(spark, data_dir)
+    money = _deduplicated(delivery).select("id", "budget", "revenue")
+    return decimals_as_doubles(cleaning.fill_zero_money(money, delivery.batch_lines))
+
+
+def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned movies: unique, dated and with plausible money."""
+    return decimals_as_doubles(cleaning.clean_movies(Delivery(spark, data_dir)))
+
+
+def clean_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct, informative detail rows of the cleaned movies."""
+    delivery = Delivery(spark, data_dir)
+    return cleaning.clean_details(delivery.details, cleaning.clean_movies(delivery))
+
+
+def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct, flat rating documents of the cleaned movies."""
+    delivery = Delivery(spark, data_dir)
+    return cleaning.clean_ratings(delivery.ratings, cleaning.clean_movies(delivery))
+
+
+def wide_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned layer as one flat table, for exploration."""
+    return decimals_as_doubles(cleaning.wide_movies(Delivery(spark, data_dir)))
+
+
+def overlay_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each id's records laid over one another, later values winning field by field."""
+    return decimals_as_doubles(cleaning.overlay_corrections(Delivery(spark, data_dir).movies))
+
+
+def movie_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine: each raw record that cleaning removes, with the reason."""
+    return quarantine_rejects(Delivery(spark, data_dir), scratch_folder(spark))
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each cleaning step keeps and removes."""
+    return rejects.cleaning_funnel(Delivery(spark, data_dir))
+
+
+def _deduplicated(delivery: Delivery) -> DataFrame:
+    movies = cleaning.deduplicate(cleaning.typed_movies(delivery.movies))
+    return movies.select("id", "line_no", "title", "release_date", "budget", "revenue")

@@ -1,0 +1,59 @@
+"""Trial runs of the whole jobs. Each returns figures measured on what it wrote."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmart.jobs import clean, daily, enrich, export, load, model, report
+from reelmart.operators.frames import decimals_as_doubles
+from reelmart.plans.star import delivered_star
+from reelmart.queries.merges import trial_warehouse
+from reelmart.sources.delivery import Delivery
+from reelmart.sources.warehouse import Warehouse
+from reelmart.storage.scratch import scratch_folder
+
+
+def clean_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned layer. Returns the rows delivered, kept and removed per dataset."""
+    delivery = Delivery(spark, data_dir)
+    return clean.cleaning_summary(delivery, clean.clean_delivery(delivery, scratch_folder(spark)))
+
+
+def star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned layer, and from it the star. Returns the rows and keys of each table."""
+    delivery, work = Delivery(spark, data_dir), scratch_folder(spark)
+    clean.clean_delivery(delivery, f"{work}/cleaned")
+    return model.star_summary(model.build_star(f"{work}/cleaned", delivery.language_codes, f"{work}/star"))
+
+
+def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivery's star into the warehouse. Returns the rows inserted and updated per table."""
+    warehouse = trial_warehouse(spark, data_dir)
+    load.load_warehouse(delivered_star(Delivery(spark, data_dir)), warehouse)
+    return load.load_summary(warehouse)
+
+
+def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the warehouse with the delivery's star. Returns the rows dropped and loaded per table."""
+    return load.refresh_warehouse(delivered_star(Delivery(spark, data_dir)), trial_warehouse(spark, data_dir))
+
+
+def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, model and load the delivery. Returns each genre's figures in the merged warehouse."""
+    delivery, warehouse = Delivery(spark, data_dir), trial_warehouse(spark, data_dir)
+    return decimals_as_doubles(daily.daily_refresh(delivery, scratch_folder(spark), warehouse, run_id="trial"))
+
+
+def money_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the money that the title searches supply as CSV batches. Returns their records."""
+    return enrich.enrich_money(Delivery(spark, data_dir), f"{scratch_folder(spark)}/batches")
+
+
+def star_csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the delivery's star as CSV. Returns the rows and the amount of text per table."""
+    folder = export.export_star(spark, delivered_star(Delivery(spark, data_dir)), scratch_folder(spark))
+    return export.export_summary(spark, folder)
+
+
+def report_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the SQL views and write the twelve standard reports. Returns rows and revenue per report."""
+    reports = report.write_reports(spark, Warehouse.from_extract(spark, data_dir), scratch_folder(spark))
+    return decimals_as_doubles(report.report_summary(reports))

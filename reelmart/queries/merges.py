@@ -1,0 +1,84 @@
+"""Merges of a delivery into single tables of a trial warehouse, returned as written."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmart.jobs.load import load_links, load_names, load_warehouse
+from reelmart.operators.frames import decimals_as_doubles, union_labelled
+from reelmart.operators.merge import ACTION
+from reelmart.operators.skew import salted_join
+from reelmart.plans import star
+from reelmart.plans.cleaning import clean_lists, clean_movies
+from reelmart.schemas import CODED_FACETS, COMPANIES, COUNTRIES, DIM_RATINGS, FACT_MOVIES, GENRES, LANGUAGES, Facet
+from reelmart.session import map_concurrently
+from reelmart.sources.delivery import Delivery
+from reelmart.sources.warehouse import adopt_extract
+from reelmart.storage.scratch import checkpoint, scratch_folder
+from reelmart.storage.store import TableStore
+
+
+def trial_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
+    """A warehouse in a scratch folder that starts as the extract in ``data_dir``."""
+    return adopt_extract(TableStore(spark, scratch_folder(spark)), data_dir)
+
+
+def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after the delivery, with what happened to each movie."""
+    warehouse = trial_warehouse(spark, data_dir)
+    load_warehouse({FACT_MOVIES: star.fact_movies(clean_movies(Delivery(spark, data_dir)))}, warehouse)
+    return decimals_as_doubles(warehouse.read(FACT_MOVIES.name))
+
+
+def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ratings after the delivery, each 'inserted', 'replaced' or 'kept'. The delivery always wins."""
+    delivery, warehouse = Delivery(spark, data_dir), trial_warehouse(spark, data_dir)
+    load_warehouse({DIM_RATINGS: star.latest_ratings_of(clean_movies(delivery), delivery.ratings)}, warehouse)
+    return warehouse.read(DIM_RATINGS.name).replace(["updated", "unchanged"], "replaced", ACTION)
+
+
+def merge_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company dimension with the newly delivered names appended, and no stored key changed."""
+    warehouse = trial_warehouse(spark, data_dir)
+    listed = star.listed_names(clean_lists(Delivery(spark, data_dir), COMPANIES), COMPANIES)
+    load_names(listed, COMPANIES, warehouse)
+    return _flag_new(warehouse.read(COMPANIES.dimension.name))
+
+
+def merge_company_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company bridge with the delivered links that it lacked."""
+    return _flag_new(_with_links_loaded(spark, data_dir, COMPANIES).read(COMPANIES.bridge.name))
+
+
+def merge_genre_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre bridge with the delivered links that it lacked, named from the extended dimension."""
+    warehouse = _with_links_loaded(spark, data_dir, GENRES)
+    genres = warehouse.read(GENRES.dimension.name).drop(ACTION)
+    links = salted_join(warehouse.read(GENRES.bridge.name), genres, "genre_id", "left")
+    return _flag_new(links.select("movie_id", "genre_id", "genre_name", ACTION))
+
+
+def upsert_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries and languages as loaded, one name per code, with the number of names that competed for it."""
+    delivery, warehouse = Delivery(spark, data_dir), trial_warehouse(spark, data_dir)
+    details = checkpoint(clean_lists(delivery, *CODED_FACETS))
+    pairs = {COUNTRIES: star.countries(details), LANGUAGES: star.languages(details, delivery.language_codes)}
+    pairs = map_concurrently(spark, lambda facet: checkpoint(pairs[facet]), pairs)
+    load_warehouse({facet.dimension: rows for facet, rows in pairs.items()}, warehouse)
+    loaded = {
+        facet.kind: warehouse.read(facet.dimension.name)
+        .join(rows.groupBy(facet.key).agg(F.count("name").alias("num_names")), facet.key)
+        .selectExpr(f"{facet.key} AS code", "name", "num_names")
+        for facet, rows in pairs.items()
+    }
+    return union_labelled("dimension", loaded)
+
+
+def _with_links_loaded(spark: SparkSession, data_dir: str, facet: Facet) -> TableStore:
+    warehouse = trial_warehouse(spark, data_dir)
+    details = checkpoint(clean_lists(Delivery(spark, data_dir), facet))
+    load_links(star.listed_names(details, facet), facet, warehouse)
+    return warehouse
+
+
+def _flag_new(merged: DataFrame) -> DataFrame:
+    return merged.withColumn("is_new", F.expr(f"{ACTION} = 'inserted'")).drop(ACTION)

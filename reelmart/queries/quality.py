@@ -1,0 +1,83 @@
+"""Audits and profiles of the delivery, the ratings feed and the warehouse."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmart.operators.frames import decimals_as_doubles
+from reelmart.plans import audits, duplicates, profiles, rating_feed, scorecard
+from reelmart.sources.delivery import Delivery
+from reelmart.sources.warehouse import Warehouse
+
+
+def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and repeated keys in the delivery."""
+    return audits.primary_keys(Delivery(spark, data_dir))
+
+
+def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that point nowhere, in the delivery and in the warehouse."""
+    return audits.foreign_keys(Delivery(spark, data_dir), Warehouse.from_extract(spark, data_dir))
+
+
+def audit_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered text that is too long for a database column."""
+    return audits.column_limits(Delivery(spark, data_dir))
+
+
+def audit_stale_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored links that the delivery no longer lists."""
+    return audits.stale_links(Delivery(spark, data_dir), Warehouse.from_extract(spark, data_dir))
+
+
+def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unreadable values per raw column."""
+    return profiles.raw_null_counts(Delivery(spark, data_dir))
+
+
+def profile_zero_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies without a budget or revenue, before and after the batch fill."""
+    return profiles.zero_money(Delivery(spark, data_dir))
+
+
+def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fully repeated rows per raw table."""
+    return profiles.raw_duplicate_counts(Delivery(spark, data_dir))
+
+
+def money_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact box plots of budget and revenue, before and after cleaning."""
+    return decimals_as_doubles(profiles.money_box_plots(Delivery(spark, data_dir)))
+
+
+def duplicate_movie_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records grouped by chains of shared ids and titles."""
+    return duplicates.movie_clusters(Delivery(spark, data_dir).movies)
+
+
+def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored companies whose names differ only in case or outer spaces."""
+    return duplicates.company_name_variants(Warehouse.from_extract(spark, data_dir))
+
+
+def ratings_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, late rows and resent rows of each daily ratings export."""
+    return rating_feed.freshness(Delivery(spark, data_dir).ratings)
+
+
+def rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's rating history, step by step."""
+    return rating_feed.changes(Delivery(spark, data_dir).ratings)
+
+
+def ratings_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of each field of the distinct rating documents."""
+    return rating_feed.summary_statistics(Delivery(spark, data_dir).ratings)
+
+
+def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread and range of the warehouse's measures."""
+    return scorecard.measures(Warehouse.from_extract(spark, data_dir))
+
+
+def data_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's data quality scorecard."""
+    return scorecard.quality_metrics(Warehouse.from_extract(spark, data_dir))

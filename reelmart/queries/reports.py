@@ -1,0 +1,134 @@
+"""Reports on the warehouse."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmart.operators.frames import decimals_as_doubles
+from reelmart.plans import box_office, companies, rankings, trends
+from reelmart.sources.warehouse import Warehouse
+
+
+def revenue_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per release year."""
+    return decimals_as_doubles(trends.revenue_yearly(Warehouse.from_extract(spark, data_dir)))
+
+
+def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per release month."""
+    return decimals_as_doubles(trends.revenue_monthly(Warehouse.from_extract(spark, data_dir)))
+
+
+def monthly_change_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue against the month before, starting afresh each year."""
+    warehouse = Warehouse.from_extract(spark, data_dir)
+    return decimals_as_doubles(trends.monthly_change(warehouse, across_years=False))
+
+
+def monthly_change_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue against the month before, running on across years."""
+    warehouse = Warehouse.from_extract(spark, data_dir)
+    return decimals_as_doubles(trends.monthly_change(warehouse, across_years=True))
+
+
+def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue against the year before."""
+    return decimals_as_doubles(trends.year_over_year(Warehouse.from_extract(spark, data_dir)))
+
+
+def revenue_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date revenue per month, this year's and last year's."""
+    return decimals_as_doubles(trends.year_to_date(Warehouse.from_extract(spark, data_dir)))
+
+
+def sequential_movie_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's revenue against the next release's."""
+    return decimals_as_doubles(trends.sequential_performance(Warehouse.from_extract(spark, data_dir)))
+
+
+def revenue_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases and money with subtotals, from all time down to the month."""
+    return decimals_as_doubles(trends.drilldown(Warehouse.from_extract(spark, data_dir)))
+
+
+def genre_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases, revenue and its change per genre and year."""
+    return decimals_as_doubles(trends.genre_year_trend(Warehouse.from_extract(spark, data_dir)))
+
+
+def rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating per release year."""
+    return trends.rating_by_year(Warehouse.from_extract(spark, data_dir))
+
+
+def release_day_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons and the weekend effect: revenue by calendar month and weekday."""
+    return decimals_as_doubles(trends.release_day_performance(Warehouse.from_extract(spark, data_dir)))
+
+
+def rank_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All movies ranked by revenue within each genre."""
+    return decimals_as_doubles(rankings.rank_by_genre(Warehouse.from_extract(spark, data_dir)))
+
+
+def top_five_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest-grossing movies of each genre."""
+    return decimals_as_doubles(rankings.top_by_genre(Warehouse.from_extract(spark, data_dir)))
+
+
+def rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All movies ranked by revenue within their release year."""
+    return decimals_as_doubles(rankings.rank_by_year(Warehouse.from_extract(spark, data_dir)))
+
+
+def top_five_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest-grossing movies of each release year."""
+    return decimals_as_doubles(rankings.top_by_year(Warehouse.from_extract(spark, data_dir)))
+
+
+def revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All movies ranked by revenue, ties sharing a rank."""
+    return decimals_as_doubles(rankings.revenue_rank(Warehouse.from_extract(spark, data_dir)))
+
+
+def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated movies."""
+    return rankings.top_rated(Warehouse.from_extract(spark, data_dir))
+
+
+def top_genres_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten genres with the most releases."""
+    return rankings.top_genres(Warehouse.from_extract(spark, data_dir))
+
+
+def genre_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies, revenue and mean rating per genre."""
+    return decimals_as_doubles(box_office.genre_gross(Warehouse.from_extract(spark, data_dir)))
+
+
+def box_office_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's figures for every filter by year and genre."""
+    return decimals_as_doubles(box_office.kpis(Warehouse.from_extract(spark, data_dir)))
+
+
+def approx_money_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of budget and revenue per genre."""
+    return decimals_as_doubles(box_office.money_quartiles(Warehouse.from_extract(spark, data_dir)))
+
+
+def company_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies, success rate and revenue per company."""
+    return decimals_as_doubles(companies.success(Warehouse.from_extract(spark, data_dir)))
+
+
+def company_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of each pair of companies with several movies together."""
+    return decimals_as_doubles(companies.partnerships(Warehouse.from_extract(spark, data_dir)))
+
+
+def approx_active_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of active companies per year and decade, and overall."""
+    return companies.active_per_period(Warehouse.from_extract(spark, data_dir))
+
+
+def coproduction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The circles of companies connected through shared movies."""
+    return companies.coproduction_groups(Warehouse.from_extract(spark, data_dir))

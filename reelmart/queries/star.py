@@ -1,0 +1,100 @@
+"""Single star tables of a first load, straight from the raw delivery, and reports on them.
+
+Each reads only the inputs and columns that its table depends on.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmart.operators.frames import decimals_as_doubles
+from reelmart.plans import box_office, rankings, star
+from reelmart.plans.cleaning import clean_details, clean_lists, clean_movies, flat_ratings
+from reelmart.schemas import CODED_FACETS, COMPANIES, COUNTRIES, DIM_RATINGS, FACT_MOVIES, GENRES, LANGUAGES, Facet
+from reelmart.sources.delivery import Delivery
+from reelmart.storage.scratch import checkpoint
+
+
+def fact_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned movies with a calendar key."""
+    return decimals_as_doubles(star.fact_movies(clean_movies(Delivery(spark, data_dir))))
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which cleaned movies were released."""
+    return star.calendar(star.fact_movies(clean_movies(Delivery(spark, data_dir))))
+
+
+def dim_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre names with dense keys."""
+    return _name_dimension(Delivery(spark, data_dir), GENRES)
+
+
+def dim_production_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company names with dense keys."""
+    return _name_dimension(Delivery(spark, data_dir), COMPANIES)
+
+
+def dim_production_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct country codes and names."""
+    return star.countries(clean_lists(Delivery(spark, data_dir), COUNTRIES))
+
+
+def dim_spoken_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct language codes and repaired names."""
+    delivery = Delivery(spark, data_dir)
+    return star.languages(clean_lists(delivery, LANGUAGES), delivery.language_codes)
+
+
+def dim_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest rating summary of each cleaned movie."""
+    delivery = Delivery(spark, data_dir)
+    return star.latest_ratings_of(clean_movies(delivery), delivery.ratings)
+
+
+def br_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links between cleaned movies and genres."""
+    return _name_bridge(Delivery(spark, data_dir), GENRES)
+
+
+def br_movie_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links between cleaned movies and companies."""
+    return _name_bridge(Delivery(spark, data_dir), COMPANIES)
+
+
+def br_movie_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links between cleaned movies and named countries."""
+    details = checkpoint(clean_lists(Delivery(spark, data_dir), COUNTRIES))
+    return star.country_bridge(details, star.countries(details))
+
+
+def br_movie_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links between cleaned movies and languages."""
+    return star.listed_codes(clean_lists(Delivery(spark, data_dir), LANGUAGES), LANGUAGES)
+
+
+def top_countries_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five countries with the most cleaned movies."""
+    details = checkpoint(clean_lists(Delivery(spark, data_dir), COUNTRIES))
+    return rankings.top_countries(star.listed_codes(details, COUNTRIES), star.countries(details))
+
+
+def country_language_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned movies, revenue and mean rating per country and language."""
+    delivery = Delivery(spark, data_dir)
+    movies = checkpoint(clean_movies(delivery).select("id", "revenue"))
+    details = checkpoint(clean_details(delivery.details, movies, CODED_FACETS))
+    tables = {
+        FACT_MOVIES: movies,
+        DIM_RATINGS: star.latest_ratings(flat_ratings(delivery.ratings)),
+        COUNTRIES.bridge: star.country_bridge(details, star.countries(details)),
+        LANGUAGES.bridge: star.listed_codes(details, LANGUAGES),
+    }
+    return decimals_as_doubles(box_office.country_language_revenue(tables))
+
+
+def _name_dimension(delivery: Delivery, facet: Facet) -> DataFrame:
+    return star.name_dimension(star.listed_names(clean_lists(delivery, facet), facet), facet)
+
+
+def _name_bridge(delivery: Delivery, facet: Facet) -> DataFrame:
+    listed = star.listed_names(checkpoint(clean_lists(delivery, facet)), facet)
+    return star.name_bridge(listed, star.name_dimension(listed, facet), facet)

@@ -1,0 +1,37 @@
+"""Trial runs of the streaming jobs: each takes one table as its arriving files, and returns what it wrote."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmart.operators.frames import decimals_as_doubles
+from reelmart.queries.merges import trial_warehouse
+from reelmart.sources.warehouse import Warehouse
+from reelmart.storage.scratch import scratch_folder
+from reelmart.storage.store import TableStore
+from reelmart.streaming import movies, ratings
+from reelmart.streaming.runner import Arrivals
+
+
+def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ratings after the stream of rating documents."""
+    arrivals = Arrivals(f"{data_dir}/ratings.parquet")
+    return ratings.upsert_ratings(arrivals, trial_warehouse(spark, data_dir))
+
+
+def stream_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates and rated movies per day and genre after the stream of rating documents."""
+    arrivals = Arrivals(f"{data_dir}/ratings.parquet")
+    warehouse = Warehouse.from_extract(spark, data_dir)
+    return ratings.track_activity(arrivals, warehouse, TableStore(spark, scratch_folder(spark)))
+
+
+def stream_movie_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first record of each id after the stream of raw movie records."""
+    arrivals = Arrivals(f"{data_dir}/movies_main.parquet")
+    return decimals_as_doubles(movies.ingest_movies(arrivals, TableStore(spark, scratch_folder(spark))))
+
+
+def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly totals after the stream of facts."""
+    arrivals = Arrivals(f"{data_dir}/wh_movies.parquet")
+    store = TableStore(spark, scratch_folder(spark))
+    return decimals_as_doubles(movies.track_monthly_revenue(arrivals, store))
