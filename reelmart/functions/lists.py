@@ -1,74 +1,61 @@
-"""The two kinds of list that the details file packs into a text field.
+"""Pair lists: lists of dicts as Python prints them, such as ``[{'iso_639_1': 'fr', 'name': None}]``.
 
-A *name list* is comma separated: ``Drama, Comedy``. A *pair list* is a list of dicts as Python prints it:
-``[{'iso_639_1': 'fr', 'name': None}]``. Pair lists are not JSON, and ``from_json`` both rejects good ones
-(``None``, hexadecimal escapes) and accepts broken ones (trailing text), so they are read by pattern. All
-quantifiers are possessive: matching is linear in the text and needs no stack, however long the list.
+They are not JSON, and ``from_json`` both rejects good ones (``None``, hexadecimal escapes) and accepts broken
+ones (trailing text), so they are read by pattern. All quantifiers are possessive: matching is linear in the
+text and needs no stack, however long the list. Each function takes the name of a text column.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import matches
-
 _STRING = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
 _VALUE = rf"(?:{_STRING}|None)"
 _ITEM = rf"{_STRING}\s*+:\s*+{_VALUE}"
 _DICT = rf"\{{\s*+(?:{_ITEM}\s*+(?:,\s*+|(?=\}})))*+\}}"
 _PAIR_LIST = rf"(?s)\A\s*+\[\s*+(?:{_DICT}\s*+(?:,\s*+|(?=\])))*+\]\s*+\z"
 
-_CODE_POINT_ESCAPE = r"\\(?:x\p{XDigit}{2}|u(?![dD][89a-fA-F])\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4})"
 # Python's one-letter escapes, and the characters that they stand for.
 _ESCAPE_LETTERS = "abfnrtv"
 _ESCAPED_CHARACTERS = "\a\b\f\n\r\t\v"
+_SHORT_ESCAPE = rf"""\\[\\'"{_ESCAPE_LETTERS}]"""
+_CODE_POINT_ESCAPE = r"\\(?:x\p{XDigit}{2}|u(?![dD][89a-fA-F])\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4})"
+_ESCAPE_OR_PLAIN_TEXT = rf"(?s){_CODE_POINT_ESCAPE}|\\.|[^\\]++"
+_UTF32_BYTE_ORDER_MARK = "0000feff"
 
 
-def names(text: Column | str) -> Column:
-    """The pieces of a name list without outer spaces, empty ones dropped and repeats kept."""
-    tight = F.regexp_replace(F.trim(text), "(?<! ) ++, *+|, ++", ",")
-    return F.array_remove(F.split(tight, ","), "")
+def is_pair_list(text: str) -> Column:
+    """Whether the whole text is a well-formed pair list, possibly an empty one."""
+    return F.expr(f"{text} RLIKE {_sql_text(_PAIR_LIST)}")
 
 
-def is_pair_list(text: Column | str) -> Column:
-    """Whether the whole text is a well-formed pair list, possibly an empty one."""
-    return matches(text, _PAIR_LIST)
+def is_empty_pair_list(text: str) -> Column:
+    return F.expr(rf"{text} RLIKE r'\A\s*+\[\s*+\]\s*+\z'")
 
 
-def is_empty_pair_list(text: Column | str) -> Column:
-    return matches(text, r"\A\s*+\[\s*+\]\s*+\z")
+def pair_entries(text: str, code_key: str) -> Column:
+    """An array of structs (code, name), each null where it is None or absent. Null for a malformed list."""
+    entries = f"arrays_zip({_values(text, code_key)}, {_values(text, 'name')})"
+    return F.when(is_pair_list(text), F.expr(f"CAST({entries} AS array<struct<code: string, name: string>>)"))
 
 
-def pair_values(text: Column | str, key: str) -> Column:
-    """The value of ``key`` in each entry, null where it is None or absent. Null for a malformed list."""
-    return F.when(is_pair_list(text), _values(text, key))
+def _values(text: str, key: str) -> str:
+    wanted = rf"""(?:'{key}'|"{key}")\s*+:\s*+({_VALUE})"""
+    entry = rf"(?s)\{{\s*+(?:(?:{wanted}|{_ITEM})[\s,]*+)*+\}}"
+    body = "substr(literal, 2, length(literal) - 2)"
+    return rf"""transform(regexp_extract_all({text}, {_sql_text(entry)}, 1), literal ->
+        CASE WHEN literal IN ('', 'None') THEN NULL WHEN contains(literal, '\\') THEN {_unescaped(body)}
+             ELSE {body} END)"""
 
 
-def pair_entries(text: Column | str, code_key: str) -> Column:
-    """The entries as an array of structs (code, name). Null for a malformed list."""
-    entries = F.arrays_zip(_values(text, code_key), _values(text, "name"))
-    return F.when(is_pair_list(text), entries.cast("array<struct<code: string, name: string>>"))
+def _unescaped(body: str) -> str:
+    """Unknown escapes stay as written, as they do in Python."""
+    return f"""array_join(transform(regexp_extract_all({body}, {_sql_text(_ESCAPE_OR_PLAIN_TEXT)}, 0), piece ->
+        CASE WHEN piece RLIKE {_sql_text(_CODE_POINT_ESCAPE)}
+                 THEN decode(unhex('{_UTF32_BYTE_ORDER_MARK}' || lpad(substr(piece, 3), 8, '0')), 'UTF-32')
+             WHEN piece RLIKE {_sql_text(_SHORT_ESCAPE)}
+                 THEN translate(substr(piece, 2), '{_ESCAPE_LETTERS}', '{_ESCAPED_CHARACTERS}')
+             ELSE piece END), '')"""
 
 
-def _values(text: Column | str, key: str) -> Column:
-    wanted = rf"""(?:'{key}'|"{key}")\s*+:\s*+({_VALUE})"""
-    entry = rf"(?s)\{{\s*+(?:(?:{wanted}|{_ITEM})[\s,]*+)*+\}}"
-    return F.transform(F.regexp_extract_all(text, F.lit(entry), 1), _literal_value)
-
-
-def _literal_value(literal: Column) -> Column:
-    body = F.substring(literal, 2, F.length(literal) - 2)
-    pieces = F.regexp_extract_all(body, F.lit(rf"(?s){_CODE_POINT_ESCAPE}|\\.|[^\\]++"), 0)
-    unescaped = F.array_join(F.transform(pieces, _unescape), "")
-    return F.when(literal.isin("", "None"), None).when(body.contains("\\"), unescaped).otherwise(body)
-
-
-def _unescape(piece: Column) -> Column:
-    """One escape as its character. Plain text and unknown escapes stay as written, as they do in Python."""
-    utf32_with_byte_order_mark = F.concat(F.lit("0000feff"), F.lpad(F.substr(piece, F.lit(3)), 8, "0"))
-    code_point = F.decode(F.unhex(utf32_with_byte_order_mark), "UTF-32")
-    letter = F.translate(F.substr(piece, F.lit(2)), _ESCAPE_LETTERS, _ESCAPED_CHARACTERS)
-    return F.coalesce(
-        F.when(matches(piece, _CODE_POINT_ESCAPE), code_point),
-        F.when(matches(piece, rf"""\\[\\'"{_ESCAPE_LETTERS}]"""), letter),
-        piece,
-    )
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,11 +1,17 @@
-"""Typed values from dirty text. Whatever cannot be read becomes null; no value raises an error."""
+"""Typed values from dirty text. Whatever cannot be read becomes null; no value raises an error.
+
+Each function takes the name of a text column, or any SQL expression that gives text.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmart.schemas import MONEY
 
+_DIGITS = r"\A[0-9]+\z"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_PLAIN_NUMBER = rf"\A *+{_DECIMAL} *+\z"
+_SCIENTIFIC_NUMBER = rf"\A *+{_DECIMAL}[eE][+-]?[0-9]++ *+\z"
 
 # The three date layouts of a delivery.
 _YEAR_MONTH_DAY = r"\A[1-9][0-9]{3}-[0-9]{1,2}-[0-9]{1,2}\z"
@@ -13,44 +19,49 @@ _MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/([1-9][0-9]{3})\z"
 _DAY_MONTH_YEAR = r"\A([0-9]{1,2})-([0-9]{1,2})-([1-9][0-9]{3})\z"
 
 
-def matches(text: Column | str, pattern: str) -> Column:
-    return F.rlike(text, F.lit(pattern))
-
-
-def non_empty(text: Column | str) -> Column:
+def non_empty(text: str) -> Column:
     """The text, or null if it is empty. Text of spaces alone is not empty."""
-    return F.nullif(text, F.lit(""))
+    return F.expr(f"if({text} = '', NULL, {text})")
 
 
-def is_placeholder(name: Column | str) -> Column:
+def is_placeholder(name: str) -> Column:
     """Whether a name is the text 'nan', in any case, that exporters write for "none"."""
-    return matches(name, r"(?i)\Anan\z")
+    return F.expr(rf"{name} RLIKE r'(?i)\Anan\z'")
 
 
-def parse_id(text: Column | str) -> Column:
+def parse_id(text: str) -> Column:
     """The value of text made of ASCII digits only, if it fits a bigint."""
-    return F.when(matches(text, r"\A[0-9]+\z"), F.trim(text)).try_cast("bigint")
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_DIGITS}' THEN try_cast({text} AS bigint) END")
 
 
-def parse_money(text: Column | str) -> Column:
+def parse_money(text: str) -> Column:
     """A decimal number with optional outer spaces, sign and exponent, rounded half up to cents.
 
     An exponent is sized up as a double first, because rounding '1e-999999999' exactly would never finish.
     """
-    number = F.trim(text)
-    exact = number.try_cast(MONEY)
-    magnitude = F.abs(number.try_cast("double"))
-    scientific = F.when(magnitude < 1e-3, F.lit(0)).when(magnitude < 1e17, exact)
-    return F.when(matches(number, rf"\A{_DECIMAL}\z"), exact).when(
-        matches(number, rf"\A{_DECIMAL}[eE][+-]?[0-9]+\z"), scientific
+    exact, magnitude = f"try_cast({text} AS {MONEY})", f"abs(try_cast({text} AS double))"
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {exact}
+                 WHEN {text} RLIKE r'{_SCIENTIFIC_NUMBER}'
+                     THEN CASE WHEN {magnitude} < 1e-3 THEN 0 WHEN {magnitude} < 1e17 THEN {exact} END
+            END"""
     )
 
 
-def parse_date(text: Column | str) -> Column:
+def parse_date(text: str) -> Column:
     """The real day, in the years 1000 to 9999, written as y-m-d, m/d/y or d-m-y."""
-    iso = F.coalesce(
-        F.regexp_substr(text, F.lit(_YEAR_MONTH_DAY)),
-        F.when(matches(text, _MONTH_DAY_YEAR), F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")),
-        F.when(matches(text, _DAY_MONTH_YEAR), F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1")),
-    )
-    return iso.try_cast("date")
+    iso = f"""CASE WHEN {text} RLIKE r'{_YEAR_MONTH_DAY}' THEN {text}
+                   WHEN {text} RLIKE r'{_MONTH_DAY_YEAR}' THEN regexp_replace({text}, r'{_MONTH_DAY_YEAR}', '$3-$1-$2')
+                   WHEN {text} RLIKE r'{_DAY_MONTH_YEAR}' THEN regexp_replace({text}, r'{_DAY_MONTH_YEAR}', '$3-$2-$1')
+              END"""
+    return F.expr(f"try_cast({iso} AS date)")
+
+
+# How each field of a movie record is read, in the main file and in the batch files alike.
+FIELD_READERS = {
+    "id": parse_id,
+    "title": non_empty,
+    "release_date": parse_date,
+    "budget": parse_money,
+    "revenue": parse_money,
+}

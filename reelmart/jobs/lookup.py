@@ -18,7 +18,7 @@ from reelmart.operators.ordering import with_row_number
 from reelmart.plans.cleaning import deduplicate, typed_movies
 from reelmart.schemas import SEARCH_HITS
 from reelmart.sources.title_search import TitleSearch
-from reelmart.storage.scratch import checkpoint
+from reelmart.storage.scratch import materialize
 from reelmart.storage.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def look_up_titles(
     unasked = iter(range(ceil(questions.count() / batch_size)))
     wave, errors = list(islice(unasked, wave_batches)), 0
     while wave:
-        answers = checkpoint(_ask(questions.filter(F.col("batch_no").isin(wave)), search))
+        answers = materialize(_ask(questions.filter(F.col("batch_no").isin(wave)), search))
         saved = answers.filter("error IS NULL").select(*answered.columns)
         store.publish({ANSWERS: store.write(ANSWERS, saved, append=True)})
         for batch_no, error in answers.select("batch_no", "error").distinct().take(wave_batches):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.jobs.clean import read_cleaned_layer
-from reelmart.operators.constraints import conform, foreign_key_violations, key_counts, require_none
+from reelmart.operators.constraints import conform, key_counts, require_foreign_keys
 from reelmart.operators.frames import labels, union_all
 from reelmart.plans.star import star_tables
 from reelmart.sources.warehouse import Star, Warehouse
@@ -20,7 +20,7 @@ def build_star(cleaned: str, language_codes: DataFrame, output: str, run_id: str
     tables = star_tables(read_cleaned_layer(TableStore(spark, cleaned)), language_codes)
     store = TableStore(spark, output)
     written = store.write_all({table.name: conform(rows, table) for table, rows in tables.items()})
-    require_none(foreign_key_violations({table: store.open(written[table.name]) for table in tables}))
+    require_foreign_keys({table: store.open(written[table.name]) for table in tables})
     store.publish(written, run_id)
     return Warehouse.from_store(store)
 

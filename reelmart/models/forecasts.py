@@ -11,7 +11,7 @@ from reelmart.models.features import RIDGE, linear_pipeline, with_track_record
 from reelmart.plans.links import dated_movies, with_genres
 from reelmart.schemas import COMPANIES
 from reelmart.sources.warehouse import Star
-from reelmart.storage.scratch import checkpoint
+from reelmart.storage.scratch import materialize
 
 FIRST_SCORED_YEAR = 2018
 
@@ -48,7 +48,7 @@ def _score(movies: DataFrame, star: Star, first_scored_year: int, model: Estimat
     """(id, label, score) of the recent movies; no rows if there is no older one to learn from."""
     is_older = F.col("year") < first_scored_year
     known = movies.withColumn("outcome", F.when(is_older, F.col("outcome")))
-    examples = checkpoint(
+    examples = materialize(
         with_genres(with_track_record(known, star[COMPANIES.bridge]), star).selectExpr(
             "id",
             "year",

@@ -11,7 +11,7 @@ from reelmart.models.features import RIDGE, linear_pipeline
 from reelmart.plans.links import with_genres
 from reelmart.schemas import FACT_MOVIES
 from reelmart.sources.warehouse import Star
-from reelmart.storage.scratch import checkpoint
+from reelmart.storage.scratch import materialize
 
 # An estimate stays within what the money type can hold, however odd the movie.
 _LEAST_LOG_BUDGET = log(0.01)
@@ -23,7 +23,7 @@ def impute_budgets(star: Star) -> DataFrame:
 
     The model is linear in logarithms and learns from the positive budgets. Without any, estimates are null.
     """
-    movies = checkpoint(
+    movies = materialize(
         with_genres(star[FACT_MOVIES], star)
         .withColumn("year", F.when(is_real_day("date_id"), key_year("date_id")))
         .selectExpr(

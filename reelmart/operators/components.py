@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import hot_keys, salted_join
-from reelmart.storage.scratch import checkpoint
+from reelmart.storage.scratch import materialize
 
 # Once this few edges are left (16 MB), one task finishes sooner than another pass could be scheduled.
 REMAINDER_EDGES = 1_000_000
@@ -28,21 +28,21 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     merges = []
     edges, count = _simplified(edges)
     while count > remainder_edges:
-        merges.append(checkpoint(_merge_targets(edges, seed=len(merges))))
+        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges, count = _simplified(_contract(edges, merges[-1]))
-    labels = checkpoint(_label_remainder(edges))
+    labels = materialize(_label_remainder(edges))
     if not merges:
         return labels
     for merge in reversed(merges):
         inherited = salted_join(merge, labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = checkpoint(inherited.selectExpr("node", "coalesce(component, target) AS component"))
+        labels = materialize(inherited.selectExpr("node", "coalesce(component, target) AS component"))
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
     return salted_join(labels, lowest, "component").selectExpr("node", "lowest AS component")
 
 
 def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The edges without loops and repeats, checkpointed, and their number."""
-    edges = checkpoint(edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    """The edges without loops and repeats, materialized, and their number."""
+    edges = materialize(edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     return edges, edges.count()
 
 

@@ -1,5 +1,6 @@
 """Column types, primary keys and foreign keys of declared tables. Parquet enforces none of them."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ _VIOLATIONS_SHOWN = 10
 
 
 class ConstraintError(ValueError):
-    """A table lacks a declared column, or breaks a primary or foreign key."""
+    """A table lacks a declared column, or breaks a foreign key."""
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -46,40 +47,42 @@ def key_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return keys.groupBy("table_name", "key_value").agg(F.count("*").alias("row_count"))
 
 
-def primary_key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """(rule, key_value) for each primary key that is null or repeated."""
-    broken = key_counts(tables).filter("row_count > 1 OR key_value IS NULL")
-    return broken.selectExpr("'primary key of ' || table_name AS rule", "key_value")
+def orphans(parent_keys: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
+    """(child, key_value, row_count) for each value of a child that is not among ``parent_keys``. Null passes.
 
-
-def foreign_key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """(rule, key_value) for each value that is referred to but has no parent row. Null passes.
-
-    Parents and children meet in one aggregate, which reduces a much-used key before the shuffle.
+    All frames have one column. They meet in a single aggregate, which needs no sort, reads the parent once
+    and reduces a much-used value before the shuffle.
     """
-    references = [(child, column, parent) for child in tables for column, parent in child.parents.items()]
-    wanted = (
-        tables[child].selectExpr(
-            f"'{parent.name}' AS parent", _key_value(column), f"{number} AS wanted_by"
-        )
-        for number, (child, column, parent) in enumerate(references, start=1)
-    )
-    present = (
-        tables[parent].selectExpr(f"'{parent.name}' AS parent", _key_value(*parent.key), "0 AS wanted_by")
-        for parent in dict.fromkeys(parent for _, _, parent in references)
-    )
-    keys = union_all([*wanted, *present]).groupBy("parent", "key_value").agg(F.min("wanted_by").alias("first"))
-    rules = F.lit([f"foreign key {child.name}.{column}" for child, column, _ in references])
-    return keys.filter("first > 0 AND key_value IS NOT NULL").select(
-        F.element_at(rules, F.col("first")).alias("rule"), "key_value"
+    sides = [parent_keys, *children.values()]
+    keys = union_all(rows.toDF("key_value").withColumn("side", F.lit(side)) for side, rows in enumerate(sides))
+    counts = (f"struct('{name}' AS child, count_if(side = {n}) AS row_count)" for n, name in enumerate(children, 1))
+    return (
+        keys.filter("key_value IS NOT NULL")
+        .groupBy("key_value")
+        .agg(F.expr("min(side) > 0 AS is_orphan"), F.expr(f"array({', '.join(counts)}) AS counts"))
+        .filter("is_orphan")
+        .selectExpr("key_value", "inline(counts)")
+        .filter("row_count > 0")
+        .select("child", "key_value", "row_count")
     )
 
 
-def require_none(violations: DataFrame) -> None:
-    """Raise ConstraintError, with a few examples, unless ``violations`` is empty."""
-    examples = violations.orderBy("rule", "key_value").take(_VIOLATIONS_SHOWN)
+def declared_orphans(tables: Mapping[Table, DataFrame], names: Mapping[Table, str]) -> list[DataFrame]:
+    """``orphans`` for each of ``tables`` that others among them refer to. A child is called ``<name>.<column>``."""
+    children = defaultdict(dict)
+    for table, rows in tables.items():
+        for column, parent in table.parents.items():
+            children[parent][f"{names[table]}.{column}"] = rows.select(column)
+    return [orphans(rows.select(*table.key), children[table]) for table, rows in tables.items() if table in children]
+
+
+def require_foreign_keys(tables: Mapping[Table, DataFrame]) -> None:
+    """Raise ConstraintError, with a few examples, if a declared foreign key finds no row."""
+    found = declared_orphans(tables, {table: table.name for table in tables})
+    violations = union_all(rows.selectExpr("child || ' = ' || key_value AS text") for rows in found)
+    examples = [row.text for row in violations.orderBy("text").take(_VIOLATIONS_SHOWN)]
     if examples:
-        raise ConstraintError("; ".join(f"{row.rule} is broken by {row.key_value}" for row in examples))
+        raise ConstraintError(f"No parent row for {'; '.join(examples)}")
 
 
 def _key_value(*columns: str) -> str:

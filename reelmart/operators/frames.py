@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.numbers import nan_as_null
+_FLOATS = ("double", "float")
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -37,10 +37,12 @@ def row_counts(label: str, frames: Mapping[str, DataFrame], count: str) -> DataF
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
-    """Turn NaN into null in every floating-point column."""
-    return rows.withColumns(
-        {column: nan_as_null(column) for column, kind in rows.dtypes if kind in ("double", "float")}
-    )
+    """Turn NaN into null in every floating-point column.
+
+    Spark sorts NaN above every number and lets it poison sums, where the data means it as "missing".
+    """
+    cleaned = {column: F.expr(f"nanvl(`{column}`, NULL)") for column, kind in rows.dtypes if kind in _FLOATS}
+    return rows.withColumns(cleaned) if cleaned else rows
 
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:

@@ -10,24 +10,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import salted_lookup
-from reelmart.storage.scratch import checkpoint
+from reelmart.operators.skew import measured, null_safe_join
+from reelmart.storage.scratch import materialize
 
 SLICE = "_slice"
 ORDINAL = "_ordinal"
+# A power of two, so that no slice spans two partitions.
+SLICE_ROWS = 1 << 17
 
 Order = Sequence[Column | str]
 
 
 def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Add SLICE, which numbers even ranges of ``order``, and ORDINAL, which rises by one within a slice.
+    """Add ORDINAL, which rises with ``order``, and SLICE, which numbers runs of consecutive ordinals.
 
-    Spark samples the range bounds anew at each evaluation, so the outcome is fixed by a checkpoint.
+    Spark cuts even ranges of the whole sort key, so ties in its leading columns are split like any other rows.
+    It samples the bounds anew at each evaluation, so the outcome is fixed by writing it.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(
-        ranged.withColumns({SLICE: F.spark_partition_id(), ORDINAL: F.monotonically_increasing_id()})
-    )
+    placed = materialize(ranged.withColumn(ORDINAL, F.monotonically_increasing_id()))
+    return placed.withColumn(SLICE, F.expr(f"{ORDINAL} div {SLICE_ROWS}"))
 
 
 def with_row_number(rows: DataFrame, name: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +41,7 @@ def number_slices(sliced: DataFrame, name: str, within: Sequence[str] = ()) -> D
     """Number rows from 1 by SLICE and ORDINAL. In a slice, the rows of a group must be consecutive."""
     runs = sliced.groupBy(*within, SLICE).agg(F.count("*").alias("_rows"), F.min(ORDINAL).alias("_first"))
     shift = _rows_in_earlier_slices(within) - F.col("_first") + 1
-    numbered = sliced.join(runs.select(*within, SLICE, shift.alias("_shift")), [*within, SLICE])
+    numbered = sliced.join(measured(runs.select(*within, SLICE, shift.alias("_shift"))), [*within, SLICE])
     kept = [column for column in sliced.columns if column not in (SLICE, ORDINAL)]
     return numbered.selectExpr(*kept, f"{ORDINAL} + _shift AS {name}")
 
@@ -65,7 +67,7 @@ def value_counts(
 def with_rank(rows: DataFrame, name: str, value: str) -> DataFrame:
     """``rank()`` over the whole table by ``value`` descending, nulls last. Only distinct values are sorted."""
     ranks = value_counts(rows, value, descending=True).selectExpr(value, f"rows_before + 1 AS {name}")
-    return salted_lookup(rows, ranks, value)
+    return null_safe_join(rows, ranks, value)
 
 
 def with_previous(

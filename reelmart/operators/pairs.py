@@ -1,70 +1,65 @@
-"""Pairs of members that meet in at least two groups, found by prefix filtering.
+"""Pairs of members that meet in at least two groups, found exactly by prefix filtering.
 
-Listing all pairs of every group is quadratic in the largest group, even if none of them meets again. Order the
-groups by size instead. If two members share two groups, the smaller of these is the largest group of neither.
-So each member can be taken out of its largest group before candidates are formed: a giant group then yields
-no candidates at all, nor does a member of a single group. This hides at most one shared group per pair, the
-smaller of the two members' largest, and one lookup per candidate restores it. The result is exact.
+In a group of up to CROWD members each member has a bounded number of partners, so the work is linear. A crowded
+group would give quadratically many pairs, even if none of them ever meets again. But if two members share two
+groups, the smaller of these is the largest group of neither. So each member can be taken out of its largest
+crowded group before candidates are formed, and a lone giant group yields none at all. This hides at most one
+shared group per pair, the smaller of the two members' largest, and one lookup per candidate restores it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import hot_keys, salt_count, salted_join
-from reelmart.storage.scratch import checkpoint
+from reelmart.operators.skew import hot_keys, measured, salt_count, salted_join
+from reelmart.storage.scratch import materialize
 
-# Candidates of a group with more members than this are formed by several tasks.
-BLOCK_MEMBERS = 256
+CROWD = 64
 
 
-def recurring_pairs(links: DataFrame, group: str, member: str) -> DataFrame:
+def recurring_pairs(links: DataFrame, group: str, member: str, crowd: int = CROWD) -> DataFrame:
     """One row per pair ``a`` < ``b`` of members with two or more ``shared_groups``.
 
     ``links`` has one row per group and member, without nulls in either. Its other columns are numeric
     measures of the group; each is summed over the pair's shared groups, nulls skipped.
     """
     measures = [column for column in links.columns if column not in (group, member)]
-    links = checkpoint(links)
+    links = materialize(links)
     hot_members = hot_keys(links, member)
+    crowd_sizes = links.groupBy(group).agg(F.count("*").alias("size")).filter(f"size > {crowd}")
+    sized = salted_join(links, measured(crowd_sizes), group, "left")
+    crowded = materialize(sized.filter("size IS NOT NULL"))
+    largest = crowded.groupBy(member).agg(F.max(F.struct("size", group, *measures)).alias("largest"))
+    remaining = salted_join(sized, largest, member, "left", hot_members).filter(f"NOT {group} <=> largest.{group}")
     pairs = (
-        _candidates(_outside_largest_group(links, group, member, measures, hot_members), group, member)
-        .groupBy("a", "b", "absentee", "hidden")
+        _candidates(remaining, group, member, crowd)
+        .groupBy("a", "b", "hidden", "absentee")
         .agg(F.count("*").alias("shared_groups"), *(F.sum(measure).alias(measure) for measure in measures))
     )
-    probes = pairs.selectExpr("*", f"hidden.{group} AS {group}", f"absentee AS {member}")
-    known = links.selectExpr(group, member, "true AS met")
-    probed = salted_join(probes, known, [member, group], "left", hot_members)
-    totals = (
-        f"if(met, coalesce({measure} + hidden.{measure}, {measure}, hidden.{measure}), {measure}) AS {measure}"
-        for measure in measures
-    )
-    return probed.selectExpr("a", "b", "shared_groups + if(met, 1, 0) AS shared_groups", *totals).filter(
-        "shared_groups >= 2"
-    )
-
+    probes = pairs.selectExpr("*", f"absentee AS {member}", f"hidden.{group} AS {group}")
+    present = crowded.selectExpr(member, group, "true AS met")
+    probed = salted_join(probes, present, [member, group], "left", [None, *hot_members])
+    totals = (f"if(met, coalesce({m} + hidden.{m}, {m}, hidden.{m}), {m}) AS {m}" for m in measures)
+    restored = probed.selectExpr("a", "b", "shared_groups + if(met, 1, 0) AS shared_groups", *totals)
+    return restored.filter("shared_groups >= 2")
 
-def _outside_largest_group(
-    links: DataFrame, group: str, member: str, measures: list[str], hot_members: list
-) -> DataFrame:
-    """The links to other groups than the member's ``largest``, a struct of size, group and measures."""
-    sizes = links.groupBy(group).agg(F.count("*").alias("size")).filter("size > 1")
-    sized = salted_join(links, sizes, group)
-    largest = sized.groupBy(member).agg(F.max(F.struct("size", group, *measures)).alias("largest"))
-    with_largest = salted_join(sized, largest, member, hot=hot_members)
-    return checkpoint(with_largest.filter(f"{group} <> largest.{group}"))
 
+def _candidates(links: DataFrame, group: str, member: str, crowd: int) -> DataFrame:
+    """Pairs per group, each with the ``hidden`` group it may still share and the member not known to be in it.
 
-def _candidates(links: DataFrame, group: str, member: str) -> DataFrame:
-    """Pairs per group, each with the one group it may still share and the member not yet known to be in it."""
-    blocks = f"int(least(ceil(size / {BLOCK_MEMBERS}), {salt_count(links)}))"
-    left = links.withColumnsRenamed({member: "a", "largest": "largest_a"}).withColumn(
-        "block", F.expr(f"pmod(hash(a), {blocks})")
-    )
+    What remains of a crowded group is cut into blocks, so that several tasks share its pairs.
+    """
+    blocks = f"int(least(ceil(nvl(size, 1) / {crowd}), {salt_count(links)}))"
+    left = links.withColumnsRenamed({member: "a", "largest": "largest_a"})
     right = links.selectExpr(
         group, f"{member} AS b", "largest AS largest_b", f"explode(sequence(0, {blocks} - 1)) AS block"
     )
     return (
-        left.join(right, [group, "block"])
+        left.withColumn("block", F.expr(f"pmod(hash(a), {blocks})"))
+        .join(right, [group, "block"])
         .filter("a < b")
-        .selectExpr("*", "least(largest_a, largest_b) AS hidden", "if(largest_a < largest_b, b, a) AS absentee")
+        .selectExpr(
+            "*",
+            "CASE WHEN largest_a < largest_b THEN largest_a WHEN largest_a >= largest_b THEN largest_b END AS hidden",
+            "CASE WHEN largest_a < largest_b THEN b WHEN largest_a >= largest_b THEN a END AS absentee",
+        )
     )

@@ -1,39 +1,42 @@
-"""Joins that stay balanced when a few keys hold much of one side.
+"""Joins and groupings that stay balanced when a few keys hold much of the data.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing downstream
 relies on the join's partitioning. That rules out the commonest case here, a join to an aggregate. So the
 heaviest keys are found in a sample and salted. The sample decides only where rows are processed, never which.
 
-There is no broadcast hint on table data: Spark broadcasts a side whose measured size allows it, and otherwise
-the join is a balanced shuffle.
+Table data never gets a broadcast hint. Spark broadcasts a side whose size is under its threshold, and beyond
+that the join is a balanced shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.storage.scratch import materialize
+
 HOT_ROWS = 50_000
 MAX_HOT_KEYS = 256
 SAMPLE_FRACTION = 0.01
-# One task handles an input of this size with ease, whatever its keys.
+# One task handles a key column of this size with ease, whatever its values.
 SMALL_INPUT_BYTES = 2 << 20
 
 _SALT = "_salt"
 _SHARE = "_share"
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The heaviest values of ``key`` that have about HOT_ROWS rows or more, None included.
+def hot_keys(rows: DataFrame, column: str, read: Callable[[str], Column] = F.expr) -> list:
+    """The heaviest values of ``column`` that have about HOT_ROWS rows or more, None included.
 
-    At most MAX_HOT_KEYS are returned, so any other key holds less than that fraction of the rows.
+    ``read`` derives keys from the column, in the sample only. At most MAX_HOT_KEYS are returned, so any other
+    key holds less than that fraction of the rows.
     """
-    keys = rows.select(key)
-    if _estimated_bytes(keys) < SMALL_INPUT_BYTES:
+    values = rows.select(column)
+    if _estimated_bytes(values) < SMALL_INPUT_BYTES:
         return []
-    counts = keys.sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    counts = values.sample(SAMPLE_FRACTION, seed=0).select(read(column).alias("key")).groupBy("key").count()
     heavy = counts.filter(F.col("count") >= HOT_ROWS * SAMPLE_FRACTION)
-    return [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    return [row.key for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
 def is_hot(key: str, hot: Sequence) -> Column:
@@ -47,6 +50,22 @@ def salt_count(rows: DataFrame) -> int:
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def measured(few: DataFrame) -> DataFrame:
+    """Let Spark learn the true size of a result that is probably small although its input is large.
+
+    Spark would take it for as large as that input, and shuffle the other side of a join before it found out.
+    """
+    return few if _fits_broadcast(few) else materialize(few)
+
+
+def colocated(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """Shuffle once by ``key``, for all following aggregates and joins on it, unless that would gather a hot key.
+
+    In that case each aggregate reduces its own groups before its own shuffle.
+    """
+    return rows if hot else rows.repartition(key)
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, on: str | list[str], how: str = "inner", hot: Sequence | None = None
 ) -> DataFrame:
@@ -57,30 +76,33 @@ def salted_join(
     ``many``; where that is costly, pass ``hot`` as found in the table that it comes from.
     """
     keys = [on] if isinstance(on, str) else on
-    if hot is None:
-        hot = [] if _fits_broadcast(few) else hot_keys(many, keys[0])
+    if hot != [] and _fits_broadcast(few):
+        hot = []
+    elif hot is None:
+        hot = hot_keys(many, keys[0])
     if not hot:
         return many.join(few, keys, how)
     many, few = _salted(many, few, keys[0], hot)
     return many.join(few, [*keys, _SALT], how).drop(_SALT)
 
 
-def salted_lookup(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+def null_safe_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """An inner ``salted_join`` in which a null key matches a null key."""
-    boxed = F.struct(key).alias("_boxed")
     many, few = _salted(many, few, key, hot_keys(many, key))
-    joined = many.select("*", boxed).join(few.select("*", boxed).drop(key), ["_boxed", _SALT])
-    return joined.drop("_boxed", _SALT)
+    few = few.withColumnsRenamed({key: "_other_key", _SALT: "_other_salt"})
+    joined = many.join(few, F.expr(f"{key} <=> _other_key AND {_SALT} = _other_salt"))
+    return joined.drop("_other_key", "_other_salt", _SALT)
 
 
 def distinct_join(many: DataFrame, few: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
-    """A ``salted_join`` of the distinct rows of ``many``."""
-    return salted_join(distinct_rows(many, key, hot), few, key, how, hot)
+    """A ``salted_join`` of the distinct rows of ``many``. Without hot keys, both steps share one shuffle."""
+    return salted_join(colocated(many, key, hot).distinct(), few, key, how, hot)
 
 
-def distinct_rows(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """The distinct rows. Without hot keys they are shuffled by ``key``, which a join on it then reuses."""
-    return rows.distinct() if hot else rows.repartition(key).distinct()
+def distinct_lookup(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``many`` after ``key`` is exchanged for the other columns of its partners in ``few``."""
+    hot = [] if _fits_broadcast(few) else hot_keys(many, key)
+    return salted_join(many.distinct() if hot else many, few, key, hot=hot).drop(key).distinct()
 
 
 def two_sided_left_join(

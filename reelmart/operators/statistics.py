@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ordering import value_counts
-from reelmart.storage.scratch import checkpoint
+from reelmart.storage.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # A sketched quartile is off by at most the number of values divided by this.
@@ -47,7 +47,7 @@ def box_plot(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
     Spark's exact ``percentile`` holds a group's distinct values in one task's memory. Here they are counted
     and sorted across the cluster, and each quartile is picked by its position. Decimals stay exact throughout.
     """
-    counts = checkpoint(value_counts(rows.dropna(subset=[value]), value, within))
+    counts = materialize(value_counts(rows.dropna(subset=[value]), value, within))
     sizes = counts.groupBy(*within).agg(F.sum("row_count").alias("num_values"))
 
     def value_at(position: str) -> str:

@@ -1,26 +1,15 @@
-"""Lists of what breaks the warehouse's rules, for someone to repair.
-
-Keys are counted before they are joined, so a value with a third of all rows reaches the join as one row.
-"""
+"""Lists of what breaks the warehouse's rules, for someone to repair."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.lists import names
 from reelmart.functions.text import parse_id
+from reelmart.operators.constraints import declared_orphans, orphans
 from reelmart.operators.frames import union_all, union_labelled
 from reelmart.operators.skew import hot_keys, salted_join
 from reelmart.plans.cleaning import typed_details
-from reelmart.plans.star import code_names, listed_names
-from reelmart.schemas import (
-    CODE_WIDTH,
-    CODED_FACETS,
-    COUNTRIES,
-    LANGUAGES,
-    NAME_WIDTH,
-    NAMED_FACETS,
-    Facet,
-)
+from reelmart.plans.star import list_entries, listed_names
+from reelmart.schemas import CODE_WIDTH, CODED_FACETS, COUNTRIES, LANGUAGES, NAME_WIDTH, NAMED_FACETS, Facet
 from reelmart.sources.delivery import Delivery
 from reelmart.sources.warehouse import EXTRACT_NAMES, Star
 
@@ -33,7 +22,7 @@ def primary_keys(delivery: Delivery) -> DataFrame:
         "ratings": delivery.ratings.selectExpr("movie_id AS key_value"),
     }
     codes = {
-        source: code_names(delivery.details, facet).selectExpr(f"{facet.key} AS key_value")
+        source: list_entries(delivery.details, facet).selectExpr(f"{facet.key} AS key_value", "name").distinct()
         for source, facet in {"countries": COUNTRIES, "languages": LANGUAGES}.items()
     }
     return union_all(
@@ -53,19 +42,12 @@ def primary_keys(delivery: Delivery) -> DataFrame:
 
 def foreign_keys(delivery: Delivery, star: Star) -> DataFrame:
     """The values that refer to no parent row, in the warehouse and in the delivery. Null passes."""
-    delivered_ids = _valid_ids(delivery.movies).distinct()
-    references = {
-        "movie_extended.id": (_valid_ids(delivery.details), delivered_ids),
-        "ratings.movie_id": (delivery.ratings.selectExpr("movie_id AS key_value"), delivered_ids),
+    in_delivery = {
+        "movie_extended.id": _valid_ids(delivery.details),
+        "ratings.movie_id": delivery.ratings.select("movie_id"),
     }
-    for child, name in EXTRACT_NAMES.items():
-        for column, parent in child.parents.items():
-            if parent in EXTRACT_NAMES:
-                references[f"{name}.{column}"] = (
-                    star[child].selectExpr(f"{column} AS key_value"),
-                    star[parent].selectExpr(f"{parent.key[0]} AS key_value"),
-                )
-    return union_labelled("child", {name: _orphans(*sides) for name, sides in references.items()})
+    in_warehouse = declared_orphans({table: star[table] for table in EXTRACT_NAMES}, EXTRACT_NAMES)
+    return union_all([orphans(_valid_ids(delivery.movies), in_delivery), *in_warehouse])
 
 
 def column_limits(delivery: Delivery) -> DataFrame:
@@ -74,11 +56,10 @@ def column_limits(delivery: Delivery) -> DataFrame:
     texts = [delivery.movies.selectExpr("'title'", "title", f"{NAME_WIDTH}", "1L")]
     for facet in NAMED_FACETS:
         long_lists = details.filter(f"length({facet.source}) > {NAME_WIDTH}")
-        listed = long_lists.select(F.explode(names(facet.source)).alias("name"))
-        texts.append(listed.selectExpr(f"'{facet.label}'", "name", f"{NAME_WIDTH}", "1L"))
+        texts.append(listed_names(long_lists, facet).selectExpr(f"'{facet.label}'", facet.label, f"{NAME_WIDTH}", "1L"))
     for facet in CODED_FACETS:
         code_and_name = f"stack(2, '{facet.key}', {facet.key}, {CODE_WIDTH}, '{facet.kind}_name', name, {NAME_WIDTH})"
-        texts.append(code_names(details, facet).selectExpr(code_and_name, "occurrences"))
+        texts.append(list_entries(details, facet).selectExpr(code_and_name, "occurrences"))
     return (
         union_all(rows.toDF("column_name", "text_value", "max_chars", "occurrences") for rows in texts)
         .withColumn("num_chars", F.length("text_value"))
@@ -110,8 +91,3 @@ def _stale_links(delivery: Delivery, star: Star, facet: Facet) -> DataFrame:
 
 def _valid_ids(raw: DataFrame) -> DataFrame:
     return raw.select(parse_id("id").alias("key_value"))
-
-
-def _orphans(children: DataFrame, parents: DataFrame) -> DataFrame:
-    counts = children.filter("key_value IS NOT NULL").groupBy("key_value").agg(F.count("*").alias("row_count"))
-    return counts.join(parents, "key_value", "left_anti")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.frames import union_all
 from reelmart.operators.statistics import QUARTILES, sketched_quartiles
-from reelmart.plans.links import dated_movies, per_name, ratings, with_genres
+from reelmart.plans.links import dated_movies, per_name, ratings
 from reelmart.schemas import AMOUNTS, COUNTRIES, FACT_MOVIES, GENRES, LANGUAGES
 from reelmart.sources.warehouse import Star
 
@@ -39,9 +40,9 @@ def kpis(star: Star) -> DataFrame:
     Adding up genres would count a movie once per genre. So each movie is also entered once under the null
     genre, which stands for "any", and only years are rolled up.
     """
-    movies = with_genres(dated_movies(star).join(ratings(star), "id", "left"), star)
+    movies = dated_movies(star).join(ratings(star), "id", "left")
     yearly = (
-        movies.withColumn("genre_name", F.expr("explode(array_append(genres, string(NULL)))"))
+        union_all([per_name(movies, star, GENRES), movies])
         .groupBy("genre_name", "year")
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in _KPI_TERMS.items()))
     )

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.lists import is_empty_pair_list
-from reelmart.functions.text import non_empty, parse_date, parse_id, parse_money
+from reelmart.functions.text import FIELD_READERS, non_empty, parse_date, parse_id
 from reelmart.operators.dedup import first_per_key
 from reelmart.operators.frames import without_nan
-from reelmart.operators.skew import distinct_join, distinct_rows, hot_keys, two_sided_left_join
+from reelmart.operators.skew import colocated, distinct_join, hot_keys, two_sided_left_join
 from reelmart.schemas import AMOUNTS, CODED_FACETS, DIM_RATINGS, FACETS, MOVIE_FIELDS, Facet
 from reelmart.sources.batches import batch_records
 from reelmart.sources.delivery import Delivery
@@ -29,23 +29,17 @@ class CleanedLayer(NamedTuple):
 
 def parsed_movies(raw: DataFrame) -> DataFrame:
     """One typed row per raw record. Each field that is empty or unreadable is null."""
-    return raw.select(
-        "line_no",
-        parse_id("id").alias("id"),
-        non_empty("title").alias("title"),
-        parse_date("release_date").alias("release_date"),
-        *(parse_money(amount).alias(amount) for amount in AMOUNTS),
-    )
+    return raw.withColumns({field: read(field) for field, read in FIELD_READERS.items()})
 
 
 def typed_movies(raw: DataFrame) -> DataFrame:
     """As ``parsed_movies``, but missing money is 0, which is how a delivery itself says "unknown"."""
-    return parsed_movies(raw).withColumns({amount: F.expr(f"coalesce({amount}, 0)") for amount in AMOUNTS})
+    return parsed_movies(raw).fillna(0, AMOUNTS)
 
 
 def first_per(movies: DataFrame, key: str) -> DataFrame:
     """The first record, in file order, of each value of ``key``. Records without one are dropped."""
-    return first_per_key(movies.filter(F.isnotnull(key)), [key], ["line_no"])
+    return first_per_key(movies.filter(f"{key} IS NOT NULL"), [key], ["line_no"])
 
 
 def deduplicate(movies: DataFrame) -> DataFrame:
@@ -65,15 +59,11 @@ def fill_release_dates(movies: DataFrame, search_hits: DataFrame) -> DataFrame:
 
     Titles must be unique. A movie whose first hit gives no date stays undated.
     """
-    return (
-        movies.join(first_hits(search_hits, "release_date"), "title", "left")
-        .withColumns(
-            {
-                "date_source": F.expr("if(release_date IS NULL, 'search', 'file')"),
-                "release_date": F.coalesce("release_date", parse_date("hit_release_date")),
-            }
-        )
-        .select(*movies.columns, "date_source")
+    found = first_hits(search_hits, "release_date").withColumn("hit_release_date", parse_date("hit_release_date"))
+    filled = {"release_date": "coalesce(release_date, hit_release_date) AS release_date"}
+    return movies.join(found, "title", "left").selectExpr(
+        *(filled.get(column, column) for column in movies.columns),
+        "if(release_date IS NULL, 'search', 'file') AS date_source",
     )
 
 
@@ -82,15 +72,12 @@ def fill_zero_money(movies: DataFrame, batch_lines: DataFrame) -> DataFrame:
 
     Ids must be unique. Records are matched by id, so the order of rows and files plays no part.
     """
-    order = ["batch_no", "line_no"]
-    records = batch_records(batch_lines).select("id", *order, *AMOUNTS)
-    saved = first_per_key(records, ["id"], order).selectExpr("id", *(f"{a} AS saved_{a}" for a in AMOUNTS))
-    flags = {f"{a}_filled": F.expr(f"{a} = 0 AND coalesce(saved_{a}, 0) <> 0") for a in AMOUNTS}
-    return (
-        movies.join(saved, "id", "left")
-        .withColumns(flags)
-        .withColumns({a: F.expr(f"if({a}_filled, saved_{a}, {a})") for a in AMOUNTS})
-        .select(*movies.columns, *flags)
+    firsts = first_per_key(batch_records(batch_lines, ["id", *AMOUNTS]), ["id"], ["batch_no", "line_no"])
+    saved = firsts.selectExpr("id", *(f"{amount} AS saved_{amount}" for amount in AMOUNTS))
+    filled = {amount: f"if({amount} = 0, coalesce(saved_{amount}, 0), {amount}) AS {amount}" for amount in AMOUNTS}
+    return movies.join(saved, "id", "left").selectExpr(
+        *(filled.get(column, column) for column in movies.columns),
+        *(f"{amount} = 0 AND coalesce(saved_{amount}, 0) <> 0 AS {amount}_filled" for amount in AMOUNTS),
     )
 
 
@@ -136,7 +123,7 @@ def flat_ratings(documents: DataFrame, *extra: str) -> DataFrame:
 
 def clean_details(raw: DataFrame, movies: DataFrame, facets: Sequence[Facet] = FACETS) -> DataFrame:
     """The distinct, informative detail rows of ``movies``. Fewer ``facets`` mean fewer columns to shuffle."""
-    return _distinct_rows_of(typed_details(raw, facets), movies)
+    return distinct_join(typed_details(raw, facets), movies.select("id"), "id", "left_semi", _hot_detail_ids(raw))
 
 
 def clean_lists(delivery: Delivery, *facets: Facet) -> DataFrame:
@@ -146,14 +133,15 @@ def clean_lists(delivery: Delivery, *facets: Facet) -> DataFrame:
 
 def clean_ratings(documents: DataFrame, movies: DataFrame) -> DataFrame:
     """The distinct, flat rating documents of ``movies``."""
-    return _distinct_rows_of(flat_ratings(documents), movies)
+    hot_movies = hot_keys(documents, "movie_id")
+    return distinct_join(flat_ratings(documents), movies.select("id"), "id", "left_semi", hot_movies)
 
 
 def wide_movies(delivery: Delivery) -> DataFrame:
     """Each cleaned movie with each of its detail rows and rating documents, or nulls where it has none."""
-    details, ratings = typed_details(delivery.details), flat_ratings(delivery.ratings)
-    hot_details, hot_ratings = hot_keys(details, "id"), hot_keys(ratings, "id")
-    details, ratings = distinct_rows(details, "id", hot_details), distinct_rows(ratings, "id", hot_ratings)
+    hot_details, hot_ratings = _hot_detail_ids(delivery.details), hot_keys(delivery.ratings, "movie_id")
+    details = colocated(typed_details(delivery.details), "id", hot_details).distinct()
+    ratings = colocated(flat_ratings(delivery.ratings), "id", hot_ratings).distinct()
     detailed = two_sided_left_join(clean_movies(delivery), details, "id", [], hot_details)
     return two_sided_left_join(detailed, ratings, "id", hot_details, hot_ratings)
 
@@ -165,5 +153,5 @@ def overlay_corrections(raw: DataFrame) -> DataFrame:
     return records.groupBy("id").agg(*latest, F.count("*").alias("num_records"))
 
 
-def _distinct_rows_of(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    return distinct_join(rows, movies.select("id"), "id", "left_semi", hot_keys(rows, "id"))
+def _hot_detail_ids(raw: DataFrame) -> list[int]:
+    return [movie for movie in hot_keys(raw, "id", parse_id) if movie is not None]

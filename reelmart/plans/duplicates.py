@@ -8,7 +8,7 @@ from reelmart.operators.skew import hot_keys, salted_join
 from reelmart.plans.cleaning import parsed_movies
 from reelmart.schemas import COMPANIES
 from reelmart.sources.warehouse import Star
-from reelmart.storage.scratch import checkpoint
+from reelmart.storage.scratch import materialize
 
 
 def movie_clusters(raw: DataFrame) -> DataFrame:
@@ -17,29 +17,18 @@ def movie_clusters(raw: DataFrame) -> DataFrame:
     A record only ties the first record of its id to the first record of its title. That takes at most one edge
     per record, and none for plain copies, where linking all pairs would be quadratic in a common title.
     """
-    records = parsed_movies(raw).select("line_no", "id", "title")
-    anchored = records
-    for key in ("id", "title"):
-        firsts = records.groupBy(key).agg(F.min("line_no").alias(f"first_of_{key}"))
-        anchored = salted_join(anchored, firsts, key, "left", hot_keys(records, key))
-    anchored = checkpoint(
-        anchored.selectExpr(
-            "line_no",
-            "coalesce(first_of_id, first_of_title, line_no) AS node",
-            "first_of_title",
-            "line_no <=> first_of_id AS opens_id",
-        )
-    )
-    components = connected_components(anchored.selectExpr("node AS a", "first_of_title AS b"))
-    members = checkpoint(
-        salted_join(anchored, components, "node", "left").selectExpr(
-            "line_no", "nvl(component, node) AS cluster_id", "opens_id"
-        )
+    records = _anchored(parsed_movies(raw).select("line_no", "id", "title"))
+    alone = records.filter("node IS NULL").selectExpr(
+        "line_no", "line_no AS cluster_id", "1L AS cluster_size", "if(opens_id, 1L, 0L) AS num_ids"
     )
+    linked = records.filter("node IS NOT NULL")
+    components = connected_components(linked.selectExpr("node AS a", "first_of_title AS b"))
+    labelled = salted_join(linked, components, "node", "left")
+    members = materialize(labelled.selectExpr("line_no", "nvl(component, node) AS cluster_id", "opens_id"))
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.count_if("opens_id").alias("num_ids")
     )
-    return salted_join(members, sizes, "cluster_id").select("line_no", *sizes.columns)
+    return alone.unionByName(salted_join(members, sizes, "cluster_id"))
 
 
 def company_name_variants(star: Star) -> DataFrame:
@@ -48,7 +37,7 @@ def company_name_variants(star: Star) -> DataFrame:
     groups = companies.groupBy("folded").agg(
         F.min("company_id").alias("canonical_id"), F.count("*").alias("group_size")
     )
-    variants = checkpoint(salted_join(companies, groups.filter("group_size > 1"), "folded").drop("folded"))
+    variants = materialize(salted_join(companies, groups.filter("group_size > 1"), "folded").drop("folded"))
     movies = (
         salted_join(star[COMPANIES.bridge], variants.select("company_id", "canonical_id"), "company_id")
         .groupBy("canonical_id")
@@ -57,3 +46,19 @@ def company_name_variants(star: Star) -> DataFrame:
     return salted_join(variants, movies, "canonical_id", "left").selectExpr(
         *variants.columns, "nvl(group_movies, 0) AS group_movies"
     )
+
+
+def _anchored(records: DataFrame) -> DataFrame:
+    """Give each record the first ``line_no`` of its shared title, and as ``node`` that of its shared id or title."""
+    anchored = records
+    for key in ("id", "title"):
+        groups = records.groupBy(key).agg(F.min("line_no").alias(f"first_of_{key}"), F.count("*").alias("size"))
+        anchored = salted_join(anchored, groups.filter("size > 1").drop("size"), key, "left", hot_keys(records, key))
+    return materialize(
+        anchored.selectExpr(
+            "line_no",
+            "first_of_title",
+            "nvl(first_of_id, first_of_title) AS node",
+            "id IS NOT NULL AND nvl(first_of_id, line_no) = line_no AS opens_id",
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.lists import is_pair_list
 from reelmart.functions.numbers import percent
-from reelmart.functions.text import non_empty, parse_date, parse_id, parse_money
+from reelmart.functions.text import FIELD_READERS, non_empty
 from reelmart.operators.frames import union_labelled
 from reelmart.operators.statistics import box_plot
 from reelmart.plans.cleaning import clean_movies, deduplicate, fill_zero_money, flat_ratings, typed_movies
@@ -16,9 +16,7 @@ from reelmart.sources.delivery import Delivery
 
 # How each raw text column is read. A value is unreadable if its reader gives null.
 _READERS: Mapping[str, Callable[[str], Column]] = {
-    "id": parse_id,
-    "release_date": parse_date,
-    **dict.fromkeys(AMOUNTS, parse_money),
+    **FIELD_READERS,
     **{facet.source: lambda column: F.when(is_pair_list(column), True) for facet in CODED_FACETS},
 }
 
@@ -57,12 +55,7 @@ def raw_null_counts(delivery: Delivery) -> DataFrame:
 
 def raw_duplicate_counts(delivery: Delivery) -> DataFrame:
     """``duplicate_counts`` of the three raw inputs. A movie's dates and money compare by value, its id as text."""
-    movies = _without_empty_text(delivery.movies).select(
-        "id",
-        "title",
-        parse_date("release_date").alias("release_date"),
-        *(F.coalesce(parse_money(amount), F.lit(0)).alias(amount) for amount in AMOUNTS),
-    )
+    movies = typed_movies(delivery.movies.withColumn("id_text", non_empty("id"))).drop("line_no", "id")
     return duplicate_counts(
         {
             "movies_main": movies,

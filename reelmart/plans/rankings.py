@@ -52,10 +52,10 @@ def top_genres(star: Star, count: int = 10) -> DataFrame:
     return top(releases, "place", [F.desc("num_movies"), "genre_name"], count)
 
 
-def top_countries(links: DataFrame, countries: DataFrame, count: int = 5) -> DataFrame:
-    """The countries of the dimension with the most distinct ``links``. Links are counted before the join."""
-    releases = links.groupBy(COUNTRIES.key).agg(_num_movies())
-    named = one_row_per_key(countries, COUNTRIES.dimension).join(releases, COUNTRIES.key)
+def top_countries(star: Star, count: int = 5) -> DataFrame:
+    """The production countries with the most releases. Links are counted before they are named."""
+    releases = star[COUNTRIES.bridge].groupBy(COUNTRIES.key).agg(_num_movies())
+    named = one_row_per_key(star[COUNTRIES.dimension], COUNTRIES.dimension).join(releases, COUNTRIES.key)
     return top(named, "place", [F.desc("num_movies"), COUNTRIES.key], count)
 
 

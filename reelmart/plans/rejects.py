@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import percent
-from reelmart.functions.text import non_empty, parse_id
+from reelmart.functions.text import non_empty
 from reelmart.operators.frames import union_all
 from reelmart.plans.cleaning import completed_movies, first_per, flaw, parsed_movies
 from reelmart.sources.delivery import Delivery
@@ -26,9 +26,7 @@ def rejected_movies(delivery: Delivery) -> DataFrame:
 
     Survivors are matched to records by ``line_no``, which is unique, never by an id or title that many share.
     """
-    records = delivery.movies.select(
-        "line_no", non_empty("id").alias("raw_id"), parse_id("id").alias("id"), non_empty("title").alias("title")
-    )
+    records = parsed_movies(delivery.movies.withColumn("raw_id", non_empty("id")))
     first_of_id = records.groupBy("id").agg(F.min("line_no").alias("line_no"))
     completed = completed_movies(delivery).select("line_no", F.expr("true AS first_of_title"), flaw().alias("flaw"))
     reason = """CASE WHEN id IS NULL THEN 'invalid_id' WHEN first_of_id IS NULL THEN 'duplicate_id'

@@ -1,19 +1,31 @@
 """From the cleaned layer to the star schema: one fact table, six dimensions and four bridges."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.calendar import date_key, day_attributes, is_real_day, key_date
-from reelmart.functions.lists import names, pair_entries, pair_values
+from reelmart.functions.calendar import date_key, day_attributes, key_date
+from reelmart.functions.lists import pair_entries
 from reelmart.operators.constraints import one_row_per_key
 from reelmart.operators.merge import lowest_keys
 from reelmart.operators.ordering import with_row_number
-from reelmart.operators.skew import hot_keys, salted_join
+from reelmart.operators.skew import distinct_lookup, salted_join
 from reelmart.plans.cleaning import CleanedLayer, clean_details, clean_movies, flat_ratings
-from reelmart.schemas import COUNTRIES, DIM_DATE, DIM_RATINGS, FACETS, FACT_MOVIES, LANGUAGES, Facet, Table
+from reelmart.schemas import (
+    COUNTRIES,
+    DIM_DATE,
+    DIM_RATINGS,
+    FACETS,
+    FACT_MOVIES,
+    LANGUAGES,
+    NAMED_FACETS,
+    Facet,
+    Table,
+)
 from reelmart.session import map_concurrently
 from reelmart.sources.delivery import Delivery
-from reelmart.storage.scratch import checkpoint
+from reelmart.storage.scratch import materialize
 
 # What the supplier writes for a language name that it could not encode.
 GARBLED_NAME = "?????"
@@ -28,8 +40,10 @@ def fact_movies(movies: DataFrame) -> DataFrame:
 
 def calendar(facts: DataFrame) -> DataFrame:
     """The calendar dimension: one row for each real day among the ``date_id`` values of ``facts``."""
-    days = facts.select("date_id").distinct().filter(is_real_day("date_id"))
-    return days.withColumn("full_date", key_date("date_id")).withColumns(day_attributes("full_date"))
+    # A generator, unlike a filter, is not pushed below the distinct, so each key is checked once.
+    real_day = F.explode(F.array_compact(F.array(key_date("date_id"))))
+    days = facts.select("date_id").distinct().withColumn("full_date", real_day)
+    return days.withColumns(day_attributes("full_date"))
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -43,8 +57,9 @@ def latest_ratings_of(movies: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def listed_names(details: DataFrame, facet: Facet) -> DataFrame:
-    """(movie_id, name) for each name in the facet's lists, repeats included."""
-    return details.select(F.expr("id AS movie_id"), F.explode(names(facet.source)).alias(facet.label))
+    """(movie_id, name) for each piece between the commas of the facet's lists, trimmed, unless that leaves nothing."""
+    pieces = details.selectExpr("id AS movie_id", f"explode(split({facet.source}, ',')) AS piece")
+    return pieces.selectExpr("movie_id", f"trim(piece) AS {facet.label}").filter(f"{facet.label} <> ''")
 
 
 def name_dimension(listed: DataFrame, facet: Facet) -> DataFrame:
@@ -55,79 +70,71 @@ def name_dimension(listed: DataFrame, facet: Facet) -> DataFrame:
 
 def name_bridge(listed: DataFrame, dimension: DataFrame, facet: Facet) -> DataFrame:
     """The distinct links of the listed names, under the keys that ``dimension`` gives them."""
-    keys = lowest_keys(dimension, facet.key, facet.label)
-    keyed = salted_join(listed.distinct(), keys, facet.label, hot=hot_keys(listed, facet.label))
-    return keyed.select("movie_id", facet.key)
+    return distinct_lookup(listed, lowest_keys(dimension, facet.key, facet.label), facet.label)
 
 
-def code_names(details: DataFrame, facet: Facet) -> DataFrame:
-    """The distinct pairs of code and name in the facet's lists, nulls included, and their ``occurrences``.
+def list_entries(details: DataFrame, facet: Facet) -> DataFrame:
+    """Each distinct list of the facet, with its ``occurrences``, once for each of its entries (code and name).
 
-    Few different lists exist, so they are counted first and each is parsed once.
+    Movies share few different lists of countries or languages, so these are counted first and parsed once.
     """
-    texts = details.groupBy(facet.source).count()
-    entries = texts.select(F.inline(pair_entries(facet.source, facet.key)).alias(facet.key, "name"), "count")
-    return entries.groupBy(facet.key, "name").agg(F.sum("count").alias("occurrences"))
+    lists = details.groupBy(facet.source).agg(F.count("*").alias("occurrences"))
+    return lists.select("*", F.inline(pair_entries(facet.source, facet.key)).alias(facet.key, "name"))
 
 
-def countries(details: DataFrame) -> DataFrame:
+def countries(entries: DataFrame) -> DataFrame:
     """The country dimension: the distinct pairs that have both a code and a name."""
-    return code_names(details, COUNTRIES).select(COUNTRIES.key, "name").dropna()
+    return entries.select(COUNTRIES.key, "name").dropna().distinct()
 
 
-def languages(details: DataFrame, register: DataFrame) -> DataFrame:
+def languages(entries: DataFrame, register: DataFrame) -> DataFrame:
     """The language dimension: distinct pairs, with missing and garbled names repaired from the register."""
     code = LANGUAGES.key
     usable = F.expr(f"if(name IN ('', '{GARBLED_NAME}'), NULL, name) AS name")
-    pairs = code_names(details, LANGUAGES).filter(F.isnotnull(code)).select(code, usable)
+    pairs = entries.filter(F.isnotnull(code)).select(code, usable).distinct()
     overrides = F.create_map(*(F.lit(text) for override in LANGUAGE_OVERRIDES.items() for text in override))
     repaired = F.coalesce("name", F.try_element_at(overrides, code), "english_name")
     return pairs.join(register, code, "left").select(code, repaired.alias("name")).distinct()
 
 
-def listed_codes(details: DataFrame, facet: Facet) -> DataFrame:
-    """The distinct pairs of movie and code in the facet's lists. For languages, this is the bridge."""
-    codes = F.explode(pair_values(facet.source, facet.key)).alias(facet.key)
-    return details.select(F.expr("id AS movie_id"), codes).dropna().distinct()
-
+def code_bridge(details: DataFrame, entries: DataFrame, facet: Facet) -> DataFrame:
+    """The distinct pairs of movie and code. A country code counts only if some entry gives it a name."""
+    codes = entries.select(facet.source, facet.key).dropna().distinct()
+    if facet is COUNTRIES:
+        codes = salted_join(codes, countries(entries).select(facet.key).distinct(), facet.key, "left_semi")
+    return distinct_lookup(details.selectExpr("id AS movie_id", facet.source), codes, facet.source)
 
-def country_bridge(details: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The links to those country codes that the dimension knows, because some movie names them."""
-    links = salted_join(
-        listed_codes(details, COUNTRIES), dimension.select(COUNTRIES.key).distinct(), COUNTRIES.key, "left_semi"
-    )
-    return links.select(*COUNTRIES.bridge.columns)
 
-
-def facet_tables(details: DataFrame, facet: Facet, register: DataFrame) -> dict[Table, DataFrame]:
-    """The dimension and the bridge of one facet."""
-    if facet is COUNTRIES:
-        dimension = countries(details)
-        bridge = country_bridge(details, dimension)
-    elif facet is LANGUAGES:
-        dimension, bridge = languages(details, register), listed_codes(details, facet)
-    else:
-        listed = listed_names(details, facet)
-        dimension = name_dimension(listed, facet)
-        bridge = name_bridge(listed, dimension, facet)
-    return {facet.dimension: dimension, facet.bridge: bridge}
+def facet_tables(details: DataFrame, facets: Sequence[Facet], register: DataFrame) -> dict[Table, DataFrame]:
+    """The dimension and the bridge of each facet. ``details`` is read several times, so it should be a table."""
+    pairs = map_concurrently(details.sparkSession, lambda facet: _facet_tables(details, facet, register), facets)
+    return {table: rows for pair in pairs.values() for table, rows in pair.items()}
 
 
 def star_tables(cleaned: CleanedLayer, register: DataFrame) -> dict[Table, DataFrame]:
-    """All eleven tables. They share ``movies`` and ``extended``, which should be written or checkpointed."""
+    """All eleven tables of a written cleaned layer."""
     facts = fact_movies(cleaned.movies)
-    tables = {FACT_MOVIES: facts, DIM_DATE: calendar(facts), DIM_RATINGS: latest_ratings(cleaned.ratings)}
-    by_facet = map_concurrently(
-        facts.sparkSession, lambda facet: facet_tables(cleaned.extended, facet, register), FACETS
-    )
-    for pair in by_facet.values():
-        tables |= pair
-    return tables
+    return {
+        FACT_MOVIES: facts,
+        DIM_DATE: calendar(facts),
+        DIM_RATINGS: latest_ratings(cleaned.ratings),
+        **facet_tables(cleaned.extended, FACETS, register),
+    }
 
 
 def delivered_star(delivery: Delivery) -> dict[Table, DataFrame]:
     """All eleven tables of a raw delivery, for callers that have no use for a written cleaned layer."""
-    movies = checkpoint(clean_movies(delivery))
-    details = checkpoint(clean_details(delivery.details, movies))
+    movies = materialize(clean_movies(delivery))
+    details = materialize(clean_details(delivery.details, movies))
     ratings = latest_ratings_of(movies, delivery.ratings)
     return star_tables(CleanedLayer(movies, details, ratings), delivery.language_codes)
+
+
+def _facet_tables(details: DataFrame, facet: Facet, register: DataFrame) -> dict[Table, DataFrame]:
+    if facet in NAMED_FACETS:
+        listed = listed_names(details, facet)
+        dimension = materialize(name_dimension(listed, facet))
+        return {facet.dimension: dimension, facet.bridge: name_bridge(listed, dimension, facet)}
+    entries = materialize(list_entries(details, facet))
+    dimension = countries(entries) if facet is COUNTRIES else languages(entries, register)
+    return {facet.dimension: dimension, facet.bridge: code_bridge(details, entries, facet)}

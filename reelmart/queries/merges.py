@@ -13,7 +13,7 @@ from reelmart.schemas import CODED_FACETS, COMPANIES, COUNTRIES, DIM_RATINGS, FA
 from reelmart.session import map_concurrently
 from reelmart.sources.delivery import Delivery
 from reelmart.sources.warehouse import adopt_extract
-from reelmart.storage.scratch import checkpoint, scratch_folder
+from reelmart.storage.scratch import materialize, scratch_folder
 from reelmart.storage.store import TableStore
 
 
@@ -60,9 +60,12 @@ def merge_genre_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries and languages as loaded, one name per code, with the number of names that competed for it."""
     delivery, warehouse = Delivery(spark, data_dir), trial_warehouse(spark, data_dir)
-    details = checkpoint(clean_lists(delivery, *CODED_FACETS))
-    pairs = {COUNTRIES: star.countries(details), LANGUAGES: star.languages(details, delivery.language_codes)}
-    pairs = map_concurrently(spark, lambda facet: checkpoint(pairs[facet]), pairs)
+    details = materialize(clean_lists(delivery, *CODED_FACETS))
+    entries = map_concurrently(spark, lambda facet: materialize(star.list_entries(details, facet)), CODED_FACETS)
+    pairs = {
+        COUNTRIES: star.countries(entries[COUNTRIES]),
+        LANGUAGES: star.languages(entries[LANGUAGES], delivery.language_codes),
+    }
     load_warehouse({facet.dimension: rows for facet, rows in pairs.items()}, warehouse)
     loaded = {
         facet.kind: warehouse.read(facet.dimension.name)
@@ -75,7 +78,7 @@ def upsert_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_links_loaded(spark: SparkSession, data_dir: str, facet: Facet) -> TableStore:
     warehouse = trial_warehouse(spark, data_dir)
-    details = checkpoint(clean_lists(Delivery(spark, data_dir), facet))
+    details = materialize(clean_lists(Delivery(spark, data_dir), facet))
     load_links(star.listed_names(details, facet), facet, warehouse)
     return warehouse
 

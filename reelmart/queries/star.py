@@ -10,7 +10,8 @@ from reelmart.plans import box_office, rankings, star
 from reelmart.plans.cleaning import clean_details, clean_lists, clean_movies, flat_ratings
 from reelmart.schemas import CODED_FACETS, COMPANIES, COUNTRIES, DIM_RATINGS, FACT_MOVIES, GENRES, LANGUAGES, Facet
 from reelmart.sources.delivery import Delivery
-from reelmart.storage.scratch import checkpoint
+from reelmart.sources.warehouse import Star
+from reelmart.storage.scratch import materialize
 
 
 def fact_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +36,13 @@ def dim_production_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_production_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct country codes and names."""
-    return star.countries(clean_lists(Delivery(spark, data_dir), COUNTRIES))
+    return star.countries(star.list_entries(clean_lists(Delivery(spark, data_dir), COUNTRIES), COUNTRIES))
 
 
 def dim_spoken_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct language codes and repaired names."""
     delivery = Delivery(spark, data_dir)
-    return star.languages(clean_lists(delivery, LANGUAGES), delivery.language_codes)
+    return star.languages(star.list_entries(clean_lists(delivery, LANGUAGES), LANGUAGES), delivery.language_codes)
 
 
 def dim_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,41 +53,38 @@ def dim_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def br_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between cleaned movies and genres."""
-    return _name_bridge(Delivery(spark, data_dir), GENRES)
+    return _facet_tables(Delivery(spark, data_dir), GENRES)[GENRES.bridge]
 
 
 def br_movie_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between cleaned movies and companies."""
-    return _name_bridge(Delivery(spark, data_dir), COMPANIES)
+    return _facet_tables(Delivery(spark, data_dir), COMPANIES)[COMPANIES.bridge]
 
 
 def br_movie_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between cleaned movies and named countries."""
-    details = checkpoint(clean_lists(Delivery(spark, data_dir), COUNTRIES))
-    return star.country_bridge(details, star.countries(details))
+    return _facet_tables(Delivery(spark, data_dir), COUNTRIES)[COUNTRIES.bridge]
 
 
 def br_movie_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between cleaned movies and languages."""
-    return star.listed_codes(clean_lists(Delivery(spark, data_dir), LANGUAGES), LANGUAGES)
+    return _facet_tables(Delivery(spark, data_dir), LANGUAGES)[LANGUAGES.bridge]
 
 
 def top_countries_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five countries with the most cleaned movies."""
-    details = checkpoint(clean_lists(Delivery(spark, data_dir), COUNTRIES))
-    return rankings.top_countries(star.listed_codes(details, COUNTRIES), star.countries(details))
+    return rankings.top_countries(_facet_tables(Delivery(spark, data_dir), COUNTRIES))
 
 
 def country_language_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned movies, revenue and mean rating per country and language."""
     delivery = Delivery(spark, data_dir)
-    movies = checkpoint(clean_movies(delivery).select("id", "revenue"))
-    details = checkpoint(clean_details(delivery.details, movies, CODED_FACETS))
+    movies = materialize(clean_movies(delivery).select("id", "revenue"))
+    details = materialize(clean_details(delivery.details, movies, CODED_FACETS))
     tables = {
         FACT_MOVIES: movies,
         DIM_RATINGS: star.latest_ratings(flat_ratings(delivery.ratings)),
-        COUNTRIES.bridge: star.country_bridge(details, star.countries(details)),
-        LANGUAGES.bridge: star.listed_codes(details, LANGUAGES),
+        **star.facet_tables(details, CODED_FACETS, delivery.language_codes),
     }
     return decimals_as_doubles(box_office.country_language_revenue(tables))
 
@@ -95,6 +93,5 @@ def _name_dimension(delivery: Delivery, facet: Facet) -> DataFrame:
     return star.name_dimension(star.listed_names(clean_lists(delivery, facet), facet), facet)
 
 
-def _name_bridge(delivery: Delivery, facet: Facet) -> DataFrame:
-    listed = star.listed_names(checkpoint(clean_lists(delivery, facet)), facet)
-    return star.name_bridge(listed, star.name_dimension(listed, facet), facet)
+def _facet_tables(delivery: Delivery, facet: Facet) -> Star:
+    return star.facet_tables(materialize(clean_lists(delivery, facet)), [facet], delivery.language_codes)

@@ -8,7 +8,7 @@ from reelmart.storage.files import Location
 
 # Null is written as nothing and empty text as "". Spark reads both as null unless told to expect some other
 # marker, so it is given one that no text uses: a Unicode noncharacter.
-_UNUSED_NULL_MARKER = "￿"
+_UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -5,22 +5,29 @@ broken quoting silently, and treats a line with too few fields, which is fine he
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import matches, non_empty, parse_date, parse_id, parse_money
+from reelmart.functions.text import FIELD_READERS
 from reelmart.operators.frames import empty
 from reelmart.operators.merge import extend_keys
-from reelmart.operators.skew import salted_join
-from reelmart.schemas import BATCH_LINES
+from reelmart.operators.skew import measured, salted_join
+from reelmart.schemas import BATCH_LINES, MOVIE_FIELDS
 from reelmart.sources.files import with_file_position
 from reelmart.storage.files import Location
 
 log = logging.getLogger(__name__)
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{0,4}}\z"
+# The unquoted fields of a line, or null if it is ill-quoted. Most lines have no quote and need no pattern.
+_FIELDS = rf"""CASE
+    WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
+    WHEN line_text RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN transform(
+        regexp_extract_all(line_text || ',', r'({_FIELD}),', 1),
+        field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
+    END"""
 _NUMBER_IN_PATH = r"batch_(?:no=)?([0-9]+)(?:\.[^/]*|/[^/]*)\z"
 
 
@@ -43,7 +50,8 @@ def read_batch_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def unreadable_batches(lines: DataFrame) -> DataFrame:
     """One row per file that is not UTF-8: its batch_no, and its path where the lines carry one."""
-    return lines.filter(F.contains("line_text", F.lit("�"))).drop("line_no", "line_text").distinct()
+    garbled = lines.filter("contains(line_text, '\N{REPLACEMENT CHARACTER}')")
+    return garbled.drop("line_no", "line_text").distinct()
 
 
 def report_unreadable_batches(lines: DataFrame) -> None:
@@ -52,24 +60,14 @@ def report_unreadable_batches(lines: DataFrame) -> None:
         log.warning("Skipping a batch file that is not UTF-8: %s", batch.asDict())
 
 
-def batch_records(lines: DataFrame) -> DataFrame:
-    """The typed records of all readable files. Headers, and blank, overlong or ill-quoted lines are skipped."""
-    is_record = F.expr("line_no > 1 AND line_text <> ''") & matches("line_text", _RECORD)
-    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    # A line yields no record or one. As a generator it is split once, whatever is filtered on later.
-    records = lines.select("batch_no", "line_no", F.explode(F.when(is_record, F.array(fields))).alias("fields"))
-    readable = records.join(unreadable_batches(lines).select("batch_no"), "batch_no", "left_anti")
-    return readable.select(
-        "batch_no",
-        "line_no",
-        parse_id(_field(0)).alias("id"),
-        non_empty(_field(1)).alias("title"),
-        parse_date(_field(2)).alias("release_date"),
-        parse_money(_field(3)).alias("budget"),
-        parse_money(_field(4)).alias("revenue"),
-    )
-
-
-def _field(position: int) -> Column:
-    raw = f"get(fields, {position})"
-    return F.expr(f"""if(startswith({raw}, '"'), replace(substr({raw}, 2, length({raw}) - 2), '""', '"'), {raw})""")
+def batch_records(lines: DataFrame, fields: Sequence[str] = MOVIE_FIELDS) -> DataFrame:
+    """batch_no, line_no and the typed ``fields`` of each record of each readable file.
+
+    Headers, and blank, overlong or ill-quoted lines are no records. Fields that a short line lacks are null.
+    """
+    readable = lines.join(measured(unreadable_batches(lines).select("batch_no")), "batch_no", "left_anti")
+    # As a generator's output the array is built once per line, whatever is filtered on later.
+    split = readable.selectExpr("*", f"explode(array({_FIELDS})) AS fields")
+    records = split.filter(f"line_no > 1 AND line_text <> '' AND array_size(fields) <= {len(MOVIE_FIELDS)}")
+    typed = (FIELD_READERS[name](f"get(fields, {MOVIE_FIELDS.index(name)})").alias(name) for name in fields)
+    return records.select("batch_no", "line_no", *typed)

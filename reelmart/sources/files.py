@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from reelmart.operators.ordering import ORDINAL, SLICE, number_slices
 from reelmart.schemas import DETAIL_LISTS, MOVIE_FIELDS, RATING_DOCUMENTS
-from reelmart.storage.scratch import checkpoint
+from reelmart.storage.scratch import materialize
 
 # RFC 4180: a quote is escaped by doubling it, and backslashes and outer spaces are plain text.
 CSV_DIALECT = {
@@ -51,7 +51,7 @@ def with_file_position(rows: DataFrame, name: str, per_file: bool = False) -> Da
     """
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
     marks = {"file": F.col("_metadata.file_path"), SLICE: split, ORDINAL: F.monotonically_increasing_id()}
-    return number_slices(checkpoint(rows.withColumns(marks)), name, ["file"] if per_file else [])
+    return number_slices(materialize(rows.withColumns(marks)), name, ["file"] if per_file else [])
 
 
 def read_movies_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -44,9 +44,15 @@ class Location:
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(f"{self.uri} was written by someone else")
 
-    def new_session_folder(self, prefix: str) -> "Location":
-        """Make a new, uniquely named folder in this one. The new folder is removed when the JVM ends."""
-        folder = self.child(f"{prefix}-{uuid4().hex}")
-        self._file_system.mkdirs(folder._path)
-        self._file_system.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder inside ``parent``. It is removed when the JVM ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/reelmart-{uuid4().hex}")
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

@@ -1,31 +1,58 @@
 """Intermediate data. It lives in the cluster's shared checkpoint folder, so it outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.storage.files import Location
+from reelmart.storage.files import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reelmart-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.gettempdir()
+
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there lasts as long as the application or scope."""
+    parent = _scope.get() or _session_folder(spark)
+    return f"{parent.uri}/{uuid4().hex}"
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them, with their partitions and order, in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch data that this thread makes inside the block at its end, as a long-running stream must."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
-    return Location(spark, shared_folder(spark)).new_session_folder("reelmart").uri
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, as a Parquet table in the shared folder.
+
+    This cuts the lineage as ``checkpoint()`` does. Unlike a checkpoint, the table can be read column by column,
+    and Spark knows its true size when it decides whether to broadcast it.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@cache
+def _session_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark))

@@ -72,8 +72,13 @@ class TableStore:
         """Write the next state of a table without publishing it. With ``append``, its present rows stay."""
         path = f"{name}/{uuid4().hex}"
         rows.write.parquet(f"{self.root}/{path}")
-        earlier = self.snapshots[name].paths if append and name in self.snapshots else []
-        return Snapshot([*earlier, path], ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes))
+        written = Snapshot([path], ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes))
+        return self.appended(name, written) if append else written
+
+    def appended(self, name: str, written: Snapshot) -> Snapshot:
+        """The state of table ``name`` with the ``written`` rows added to its present ones."""
+        earlier = self.snapshots[name].paths if name in self.snapshots else []
+        return replace(written, paths=[*earlier, *written.paths])
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Snapshot]:
         return map_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.frames import union_all, without_nan
-from reelmart.operators.skew import salted_join
+from reelmart.operators.skew import measured, salted_join
 from reelmart.plans.cleaning import flat_ratings
 from reelmart.plans.links import per_name
 from reelmart.plans.rating_feed import rating_day
 from reelmart.plans.star import latest_ratings
 from reelmart.schemas import DIM_RATINGS, FACT_MOVIES, GENRES, RATING_DOCUMENTS
 from reelmart.sources.warehouse import Star, Warehouse
-from reelmart.storage.scratch import checkpoint
+from reelmart.storage.scratch import materialize
 from reelmart.storage.store import Snapshot, TableStore
 from reelmart.streaming.rolling import RollingTable
 from reelmart.streaming.runner import Arrivals, run_increments
@@ -37,14 +37,13 @@ def upsert_ratings(arrivals: Arrivals, warehouse: TableStore) -> DataFrame:
     table = RollingTable(
         warehouse, DIM_RATINGS.name, DIM_RATINGS.schema, lambda rows: latest_ratings(without_nan(rows))
     )
-    movies = Warehouse.from_store(warehouse)[FACT_MOVIES].select("id")
+    movies = Warehouse.from_store(warehouse)[FACT_MOVIES].selectExpr("id", "true AS is_known")
 
     def write(batch: DataFrame, batch_no: int) -> dict[str, Snapshot]:
         documents = flat_ratings(batch)
-        # A position lets even exact copies of one document spread over the cluster.
-        placed = documents.withColumn("position", F.monotonically_increasing_id())
-        refused = salted_join(placed, movies, "id", "left_anti").drop("position")
-        accepted = latest_ratings(documents).join(movies, "id", "left_semi")
+        latest = materialize(latest_ratings(documents).join(movies, "id", "left"))
+        refused = _documents_of(documents, unknown=latest.filter("is_known IS NULL").select("id"))
+        accepted = latest.filter("is_known").drop("is_known")
         return {REFUSED: warehouse.write(REFUSED, refused, append=True), **table.write(accepted, batch_no)}
 
     stream = arrivals.read(warehouse.spark, RATING_DOCUMENTS)
@@ -62,19 +61,28 @@ def track_activity(arrivals: Arrivals, star: Star, store: TableStore) -> DataFra
     def write(batch: DataFrame, _: int) -> dict[str, Snapshot]:
         updates = batch.select(rating_day().alias("rating_day"), F.expr("movie_id AS id"), "last_rated").dropna()
         known = _known_updates(store, updates)
-        new = updates.distinct().join(known, updates.columns, "left_anti").sortWithinPartitions("rating_day")
-        new = checkpoint(new)
+        new = updates.distinct().join(known, updates.columns, "left_anti")
+        written = store.write(UPDATES, new.sortWithinPartitions("rating_day"))
+        gains = per_name(_gains(store.open(written), known), star, GENRES)
         totals = (
-            union_all([store.read(ACTIVITY, _ACTIVITY_SCHEMA), per_name(_gains(new, known), star, GENRES)])
+            union_all([store.read(ACTIVITY, _ACTIVITY_SCHEMA), gains])
             .groupBy("rating_day", "genre_name")
             .agg(F.sum("num_updates").alias("num_updates"), F.sum("num_movies").alias("num_movies"))
         )
-        return {UPDATES: store.write(UPDATES, new, append=True), ACTIVITY: store.write(ACTIVITY, totals)}
+        return {UPDATES: store.appended(UPDATES, written), ACTIVITY: store.write(ACTIVITY, totals)}
 
     run_increments(ACTIVITY, arrivals.read(store.spark, RATING_DOCUMENTS), store, write, arrivals.interval)
     return store.read(ACTIVITY, _ACTIVITY_SCHEMA)
 
 
+def _documents_of(documents: DataFrame, unknown: DataFrame) -> DataFrame:
+    """All documents, copies included, whose id is null or ``unknown``. Few unknown ids spare them a shuffle."""
+    # A position lets even exact copies of one document spread over the cluster.
+    placed = documents.withColumn("position", F.monotonically_increasing_id())
+    matched = salted_join(placed, measured(unknown), "id", "left_semi").drop("position")
+    return matched.unionByName(documents.filter("id IS NULL"))
+
+
 def _known_updates(store: TableStore, updates: DataFrame) -> DataFrame:
     """The stored updates of the movies and days in ``updates``. A movie has at most 86,400 on one day."""
     stored = store.read(UPDATES, _UPDATES_SCHEMA)
@@ -83,7 +91,7 @@ def _known_updates(store: TableStore, updates: DataFrame) -> DataFrame:
     # 32-bit time has fewer than 25,000 days. As literals they let the scan skip all other days' data.
     days = [row.rating_day for row in updates.select("rating_day").distinct().collect()]
     touched = updates.select(*_MOVIE_DAY).distinct()
-    return checkpoint(stored.filter(F.col("rating_day").isin(days)).join(touched, _MOVIE_DAY, "left_semi"))
+    return materialize(stored.filter(F.col("rating_day").isin(days)).join(touched, _MOVIE_DAY, "left_semi"))
 
 
 def _gains(new: DataFrame, known: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.sources.files import CSV_DIALECT
+from reelmart.storage.scratch import scratch_scope
 from reelmart.storage.store import Snapshot, TableStore
 
 _FORMAT_OPTIONS = {
@@ -49,7 +50,8 @@ def run_increments(
     def publish_once(batch: DataFrame, batch_no: int) -> None:
         run_id = f"{name}:{batch_no}"
         if all(snapshot.run_id != run_id for snapshot in store.snapshots.values()):
-            store.publish(write(batch, batch_no), run_id)
+            with scratch_scope(store.spark):
+                store.publish(write(batch, batch_no), run_id)
 
     _run(name, stream.writeStream.foreachBatch(publish_once), store, interval)
 
