@@ -28,7 +28,7 @@ def movie_clusters(raw: DataFrame) -> DataFrame:
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.count_if("opens_id").alias("num_ids")
     )
-    return alone.unionByName(salted_join(members, sizes, "cluster_id"))
+    return alone.unionByName(salted_join(members, sizes, "cluster_id").drop("opens_id"))
 
 
 def company_name_variants(star: Star) -> DataFrame:
