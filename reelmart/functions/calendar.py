@@ -1,5 +1,7 @@
 """Calendar keys (a day as the number yyyyMMdd) and the attributes of a day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def month_name(month: Column) -> Column:
     return F.element_at(F.split(F.lit(MONTH_NAMES), " "), month)
 
 
-def day_attributes(day: str) -> dict[str, Column]:
+def day_attributes(day: str, weekend_days: Sequence[int] = WEEKEND_DAYS) -> dict[str, Column]:
     """The calendar dimension's attributes of the day in column ``day``. Weeks follow ISO 8601."""
     day_of_week = F.dayofweek(day)
     return {
@@ -54,5 +56,5 @@ def day_attributes(day: str) -> dict[str, Column]:
         "week_of_year": F.weekofyear(day),
         "day_of_week": day_of_week,
         "day_name": F.element_at(F.split(F.lit(DAY_NAMES), " "), day_of_week),
-        "is_weekend": day_of_week.isin(*WEEKEND_DAYS),
+        "is_weekend": day_of_week.isin(*weekend_days),
     }

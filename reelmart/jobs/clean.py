@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.frames import row_counts, union_labelled
-from reelmart.plans.cleaning import CleanedLayer, clean_details, clean_movies, clean_ratings
+from reelmart.plans import cleaning
+from reelmart.plans.cleaning import STANDARD_RULES, CleanedLayer, CleaningRules
 from reelmart.plans.rejects import rejected_movies
 from reelmart.sources.batches import report_unreadable_batches
 from reelmart.sources.delivery import Delivery
@@ -13,17 +14,20 @@ from reelmart.storage.store import TableStore
 REJECTS = "rejected_movies"
 
 
-def clean_delivery(delivery: Delivery, output: str, run_id: str | None = None) -> CleanedLayer:
+def clean_delivery(
+    delivery: Delivery, output: str, run_id: str | None = None, rules: CleaningRules = STANDARD_RULES
+) -> CleanedLayer:
     """Write the three cleaned datasets. They replace the earlier ones together, or not at all."""
     delivery.validate()
     report_unreadable_batches(delivery.batch_lines)
     store = TableStore(delivery.spark, output)
-    written = store.write("movies", clean_movies(delivery))
+    written = store.write("movies", cleaning.clean_movies(delivery, rules))
     movies = store.open(written)
-    dependants = store.write_all(
-        {"extended": clean_details(delivery.details, movies), "ratings": clean_ratings(delivery.ratings, movies)}
-    )
-    store.publish({"movies": written, **dependants}, run_id)
+    dependants = {
+        "extended": cleaning.clean_details(delivery.details, movies),
+        "ratings": cleaning.clean_ratings(delivery.ratings, movies),
+    }
+    store.publish({"movies": written, **store.write_all(dependants)}, run_id)
     return read_cleaned_layer(store)
 
 
@@ -47,8 +51,8 @@ def cleaning_summary(delivery: Delivery, cleaned: CleanedLayer) -> DataFrame:
     )
 
 
-def quarantine_rejects(delivery: Delivery, output: str) -> DataFrame:
+def quarantine_rejects(delivery: Delivery, output: str, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Write the movie records that cleaning removes, with their reasons, and return them as written."""
     store = TableStore(delivery.spark, output)
-    store.replace({REJECTS: rejected_movies(delivery)})
+    store.replace({REJECTS: rejected_movies(delivery, rules)})
     return store.read(REJECTS)

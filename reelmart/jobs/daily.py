@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.jobs.clean import clean_delivery
-from reelmart.jobs.load import load_warehouse
+from reelmart.jobs.load import last_load, load_warehouse
 from reelmart.jobs.model import build_star
 from reelmart.operators.merge import ACTION
-from reelmart.plans.cleaning import CleanedLayer
+from reelmart.plans.cleaning import STANDARD_RULES, CleanedLayer, CleaningRules
 from reelmart.plans.links import per_name, ratings
 from reelmart.schemas import FACT_MOVIES, GENRES, STAR_TABLES
 from reelmart.sources.delivery import Delivery
@@ -15,7 +15,9 @@ from reelmart.sources.warehouse import Warehouse
 from reelmart.storage.store import TableStore
 
 
-def daily_refresh(delivery: Delivery, work: str, warehouse: TableStore, run_id: str) -> DataFrame:
+def daily_refresh(
+    delivery: Delivery, work: str, warehouse: TableStore, run_id: str, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
     """Run all stages, keeping the cleaned layer and the star under ``work``, and return the genre report.
 
     ``run_id`` names the delivery, for example by its date. Tables remember the run that published them, so
@@ -23,7 +25,7 @@ def daily_refresh(delivery: Delivery, work: str, warehouse: TableStore, run_id:
     """
     cleaned, star = f"{work}/cleaned", f"{work}/star"
     if not TableStore(delivery.spark, cleaned).published_by(run_id, *CleanedLayer._fields):
-        clean_delivery(delivery, cleaned, run_id)
+        clean_delivery(delivery, cleaned, run_id, rules)
     if not TableStore(delivery.spark, star).published_by(run_id, *(table.name for table in STAR_TABLES)):
         build_star(cleaned, delivery.language_codes, star, run_id)
     load_warehouse(Warehouse.from_store(TableStore(delivery.spark, star)), warehouse, run_id)
@@ -33,7 +35,7 @@ def daily_refresh(delivery: Delivery, work: str, warehouse: TableStore, run_id:
 def genre_growth(warehouse: TableStore) -> DataFrame:
     """Per genre: its movies, how many of them the last load added, their revenue and their mean rating."""
     star = Warehouse.from_store(warehouse)
-    movies = warehouse.read(FACT_MOVIES.name).join(ratings(star), "id", "left")
+    movies = last_load(warehouse, FACT_MOVIES).join(ratings(star), "id", "left")
     return (
         per_name(movies, star, GENRES)
         .groupBy("genre_name")

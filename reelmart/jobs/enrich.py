@@ -11,6 +11,7 @@ from reelmart.plans.cleaning import deduplicate, fill_release_dates, first_hits,
 from reelmart.schemas import AMOUNTS, MOVIE_FIELDS
 from reelmart.sinks.csv import append_csv_batches, read_written_csv
 from reelmart.sources.delivery import Delivery
+from reelmart.storage.scratch import scratch_scope
 
 BATCH_SIZE = 1000
 _BATCH_SCHEMA = "id bigint, title string, release_date date, budget double, revenue double, batch_no bigint"
@@ -21,7 +22,8 @@ def enrich_money(delivery: Delivery, output: str, batch_size: int = BATCH_SIZE)
 
     A folder belongs to one delivery: a batch number that is already there counts as done.
     """
-    append_csv_batches(enriched_batches(delivery, batch_size), output, order="line_no")
+    with scratch_scope(delivery.spark):
+        append_csv_batches(enriched_batches(delivery, batch_size), output, order="line_no")
     return read_written_csv(delivery.spark, output, _BATCH_SCHEMA).select("id", "batch_no", *MOVIE_FIELDS[1:])
 
 
@@ -30,10 +32,9 @@ def enriched_batches(delivery: Delivery, batch_size: int = BATCH_SIZE) -> DataFr
 
     Batches are cut, in file order, before any movie is dropped, so one answer cannot move other movies.
     """
-    dated = fill_release_dates(deduplicate(typed_movies(delivery.movies)), delivery.search_hits)
-    candidates = dated.filter("release_date IS NOT NULL AND (budget = 0 OR revenue = 0)").join(
-        first_hits(delivery.search_hits, *AMOUNTS), "title", "left"
-    )
+    lacking = deduplicate(typed_movies(delivery.movies)).filter("budget = 0 OR revenue = 0")
+    hits = first_hits(delivery.search_hits, "release_date", *AMOUNTS)
+    candidates = fill_release_dates(lacking, hits).filter("release_date IS NOT NULL").drop("date_source")
     return (
         with_row_number(candidates, "position", ["line_no"])
         .filter("hit_budget <> 0 OR hit_revenue <> 0")

@@ -8,6 +8,7 @@ from reelmart.operators.constraints import conform, key_counts, require_foreign_
 from reelmart.operators.frames import labels, union_all
 from reelmart.plans.star import star_tables
 from reelmart.sources.warehouse import Star, Warehouse
+from reelmart.storage.scratch import scratch_scope
 from reelmart.storage.store import TableStore
 
 
@@ -17,9 +18,10 @@ def build_star(cleaned: str, language_codes: DataFrame, output: str, run_id: str
     They replace the earlier ones together, and only if all ten foreign keys hold in what was written.
     """
     spark = language_codes.sparkSession
-    tables = star_tables(read_cleaned_layer(TableStore(spark, cleaned)), language_codes)
     store = TableStore(spark, output)
-    written = store.write_all({table.name: conform(rows, table) for table, rows in tables.items()})
+    with scratch_scope(spark):
+        tables = star_tables(read_cleaned_layer(TableStore(spark, cleaned)), language_codes)
+        written = store.write_all({table.name: conform(rows, table) for table, rows in tables.items()})
     require_foreign_keys({table: store.open(written[table.name]) for table in tables})
     store.publish(written, run_id)
     return Warehouse.from_store(store)

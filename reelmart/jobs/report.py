@@ -11,7 +11,8 @@ from reelmart.plans.star import calendar
 from reelmart.schemas import DIM_DATE, FACT_MOVIES
 from reelmart.session import map_concurrently
 from reelmart.sources.warehouse import Star
-from reelmart.storage.store import TableStore
+from reelmart.storage.scratch import scratch_scope
+from reelmart.storage.store import Snapshot, TableStore
 
 STANDARD_REPORTS: Mapping[str, Callable[[Star], DataFrame]] = {
     "revenue_yearly": trends.revenue_yearly,
@@ -39,9 +40,13 @@ def write_reports(spark: SparkSession, star: Star, output: str) -> dict[str, Dat
     """Publish the views, replace all standard reports together, and return them as written."""
     publish_views(star)
     store = TableStore(spark, output)
-    written = map_concurrently(spark, lambda name: store.write(name, STANDARD_REPORTS[name](star)), STANDARD_REPORTS)
-    store.publish(written)
-    return {name: store.read(name) for name in written}
+
+    def write(name: str) -> Snapshot:
+        with scratch_scope(spark):
+            return store.write(name, STANDARD_REPORTS[name](star))
+
+    store.publish(map_concurrently(spark, write, STANDARD_REPORTS))
+    return {name: store.read(name) for name in STANDARD_REPORTS}
 
 
 def report_summary(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -14,31 +14,35 @@ ACTION = "action"
 def upsert(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key of either side, with ACTION. A delivered row wins whole, its nulls included.
 
-    Both sides have the same columns and one row per key, so the join cannot be skewed. For a table that is all
-    key, this inserts what is absent.
+    Both sides have the same columns and one row per key, so the join cannot be skewed.
     """
     values = [column for column in stored.columns if column not in key]
-    packed = f"struct({', '.join(['true AS _present', *values])})"
-    joined = stored.selectExpr(*key, f"{packed} AS _old").join(
-        delivered.selectExpr(*key, f"{packed} AS _new"), list(key), "full"
-    )
-    return joined.selectExpr(
+    old = stored.select(*key, F.struct(*values).alias("_old"))
+    new = delivered.select(*key, F.struct(*values).alias("_new"))
+    return old.join(new, list(key), "full").selectExpr(
         *(column if column in key else f"coalesce(_new, _old).{column} AS {column}" for column in stored.columns),
-        f"""CASE WHEN _new IS NULL THEN 'kept' WHEN _old IS NULL THEN 'inserted'
-                 WHEN _old = _new THEN 'unchanged' ELSE 'updated' END AS {ACTION}""",
+        f"""CASE WHEN _new IS NULL THEN 'kept'
+                 WHEN _old IS NULL THEN 'inserted'
+                 WHEN _old = _new THEN 'unchanged'
+                 ELSE 'updated' END AS {ACTION}""",
     )
 
 
-def extend_keys(stored: DataFrame, delivered: DataFrame, key: str, name: str) -> DataFrame:
-    """Append the delivered names that are not stored yet, with ACTION.
+def absent_rows(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The delivered rows whose key is not stored: all that has to be appended to an insert-only table."""
+    # Key columns compress so well that Spark would broadcast millions of stored rows for their file size.
+    return delivered.join(stored.hint("merge"), list(key), "left_anti").select(*stored.columns)
+
+
+def new_members(stored: DataFrame, delivered: DataFrame, key: str, name: str) -> DataFrame:
+    """(key, name) for each delivered name that the stored dimension lacks.
 
-    New names are numbered in code point order from the greatest stored key on. Stored rows never change, so
-    rows that refer to them keep their meaning.
+    They are numbered in code point order from the greatest stored key on. No stored key is reused or changed,
+    so rows that refer to the dimension keep their meaning.
     """
-    new = delivered.select(name).distinct().join(stored.select(name).distinct(), name, "left_anti")
+    new = delivered.select(name).dropna().distinct().join(stored.select(name).distinct(), name, "left_anti")
     greatest = stored.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-    added = with_row_number(new.dropna(), key, [name]).withColumn(key, F.col(key) + greatest)
-    return stored.withColumn(ACTION, F.lit("kept")).unionByName(added.withColumn(ACTION, F.lit("inserted")))
+    return with_row_number(new, key, [name]).select((F.col(key) + greatest).alias(key), name)
 
 
 def lowest_keys(dimension: DataFrame, key: str, name: str) -> DataFrame:

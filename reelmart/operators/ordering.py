@@ -46,21 +46,24 @@ def number_slices(sliced: DataFrame, name: str, within: Sequence[str] = ()) -> D
     return numbered.selectExpr(*kept, f"{ORDINAL} + _shift AS {name}")
 
 
-def value_counts(
-    rows: DataFrame, value: str, within: Sequence[str] = (), descending: bool = False
-) -> DataFrame:
-    """One row per group and distinct ``value``, with its ``row_count`` and the ``rows_before`` it in order.
+def value_counts(rows: DataFrame, value: str, within: Sequence[str] = (), descending: bool = False) -> DataFrame:
+    """One row per group and distinct ``value``: its ``row_count``, the ``rows_before`` it, and all ``group_rows``.
 
     Null is the lowest value. ``within`` must hold no nulls.
     """
     counts = rows.groupBy(*within, value).agg(F.count("*").alias("row_count"))
     sliced = sorted_slices(counts, [*within, F.desc(value) if descending else F.asc(value)])
     runs = sliced.groupBy(*within, SLICE).agg(F.sum("row_count").alias("_rows"))
-    offsets = runs.select(*within, SLICE, _rows_in_earlier_slices(within).alias("_offset"))
+    offsets = runs.select(
+        *within,
+        SLICE,
+        _rows_in_earlier_slices(within).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy(*within)).alias("group_rows"),
+    )
     in_slice = Window.partitionBy(*within, SLICE).orderBy(ORDINAL).rowsBetween(Window.unboundedPreceding, 0)
     rows_before = F.sum("row_count").over(in_slice) + F.expr("_offset - row_count")
     return sliced.join(offsets, [*within, SLICE]).select(
-        *within, value, "row_count", rows_before.alias("rows_before")
+        *within, value, "row_count", rows_before.alias("rows_before"), "group_rows"
     )
 
 

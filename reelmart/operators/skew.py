@@ -76,11 +76,9 @@ def salted_join(
     ``many``; where that is costly, pass ``hot`` as found in the table that it comes from.
     """
     keys = [on] if isinstance(on, str) else on
-    if hot != [] and _fits_broadcast(few):
-        hot = []
-    elif hot is None:
-        hot = hot_keys(many, keys[0])
-    if not hot:
+    if hot is None:
+        hot = [] if _fits_broadcast(few) else hot_keys(many, keys[0])
+    if not hot or _fits_broadcast(few):
         return many.join(few, keys, how)
     many, few = _salted(many, few, keys[0], hot)
     return many.join(few, [*keys, _SALT], how).drop(_SALT)
@@ -118,7 +116,8 @@ def two_sided_left_join(
     # At most MAX_HOT_KEYS times salt_count rows.
     shares = right.filter(is_hot(key, right_hot)).select(key, _SHARE).distinct()
     left = left.join(F.broadcast(shares), key, "left").fillna({_SHARE: 0})
-    return salted_join(left, right, [key, _SHARE], "left", left_hot).drop(_SHARE)
+    still_hot = [value for value in left_hot if value not in right_hot]
+    return salted_join(left, right, [key, _SHARE], "left", still_hot).drop(_SHARE)
 
 
 def _salted(many: DataFrame, few: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:

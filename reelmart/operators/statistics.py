@@ -1,12 +1,12 @@
 """Descriptive statistics: moments, sketched quartiles and exact box plots."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.frames import union_labelled
 from reelmart.operators.ordering import value_counts
-from reelmart.storage.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # A sketched quartile is off by at most the number of values divided by this.
@@ -41,35 +41,34 @@ def describe(rows: DataFrame, measures: Sequence[str], quartiles: bool = False)
     return rows.agg(F.array(*map(figures, measures)).alias("figures")).select(F.inline("figures"))
 
 
-def box_plot(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
-    """Exact quartiles, whiskers and outlier count of each group, with fences at 1.5 interquartile ranges.
+def box_plots(label: str, frames: Mapping[str, DataFrame], measures: Sequence[str]) -> DataFrame:
+    """Exact quartiles, whiskers and outliers of each measure in each frame, with fences at 1.5 quartile ranges.
 
-    Spark's exact ``percentile`` holds a group's distinct values in one task's memory. Here they are counted
-    and sorted across the cluster, and each quartile is picked by its position. Decimals stay exact throughout.
+    Spark's exact ``percentile`` holds all distinct values in one task's memory. Here they are counted and sorted
+    across the cluster, and each quartile is picked by its position. Decimals stay exact throughout.
     """
-    counts = materialize(value_counts(rows.dropna(subset=[value]), value, within))
-    sizes = counts.groupBy(*within).agg(F.sum("row_count").alias("num_values"))
-
-    def value_at(position: str) -> str:
-        return f"max({value}) FILTER (WHERE rows_before <= {position})"
-
-    def quartile(name: str, share: float) -> Column:
-        position = f"({share}BD * (num_values - 1))"
-        below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
-        return F.expr(f"{below} + ({above} - {below}) * CAST({position} % 1 AS decimal(2, 2)) AS {name}")
-
-    boxes = (
-        counts.join(sizes, list(within))
-        .groupBy(*within, "num_values")
-        .agg(*(quartile(name, share) for name, share in QUARTILES.items()))
+    plot = [label, "measure"]
+    values = union_labelled(label, frames).unpivot(label, list(measures), "measure", "value")
+    counts = value_counts(values.filter("value IS NOT NULL"), "value", plot)
+    boxes = counts.groupBy(*plot, F.col("group_rows").alias("num_values")).agg(
+        *(_quantile(share).alias(name) for name, share in QUARTILES.items())
     )
-    inside = f"{value} BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"
+    inside = "value BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"
     return (
-        counts.join(boxes, list(within))
+        # There is one box per frame and measure, however many rows the frames have.
+        counts.join(F.broadcast(boxes), plot)
         .groupBy(*boxes.columns)
         .agg(
-            F.expr(f"min(if({inside}, {value}, NULL)) AS whisker_low"),
-            F.expr(f"max(if({inside}, {value}, NULL)) AS whisker_high"),
+            F.expr(f"min(if({inside}, value, NULL)) AS whisker_low"),
+            F.expr(f"max(if({inside}, value, NULL)) AS whisker_high"),
             F.expr(f"sum(if({inside}, 0, row_count)) AS num_outliers"),
         )
     )
+
+
+def _quantile(share: float) -> Column:
+    """Aggregate over ``value_counts``: interpolate between the values on either side of the share's position."""
+    position = f"({share}BD * (group_rows - 1))"
+    below = f"max(value) FILTER (WHERE rows_before <= floor({position}))"
+    above = f"max(value) FILTER (WHERE rows_before <= ceil({position}))"
+    return F.expr(f"{below} + ({above} - {below}) * CAST({position} % 1 AS decimal(2, 2))")

@@ -1,22 +1,35 @@
 """From a raw delivery to the cleaned layer: typed, without duplicates, with gaps filled from the lookups."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.lists import is_empty_pair_list
 from reelmart.functions.text import FIELD_READERS, non_empty, parse_date, parse_id
 from reelmart.operators.dedup import first_per_key
 from reelmart.operators.frames import without_nan
-from reelmart.operators.skew import colocated, distinct_join, hot_keys, two_sided_left_join
+from reelmart.operators.skew import colocated, distinct_join, hot_keys, salted_join, two_sided_left_join
 from reelmart.schemas import AMOUNTS, CODED_FACETS, DIM_RATINGS, FACETS, MOVIE_FIELDS, Facet
 from reelmart.sources.batches import batch_records
 from reelmart.sources.delivery import Delivery
 
-# Budgets and revenues below this are mostly errors, such as figures given in millions.
-MIN_PLAUSIBLE_AMOUNT = 100_000
+
+@dataclass(frozen=True)
+class CleaningRules:
+    """Which movies are kept.
+
+    Budgets and revenues below ``min_amount`` are mostly errors, such as figures given in millions. With
+    ``unique_titles`` only the first movie of each title stays; turn it off to keep remakes.
+    """
+
+    min_amount: int = 100_000
+    unique_titles: bool = True
+
+
+STANDARD_RULES = CleaningRules()
 
 
 class CleanedLayer(NamedTuple):
@@ -54,17 +67,17 @@ def first_hits(search_hits: DataFrame, *columns: str) -> DataFrame:
     return best.selectExpr("title", *(f"{column} AS hit_{column}" for column in columns))
 
 
-def fill_release_dates(movies: DataFrame, search_hits: DataFrame) -> DataFrame:
-    """Take a missing date from the title's first hit, and say in ``date_source`` where the date is from.
+def fill_release_dates(movies: DataFrame, hits: DataFrame, hot_titles: Sequence[str] = ()) -> DataFrame:
+    """Take a missing date from the title's row in ``first_hits``, and say in ``date_source`` where the date is from.
 
-    Titles must be unique. A movie whose first hit gives no date stays undated.
+    A movie whose first hit gives no date stays undated. Any further columns of ``hits`` are passed on.
     """
-    found = first_hits(search_hits, "release_date").withColumn("hit_release_date", parse_date("hit_release_date"))
-    filled = {"release_date": "coalesce(release_date, hit_release_date) AS release_date"}
-    return movies.join(found, "title", "left").selectExpr(
-        *(filled.get(column, column) for column in movies.columns),
-        "if(release_date IS NULL, 'search', 'file') AS date_source",
-    )
+    filled = {
+        "release_date": F.coalesce("release_date", parse_date("hit_release_date")),
+        "date_source": F.expr("if(release_date IS NULL, 'search', 'file')"),
+    }
+    searched = salted_join(movies, hits, "title", "left", hot_titles).select(*movies.columns, *hits.columns[1:])
+    return searched.withColumns(filled).drop("hit_release_date")
 
 
 def fill_zero_money(movies: DataFrame, batch_lines: DataFrame) -> DataFrame:
@@ -81,29 +94,28 @@ def fill_zero_money(movies: DataFrame, batch_lines: DataFrame) -> DataFrame:
     )
 
 
-def completed_movies(delivery: Delivery) -> DataFrame:
-    """The deduplicated movies after both lookups, before any is dropped for a missing date or its money.
+def completed_movies(delivery: Delivery, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """The deduplicated movies after both lookups. ``flaw`` says why one is unfit for the warehouse, if it is.
 
     Each lookup directly follows the deduplication on its own key and reuses that partitioning, so the movies
     are shuffled twice rather than four times. Money does not decide which record survives.
     """
     by_id = fill_zero_money(first_per(typed_movies(delivery.movies), "id"), delivery.batch_lines)
-    by_title = first_per(by_id.select("line_no", *MOVIE_FIELDS), "title")
-    return fill_release_dates(by_title, delivery.search_hits)
-
-
-def flaw() -> Column:
-    """Why a completed movie is unfit for the warehouse; null if it is fit."""
-    return F.expr(
-        f"""CASE WHEN release_date IS NULL THEN 'missing_date'
-                 WHEN budget = 0 OR revenue = 0 THEN 'zero_money'
-                 WHEN least(budget, revenue) < {MIN_PLAUSIBLE_AMOUNT} THEN 'below_threshold' END"""
-    )
-
-
-def clean_movies(delivery: Delivery) -> DataFrame:
-    """One row per usable movie: unique id and title, a release date and plausible money."""
-    return completed_movies(delivery).filter(F.isnull(flaw())).select(*MOVIE_FIELDS)
+    titled = by_id.select("line_no", *MOVIE_FIELDS).filter("title IS NOT NULL")
+    hits = first_hits(delivery.search_hits, "release_date")
+    if rules.unique_titles:
+        completed = fill_release_dates(first_per(titled, "title"), hits)
+    else:
+        completed = fill_release_dates(titled, hits, hot_keys(delivery.movies, "title"))
+    flaw = f"""CASE WHEN release_date IS NULL THEN 'missing_date'
+                    WHEN budget = 0 OR revenue = 0 THEN 'zero_money'
+                    WHEN least(budget, revenue) < {rules.min_amount} THEN 'below_threshold' END"""
+    return completed.withColumn("flaw", F.expr(flaw))
+
+
+def clean_movies(delivery: Delivery, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """One row per usable movie: it has an id of its own, a title, a release date and plausible money."""
+    return completed_movies(delivery, rules).filter("flaw IS NULL").select(*MOVIE_FIELDS)
 
 
 def typed_details(raw: DataFrame, facets: Sequence[Facet] = FACETS) -> DataFrame:

@@ -9,7 +9,7 @@ from reelmart.functions.lists import is_pair_list
 from reelmart.functions.numbers import percent
 from reelmart.functions.text import FIELD_READERS, non_empty
 from reelmart.operators.frames import union_labelled
-from reelmart.operators.statistics import box_plot
+from reelmart.operators.statistics import box_plots
 from reelmart.plans.cleaning import clean_movies, deduplicate, fill_zero_money, flat_ratings, typed_movies
 from reelmart.schemas import AMOUNTS, CODED_FACETS, MOVIE_FIELDS
 from reelmart.sources.delivery import Delivery
@@ -84,8 +84,7 @@ def zero_money(delivery: Delivery) -> DataFrame:
 def money_box_plots(delivery: Delivery) -> DataFrame:
     """Exact box-plot figures of budget and revenue, as delivered and after cleaning."""
     stages = {"raw": typed_movies(delivery.movies), "clean": clean_movies(delivery)}
-    amounts = union_labelled("stage", stages).unpivot("stage", list(AMOUNTS), "measure", "amount")
-    return box_plot(amounts, "amount", ["stage", "measure"])
+    return box_plots("stage", stages, AMOUNTS)
 
 
 def _null_counts(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """What cleaning removes from the movie records, and why."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import percent
 from reelmart.functions.text import non_empty
 from reelmart.operators.frames import union_all
-from reelmart.plans.cleaning import completed_movies, first_per, flaw, parsed_movies
+from reelmart.plans.cleaning import STANDARD_RULES, CleaningRules, completed_movies, first_per, parsed_movies
+from reelmart.schemas import AMOUNTS
 from reelmart.sources.delivery import Delivery
 
 # The cleaning steps in order, each named after what it removes.
@@ -19,18 +20,21 @@ STEPS = (
     "zero_money",
     "below_threshold",
 )
+_STEP_NUMBERS = {step: number for number, step in enumerate(("delivered", *STEPS))}
 
 
-def rejected_movies(delivery: Delivery) -> DataFrame:
+def rejected_movies(delivery: Delivery, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Each raw record that does not become a cleaned movie, with the first step that drops it.
 
     Survivors are matched to records by ``line_no``, which is unique, never by an id or title that many share.
     """
     records = parsed_movies(delivery.movies.withColumn("raw_id", non_empty("id")))
     first_of_id = records.groupBy("id").agg(F.min("line_no").alias("line_no"))
-    completed = completed_movies(delivery).select("line_no", F.expr("true AS first_of_title"), flaw().alias("flaw"))
-    reason = """CASE WHEN id IS NULL THEN 'invalid_id' WHEN first_of_id IS NULL THEN 'duplicate_id'
-                     WHEN title IS NULL THEN 'missing_title' WHEN first_of_title IS NULL THEN 'duplicate_title'
+    completed = completed_movies(delivery, rules).selectExpr("line_no", "true AS first_of_title", "flaw")
+    reason = """CASE WHEN id IS NULL THEN 'invalid_id'
+                     WHEN first_of_id IS NULL THEN 'duplicate_id'
+                     WHEN title IS NULL THEN 'missing_title'
+                     WHEN first_of_title IS NULL THEN 'duplicate_title'
                      ELSE flaw END AS reason"""
     return (
         records.join(first_of_id.selectExpr("line_no", "true AS first_of_id"), "line_no", "left")
@@ -40,27 +44,27 @@ def rejected_movies(delivery: Delivery) -> DataFrame:
     )
 
 
-def cleaning_funnel(delivery: Delivery) -> DataFrame:
+def cleaning_funnel(delivery: Delivery, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The records that enter, are removed by and leave each step. Survivors are counted; no row is traced."""
     records = parsed_movies(delivery.movies).selectExpr("line_no", "id", "title IS NOT NULL AS titled")
-    completed = completed_movies(delivery).select(flaw().alias("flaw"))
-    survivors = [
-        (records, ["true", "id IS NOT NULL"]),
-        (first_per(records, "id"), ["true", "titled"]),
-        (completed, ["true", "NOT flaw <=> 'missing_date'", "nvl(flaw = 'below_threshold', true)", "flaw IS NULL"]),
-    ]
-    names = (f"after_{step}" for step in range(len(STEPS) + 1))
-    counts = union_all(
-        rows.selectExpr(*(f"count_if({condition}) AS {next(names)}" for condition in conditions))
-        for rows, conditions in survivors
-    )
-    steps = ", ".join(
-        f"struct({n} AS step_no, '{step}' AS step, max(after_{n - 1}) AS rows_in, max(after_{n}) AS rows_out)"
-        for n, step in enumerate(STEPS, start=1)
+    survivors = union_all(
+        [
+            _count_survivors(records, delivered="true", invalid_id="id IS NOT NULL"),
+            _count_survivors(first_per(records, "id"), duplicate_id="true", missing_title="titled"),
+            _count_survivors(
+                completed_movies(delivery, rules),
+                duplicate_title="true",
+                missing_date="flaw IS NULL OR flaw IN ('zero_money', 'below_threshold')",
+                zero_money="flaw IS NULL OR flaw = 'below_threshold'",
+                below_threshold="flaw IS NULL",
+            ),
+        ]
     )
+    steps = Window.orderBy("step_no")
+    earlier = {"rows_in": F.lag("rows_out").over(steps), "delivered": F.first("rows_out").over(steps)}
     return (
-        counts.selectExpr("max(after_0) AS delivered", f"array({steps}) AS steps")
-        .select("delivered", F.inline("steps"))
+        survivors.withColumns(earlier)
+        .filter("step <> 'delivered'")
         .select(
             "step_no",
             "step",
@@ -70,3 +74,19 @@ def cleaning_funnel(delivery: Delivery) -> DataFrame:
             percent("rows_out", "delivered").alias("remaining_pct"),
         )
     )
+
+
+def implausible_amounts(delivery: Delivery, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Each budget or revenue that is too small to believe, of movies that would otherwise have been kept."""
+    movies = completed_movies(delivery, rules).filter("flaw = 'below_threshold'")
+    amounts = movies.unpivot(["id", "title"], list(AMOUNTS), "measure", "amount")
+    return amounts.filter(F.col("amount") < rules.min_amount)
+
+
+def _count_survivors(rows: DataFrame, **survives: str) -> DataFrame:
+    """(step_no, step, rows_out) for each step, given the condition on ``rows`` for having passed it."""
+    counts = (
+        F.expr(f"struct({_STEP_NUMBERS[step]} AS step_no, '{step}' AS step, count_if({condition}) AS rows_out)")
+        for step, condition in survives.items()
+    )
+    return rows.agg(F.array(*counts).alias("steps")).select(F.inline("steps"))

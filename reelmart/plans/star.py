@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.calendar import date_key, day_attributes, key_date
+from reelmart.functions.calendar import WEEKEND_DAYS, date_key, day_attributes, key_date
 from reelmart.functions.lists import pair_entries
 from reelmart.operators.constraints import one_row_per_key
 from reelmart.operators.merge import lowest_keys
@@ -38,12 +38,12 @@ def fact_movies(movies: DataFrame) -> DataFrame:
     return movies.withColumn("date_id", date_key("release_date")).select(*FACT_MOVIES.columns)
 
 
-def calendar(facts: DataFrame) -> DataFrame:
+def calendar(facts: DataFrame, weekend_days: Sequence[int] = WEEKEND_DAYS) -> DataFrame:
     """The calendar dimension: one row for each real day among the ``date_id`` values of ``facts``."""
     # A generator, unlike a filter, is not pushed below the distinct, so each key is checked once.
     real_day = F.explode(F.array_compact(F.array(key_date("date_id"))))
     days = facts.select("date_id").distinct().withColumn("full_date", real_day)
-    return days.withColumns(day_attributes("full_date"))
+    return days.withColumns(day_attributes("full_date", weekend_days))
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -97,6 +97,11 @@ def languages(entries: DataFrame, register: DataFrame) -> DataFrame:
     return pairs.join(register, code, "left").select(code, repaired.alias("name")).distinct()
 
 
+def code_dimension(entries: DataFrame, facet: Facet, register: DataFrame) -> DataFrame:
+    """The country or the language dimension, whichever ``facet`` is."""
+    return countries(entries) if facet is COUNTRIES else languages(entries, register)
+
+
 def code_bridge(details: DataFrame, entries: DataFrame, facet: Facet) -> DataFrame:
     """The distinct pairs of movie and code. A country code counts only if some entry gives it a name."""
     codes = entries.select(facet.source, facet.key).dropna().distinct()
@@ -136,5 +141,5 @@ def _facet_tables(details: DataFrame, facet: Facet, register: DataFrame) -> dict
         dimension = materialize(name_dimension(listed, facet))
         return {facet.dimension: dimension, facet.bridge: name_bridge(listed, dimension, facet)}
     entries = materialize(list_entries(details, facet))
-    dimension = countries(entries) if facet is COUNTRIES else languages(entries, register)
+    dimension = code_dimension(entries, facet, register)
     return {facet.dimension: dimension, facet.bridge: code_bridge(details, entries, facet)}

@@ -25,7 +25,8 @@ def dedup_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated movies that have a date of their own, or get one from the title search."""
     delivery = Delivery(spark, data_dir)
-    filled = cleaning.fill_release_dates(_deduplicated(delivery), delivery.search_hits)
+    hits = cleaning.first_hits(delivery.search_hits, "release_date")
+    filled = cleaning.fill_release_dates(_deduplicated(delivery), hits)
     return decimals_as_doubles(filled.filter("release_date IS NOT NULL"))
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.jobs.load import load_links, load_names, load_warehouse
+from reelmart.jobs.load import last_load, load_links, load_tables
+from reelmart.operators.constraints import conform, ready_to_merge
 from reelmart.operators.frames import decimals_as_doubles, union_labelled
 from reelmart.operators.merge import ACTION
 from reelmart.operators.skew import salted_join
 from reelmart.plans import star
 from reelmart.plans.cleaning import clean_lists, clean_movies
-from reelmart.schemas import CODED_FACETS, COMPANIES, COUNTRIES, DIM_RATINGS, FACT_MOVIES, GENRES, LANGUAGES, Facet
+from reelmart.schemas import CODED_FACETS, COMPANIES, DIM_RATINGS, FACT_MOVIES, GENRES, Facet, Table
 from reelmart.session import map_concurrently
 from reelmart.sources.delivery import Delivery
 from reelmart.sources.warehouse import adopt_extract
@@ -24,49 +25,46 @@ def trial_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
 
 def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the delivery, with what happened to each movie."""
-    warehouse = trial_warehouse(spark, data_dir)
-    load_warehouse({FACT_MOVIES: star.fact_movies(clean_movies(Delivery(spark, data_dir)))}, warehouse)
-    return decimals_as_doubles(warehouse.read(FACT_MOVIES.name))
+    facts = conform(star.fact_movies(clean_movies(Delivery(spark, data_dir))), FACT_MOVIES)
+    return decimals_as_doubles(_loaded(facts, FACT_MOVIES, data_dir))
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ratings after the delivery, each 'inserted', 'replaced' or 'kept'. The delivery always wins."""
-    delivery, warehouse = Delivery(spark, data_dir), trial_warehouse(spark, data_dir)
-    load_warehouse({DIM_RATINGS: star.latest_ratings_of(clean_movies(delivery), delivery.ratings)}, warehouse)
-    return warehouse.read(DIM_RATINGS.name).replace(["updated", "unchanged"], "replaced", ACTION)
+    delivery = Delivery(spark, data_dir)
+    latest = star.latest_ratings_of(clean_movies(delivery), delivery.ratings)
+    return _loaded(latest, DIM_RATINGS, data_dir).replace(["updated", "unchanged"], "replaced", ACTION)
 
 
 def merge_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company dimension with the newly delivered names appended, and no stored key changed."""
-    warehouse = trial_warehouse(spark, data_dir)
     listed = star.listed_names(clean_lists(Delivery(spark, data_dir), COMPANIES), COMPANIES)
-    load_names(listed, COMPANIES, warehouse)
-    return _flag_new(warehouse.read(COMPANIES.dimension.name))
+    return _flag_new(_loaded(listed, COMPANIES.dimension, data_dir))
 
 
 def merge_company_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company bridge with the delivered links that it lacked."""
-    return _flag_new(_with_links_loaded(spark, data_dir, COMPANIES).read(COMPANIES.bridge.name))
+    return _flag_new(last_load(_with_links_loaded(spark, data_dir, COMPANIES), COMPANIES.bridge))
 
 
 def merge_genre_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre bridge with the delivered links that it lacked, named from the extended dimension."""
     warehouse = _with_links_loaded(spark, data_dir, GENRES)
-    genres = warehouse.read(GENRES.dimension.name).drop(ACTION)
-    links = salted_join(warehouse.read(GENRES.bridge.name), genres, "genre_id", "left")
+    genres = warehouse.read(GENRES.dimension.name)
+    links = salted_join(last_load(warehouse, GENRES.bridge), genres, "genre_id", "left")
     return _flag_new(links.select("movie_id", "genre_id", "genre_name", ACTION))
 
 
 def upsert_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries and languages as loaded, one name per code, with the number of names that competed for it."""
-    delivery, warehouse = Delivery(spark, data_dir), trial_warehouse(spark, data_dir)
+    delivery, warehouse = Delivery(spark, data_dir), TableStore(spark, scratch_folder(spark))
     details = materialize(clean_lists(delivery, *CODED_FACETS))
-    entries = map_concurrently(spark, lambda facet: materialize(star.list_entries(details, facet)), CODED_FACETS)
-    pairs = {
-        COUNTRIES: star.countries(entries[COUNTRIES]),
-        LANGUAGES: star.languages(entries[LANGUAGES], delivery.language_codes),
-    }
-    load_warehouse({facet.dimension: rows for facet, rows in pairs.items()}, warehouse)
+
+    def delivered_pairs(facet: Facet) -> DataFrame:
+        return materialize(star.code_dimension(star.list_entries(details, facet), facet, delivery.language_codes))
+
+    pairs = map_concurrently(spark, delivered_pairs, CODED_FACETS)
+    load_tables({facet.dimension: ready_to_merge(rows, facet.dimension) for facet, rows in pairs.items()}, warehouse)
     loaded = {
         facet.kind: warehouse.read(facet.dimension.name)
         .join(rows.groupBy(facet.key).agg(F.count("name").alias("num_names")), facet.key)
@@ -76,6 +74,12 @@ def upsert_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("dimension", loaded)
 
 
+def _loaded(rows: DataFrame, table: Table, data_dir: str) -> DataFrame:
+    warehouse = trial_warehouse(rows.sparkSession, data_dir)
+    load_tables({table: rows}, warehouse)
+    return last_load(warehouse, table)
+
+
 def _with_links_loaded(spark: SparkSession, data_dir: str, facet: Facet) -> TableStore:
     warehouse = trial_warehouse(spark, data_dir)
     details = materialize(clean_lists(Delivery(spark, data_dir), facet))
@@ -84,4 +88,4 @@ def _with_links_loaded(spark: SparkSession, data_dir: str, facet: Facet) -> Tabl
 
 
 def _flag_new(merged: DataFrame) -> DataFrame:
-    return merged.withColumn("is_new", F.expr(f"{ACTION} = 'inserted'")).drop(ACTION)
+    return merged.withColumn("is_new", F.col(ACTION) == "inserted").drop(ACTION)

@@ -1,7 +1,7 @@
 """What each exact query returns, stated in plain DuckDB SQL. The tests compare the two.
 
-``<module>/<query>.sql`` belongs to the query of that name, and ``shared`` holds steps that several need. A file
-names the files that it builds on in a line ``-- uses: a, b``, and reads dirty values with the shorthands
+``<query>.sql`` lies beside the code of the query of that name, and ``shared`` holds steps that several need. A
+file names the files that it builds on in a line ``-- uses: a, b``, and reads dirty values with the shorthands
 below, written as in ``$date(column)``.
 """
 

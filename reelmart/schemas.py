@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 MONEY = "decimal(18,2)"
 
 MOVIE_FIELDS = ("id", "title", "release_date", "budget", "revenue")
-DETAIL_LISTS = ("genres", "production_companies", "production_countries", "spoken_languages")
+DETAIL_FIELDS = ("id", "genres", "production_companies", "production_countries", "spoken_languages")
 AMOUNTS = ("budget", "revenue")
 
 RAW_MOVIES = "line_no bigint, id string, title string, release_date string, budget string, revenue string"

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,9 +32,11 @@ def map_concurrently(
 ) -> dict[Item, Result]:
     """Run ``action`` for a handful of items at once, so that small tables do not leave the cluster idle.
 
-    Waits for all of them, then raises the first failure. Job groups and tags carry over to the threads.
+    Waits for all of them, then raises the first failure. Job groups, tags and the scratch scope carry over.
     """
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        futures = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        }
     return {item: future.result() for item, future in futures.items()}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import FIELD_READERS
 from reelmart.operators.frames import empty
-from reelmart.operators.merge import extend_keys
+from reelmart.operators.merge import new_members
 from reelmart.operators.skew import measured, salted_join
 from reelmart.schemas import BATCH_LINES, MOVIE_FIELDS
 from reelmart.sources.files import with_file_position
@@ -41,11 +41,11 @@ def read_batch_lines(spark: SparkSession, folder: str) -> DataFrame:
         return empty(spark, f"{BATCH_LINES}, file string")
     text = spark.read.option("recursiveFileLookup", True).text(folder)
     lines = with_file_position(text.select(F.make_valid_utf8("value").alias("line_text")), "line_no", True)
-    files = lines.filter("line_no = 1").select("file")
+    files = measured(lines.filter("line_no = 1").select("file"))
     number = F.regexp_extract("file", _NUMBER_IN_PATH, 1).try_cast("bigint")
     numbered = files.groupBy(number.alias("batch_no")).agg(F.min("file").alias("file")).dropna()
-    batches = extend_keys(numbered, files, "batch_no", "file")
-    return salted_join(lines, batches, "file").select("batch_no", "line_no", "line_text", "file")
+    batches = numbered.unionByName(new_members(numbered, files, "batch_no", "file"))
+    return salted_join(lines, measured(batches), "file").select("batch_no", "line_no", "line_text", "file")
 
 
 def unreadable_batches(lines: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def batch_records(lines: DataFrame, fields: Sequence[str] = MOVIE_FIELDS) -> Dat
 
     Headers, and blank, overlong or ill-quoted lines are no records. Fields that a short line lacks are null.
     """
-    readable = lines.join(measured(unreadable_batches(lines).select("batch_no")), "batch_no", "left_anti")
+    readable = salted_join(lines, measured(unreadable_batches(lines).select("batch_no")), "batch_no", "left_anti")
     # As a generator's output the array is built once per line, whatever is filtered on later.
     split = readable.selectExpr("*", f"explode(array({_FIELDS})) AS fields")
     records = split.filter(f"line_no > 1 AND line_text <> '' AND array_size(fields) <= {len(MOVIE_FIELDS)}")

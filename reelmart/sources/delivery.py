@@ -1,16 +1,25 @@
 """A delivery: three raw inputs and the three lookups that complete them, opened when first used."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import schemas
+from reelmart.operators.frames import empty
 from reelmart.sources import files
 from reelmart.sources.batches import read_batch_lines
+from reelmart.sources.languages import iso_register
+from reelmart.storage.files import Location
+
+log = logging.getLogger(__name__)
 
 
 class Delivery:
-    """A delivery that has landed as Parquet tables, ``<folder>/<table>.parquet``."""
+    """A delivery that has landed as Parquet tables, ``<folder>/<table>.parquet``.
+
+    To take one input from elsewhere, assign it: ``delivery.search_hits = look_up_titles(...)``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -41,7 +50,7 @@ class Delivery:
         return self._table("language_codes", schemas.LANGUAGE_CODES)
 
     def validate(self) -> None:
-        """Raise MissingColumnError if a raw input lacks a column, which would otherwise read as all null."""
+        """Raise MissingColumnError if an input of the cleaning lacks a column, which would read as all null."""
         declared = {
             "movies_main": self.movies,
             "movie_extended": self.details,
@@ -62,8 +71,9 @@ class FileDelivery(Delivery):
     """A delivery as the supplier sends it.
 
     ``folder`` holds ``movies_main.csv``, ``movie_extended.csv`` and ``ratings.json``, each a file or a folder
-    of parts, and the folder ``budget_batches``. The saved searches and the language register stay Parquet.
-    Turn ``multiline`` off for CSV without line breaks in fields and JSON lines, which tasks can split.
+    of parts. The lookups are optional: the folder ``budget_batches``, and the Parquet tables of saved searches
+    and languages. Turn ``multiline`` off for JSON lines and CSV without line breaks in fields, which tasks can
+    split.
     """
 
     def __init__(self, spark: SparkSession, folder: str, multiline: bool = True):
@@ -86,9 +96,25 @@ class FileDelivery(Delivery):
     def batch_lines(self) -> DataFrame:
         return read_batch_lines(self.spark, f"{self.folder}/budget_batches")
 
+    @cached_property
+    def search_hits(self) -> DataFrame:
+        if self._has_table("search_hits"):
+            return super().search_hits
+        log.warning("%s has no saved title searches, so undated movies will be dropped", self.folder)
+        return empty(self.spark, schemas.SEARCH_HITS)
+
+    @cached_property
+    def language_codes(self) -> DataFrame:
+        return super().language_codes if self._has_table("language_codes") else iso_register(self.spark)
+
     def validate(self) -> None:
-        """CSV headers are checked on opening. JSON has none, so a field is missing if no document has it."""
+        """JSON has no header to check, so a field counts as missing if there are documents and none has it."""
+        files.read_csv(self.spark, f"{self.folder}/movies_main.csv", schemas.MOVIE_FIELDS, self.multiline)
+        files.read_csv(self.spark, f"{self.folder}/movie_extended.csv", schemas.DETAIL_FIELDS, self.multiline)
         documents = self.ratings
-        present = [field for field in documents.columns if not documents.select(field).dropna().isEmpty()]
-        if present or not documents.isEmpty():
+        if not documents.isEmpty():
+            present = [field for field in documents.columns if not documents.select(field).dropna().isEmpty()]
             files.require_columns(f"{self.folder}/ratings.json", present, documents.columns)
+
+    def _has_table(self, name: str) -> bool:
+        return Location(self.spark, self._path(name)).exists()

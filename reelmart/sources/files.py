@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reelmart.operators.ordering import ORDINAL, SLICE, number_slices
-from reelmart.schemas import DETAIL_LISTS, MOVIE_FIELDS, RATING_DOCUMENTS
+from reelmart.schemas import DETAIL_FIELDS, MOVIE_FIELDS, RATING_DOCUMENTS
 from reelmart.storage.scratch import materialize
 
 # RFC 4180: a quote is escaped by doubling it, and backslashes and outer spaces are plain text.
@@ -64,8 +64,7 @@ def read_movies_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
 
 def read_details_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Raw detail rows: a movie id and four lists."""
-    columns = ("id", *DETAIL_LISTS)
-    return read_csv(spark, path, columns, multiline).select(*columns)
+    return read_csv(spark, path, DETAIL_FIELDS, multiline).select(*DETAIL_FIELDS)
 
 
 def read_ratings_json(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -28,6 +28,7 @@ class Warehouse(Star):
     def __init__(self, spark: SparkSession, paths: Mapping[Table, Sequence[str]]):
         self._spark = spark
         self._paths = paths
+        self._opened: dict[Table, DataFrame] = {}
 
     @classmethod
     def from_extract(cls, spark: SparkSession, folder: str) -> "Warehouse":
@@ -42,7 +43,10 @@ class Warehouse(Star):
     def __getitem__(self, table: Table) -> DataFrame:
         if table not in self._paths:
             return empty(self._spark, table.schema)
-        return self._spark.read.schema(table.schema).parquet(*self._paths[table])
+        # Opening a table lists its files, which takes long on an object store.
+        if table not in self._opened:
+            self._opened[table] = self._spark.read.schema(table.schema).parquet(*self._paths[table])
+        return self._opened[table]
 
     def __iter__(self) -> Iterator[Table]:
         return iter(STAR_TABLES)

@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.gettempdir()
 
@@ -32,7 +32,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch data that this thread makes inside the block at its end, as a long-running stream must."""
+    """Remove the scratch data made inside the block at its end. Frames that read it must not leave the block."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     token = _scope.set(folder)
     try:

@@ -30,6 +30,10 @@ class Snapshot:
     schema: str
     run_id: str | None = None
 
+    def split_last(self) -> tuple["Snapshot", "Snapshot"]:
+        """What the table held before its latest append, and what that added."""
+        return replace(self, paths=self.paths[:-1]), replace(self, paths=self.paths[-1:])
+
 
 class TableStore:
     """The tables under ``root``, as published when this object was made or by this object since."""
