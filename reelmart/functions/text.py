@@ -29,6 +29,11 @@ def is_placeholder(name: str) -> Column:
     return F.expr(rf"{name} RLIKE r'(?i)\Anan\z'")
 
 
+def folded(name: str) -> Column:
+    """A name without outer spaces and in lower case, which is what its different spellings have in common."""
+    return F.lower(F.trim(F.expr(name)))
+
+
 def parse_id(text: str) -> Column:
     """The value of text made of ASCII digits only, if it fits a bigint."""
     return F.expr(f"CASE WHEN {text} RLIKE r'{_DIGITS}' THEN try_cast({text} AS bigint) END")

@@ -1,8 +1,11 @@
 """Production companies: their success, their partners and how many are active."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.text import folded
 from reelmart.operators.components import connected_components
 from reelmart.operators.pairs import recurring_pairs
 from reelmart.operators.skew import hot_keys, salted_join
@@ -24,6 +27,17 @@ def success(star: Star) -> DataFrame:
     return totals.orderBy(F.desc("num_movies"))
 
 
+def success_any_spelling(star: Star) -> DataFrame:
+    """As ``success``, but names that differ only in case or outer spaces count as one company.
+
+    A database that ignores case reports them so. The company goes by the spelling with the lowest id.
+    """
+    companies = named_members(star, COMPANIES).withColumn("folded", folded("company_name"))
+    spellings = companies.groupBy("folded").agg(F.min_by("company_name", "company_id").alias("company_name"))
+    respelled = salted_join(companies.drop("company_name"), spellings, "folded").drop("folded")
+    return success(ChainMap({COMPANIES.dimension: respelled}, star))
+
+
 def partnerships(star: Star) -> DataFrame:
     """Movies, successes and revenue of each pair of companies that made at least two movies together."""
     links = per_name(star[FACT_MOVIES], star, COMPANIES).selectExpr(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.text import folded
 from reelmart.operators.components import connected_components
 from reelmart.operators.skew import hot_keys, salted_join
 from reelmart.plans.cleaning import parsed_movies
@@ -33,7 +34,7 @@ def movie_clusters(raw: DataFrame) -> DataFrame:
 
 def company_name_variants(star: Star) -> DataFrame:
     """The companies whose names differ only in case or outer spaces, with the movies of each such group."""
-    companies = star[COMPANIES.dimension].dropna().withColumn("folded", F.lower(F.trim("company_name")))
+    companies = star[COMPANIES.dimension].dropna().withColumn("folded", folded("company_name"))
     groups = companies.groupBy("folded").agg(
         F.min("company_id").alias("canonical_id"), F.count("*").alias("group_size")
     )

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.jobs.clean import clean_delivery
 from reelmart.operators.frames import decimals_as_doubles
-from reelmart.plans import audits, duplicates, profiles, rating_feed, scorecard
+from reelmart.plans import audits, duplicates, profiles, rating_feed, rejects, scorecard
 from reelmart.sources.delivery import Delivery
 from reelmart.sources.warehouse import Warehouse
+from reelmart.storage.scratch import scratch_folder
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +30,21 @@ def audit_stale_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stale_links(Delivery(spark, data_dir), Warehouse.from_extract(spark, data_dir))
 
 
+def audit_implausible_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The budgets and revenues that are too small to believe, and so cost a movie its place."""
+    return decimals_as_doubles(rejects.implausible_amounts(Delivery(spark, data_dir)))
+
+
 def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unreadable values per raw column."""
     return profiles.raw_null_counts(Delivery(spark, data_dir))
 
 
+def profile_cleaned_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unreadable values that are left in each column after cleaning."""
+    return profiles.null_counts(clean_delivery(Delivery(spark, data_dir), scratch_folder(spark))._asdict())
+
+
 def profile_zero_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies without a budget or revenue, before and after the batch fill."""
     return profiles.zero_money(Delivery(spark, data_dir))

@@ -119,6 +119,11 @@ def company_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(companies.success(Warehouse.from_extract(spark, data_dir)))
 
 
+def company_success_any_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies, success rate and revenue per company, with the spellings of one name taken together."""
+    return decimals_as_doubles(companies.success_any_spelling(Warehouse.from_extract(spark, data_dir)))
+
+
 def company_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of each pair of companies with several movies together."""
     return decimals_as_doubles(companies.partnerships(Warehouse.from_extract(spark, data_dir)))

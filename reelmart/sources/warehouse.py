@@ -40,6 +40,14 @@ class Warehouse(Star):
         published = (table for table in STAR_TABLES if table.name in store.snapshots)
         return cls(store.spark, {table: store.folders(store.snapshots[table.name]) for table in published})
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The store at ``root``. A mistyped path raises LookupError, where it could pass for an empty warehouse."""
+        store = TableStore(spark, root)
+        if FACT_MOVIES.name not in store.snapshots:
+            raise LookupError(f"{store.root} holds no star tables")
+        return cls.from_store(store)
+
     def __getitem__(self, table: Table) -> DataFrame:
         if table not in self._paths:
             return empty(self._spark, table.schema)

@@ -11,6 +11,7 @@ what it may clear. A store has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
@@ -21,6 +22,8 @@ from reelmart.operators.frames import empty
 from reelmart.session import map_concurrently
 from reelmart.storage.files import Location
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -94,6 +97,7 @@ class TableStore:
         self._manifest(self._version + 1).create_text(json.dumps(manifest, indent=1))
         self._version += 1
         self.snapshots = current
+        log.info("Published %s in %s", ", ".join(snapshots), self.root)
 
     def replace(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> None:
         """Write the tables side by side, and publish them together."""
