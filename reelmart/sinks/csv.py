@@ -30,8 +30,7 @@ def append_csv_batches(rows: DataFrame, folder: str, order: str) -> None:
     Batches must be of bounded size. Rows are sorted by ``order``, which is not written. Each task commits its
     files as it finishes, so a stop keeps the finished batches, and the next call writes only the others.
     """
-    finished = read_written_csv(rows.sparkSession, folder, "first_field string, batch_no bigint")
-    missing = rows.join(finished.select("batch_no").distinct(), "batch_no", "left_anti")
+    missing = rows.join(_finished_batches(rows.sparkSession, folder), "batch_no", "left_anti")
     (
         missing.repartition("batch_no")
         .sortWithinPartitions("batch_no", order)
@@ -41,3 +40,9 @@ def append_csv_batches(rows: DataFrame, folder: str, order: str) -> None:
         .option("mapreduce.fileoutputcommitter.algorithm.version", 2)
         .csv(folder, mode="append")
     )
+
+
+def _finished_batches(spark: SparkSession, folder: str) -> DataFrame:
+    if not Location(spark, folder).exists():
+        return empty(spark, "batch_no bigint")
+    return spark.read.schema("value string, batch_no bigint").text(folder).select("batch_no").distinct()

@@ -41,11 +41,11 @@ def read_batch_lines(spark: SparkSession, folder: str) -> DataFrame:
         return empty(spark, f"{BATCH_LINES}, file string")
     text = spark.read.option("recursiveFileLookup", True).text(folder)
     lines = with_file_position(text.select(F.make_valid_utf8("value").alias("line_text")), "line_no", True)
-    files = measured(lines.filter("line_no = 1").select("file"))
+    files = materialize(lines.filter("line_no = 1").select("file"))
     number = F.regexp_extract("file", _NUMBER_IN_PATH, 1).try_cast("bigint")
     numbered = files.groupBy(number.alias("batch_no")).agg(F.min("file").alias("file")).dropna()
     batches = numbered.unionByName(new_members(numbered, files, "batch_no", "file"))
-    return salted_join(lines, measured(batches), "file").select("batch_no", "line_no", "line_text", "file")
+    return salted_join(lines, materialize(batches), "file").select("batch_no", "line_no", "line_text", "file")
 
 
 def unreadable_batches(lines: DataFrame) -> DataFrame:

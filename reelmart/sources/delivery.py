@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import schemas
 from reelmart.operators.frames import empty
+from reelmart.session import map_concurrently
 from reelmart.sources import files
 from reelmart.sources.batches import read_batch_lines
 from reelmart.sources.languages import iso_register
@@ -52,13 +53,14 @@ class Delivery:
     def validate(self) -> None:
         """Raise MissingColumnError if an input of the cleaning lacks a column, which would read as all null."""
         declared = {
-            "movies_main": self.movies,
-            "movie_extended": self.details,
-            "ratings": self.ratings.drop("exported_on"),
+            self._path("movies_main"): self.movies,
+            self._path("movie_extended"): self.details,
+            self._path("ratings"): self.ratings.drop("exported_on"),
+            self._path("budget_batches"): self.batch_lines,
+            self._path("search_hits"): self.search_hits,
         }
-        for name, rows in declared.items():
-            path = self._path(name)
-            files.require_columns(path, self.spark.read.parquet(path).columns, rows.columns)
+        for path, stored in map_concurrently(self.spark, lambda path: self.spark.read.parquet(path), declared).items():
+            files.require_columns(path, stored.columns, declared[path].columns)
 
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
