@@ -13,7 +13,8 @@ FOLDER = Path(__file__).parent
 
 _READERS = {
     "id": "CASE WHEN regexp_full_match(@, '[0-9]+') THEN try_cast(@ AS BIGINT) END",
-    "number": "if(isnan(@), NULL, @)",
+    # Parquet statistics leave NaN out, and DuckDB concludes from them that isnan is always false.
+    "number": "if(@::VARCHAR LIKE '%nan', NULL, @)",
     "money": (
         "CASE WHEN regexp_full_match(@, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *') "
         "THEN try_cast(trim(@, ' ') AS DECIMAL(18, 2)) END"

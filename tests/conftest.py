@@ -1,12 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from reelmart.operators import ordering, skew
 from reelmart.session import build_session
 from tests import catalogue
+from tests.settings import changed, plans_for_large_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     work = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,26 +39,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for the length of one test."""
-    earlier = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch) -> None:
-    """Makes a few rows take the paths of large tables: no broadcasts, hot keys, and many short slices."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "HOT_ROWS", 3)
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 4)
+def as_if_large(spark) -> Iterator[None]:
+    with plans_for_large_tables(spark):
+        yield
 
 
 @pytest.fixture
