@@ -23,7 +23,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each Parquet table of the folder."""
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(table)).create_view(table.stem)
+        connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
     return connection
 
 

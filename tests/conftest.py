@@ -20,10 +20,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": f"{work}/checkpoints",
         "spark.sql.warehouse.dir": f"{work}/warehouse",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": (
             f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={work}/derby.log"
