@@ -2,17 +2,20 @@
 
 They are not JSON, and ``from_json`` both rejects good ones (``None``, hexadecimal escapes) and accepts broken
 ones (trailing text), so they are read by pattern. All quantifiers are possessive: matching is linear in the
-text and needs no stack, however long the list. Each function takes the name of a text column.
+text and needs no stack, however long the list.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmart.functions.columns import ColumnOrName, as_column
+
 _STRING = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
 _VALUE = rf"(?:{_STRING}|None)"
 _ITEM = rf"{_STRING}\s*+:\s*+{_VALUE}"
 _DICT = rf"\{{\s*+(?:{_ITEM}\s*+(?:,\s*+|(?=\}})))*+\}}"
 _PAIR_LIST = rf"(?s)\A\s*+\[\s*+(?:{_DICT}\s*+(?:,\s*+|(?=\])))*+\]\s*+\z"
+_EMPTY_LIST = r"\A\s*+\[\s*+\]\s*+\z"
 
 # Python's one-letter escapes, and the characters that they stand for.
 _ESCAPE_LETTERS = "abfnrtv"
@@ -23,39 +26,40 @@ _ESCAPE_OR_PLAIN_TEXT = rf"(?s){_CODE_POINT_ESCAPE}|\\.|[^\\]++"
 _UTF32_BYTE_ORDER_MARK = "0000feff"
 
 
-def is_pair_list(text: str) -> Column:
+def is_pair_list(text: ColumnOrName) -> Column:
     """Whether the whole text is a well-formed pair list, possibly an empty one."""
-    return F.expr(f"{text} RLIKE {_sql_text(_PAIR_LIST)}")
+    return as_column(text).rlike(_PAIR_LIST)
 
 
-def is_empty_pair_list(text: str) -> Column:
-    return F.expr(rf"{text} RLIKE r'\A\s*+\[\s*+\]\s*+\z'")
+def is_empty_pair_list(text: ColumnOrName) -> Column:
+    return as_column(text).rlike(_EMPTY_LIST)
 
 
-def pair_entries(text: str, code_key: str) -> Column:
+def pair_entries(text: ColumnOrName, code_key: str) -> Column:
     """An array of structs (code, name), each null where it is None or absent. Null for a malformed list."""
-    entries = f"arrays_zip({_values(text, code_key)}, {_values(text, 'name')})"
-    return F.when(is_pair_list(text), F.expr(f"CAST({entries} AS array<struct<code: string, name: string>>)"))
+    entries = F.arrays_zip(_values(text, code_key), _values(text, "name"))
+    return F.when(is_pair_list(text), entries.cast("array<struct<code: string, name: string>>"))
 
 
-def _values(text: str, key: str) -> str:
-    wanted = rf"""(?:'{key}'|"{key}")\s*+:\s*+({_VALUE})"""
-    entry = rf"(?s)\{{\s*+(?:(?:{wanted}|{_ITEM})[\s,]*+)*+\}}"
-    body = "substr(literal, 2, length(literal) - 2)"
-    return rf"""transform(regexp_extract_all({text}, {_sql_text(entry)}, 1), literal ->
-        CASE WHEN literal IN ('', 'None') THEN NULL WHEN contains(literal, '\\') THEN {_unescaped(body)}
-             ELSE {body} END)"""
+def _values(text: ColumnOrName, key: str) -> Column:
+    """The value that each dict of a list has under ``key``."""
+    wanted_item = rf"""(?:'{key}'|"{key}")\s*+:\s*+({_VALUE})"""
+    whole_dict = rf"(?s)\{{\s*+(?:(?:{wanted_item}|{_ITEM})[\s,]*+)*+\}}"
+    return F.transform(F.regexp_extract_all(text, F.lit(whole_dict), 1), _literal_value)
 
 
-def _unescaped(body: str) -> str:
-    """Unknown escapes stay as written, as they do in Python."""
-    return f"""array_join(transform(regexp_extract_all({body}, {_sql_text(_ESCAPE_OR_PLAIN_TEXT)}, 0), piece ->
-        CASE WHEN piece RLIKE {_sql_text(_CODE_POINT_ESCAPE)}
-                 THEN decode(unhex('{_UTF32_BYTE_ORDER_MARK}' || lpad(substr(piece, 3), 8, '0')), 'UTF-32')
-             WHEN piece RLIKE {_sql_text(_SHORT_ESCAPE)}
-                 THEN translate(substr(piece, 2), '{_ESCAPE_LETTERS}', '{_ESCAPED_CHARACTERS}')
-             ELSE piece END), '')"""
+def _literal_value(literal: Column) -> Column:
+    body = F.substring(literal, 2, F.length(literal) - 2)
+    pieces = F.regexp_extract_all(body, F.lit(_ESCAPE_OR_PLAIN_TEXT), 0)
+    unescaped = F.array_join(F.transform(pieces, _piece_value), "")
+    return F.when(literal.contains("\\"), unescaped).when(~literal.isin("", "None"), body)
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _piece_value(piece: Column) -> Column:
+    """Unknown escapes stay as written, as they do in Python."""
+    utf32 = F.unhex(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), F.lpad(F.substring(piece, 3, 8), 8, "0")))
+    return (
+        F.when(piece.rlike(_CODE_POINT_ESCAPE), F.decode(utf32, "UTF-32"))
+        .when(piece.rlike(_SHORT_ESCAPE), F.translate(F.substring(piece, 2, 1), _ESCAPE_LETTERS, _ESCAPED_CHARACTERS))
+        .otherwise(piece)
+    )

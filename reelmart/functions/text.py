@@ -1,11 +1,12 @@
 """Typed values from dirty text. Whatever cannot be read becomes null; no value raises an error.
 
-Each function takes the name of a text column, or any SQL expression that gives text.
+Spark's casts accept more than a delivery may hold ('1d', '+7', '1995'), so a pattern guards each of them.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmart.functions.columns import ColumnOrName, as_column
 from reelmart.schemas import MONEY
 
 _DIGITS = r"\A[0-9]+\z"
@@ -19,47 +20,48 @@ _MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/([1-9][0-9]{3})\z"
 _DAY_MONTH_YEAR = r"\A([0-9]{1,2})-([0-9]{1,2})-([1-9][0-9]{3})\z"
 
 
-def non_empty(text: str) -> Column:
+def non_empty(text: ColumnOrName) -> Column:
     """The text, or null if it is empty. Text of spaces alone is not empty."""
-    return F.expr(f"if({text} = '', NULL, {text})")
+    text = as_column(text)
+    return F.when(text != "", text)
 
 
-def is_placeholder(name: str) -> Column:
+def is_placeholder(name: ColumnOrName) -> Column:
     """Whether a name is the text 'nan', in any case, that exporters write for "none"."""
-    return F.expr(rf"{name} RLIKE r'(?i)\Anan\z'")
+    return as_column(name).rlike(r"(?i)\Anan\z")
 
 
-def folded(name: str) -> Column:
+def folded(name: ColumnOrName) -> Column:
     """A name without outer spaces and in lower case, which is what its different spellings have in common."""
-    return F.lower(F.trim(F.expr(name)))
+    return F.lower(F.trim(name))
 
 
-def parse_id(text: str) -> Column:
+def parse_id(text: ColumnOrName) -> Column:
     """The value of text made of ASCII digits only, if it fits a bigint."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_DIGITS}' THEN try_cast({text} AS bigint) END")
+    text = as_column(text)
+    return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
 
 
-def parse_money(text: str) -> Column:
+def parse_money(text: ColumnOrName) -> Column:
     """A decimal number with optional outer spaces, sign and exponent, rounded half up to cents.
 
     An exponent is sized up as a double first, because rounding '1e-999999999' exactly would never finish.
     """
-    exact, magnitude = f"try_cast({text} AS {MONEY})", f"abs(try_cast({text} AS double))"
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {exact}
-                 WHEN {text} RLIKE r'{_SCIENTIFIC_NUMBER}'
-                     THEN CASE WHEN {magnitude} < 1e-3 THEN 0 WHEN {magnitude} < 1e17 THEN {exact} END
-            END"""
-    )
+    text = as_column(text)
+    exact, magnitude = text.try_cast(MONEY), F.abs(text.try_cast("double"))
+    within_range = F.when(magnitude < 1e-3, 0).when(magnitude < 1e17, exact)
+    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_SCIENTIFIC_NUMBER), within_range)
 
 
-def parse_date(text: str) -> Column:
+def parse_date(text: ColumnOrName) -> Column:
     """The real day, in the years 1000 to 9999, written as y-m-d, m/d/y or d-m-y."""
-    iso = f"""CASE WHEN {text} RLIKE r'{_YEAR_MONTH_DAY}' THEN {text}
-                   WHEN {text} RLIKE r'{_MONTH_DAY_YEAR}' THEN regexp_replace({text}, r'{_MONTH_DAY_YEAR}', '$3-$1-$2')
-                   WHEN {text} RLIKE r'{_DAY_MONTH_YEAR}' THEN regexp_replace({text}, r'{_DAY_MONTH_YEAR}', '$3-$2-$1')
-              END"""
-    return F.expr(f"try_cast({iso} AS date)")
+    text = as_column(text)
+    return (
+        F.when(text.rlike(_YEAR_MONTH_DAY), text)
+        .when(text.rlike(_MONTH_DAY_YEAR), F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2"))
+        .when(text.rlike(_DAY_MONTH_YEAR), F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1"))
+        .try_cast("date")
+    )
 
 
 # How each field of a movie record is read, in the main file and in the batch files alike.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.numbers import sum_or_zero
 from reelmart.jobs.clean import read_cleaned_layer
 from reelmart.operators.constraints import conform, key_counts, require_foreign_keys
 from reelmart.operators.frames import labels, union_all
@@ -34,5 +35,5 @@ def star_summary(star: Star) -> DataFrame:
     return (
         union_all([keys, names])
         .groupBy("table_name")
-        .agg(F.expr("nvl(sum(row_count), 0) AS row_count"), F.count("row_count").alias("key_count"))
+        .agg(sum_or_zero("row_count").alias("row_count"), F.count("row_count").alias("key_count"))
     )

@@ -1,9 +1,9 @@
-"""The reporting job: publish the warehouse for SQL, and write its standard reports."""
+"""The reporting job: publish the warehouse for SQL, and write its twelve standard reports."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.operators.frames import union_labelled
 from reelmart.plans import box_office, companies, rankings, trends
@@ -11,23 +11,10 @@ from reelmart.plans.star import calendar
 from reelmart.schemas import DIM_DATE, FACT_MOVIES
 from reelmart.session import map_concurrently
 from reelmart.sources.warehouse import Star
-from reelmart.storage.scratch import scratch_scope
+from reelmart.storage.scratch import materialize, scratch_scope
 from reelmart.storage.store import Snapshot, TableStore
 
-STANDARD_REPORTS: Mapping[str, Callable[[Star], DataFrame]] = {
-    "revenue_yearly": trends.revenue_yearly,
-    "revenue_monthly": trends.revenue_monthly,
-    "monthly_change_in_year": partial(trends.monthly_change, across_years=False),
-    "monthly_change_continuous": partial(trends.monthly_change, across_years=True),
-    "revenue_year_over_year": trends.year_over_year,
-    "sequential_movie_performance": trends.sequential_performance,
-    "rank_by_genre": rankings.rank_by_genre,
-    "top_five_by_genre": rankings.top_by_genre,
-    "rank_by_year": rankings.rank_by_year,
-    "top_five_by_year": rankings.top_by_year,
-    "company_success": companies.success,
-    "genre_gross": box_office.genre_gross,
-}
+Reports = dict[str, DataFrame]
 
 
 def publish_views(star: Star) -> None:
@@ -36,26 +23,56 @@ def publish_views(star: Star) -> None:
         rows.createOrReplaceTempView(table.name)
 
 
-def write_reports(spark: SparkSession, star: Star, output: str) -> dict[str, DataFrame]:
+def write_reports(spark: SparkSession, star: Star, output: str) -> Reports:
     """Publish the views, replace all standard reports together, and return them as written."""
     publish_views(star)
     store = TableStore(spark, output)
 
-    def write(name: str) -> Snapshot:
+    def write(family: Callable[[Star], Reports]) -> dict[str, Snapshot]:
         with scratch_scope(spark):
-            return store.write(name, STANDARD_REPORTS[name](star))
+            return store.write_all(family(star))
 
-    store.publish(map_concurrently(spark, write, STANDARD_REPORTS))
-    return {name: store.read(name) for name in STANDARD_REPORTS}
+    families = map_concurrently(spark, write, [_periods, _genre_rankings, _year_rankings, _sequence, _totals])
+    written = {name: snapshot for family in families.values() for name, snapshot in family.items()}
+    store.publish(written)
+    return {name: store.read(name) for name in written}
 
 
 def report_summary(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and summed revenue of each report. Reports over the same movies must agree on the sum."""
-    totals = {
-        name: rows.selectExpr(
-            "count(*) AS row_count",
-            f"sum({'total_revenue' if 'total_revenue' in rows.columns else 'revenue'}) AS revenue_sum",
-        )
-        for name, rows in reports.items()
+
+    def totals(rows: DataFrame) -> DataFrame:
+        revenue = "total_revenue" if "total_revenue" in rows.columns else "revenue"
+        return rows.agg(F.count("*").alias("row_count"), F.sum(revenue).alias("revenue_sum"))
+
+    return union_labelled("report", {name: totals(rows) for name, rows in reports.items()})
+
+
+def _periods(star: Star) -> Reports:
+    """These five only add up revenue, so they share one pass over the facts that leaves a row per day."""
+    days = {FACT_MOVIES: materialize(star[FACT_MOVIES].groupBy("date_id").agg(F.sum("revenue").alias("revenue")))}
+    return {
+        "revenue_yearly": trends.revenue_yearly(days),
+        "revenue_monthly": trends.revenue_monthly(days),
+        "monthly_change_in_year": trends.monthly_change(days, across_years=False),
+        "monthly_change_continuous": trends.monthly_change(days, across_years=True),
+        "revenue_year_over_year": trends.year_over_year(days),
     }
-    return union_labelled("report", totals)
+
+
+def _genre_rankings(star: Star) -> Reports:
+    ranked = rankings.rank_by_genre(star)
+    return {"rank_by_genre": ranked, "top_five_by_genre": rankings.leaders(ranked, "genre_name", "genre_rank")}
+
+
+def _year_rankings(star: Star) -> Reports:
+    ranked = rankings.rank_by_year(star)
+    return {"rank_by_year": ranked, "top_five_by_year": rankings.leaders(ranked, "year", "year_rank")}
+
+
+def _sequence(star: Star) -> Reports:
+    return {"sequential_movie_performance": trends.sequential_performance(star)}
+
+
+def _totals(star: Star) -> Reports:
+    return {"company_success": companies.success(star), "genre_gross": box_office.genre_gross(star)}

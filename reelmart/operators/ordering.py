@@ -116,16 +116,18 @@ def _with_neighbour(
     order: str,
     within: Sequence[str],
     step: Callable[[Column | str], Column],
-    edge: Callable[[Column, str], Column],
+    edge: Callable[[str, str], Column],
 ) -> DataFrame:
     # A struct is never null itself, which tells "no neighbour in this slice" from a neighbour's nulls.
-    row = F.struct(*values)
-    edges = sliced.filter(F.isnotnull(SLICE)).groupBy(*within, SLICE).agg(edge(row, order).alias("_edge"))
+    inside = step(F.struct(*values)).over(Window.partitionBy(*within, SLICE).orderBy(order))
+    edge_row = F.struct(*(edge(value, order).alias(value) for value in values))
+    edges = sliced.filter(F.isnotnull(SLICE)).groupBy(*within, SLICE).agg(edge_row.alias("_edge"))
     across = step("_edge").over(Window.partitionBy(*within).orderBy(SLICE))
-    inside = step(row).over(Window.partitionBy(*within, SLICE).orderBy(order))
+    # Where the whole table is one sequence, shuffling its slices by range lets a final sort go without a shuffle.
+    gathered = sliced if within else sliced.repartitionByRange(SLICE)
     return (
-        sliced.withColumn(name, inside)
-        .join(edges.select(*within, SLICE, across.alias("_across")), [*within, SLICE], "left")
+        gathered.withColumn(name, inside)
+        .join(measured(edges.select(*within, SLICE, across.alias("_across"))), [*within, SLICE], "left")
         .withColumn(name, F.coalesce(name, "_across"))
-        .drop(SLICE, ORDINAL, "_across")
+        .drop("_across")
     )

@@ -1,12 +1,16 @@
 """Pairs of members that meet in at least two groups, found exactly by prefix filtering.
 
-In a group of up to CROWD members each member has a bounded number of partners, so the work is linear. A crowded
-group would give quadratically many pairs, even if none of them ever meets again. But if two members share two
-groups, the smaller of these is the largest group of neither. So each member can be taken out of its largest
-crowded group before candidates are formed, and a lone giant group yields none at all. This hides at most one
-shared group per pair, the smaller of the two members' largest, and one lookup per candidate restores it.
+A group of n members holds n² pairs, even if none of them ever meets again. That is harmless up to CROWD members.
+For larger groups, note that if two members share two groups, the smaller of these is the largest group of
+neither. So each member is taken out of its largest crowded group before pairs are formed: every recurring pair
+still turns up, and a lone giant group yields no pairs at all.
+
+This hides at most one shared group of a pair, namely the smaller of the two members' largest. One lookup per
+pair finds out whether they share it, and restores it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,44 +26,49 @@ def recurring_pairs(links: DataFrame, group: str, member: str, crowd: int = CROW
     ``links`` has one row per group and member, without nulls in either. Its other columns are numeric
     measures of the group; each is summed over the pair's shared groups, nulls skipped.
     """
-    measures = [column for column in links.columns if column not in (group, member)]
-    links = materialize(links)
-    hot_members = hot_keys(links, member)
-    crowd_sizes = links.groupBy(group).agg(F.count("*").alias("size")).filter(f"size > {crowd}")
-    sized = salted_join(links, measured(crowd_sizes), group, "left")
+    links = materialize(links.withColumnsRenamed({group: "group", member: "member"}))
+    measures = links.drop("group", "member").columns
+    hot_members = hot_keys(links, "member")
+
+    crowds = links.groupBy("group").agg(F.count("*").alias("size")).filter(F.col("size") > crowd)
+    sized = salted_join(links, measured(crowds), "group", "left")
     crowded = materialize(sized.filter("size IS NOT NULL"))
-    largest = crowded.groupBy(member).agg(F.max(F.struct("size", group, *measures)).alias("largest"))
-    remaining = salted_join(sized, largest, member, "left", hot_members).filter(f"NOT {group} <=> largest.{group}")
+    largest = crowded.groupBy("member").agg(F.max(F.struct("size", "group", *measures)).alias("largest"))
+    remaining = salted_join(sized, largest, "member", "left", hot_members).filter("NOT group <=> largest.group")
+
     pairs = (
-        _candidates(remaining, group, member, crowd)
-        .groupBy("a", "b", "hidden", "absentee")
+        _pairs_per_group(remaining, crowd)
+        .groupBy("a", "b", "hidden", "doubtful_member")
         .agg(F.count("*").alias("shared_groups"), *(F.sum(measure).alias(measure) for measure in measures))
     )
-    probes = pairs.selectExpr("*", f"absentee AS {member}", f"hidden.{group} AS {group}")
-    present = crowded.selectExpr(member, group, "true AS met")
-    probed = salted_join(probes, present, [member, group], "left", [None, *hot_members])
-    totals = (f"if(met, coalesce({m} + hidden.{m}, {m}, hidden.{m}), {m}) AS {m}" for m in measures)
-    restored = probed.selectExpr("a", "b", "shared_groups + if(met, 1, 0) AS shared_groups", *totals)
-    return restored.filter("shared_groups >= 2")
+    return _with_hidden_group(pairs, crowded, measures, hot_members).filter("shared_groups >= 2")
 
 
-def _candidates(links: DataFrame, group: str, member: str, crowd: int) -> DataFrame:
-    """Pairs per group, each with the ``hidden`` group it may still share and the member not known to be in it.
+def _pairs_per_group(links: DataFrame, crowd: int) -> DataFrame:
+    """Each pair comes with the ``hidden`` group that it may also share, and the member not known to be in that.
 
     What remains of a crowded group is cut into blocks, so that several tasks share its pairs.
     """
-    blocks = f"int(least(ceil(nvl(size, 1) / {crowd}), {salt_count(links)}))"
-    left = links.withColumnsRenamed({member: "a", "largest": "largest_a"})
-    right = links.selectExpr(
-        group, f"{member} AS b", "largest AS largest_b", f"explode(sequence(0, {blocks} - 1)) AS block"
-    )
+    blocks = F.least(F.ceil(F.coalesce("size", F.lit(1)) / crowd), F.lit(salt_count(links)))
+    left = links.withColumn("block", F.pmod(F.xxhash64("member"), blocks))
+    right = links.select("group", "member", "largest", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    a_has_smaller = F.col("largest_a") < F.col("largest_b")
     return (
-        left.withColumn("block", F.expr(f"pmod(hash(a), {blocks})"))
-        .join(right, [group, "block"])
+        left.withColumnsRenamed({"member": "a", "largest": "largest_a"})
+        .join(right.withColumnsRenamed({"member": "b", "largest": "largest_b"}), ["group", "block"])
         .filter("a < b")
-        .selectExpr(
-            "*",
-            "CASE WHEN largest_a < largest_b THEN largest_a WHEN largest_a >= largest_b THEN largest_b END AS hidden",
-            "CASE WHEN largest_a < largest_b THEN b WHEN largest_a >= largest_b THEN a END AS absentee",
-        )
+        .withColumn("hidden", F.when(a_has_smaller, F.col("largest_a")).when(~a_has_smaller, F.col("largest_b")))
+        .withColumn("doubtful_member", F.when(a_has_smaller, F.col("b")).when(~a_has_smaller, F.col("a")))
     )
+
+
+def _with_hidden_group(pairs: DataFrame, crowded: DataFrame, measures: Sequence[str], hot_members: list) -> DataFrame:
+    probes = pairs.withColumns({"member": F.col("doubtful_member"), "group": F.col("hidden.group")})
+    memberships = crowded.select("member", "group", F.lit(True).alias("is_shared"))
+    # Most pairs have nothing hidden, which makes null a hot key.
+    probed = salted_join(probes, memberships, ["member", "group"], "left", [None, *hot_members])
+    totals = []
+    for name, hidden in {"shared_groups": F.lit(1), **{name: F.col(f"hidden.{name}") for name in measures}}.items():
+        restored = F.when(F.col("is_shared"), hidden)
+        totals.append(F.coalesce(F.col(name) + restored, name, restored).alias(name))
+    return probed.select("a", "b", *totals)

@@ -18,27 +18,31 @@ from reelmart.storage.scratch import materialize
 HOT_ROWS = 50_000
 MAX_HOT_KEYS = 256
 SAMPLE_FRACTION = 0.01
-# One task handles a key column of this size with ease, whatever its values.
 SMALL_INPUT_BYTES = 2 << 20
 
 _SALT = "_salt"
 _SHARE = "_share"
 
 
-def hot_keys(rows: DataFrame, column: str, read: Callable[[str], Column] = F.expr) -> list:
+def hot_keys(rows: DataFrame, column: str, read: Callable[[str], Column] = F.col) -> list:
     """The heaviest values of ``column`` that have about HOT_ROWS rows or more, None included.
 
     ``read`` derives keys from the column, in the sample only. At most MAX_HOT_KEYS are returned, so any other
     key holds less than that fraction of the rows.
     """
     values = rows.select(column)
-    if _estimated_bytes(values) < SMALL_INPUT_BYTES:
+    if is_small(values):
         return []
     counts = values.sample(SAMPLE_FRACTION, seed=0).select(read(column).alias("key")).groupBy("key").count()
     heavy = counts.filter(F.col("count") >= HOT_ROWS * SAMPLE_FRACTION)
     return [row.key for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether, going by the size of their files, the rows are too few for any skew among them to matter."""
+    return _estimated_bytes(rows) < SMALL_INPUT_BYTES
+
+
 def is_hot(key: str, hot: Sequence) -> Column:
     """Whether column ``key`` holds one of the values found by ``hot_keys``. Never null."""
     listed = F.col(key).isin([value for value in hot if value is not None])

@@ -1,6 +1,6 @@
 """Lists of what breaks the warehouse's rules, for someone to repair."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import parse_id
@@ -52,21 +52,18 @@ def foreign_keys(delivery: Delivery, star: Star) -> DataFrame:
 
 def column_limits(delivery: Delivery) -> DataFrame:
     """The delivered titles, names and codes that are too long for the database's text columns."""
-    details = delivery.details
-    texts = [delivery.movies.selectExpr("'title'", "title", f"{NAME_WIDTH}", "1L")]
+    once = F.lit(1)
+    overlong = [_overlong(delivery.movies, "title", NAME_WIDTH, once)]
     for facet in NAMED_FACETS:
-        long_lists = details.filter(f"length({facet.source}) > {NAME_WIDTH}")
-        texts.append(listed_names(long_lists, facet).selectExpr(f"'{facet.label}'", facet.label, f"{NAME_WIDTH}", "1L"))
+        long_lists = delivery.details.filter(F.length(facet.source) > NAME_WIDTH)
+        overlong.append(_overlong(listed_names(long_lists, facet), facet.label, NAME_WIDTH, once))
     for facet in CODED_FACETS:
-        code_and_name = f"stack(2, '{facet.key}', {facet.key}, {CODE_WIDTH}, '{facet.kind}_name', name, {NAME_WIDTH})"
-        texts.append(list_entries(details, facet).selectExpr(code_and_name, "occurrences"))
-    return (
-        union_all(rows.toDF("column_name", "text_value", "max_chars", "occurrences") for rows in texts)
-        .withColumn("num_chars", F.length("text_value"))
-        .filter("num_chars > max_chars")
-        .groupBy("column_name", "text_value", "num_chars", "max_chars")
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )
+        name = f"{facet.kind}_name"
+        entries = list_entries(delivery.details, facet).withColumnRenamed("name", name)
+        overlong.append(_overlong(entries, facet.key, CODE_WIDTH, entries.occurrences))
+        overlong.append(_overlong(entries, name, NAME_WIDTH, entries.occurrences))
+    texts = union_all(overlong).groupBy("column_name", "text_value", "num_chars", "max_chars")
+    return texts.agg(F.sum("occurrences").alias("occurrences"))
 
 
 def stale_links(delivery: Delivery, star: Star) -> DataFrame:
@@ -89,5 +86,15 @@ def _stale_links(delivery: Delivery, star: Star, facet: Facet) -> DataFrame:
     )
 
 
+def _overlong(rows: DataFrame, column: str, limit: int, occurrences: Column) -> DataFrame:
+    return rows.filter(F.length(column) > limit).select(
+        F.lit(column).alias("column_name"),
+        F.col(column).alias("text_value"),
+        F.length(column).alias("num_chars"),
+        F.lit(limit).alias("max_chars"),
+        occurrences.alias("occurrences"),
+    )
+
+
 def _valid_ids(raw: DataFrame) -> DataFrame:
     return raw.select(parse_id("id").alias("key_value"))

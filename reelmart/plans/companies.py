@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import folded
 from reelmart.operators.components import connected_components
 from reelmart.operators.pairs import recurring_pairs
-from reelmart.operators.skew import hot_keys, salted_join
-from reelmart.plans.links import dated_movies, named_links, named_members, per_name
+from reelmart.operators.skew import salted_join
+from reelmart.plans.links import dated_movies, much_linked_movies, named_links, named_members, per_name
 from reelmart.schemas import COMPANIES, FACT_MOVIES
 from reelmart.sources.warehouse import Star
 
@@ -52,10 +52,9 @@ def active_per_period(star: Star) -> DataFrame:
 
     One sketch is built per year and merged upwards. Sketches ignore repeats, so links need no deduplication.
     """
-    hot_movies = hot_keys(star[COMPANIES.bridge], "movie_id")
     links = named_links(star, COMPANIES).select("id", F.xxhash64("company_name").alias("company"))
     years = (
-        salted_join(links, dated_movies(star), "id", hot=hot_movies)
+        salted_join(links, dated_movies(star), "id", hot=much_linked_movies(star, COMPANIES))
         .groupBy("year")
         .agg(F.hll_sketch_agg("company", SKETCH_BITS).alias("sketch"))
     )
@@ -73,14 +72,13 @@ def coproduction_groups(star: Star) -> DataFrame:
     Tying a movie's companies to the one with the lowest id connects them with one edge per link, not per pair.
     """
     companies = named_members(star, COMPANIES).select("company_id")
-    bridge = star[COMPANIES.bridge]
-    links = salted_join(bridge, companies, "company_id", "left_semi")
+    links = salted_join(star[COMPANIES.bridge], companies, "company_id", "left_semi")
     leads = (
         links.groupBy("movie_id")
         .agg(F.min("company_id").alias("a"))
         .join(star[FACT_MOVIES].selectExpr("id AS movie_id"), "movie_id", "left_semi")
     )
-    edges = salted_join(links, leads, "movie_id", hot=hot_keys(bridge, "movie_id"))
+    edges = salted_join(links, leads, "movie_id", hot=much_linked_movies(star, COMPANIES))
     circles = connected_components(edges.selectExpr("a", "company_id AS b"))
     sized = salted_join(circles, circles.groupBy("component").count(), "component")
     return companies.join(sized.withColumnRenamed("node", "company_id"), "company_id", "left").selectExpr(

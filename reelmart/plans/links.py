@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.calendar import is_real_day, key_month, key_year
 from reelmart.functions.text import is_placeholder
 from reelmart.operators.frames import without_nan
-from reelmart.operators.skew import distinct_join, hot_keys, salted_join
+from reelmart.operators.skew import distinct_join, hot_keys, is_small, salted_join
 from reelmart.schemas import COMPANIES, DIM_RATINGS, FACT_MOVIES, GENRES, Facet
 from reelmart.sources.warehouse import Star
 
@@ -36,10 +36,14 @@ def named_links(star: Star, facet: Facet) -> DataFrame:
     return links.selectExpr("movie_id AS id", facet.label)
 
 
+def much_linked_movies(star: Star, facet: Facet) -> list[int]:
+    """The hot movies among ``named_links``. None has more of those than the dimension has rows."""
+    return [] if is_small(star[facet.dimension]) else hot_keys(star[facet.bridge], "movie_id")
+
+
 def per_name(movies: DataFrame, star: Star, facet: Facet) -> DataFrame:
     """Each row of ``movies`` once for each distinct genre or company name that it is linked to."""
-    hot_movies = hot_keys(star[facet.bridge], "movie_id")
-    return distinct_join(named_links(star, facet), movies, "id", "inner", hot_movies)
+    return distinct_join(named_links(star, facet), movies, "id", "inner", much_linked_movies(star, facet))
 
 
 def with_genres(movies: DataFrame, star: Star) -> DataFrame:

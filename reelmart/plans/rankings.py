@@ -25,12 +25,19 @@ def rank_by_year(star: Star) -> DataFrame:
 
 def top_by_genre(star: Star, count: int = 5) -> DataFrame:
     """The highest-grossing movies of each genre."""
-    return _leaders(_by_genre(star), "genre_name", "genre_rank", count)
+    best = top_per_group(_by_genre(star), "genre_rank", _highest_grossing(), ["genre_name"], count)
+    return leaders(best, "genre_name", "genre_rank", count)
 
 
 def top_by_year(star: Star, count: int = 5) -> DataFrame:
     """The highest-grossing movies of each release year."""
-    return _leaders(_by_year(star), "year", "year_rank", count)
+    best = top_per_group(_by_year(star), "year_rank", _highest_grossing(), ["year"], count)
+    return leaders(best, "year", "year_rank", count)
+
+
+def leaders(ranked: DataFrame, group: str, rank: str, count: int = 5) -> DataFrame:
+    """A top list from movies that are ranked already."""
+    return ranked.filter(F.col(rank) <= count).select(group, rank, *_MOVIE).orderBy(group, rank)
 
 
 def revenue_rank(star: Star) -> DataFrame:
@@ -68,11 +75,6 @@ def _by_year(star: Star) -> DataFrame:
     return dated_movies(star).withColumnRenamed("id", "movie_id").select("year", *_MOVIE)
 
 
-def _leaders(movies: DataFrame, group: str, rank: str, count: int) -> DataFrame:
-    leaders = top_per_group(movies, rank, _highest_grossing(), [group], count)
-    return leaders.select(group, rank, *_MOVIE).orderBy(group, rank)
-
-
 def _highest_grossing() -> list[Column]:
     return [F.desc("revenue"), F.asc("movie_id")]
 

@@ -1,21 +1,30 @@
 """The state of the warehouse at a glance: its measures and its data quality."""
 
-from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.calendar import is_real_day
-from reelmart.functions.numbers import percent
+from reelmart.functions.numbers import percent, sum_or_zero
 from reelmart.functions.text import is_placeholder
 from reelmart.operators.frames import union_all
 from reelmart.operators.skew import salted_join
 from reelmart.operators.statistics import describe
 from reelmart.plans.links import ratings
-from reelmart.schemas import AMOUNTS, COMPANIES, DIM_RATINGS, FACT_MOVIES, NAMED_FACETS, Facet, Table
+from reelmart.schemas import AMOUNTS, COMPANIES, DIM_RATINGS, FACT_MOVIES, GENRES, Facet, Table
 from reelmart.sources.warehouse import EXTRACT_NAMES, Star
 
 
+class _Metric(NamedTuple):
+    """A rule for a table, with SQL for how many failed rows, and how many rows in all, an input row stands for."""
+
+    table: Table
+    name: str
+    failed: str
+    total: str = "1"
+
+
 def measures(star: Star) -> DataFrame:
     """Count, mean, spread and range of the money and rating measures."""
     rating_measures = ["avg_rating", "total_ratings", "std_dev"]
@@ -24,63 +33,72 @@ def measures(star: Star) -> DataFrame:
 
 def quality_metrics(star: Star) -> DataFrame:
     """For each table and rule, the rows that fail it, as a count and as a percentage."""
-    metrics = union_all([_per_movie_metrics(star), _shared_titles(star), _unused_companies(star)])
-    return metrics.withColumn("failed_pct", percent("failed_rows", "total_rows"))
-
-
-def _per_movie_metrics(star: Star) -> DataFrame:
-    """Ten metrics from one shuffle: four tables each add to a tally per movie id, in place of seven joins."""
-    movies = star[FACT_MOVIES].withColumn("dated", is_real_day("date_id")).selectExpr(
-        "id",
-        "1 AS movies",
-        "if(title IS NULL, 1, 0) AS untitled",
-        "if(dated, 0, 1) AS undated",
-        "if(budget <> 0 AND revenue <> 0, 0, 1) AS moneyless",
-    )
-    rated = ratings(star).selectExpr("id", "1 AS ratings", "if(avg_rating IS NULL, 1, 0) AS blank_ratings")
-    marks = union_all([movies, rated, *(_link_marks(star, facet) for facet in NAMED_FACETS)])
-    tallies = marks.groupBy("id").agg(*(F.expr(f"nvl(sum({mark}), 0) AS {mark}") for mark in marks.columns[1:]))
-    rules = {
-        (FACT_MOVIES, "missing_title"): ("untitled", "movies"),
-        (FACT_MOVIES, "undated"): ("undated", "movies"),
-        (FACT_MOVIES, "missing_money"): ("moneyless", "movies"),
-        (FACT_MOVIES, "unrated"): ("if(ratings = 0, movies, 0)", "movies"),
-        (DIM_RATINGS, "orphan"): ("if(movies = 0, ratings, 0)", "ratings"),
-        (DIM_RATINGS, "missing_rating"): ("blank_ratings", "ratings"),
-    }
-    for facet in NAMED_FACETS:
-        kind = facet.kind
-        rules[FACT_MOVIES, f"no_{kind}"] = (f"if({kind}_named = 0, movies, 0)", "movies")
-        rules[facet.bridge, "orphan"] = (f"if(movies = 0, {kind}_links, {kind}_dangling)", f"{kind}_links")
-    return _metrics(tallies, rules)
+    checks = (_incomplete_movies, _shared_titles, _blank_ratings, _broken_references, _unused_companies)
+    return union_all(check(star) for check in checks).withColumn("failed_pct", percent("failed_rows", "total_rows"))
 
 
-def _link_marks(star: Star, facet: Facet) -> DataFrame:
-    named = F.coalesce(~is_placeholder(facet.label), F.lit(False)).alias("named")
-    links = salted_join(star[facet.bridge], star[facet.dimension].select(facet.key, named), facet.key, "left")
-    return links.selectExpr(
-        "movie_id AS id",
-        f"1 AS {facet.kind}_links",
-        f"if(named IS NULL, 1, 0) AS {facet.kind}_dangling",
-        f"if(named, 1, 0) AS {facet.kind}_named",
+def _incomplete_movies(star: Star) -> DataFrame:
+    return _count(
+        star[FACT_MOVIES].withColumn("dated", is_real_day("date_id")),
+        _Metric(FACT_MOVIES, "missing_title", "if(title IS NULL, 1, 0)"),
+        _Metric(FACT_MOVIES, "undated", "if(dated, 0, 1)"),
+        _Metric(FACT_MOVIES, "missing_money", "if(budget <> 0 AND revenue <> 0, 0, 1)"),
     )
 
 
 def _shared_titles(star: Star) -> DataFrame:
-    titles = star[FACT_MOVIES].groupBy("title").count()
-    return _metrics(titles, {(FACT_MOVIES, "shared_title"): ("if(title IS NOT NULL AND count > 1, count, 0)", "count")})
+    titles = star[FACT_MOVIES].groupBy("title").agg(F.count("*").alias("movies"))
+    shared = "if(title IS NOT NULL AND movies > 1, movies, 0)"
+    return _count(titles, _Metric(FACT_MOVIES, "shared_title", shared, total="movies"))
+
+
+def _blank_ratings(star: Star) -> DataFrame:
+    return _count(ratings(star), _Metric(DIM_RATINGS, "missing_rating", "if(avg_rating IS NULL, 1, 0)"))
 
 
 def _unused_companies(star: Star) -> DataFrame:
-    companies = star[COMPANIES.dimension].join(star[COMPANIES.bridge].groupBy("company_id").count(), "company_id", "left")
-    return _metrics(companies, {(COMPANIES.dimension, "unused"): ("if(count IS NULL, 1, 0)", "1")})
+    used = star[COMPANIES.bridge].groupBy("company_id").agg(F.count("*").alias("links"))
+    companies = star[COMPANIES.dimension].join(used, "company_id", "left")
+    return _count(companies, _Metric(COMPANIES.dimension, "unused", "if(links IS NULL, 1, 0)"))
+
+
+def _broken_references(star: Star) -> DataFrame:
+    """Four tables each add to a tally per movie id. That takes one shuffle, in place of six joins."""
+    marks = union_all(
+        [
+            star[FACT_MOVIES].selectExpr("id", "true AS movies"),
+            star[DIM_RATINGS].selectExpr("id", "true AS ratings"),
+            _link_marks(star, GENRES).toDF("id", "genres", "dangling_genres", "named_genres"),
+            _link_marks(star, COMPANIES).toDF("id", "companies", "dangling_companies", "named_companies"),
+        ]
+    )
+    return _count(
+        marks.groupBy("id").agg(*(F.count_if(mark).alias(mark) for mark in marks.columns[1:])),
+        _Metric(FACT_MOVIES, "unrated", "if(ratings = 0, movies, 0)", total="movies"),
+        _Metric(FACT_MOVIES, "no_genre", "if(named_genres = 0, movies, 0)", total="movies"),
+        _Metric(FACT_MOVIES, "no_company", "if(named_companies = 0, movies, 0)", total="movies"),
+        _Metric(DIM_RATINGS, "orphan", "if(movies = 0, ratings, 0)", total="ratings"),
+        _Metric(GENRES.bridge, "orphan", "if(movies = 0, genres, dangling_genres)", total="genres"),
+        _Metric(COMPANIES.bridge, "orphan", "if(movies = 0, companies, dangling_companies)", total="companies"),
+    )
 
 
-def _metrics(rows: DataFrame, rules: Mapping[tuple[Table, str], tuple[str, str]]) -> DataFrame:
-    """``rules`` gives, for a table and metric, what each of ``rows`` adds to the failed and to all rows."""
-    metrics = ", ".join(
-        f"""struct('{EXTRACT_NAMES[table]}' AS table_name, '{metric}' AS metric,
-                   nvl(sum({failed}), 0) AS failed_rows, nvl(sum({total}), 0) AS total_rows)"""
-        for (table, metric), (failed, total) in rules.items()
+def _link_marks(star: Star, facet: Facet) -> DataFrame:
+    """Per link: its movie, true, whether it reaches no dimension row, and whether it reaches a real name."""
+    named = F.coalesce(~is_placeholder(facet.label), F.lit(False)).alias("named")
+    links = salted_join(star[facet.bridge], star[facet.dimension].select(facet.key, named), facet.key, "left")
+    return links.select("movie_id", F.lit(True), F.isnull("named"), "named")
+
+
+def _count(rows: DataFrame, *metrics: _Metric) -> DataFrame:
+    """One row per metric, all from a single pass over ``rows``."""
+    counts = (
+        F.struct(
+            F.lit(EXTRACT_NAMES[metric.table]).alias("table_name"),
+            F.lit(metric.name).alias("metric"),
+            sum_or_zero(F.expr(metric.failed)).alias("failed_rows"),
+            sum_or_zero(F.expr(metric.total)).alias("total_rows"),
+        )
+        for metric in metrics
     )
-    return rows.selectExpr(f"array({metrics}) AS metrics").select(F.inline("metrics"))
+    return rows.agg(F.array(*counts).alias("metrics")).select(F.inline("metrics"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmart.functions.calendar import day_attributes, key_date, month_name
-from reelmart.operators.ordering import ORDINAL, sorted_slices, with_next
+from reelmart.operators.ordering import ORDINAL, SLICE, sorted_slices, with_next
 from reelmart.plans.links import dated_movies, per_name, ratings
 from reelmart.schemas import GENRES
 from reelmart.sources.warehouse import Star
@@ -56,15 +56,11 @@ def year_to_date(star: Star) -> DataFrame:
 def sequential_performance(star: Star) -> DataFrame:
     """Each movie's revenue against that of the very next movie, by release day and then id."""
     movies = dated_movies(star).select(
-        F.expr("id AS movie_id"), "title", key_date("date_id").alias("full_date"), "revenue"
+        F.col("id").alias("movie_id"), "title", key_date("date_id").alias("full_date"), "revenue"
     )
-    order = ["full_date", "movie_id"]
-    return (
-        with_next(sorted_slices(movies, order), "next", ["revenue"], ORDINAL)
-        .selectExpr(
-            *movies.columns, "next.revenue AS next_movie_revenue", "revenue - next.revenue AS revenue_difference"
-        )
-        .orderBy(*order)
+    sequence = with_next(sorted_slices(movies, ["full_date", "movie_id"]), "next", ["revenue"], ORDINAL)
+    return sequence.orderBy(SLICE, ORDINAL).selectExpr(
+        *movies.columns, "next.revenue AS next_movie_revenue", "revenue - next.revenue AS revenue_difference"
     )
 
 

@@ -17,17 +17,13 @@ from reelmart.operators.skew import measured, salted_join
 from reelmart.schemas import BATCH_LINES, MOVIE_FIELDS
 from reelmart.sources.files import with_file_position
 from reelmart.storage.files import Location
+from reelmart.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# A field stands wholly in double quotes, with inner ones doubled, or has neither quotes nor commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-# The unquoted fields of a line, or null if it is ill-quoted. Most lines have no quote and need no pattern.
-_FIELDS = rf"""CASE
-    WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
-    WHEN line_text RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN transform(
-        regexp_extract_all(line_text || ',', r'({_FIELD}),', 1),
-        field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
-    END"""
+_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NUMBER_IN_PATH = r"batch_(?:no=)?([0-9]+)(?:\.[^/]*|/[^/]*)\z"
 
 
@@ -67,7 +63,14 @@ def batch_records(lines: DataFrame, fields: Sequence[str] = MOVIE_FIELDS) -> Dat
     """
     readable = salted_join(lines, measured(unreadable_batches(lines).select("batch_no")), "batch_no", "left_anti")
     # As a generator's output the array is built once per line, whatever is filtered on later.
-    split = readable.selectExpr("*", f"explode(array({_FIELDS})) AS fields")
-    records = split.filter(f"line_no > 1 AND line_text <> '' AND array_size(fields) <= {len(MOVIE_FIELDS)}")
-    typed = (FIELD_READERS[name](f"get(fields, {MOVIE_FIELDS.index(name)})").alias(name) for name in fields)
+    split = readable.withColumn("texts", F.explode(F.array(_field_texts(F.col("line_text")))))
+    records = split.filter(f"line_no > 1 AND line_text <> '' AND array_size(texts) <= {len(MOVIE_FIELDS)}")
+    typed = (FIELD_READERS[name](F.get("texts", MOVIE_FIELDS.index(name))).alias(name) for name in fields)
     return records.select("batch_no", "line_no", *typed)
+
+
+def _field_texts(line: Column) -> Column:
+    """The unquoted fields of a line, or null if it is ill-quoted. Most lines have no quote and need no pattern."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    unquoted = F.transform(quoted, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), unquoted)
