@@ -30,6 +30,7 @@ _LOCATIONS = {
     "work": "folder for the cleaned layer and the star",
     "arrivals": "folder in which files arrive",
     "output": "folder to write to",
+    "store": "folder of Parquet tables that any of the jobs wrote",
 }
 
 
@@ -97,10 +98,11 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the star tables into a database. The password is taken from REELMART_DB_PASSWORD."""
-    given = {"user": args.user, "password": os.environ.get("REELMART_DB_PASSWORD")}
-    database = Database(spark, args.url, {name: value for name, value in given.items() if value})
-    database.load(Warehouse.at(spark, args.star))
+    """Upsert the warehouse's tables into a database. The password is taken from REELMART_DB_PASSWORD."""
+    properties = dict(setting.split("=", 1) for setting in args.set)
+    if password := os.environ.get("REELMART_DB_PASSWORD"):
+        properties["password"] = password
+    Database(spark, args.url, properties).load(Warehouse.at(spark, args.warehouse))
 
 
 def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -137,7 +139,7 @@ def _stream_activity(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the data folders that no current table uses, for a retention policy to clear."""
-    for folder in TableStore(spark, args.warehouse).unused_folders():
+    for folder in TableStore(spark, args.store).unused_folders():
         print(folder)
 
 
@@ -189,9 +191,9 @@ def _parser() -> ArgumentParser:
     command("report", _report, "warehouse output")
     command("sql", _sql, "warehouse").add_argument("statement")
     command("export", _export, "star output")
-    publishing = command("publish", _publish, "star")
+    publishing = command("publish", _publish, "warehouse")
     publishing.add_argument("url", help="JDBC URL")
-    publishing.add_argument("--user")
+    publishing.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="connection property")
     asking = command("lookup", _lookup, "delivery output", reading)
     asking.add_argument("--search-url", required=True, help="URL with {title} in it")
     asking.add_argument("--details-url", help="URL with {id} in it, if money is only on a film's own page")
@@ -200,7 +202,7 @@ def _parser() -> ArgumentParser:
     command("stream-revenue", _stream_revenue, "arrivals output", streaming)
     command("stream-ratings", _stream_ratings, "arrivals warehouse", streaming)
     command("stream-activity", _stream_activity, "arrivals warehouse output", streaming)
-    command("unused", _unused, "warehouse")
+    command("unused", _unused, "store")
     return parser
 
 

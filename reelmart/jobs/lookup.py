@@ -42,7 +42,7 @@ def look_up_titles(
     """
     store = TableStore(raw_movies.sparkSession, output)
     answered = store.read(ANSWERS, SEARCH_HITS)
-    questions = _questions(raw_movies, answered, batch_size)
+    questions = materialize(_questions(raw_movies, answered, batch_size))
     unasked = iter(range(ceil(questions.count() / batch_size)))
     wave, errors = list(islice(unasked, wave_batches)), 0
     while wave:

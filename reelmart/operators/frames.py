@@ -10,8 +10,8 @@ _FLOATS = ("double", "float")
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame without rows. The optimiser knows that it has none, and removes joins and unions with it."""
-    return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+    """A frame without rows. The limit tells the optimiser so, which then removes joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ that the join is a balanced shuffle.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.storage.scratch import materialize
@@ -46,7 +46,7 @@ def is_small(rows: DataFrame) -> bool:
 def is_hot(key: str, hot: Sequence) -> Column:
     """Whether column ``key`` holds one of the values found by ``hot_keys``. Never null."""
     listed = F.col(key).isin([value for value in hot if value is not None])
-    return F.when(F.isnull(key), F.lit(None in hot)).otherwise(listed)
+    return F.isnull(key) | listed if None in hot else F.isnotnull(key) & listed
 
 
 def salt_count(rows: DataFrame) -> int:
@@ -62,12 +62,15 @@ def measured(few: DataFrame) -> DataFrame:
     return few if _fits_broadcast(few) else materialize(few)
 
 
-def colocated(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """Shuffle once by ``key``, for all following aggregates and joins on it, unless that would gather a hot key.
+def with_hot_reduced(rows: DataFrame, key: str, hot: Sequence, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rows``, with those of hot keys passed through the aggregate ``reduce``.
 
-    In that case each aggregate reduces its own groups before its own shuffle.
+    A window or join does not combine rows before its shuffle, and no salt can separate exact copies. This takes
+    the copies away first, at the price of a second shuffle for the hot rows only.
     """
-    return rows if hot else rows.repartition(key)
+    if not hot:
+        return rows
+    return rows.filter(~is_hot(key, hot)).unionByName(reduce(rows.filter(is_hot(key, hot))))
 
 
 def salted_join(
@@ -97,8 +100,13 @@ def null_safe_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
 
 
 def distinct_join(many: DataFrame, few: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
-    """A ``salted_join`` of the distinct rows of ``many``. Without hot keys, both steps share one shuffle."""
-    return salted_join(colocated(many, key, hot).distinct(), few, key, how, hot)
+    """A ``salted_join`` of the distinct rows of ``many``. Both steps share one shuffle and one sort."""
+    if not hot:
+        return _sorted_distinct(many, [key]).join(few, key, how)
+    if _fits_broadcast(few):
+        return many.distinct().join(few, key, how)
+    many, few = _salted(with_hot_reduced(many, key, hot, lambda rows: rows.distinct()), few, key, hot)
+    return _sorted_distinct(many, [key, _SALT]).join(few, [key, _SALT], how).drop(_SALT)
 
 
 def distinct_lookup(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
@@ -107,23 +115,34 @@ def distinct_lookup(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
     return salted_join(many.distinct() if hot else many, few, key, hot=hot).drop(key).distinct()
 
 
-def two_sided_left_join(
+def left_join_distinct(
     left: DataFrame, right: DataFrame, key: str, left_hot: Sequence, right_hot: Sequence
 ) -> DataFrame:
-    """``left.join(right, key, "left")`` where either side may have hot keys.
+    """``left.join(right.distinct(), key, "left")`` where either side may have hot keys.
 
     A left row is copied only to those shares of its key that hold right rows, so no copy stays unmatched.
     """
     if not right_hot:
-        return salted_join(left, right, key, "left", left_hot)
+        return salted_join(left, _sorted_distinct(right, [key]), key, "left", left_hot)
     right = right.withColumn(_SHARE, _salt(right, key, right_hot))
     # At most MAX_HOT_KEYS times salt_count rows.
     shares = right.filter(is_hot(key, right_hot)).select(key, _SHARE).distinct()
     left = left.join(F.broadcast(shares), key, "left").fillna({_SHARE: 0})
+    right = _sorted_distinct(with_hot_reduced(right, key, right_hot, lambda rows: rows.distinct()), [key, _SHARE])
     still_hot = [value for value in left_hot if value not in right_hot]
     return salted_join(left, right, [key, _SHARE], "left", still_hot).drop(_SHARE)
 
 
+def _sorted_distinct(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows. Unlike ``distinct``, this leaves them placed and sorted as a join on ``keys`` needs them."""
+    others = [column for column in rows.columns if column not in keys]
+    if not others:
+        return rows.distinct()
+    row = F.struct(*others)
+    repeats = row.eqNullSafe(F.lag(row).over(Window.partitionBy(*keys).orderBy(*others)))
+    return rows.withColumn("_repeats", repeats).filter("NOT _repeats").drop("_repeats")
+
+
 def _salted(many: DataFrame, few: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
     last_salt = F.when(is_hot(key, hot), salt_count(many) - 1).otherwise(0)
     return (

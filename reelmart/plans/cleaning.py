@@ -11,7 +11,7 @@ from reelmart.functions.lists import is_empty_pair_list
 from reelmart.functions.text import FIELD_READERS, non_empty, parse_date, parse_id
 from reelmart.operators.dedup import first_per_key
 from reelmart.operators.frames import without_nan
-from reelmart.operators.skew import colocated, distinct_join, hot_keys, salted_join, two_sided_left_join
+from reelmart.operators.skew import distinct_join, hot_keys, left_join_distinct, salted_join
 from reelmart.schemas import AMOUNTS, CODED_FACETS, DIM_RATINGS, FACETS, MOVIE_FIELDS, Facet
 from reelmart.sources.batches import batch_records
 from reelmart.sources.delivery import Delivery
@@ -152,10 +152,8 @@ def clean_ratings(documents: DataFrame, movies: DataFrame) -> DataFrame:
 def wide_movies(delivery: Delivery) -> DataFrame:
     """Each cleaned movie with each of its detail rows and rating documents, or nulls where it has none."""
     hot_details, hot_ratings = _hot_detail_ids(delivery.details), hot_keys(delivery.ratings, "movie_id")
-    details = colocated(typed_details(delivery.details), "id", hot_details).distinct()
-    ratings = colocated(flat_ratings(delivery.ratings), "id", hot_ratings).distinct()
-    detailed = two_sided_left_join(clean_movies(delivery), details, "id", [], hot_details)
-    return two_sided_left_join(detailed, ratings, "id", hot_details, hot_ratings)
+    detailed = left_join_distinct(clean_movies(delivery), typed_details(delivery.details), "id", [], hot_details)
+    return left_join_distinct(detailed, flat_ratings(delivery.ratings), "id", hot_details, hot_ratings)
 
 
 def overlay_corrections(raw: DataFrame) -> DataFrame:

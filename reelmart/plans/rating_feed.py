@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.dedup import last_per_key
 from reelmart.operators.ordering import SLICE, with_previous
-from reelmart.operators.skew import colocated, hot_keys, is_hot
+from reelmart.operators.skew import hot_keys, is_hot, with_hot_reduced
 from reelmart.operators.statistics import describe
 from reelmart.plans.cleaning import flat_ratings
 from reelmart.schemas import DIM_RATINGS
@@ -26,12 +26,17 @@ def rating_day() -> Column:
 def freshness(exports: DataFrame) -> DataFrame:
     """Per daily export: its size, the rows that came late, and those that an earlier export already carried.
 
-    Copies are counted first, so the window sees a document at most once per export. The fingerprint only places
-    and sorts rows; documents are compared in full.
+    Much-repeated rows are counted before the window sees them. The fingerprint only finds those and speeds up
+    sorting; documents are compared in full.
     """
-    rows = flat_ratings(exports, "exported_on").withColumn("fingerprint", F.xxhash64(*DIM_RATINGS.columns))
     document = ["fingerprint", *DIM_RATINGS.columns]
-    copies = colocated(rows, "fingerprint", hot_keys(rows, "fingerprint")).groupBy(*document, "exported_on").count()
+    rows = flat_ratings(exports, "exported_on").withColumn("fingerprint", F.xxhash64(*DIM_RATINGS.columns))
+    copies = with_hot_reduced(
+        rows.withColumn("count", F.lit(1)),
+        "fingerprint",
+        hot_keys(rows, "fingerprint"),
+        lambda repeated: repeated.groupBy(*document, "exported_on").count(),
+    )
     judged = copies.withColumns(
         {
             "first_export": F.min("exported_on").over(Window.partitionBy(*document)),

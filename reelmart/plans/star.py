@@ -110,8 +110,13 @@ def code_bridge(details: DataFrame, entries: DataFrame, facet: Facet) -> DataFra
     return distinct_lookup(details.selectExpr("id AS movie_id", facet.source), codes, facet.source)
 
 
-def facet_tables(details: DataFrame, facets: Sequence[Facet], register: DataFrame) -> dict[Table, DataFrame]:
-    """The dimension and the bridge of each facet. ``details`` is read several times, so it should be a table."""
+def facet_tables(
+    details: DataFrame, facets: Sequence[Facet], register: DataFrame | None = None
+) -> dict[Table, DataFrame]:
+    """The dimension and the bridge of each facet. ``details`` is read several times, so it should be a table.
+
+    Only the language dimension needs the ``register``, and is left out without one.
+    """
     pairs = map_concurrently(details.sparkSession, lambda facet: _facet_tables(details, facet, register), facets)
     return {table: rows for pair in pairs.values() for table, rows in pair.items()}
 
@@ -135,11 +140,13 @@ def delivered_star(delivery: Delivery) -> dict[Table, DataFrame]:
     return star_tables(CleanedLayer(movies, details, ratings), delivery.language_codes)
 
 
-def _facet_tables(details: DataFrame, facet: Facet, register: DataFrame) -> dict[Table, DataFrame]:
+def _facet_tables(details: DataFrame, facet: Facet, register: DataFrame | None) -> dict[Table, DataFrame]:
     if facet in NAMED_FACETS:
         listed = listed_names(details, facet)
         dimension = materialize(name_dimension(listed, facet))
         return {facet.dimension: dimension, facet.bridge: name_bridge(listed, dimension, facet)}
     entries = materialize(list_entries(details, facet))
-    dimension = code_dimension(entries, facet, register)
-    return {facet.dimension: dimension, facet.bridge: code_bridge(details, entries, facet)}
+    tables = {facet.bridge: code_bridge(details, entries, facet)}
+    if facet is COUNTRIES or register is not None:
+        tables[facet.dimension] = code_dimension(entries, facet, register)
+    return tables

@@ -84,7 +84,7 @@ def country_language_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
         FACT_MOVIES: movies,
         DIM_RATINGS: star.latest_ratings(flat_ratings(delivery.ratings)),
-        **star.facet_tables(details, CODED_FACETS, delivery.language_codes),
+        **star.facet_tables(details, CODED_FACETS),
     }
     return decimals_as_doubles(box_office.country_language_revenue(tables))
 
@@ -94,4 +94,4 @@ def _name_dimension(delivery: Delivery, facet: Facet) -> DataFrame:
 
 
 def _facet_tables(delivery: Delivery, facet: Facet) -> Star:
-    return star.facet_tables(materialize(clean_lists(delivery, facet)), [facet], delivery.language_codes)
+    return star.facet_tables(materialize(clean_lists(delivery, facet)), [facet])

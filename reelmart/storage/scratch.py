@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is written there lasts as long as the application or scope."""
-    parent = _scope.get() or _session_folder(spark)
+    parent = _scope.get() or _session_folder(spark, shared_folder(spark))
     return f"{parent.uri}/{uuid4().hex}"
 
 
@@ -54,5 +54,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @cache
-def _session_folder(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, shared_folder(spark))
+def _session_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)

@@ -24,6 +24,9 @@ from reelmart.storage.files import Location
 
 log = logging.getLogger(__name__)
 
+# Once appends have spread a table over this many folders, the next one first rewrites them as one.
+MAX_FOLDERS = 100
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -85,6 +88,8 @@ class TableStore:
     def appended(self, name: str, written: Snapshot) -> Snapshot:
         """The state of table ``name`` with the ``written`` rows added to its present ones."""
         earlier = self.snapshots[name].paths if name in self.snapshots else []
+        if len(earlier) >= MAX_FOLDERS:
+            earlier = self.write(name, self.read(name)).paths
         return replace(written, paths=[*earlier, *written.paths])
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Snapshot]:

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -52,6 +53,17 @@ def test_a_group_of_equal_values_is_spread_over_all_partitions(spark):
     assert max(size for _, size in per_partition.collect()) < 4000 / 5
 
 
+def test_row_numbers_have_no_gaps_or_repeats_when_tasks_are_retried(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost executor")
+
+    rows = spark.range(100).mapInArrow(fail_once, "id bigint")
+    numbered = ordering.with_row_number(rows, "n", ["id"]).mapInArrow(fail_once, "id bigint, n bigint")
+    assert rows_of(numbered) == [(n, n + 1) for n in range(100)]
+
+
 def test_top_lists_never_grow_by_a_tie(spark):
     rows = frame(spark, [(1, "a", 5), (2, "a", 5), (3, "a", 5), (4, "b", None)], "id int, team string, score int")
     order = [F.desc("score"), "id"]

@@ -61,11 +61,18 @@ def test_distinct_join(many, few, hot):
     assert rows_of(skew.distinct_join(many, few, "key", "inner", hot)) == rows_of(many.distinct().join(few, "key"))
 
 
+def test_distinct_join_spreads_a_hot_key_and_its_exact_copies(spark):
+    many = spark.range(9000).selectExpr("if(id % 3 = 0, id, 0L) AS key", "if(id % 3 = 1, -1L, id) AS payload")
+    reduced = skew.with_hot_reduced(many, "key", [0], lambda rows: rows.distinct())
+    assert reduced.count() == 6001
+    assert largest_share(skew.distinct_join(many, spark.range(9000).toDF("key"), "key", "inner", [0])) < 1 / 4
+
+
 def test_distinct_lookup(many, few):
     assert rows_of(skew.distinct_lookup(many, few, "key")) == rows_of(many.join(few, "key").drop("key").distinct())
 
 
 @pytest.mark.parametrize("left_hot, right_hot", [([1], []), ([], [1, 9]), ([1, 9], [1]), ([3], [5])])
-def test_two_sided_left_join_adds_no_unmatched_copies(many, few, left_hot, right_hot):
-    joined = skew.two_sided_left_join(many, few, "key", left_hot, right_hot)
+def test_left_join_distinct_adds_no_unmatched_copies(many, few, left_hot, right_hot):
+    joined = skew.left_join_distinct(many, few.union(few), "key", left_hot, right_hot)
     assert rows_of(joined) == rows_of(many.join(few, "key", "left"))

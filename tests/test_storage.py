@@ -56,6 +56,16 @@ def test_appended_rows_join_the_present_ones_and_the_store_can_be_copied(spark,
     assert all(file.is_relative_to(tmp_path / "there") for file in local_files(copied))
 
 
+def test_many_appends_do_not_leave_many_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelmart.storage.store.MAX_FOLDERS", 2)
+    store = TableStore(spark, str(tmp_path))
+    for start in range(4):
+        store.publish({"numbers": store.write("numbers", spark.range(start, start + 1), append=True)})
+    earlier, latest = store.snapshots["numbers"].split_last()
+    assert len(earlier.paths) == 1
+    assert (rows_of(store.open(earlier)), rows_of(store.open(latest))) == ([(0,), (1,), (2,)], [(3,)])
+
+
 def test_an_unwritten_table_is_an_error_unless_a_schema_is_given(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     assert store.read("numbers", "id bigint").isEmpty()
