@@ -13,18 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.sizes import broadcast_limit
 from reelmart.operators.skew import hot_keys, salted_join
 from reelmart.storage.scratch import materialize
 
-# Once this few edges are left (16 MB), one task finishes sooner than another pass could be scheduled.
-REMAINDER_EDGES = 1_000_000
+EDGE_BYTES = 16
+MIN_REMAINDER_EDGES = 10_000
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, remainder_edges: int | None = None) -> DataFrame:
     """(node, component) for each node linked to another; a component is named after its lowest node.
 
-    ``edges`` has the bigint columns ``a`` and ``b``. Edges with a null end are ignored.
+    ``edges`` has the bigint columns ``a`` and ``b``. Edges with a null end are ignored. Passes go on until
+    ``remainder_edges`` are left, by default as many as Spark would broadcast. One task labels those sooner than
+    another pass could be scheduled.
     """
+    if remainder_edges is None:
+        remainder_edges = max(broadcast_limit(edges.sparkSession) // EDGE_BYTES, MIN_REMAINDER_EDGES)
     merges = []
     edges, count = _simplified(edges)
     while count > remainder_edges:

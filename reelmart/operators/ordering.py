@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import measured, null_safe_join
+from reelmart.operators.sizes import measured
+from reelmart.operators.skew import null_safe_join
 from reelmart.storage.scratch import materialize
 
 SLICE = "_slice"

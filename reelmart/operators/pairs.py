@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import hot_keys, measured, salt_count, salted_join
+from reelmart.operators.sizes import measured
+from reelmart.operators.skew import hot_keys, salt_count, salted_join
 from reelmart.storage.scratch import materialize
 
 CROWD = 64

@@ -13,34 +13,33 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.storage.scratch import materialize
+from reelmart.operators.sizes import fits_broadcast, is_tiny
 
-HOT_ROWS = 50_000
-MAX_HOT_KEYS = 256
 SAMPLE_FRACTION = 0.01
-SMALL_INPUT_BYTES = 2 << 20
+MIN_HOT_ROWS = 2_000
+MAX_HOT_KEYS = 256
 
 _SALT = "_salt"
 _SHARE = "_share"
 
 
 def hot_keys(rows: DataFrame, column: str, read: Callable[[str], Column] = F.col) -> list:
-    """The heaviest values of ``column`` that have about HOT_ROWS rows or more, None included.
+    """The values of ``column``, None included, that would each fill half a shuffle partition or more.
 
-    ``read`` derives keys from the column, in the sample only. At most MAX_HOT_KEYS are returned, so any other
-    key holds less than that fraction of the rows.
+    ``read`` derives keys from the column, in the sample only. At most the heaviest MAX_HOT_KEYS are returned;
+    any other key holds less than that fraction of the rows, and is joined unsalted.
     """
     values = rows.select(column)
-    if is_small(values):
+    if is_tiny(values):
         return []
-    counts = values.sample(SAMPLE_FRACTION, seed=0).select(read(column).alias("key")).groupBy("key").count()
-    heavy = counts.filter(F.col("count") >= HOT_ROWS * SAMPLE_FRACTION)
-    return [row.key for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether, going by the size of their files, the rows are too few for any skew among them to matter."""
-    return _estimated_bytes(rows) < SMALL_INPUT_BYTES
+    sample = values.sample(SAMPLE_FRACTION, seed=0).select(read(column).alias("key"))
+    sizes = sample.rollup("key").agg(F.grouping("key").alias("is_total"), F.count("*").alias("size"))
+    heaviest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(MAX_HOT_KEYS + 1)
+    if not heaviest:
+        return []
+    total, *keys = heaviest
+    least = max(MIN_HOT_ROWS * SAMPLE_FRACTION, total.size / _shuffle_partitions(rows) / 2)
+    return [row.key for row in keys if row.size >= least]
 
 
 def is_hot(key: str, hot: Sequence) -> Column:
@@ -51,15 +50,7 @@ def is_hot(key: str, hot: Sequence) -> Column:
 
 def salt_count(rows: DataFrame) -> int:
     """Into how many parts a hot key is cut: enough to reach every shuffle partition about evenly."""
-    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def measured(few: DataFrame) -> DataFrame:
-    """Let Spark learn the true size of a result that is probably small although its input is large.
-
-    Spark would take it for as large as that input, and shuffle the other side of a join before it found out.
-    """
-    return few if _fits_broadcast(few) else materialize(few)
+    return 4 * _shuffle_partitions(rows)
 
 
 def with_hot_reduced(rows: DataFrame, key: str, hot: Sequence, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -84,8 +75,8 @@ def salted_join(
     """
     keys = [on] if isinstance(on, str) else on
     if hot is None:
-        hot = [] if _fits_broadcast(few) else hot_keys(many, keys[0])
-    if not hot or _fits_broadcast(few):
+        hot = [] if fits_broadcast(few) else hot_keys(many, keys[0])
+    if not hot or fits_broadcast(few):
         return many.join(few, keys, how)
     many, few = _salted(many, few, keys[0], hot)
     return many.join(few, [*keys, _SALT], how).drop(_SALT)
@@ -101,17 +92,17 @@ def null_safe_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
 
 def distinct_join(many: DataFrame, few: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
     """A ``salted_join`` of the distinct rows of ``many``. Both steps share one shuffle and one sort."""
+    if fits_broadcast(few):
+        return many.distinct().join(few, key, how)
     if not hot:
         return _sorted_distinct(many, [key]).join(few, key, how)
-    if _fits_broadcast(few):
-        return many.distinct().join(few, key, how)
     many, few = _salted(with_hot_reduced(many, key, hot, lambda rows: rows.distinct()), few, key, hot)
     return _sorted_distinct(many, [key, _SALT]).join(few, [key, _SALT], how).drop(_SALT)
 
 
 def distinct_lookup(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """The distinct rows of ``many`` after ``key`` is exchanged for the other columns of its partners in ``few``."""
-    hot = [] if _fits_broadcast(few) else hot_keys(many, key)
+    hot = [] if fits_broadcast(few) else hot_keys(many, key)
     return salted_join(many.distinct() if hot else many, few, key, hot=hot).drop(key).distinct()
 
 
@@ -156,10 +147,5 @@ def _salt(rows: DataFrame, key: str, hot: Sequence) -> Column:
     return F.when(is_hot(key, hot), spread).otherwise(0)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, the one that ``explain("cost")`` prints. It runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -69,7 +69,7 @@ def column_limits(delivery: Delivery) -> DataFrame:
 def stale_links(delivery: Delivery, star: Star) -> DataFrame:
     """Stored genre and company links that the delivery no longer lists; loads never delete them.
 
-    A movie is judged only if the delivery gives it at least one name of the kind.
+    A movie is checked only if the delivery gives it at least one name of the kind.
     """
     return union_labelled("kind", {facet.kind: _stale_links(delivery, star, facet) for facet in NAMED_FACETS})
 
@@ -77,8 +77,8 @@ def stale_links(delivery: Delivery, star: Star) -> DataFrame:
 def _stale_links(delivery: Delivery, star: Star, facet: Facet) -> DataFrame:
     listed = listed_names(typed_details(delivery.details, [facet]), facet)
     bridge = star[facet.bridge]
-    judged = salted_join(bridge, listed.select("movie_id").distinct(), "movie_id", "left_semi")
-    stored = salted_join(judged, star[facet.dimension].dropna(), facet.key, hot=hot_keys(bridge, facet.key))
+    checked = salted_join(bridge, listed.select("movie_id").distinct(), "movie_id", "left_semi")
+    stored = salted_join(checked, star[facet.dimension].dropna(), facet.key, hot=hot_keys(bridge, facet.key))
     return (
         stored.withColumns({"stored_name": F.col(facet.label), facet.label: F.trim(facet.label)})
         .join(listed.distinct(), ["movie_id", facet.label], "left_anti")

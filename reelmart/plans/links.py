@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.calendar import is_real_day, key_month, key_year
 from reelmart.functions.text import is_placeholder
 from reelmart.operators.frames import without_nan
-from reelmart.operators.skew import distinct_join, hot_keys, is_small, salted_join
+from reelmart.operators.sizes import is_tiny
+from reelmart.operators.skew import distinct_join, hot_keys, salted_join
 from reelmart.schemas import COMPANIES, DIM_RATINGS, FACT_MOVIES, GENRES, Facet
 from reelmart.sources.warehouse import Star
 
@@ -38,7 +39,7 @@ def named_links(star: Star, facet: Facet) -> DataFrame:
 
 def much_linked_movies(star: Star, facet: Facet) -> list[int]:
     """The hot movies among ``named_links``. None has more of those than the dimension has rows."""
-    return [] if is_small(star[facet.dimension]) else hot_keys(star[facet.bridge], "movie_id")
+    return [] if is_tiny(star[facet.dimension]) else hot_keys(star[facet.bridge], "movie_id")
 
 
 def per_name(movies: DataFrame, star: Star, facet: Facet) -> DataFrame:

@@ -37,13 +37,13 @@ def freshness(exports: DataFrame) -> DataFrame:
         hot_keys(rows, "fingerprint"),
         lambda repeated: repeated.groupBy(*document, "exported_on").count(),
     )
-    judged = copies.withColumns(
+    timed = copies.withColumns(
         {
             "first_export": F.min("exported_on").over(Window.partitionBy(*document)),
             "delay": F.datediff("exported_on", rating_day()),
         }
     )
-    return judged.groupBy("exported_on").agg(
+    return timed.groupBy("exported_on").agg(
         F.sum("count").alias("num_rows"),
         F.count_distinct("id").alias("num_movies"),
         F.expr(f"sum(if(delay > {ON_TIME_DAYS}, count, 0)) AS late_rows"),

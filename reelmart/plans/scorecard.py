@@ -33,7 +33,7 @@ def measures(star: Star) -> DataFrame:
 
 def quality_metrics(star: Star) -> DataFrame:
     """For each table and rule, the rows that fail it, as a count and as a percentage."""
-    checks = (_incomplete_movies, _shared_titles, _blank_ratings, _broken_references, _unused_companies)
+    checks = (_incomplete_movies, _shared_titles, _blank_ratings, _unmatched_ids, _unused_companies)
     return union_all(check(star) for check in checks).withColumn("failed_pct", percent("failed_rows", "total_rows"))
 
 
@@ -62,7 +62,7 @@ def _unused_companies(star: Star) -> DataFrame:
     return _count(companies, _Metric(COMPANIES.dimension, "unused", "if(links IS NULL, 1, 0)"))
 
 
-def _broken_references(star: Star) -> DataFrame:
+def _unmatched_ids(star: Star) -> DataFrame:
     """Four tables each add to a tally per movie id. That takes one shuffle, in place of six joins."""
     marks = union_all(
         [

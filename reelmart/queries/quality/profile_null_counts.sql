@@ -12,7 +12,7 @@ WITH cells(table_name, column_name, value) AS (
     SELECT 'ratings', unnest(['movie_id', 'avg_rating', 'total_ratings', 'std_dev', 'last_rated']),
            unnest([id, avg_rating, total_ratings, std_dev, last_rated])::VARCHAR
     FROM rating_documents
-), judged AS (
+), checked AS (
     SELECT *, coalesce(value, '') = '' AS is_missing,
            CASE WHEN column_name = 'id' THEN $id(value) IS NULL
                 WHEN column_name = 'release_date' THEN $date(value) IS NULL
@@ -31,4 +31,4 @@ WITH cells(table_name, column_name, value) AS (
 SELECT table_name, column_name, count(is_missing) AS total_rows, count(*) FILTER (is_missing) AS null_rows,
        count(*) FILTER (is_unreadable AND NOT is_missing) AS unreadable_rows,
        100 * null_rows / nullif(total_rows, 0) AS null_pct
-FROM columns LEFT JOIN judged USING (table_name, column_name) GROUP BY table_name, column_name
+FROM columns LEFT JOIN checked USING (table_name, column_name) GROUP BY table_name, column_name

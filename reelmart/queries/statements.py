@@ -25,7 +25,7 @@ _READERS = {
         "WHEN regexp_full_match(@, '[1-9][0-9]{3}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(@, '%Y-%m-%d') "
         "END::DATE"
     ),
-    # Judges the shape that is left once strings are emptied and white space is removed.
+    # Checks the shape that is left once strings are emptied and white space is removed.
     "is_pair_list": r"""regexp_full_match(
         regexp_replace(regexp_replace(@, $$'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"$$, '""', 'g'), '[\s\v]', '', 'g'),
         '\[(\{("":(""|None),)*("":(""|None))?\},)*(\{("":(""|None),)*("":(""|None))?\})?\]')""",

@@ -1,6 +1,6 @@
 """The folder of CSV batches that holds money figures fetched earlier.
 
-Batches are read as lines, and each line is judged on its own. Spark's CSV reader cannot do that: it repairs
+Batches are read as lines, and each line is checked on its own. Spark's CSV reader cannot do that: it repairs
 broken quoting silently, and treats a line with too few fields, which is fine here, like one with too many.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import FIELD_READERS
 from reelmart.operators.frames import empty
 from reelmart.operators.merge import new_members
-from reelmart.operators.skew import measured, salted_join
+from reelmart.operators.sizes import measured
+from reelmart.operators.skew import salted_join
 from reelmart.schemas import BATCH_LINES, MOVIE_FIELDS
 from reelmart.sources.files import with_file_position
 from reelmart.storage.files import Location

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.frames import union_all, without_nan
-from reelmart.operators.skew import measured, salted_join
+from reelmart.operators.sizes import measured
+from reelmart.operators.skew import salted_join
 from reelmart.plans.cleaning import flat_ratings
 from reelmart.plans.links import per_name
 from reelmart.plans.rating_feed import rating_day

@@ -26,7 +26,7 @@ def plans_for_large_tables(spark: SparkSession) -> Iterator[None]:
     """Make a few rows take the paths of large tables: no broadcasts, hot keys, and many short slices."""
     with (
         changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
-        patch.multiple(skew, SMALL_INPUT_BYTES=0, SAMPLE_FRACTION=1.0, HOT_ROWS=3),
+        patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=3),
         patch.object(ordering, "SLICE_ROWS", 4),
     ):
         yield

@@ -22,7 +22,8 @@ def database(spark):
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', ",", "\\", '\\"', "#a", "a\rb", "a\r\nb", "\n", "\t", "🎬", "a\0b", AWKWARD_TITLE]
+    texts = [None, "", " ", '"', '""', ",", "\\", '\\"', "#a", "a\rb", "a\r\nb", "\n", "\t", "🎬", "a\0b"]
+    texts.append(AWKWARD_TITLE)
     rows = [(first, number, second) for number, first in enumerate(texts) for second in texts]
     schema = "first string, number int, second string"
     write_csv(frame(spark, rows, schema), f"{tmp_path}/out")

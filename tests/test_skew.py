@@ -33,7 +33,6 @@ def test_hot_keys_come_heaviest_first_and_include_null(many):
 
 def test_a_sample_is_enough_to_find_a_hot_key(spark, monkeypatch):
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.01)
-    monkeypatch.setattr(skew, "HOT_ROWS", 50_000)
     rows = spark.range(1_000_000).selectExpr("if(id % 3 = 0, -1L, id) AS key")
     assert skew.hot_keys(rows, "key") == [-1]
 

@@ -41,7 +41,8 @@ def test_box_plots(spark, as_if_large, uncoalesced):
     for name, values in samples.items():
         q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75])
         inside = [value for value in values if q1 - 1.5 * (q3 - q1) <= value <= q3 + 1.5 * (q3 - q1)]
-        expected.append((name, "size", len(values), q1, median, q3, min(inside), max(inside), len(values) - len(inside)))
+        outliers = len(values) - len(inside)
+        expected.append((name, "size", len(values), q1, median, q3, min(inside), max(inside), outliers))
     frames = {name: frame(spark, zip([*values, None]), "size int") for name, values in (samples | {"none": []}).items()}
     assert_same_rows(box_plots("sample", frames, ["size"]).collect(), expected)
 
