@@ -158,8 +158,7 @@ def _rules(args: Namespace) -> CleaningRules:
 
 
 def _arrivals(args: Namespace) -> Arrivals:
-    options = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
-    return Arrivals(args.arrivals, args.format, options, args.every)
+    return Arrivals(args.arrivals, args.format, args.every, args.batch_bytes)
 
 
 def _parser() -> ArgumentParser:
@@ -229,5 +228,5 @@ def _stream_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     options.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often: '1 minute'")
-    options.add_argument("--batch-bytes", type=int, help="most input for one micro-batch")
+    options.add_argument("--batch-bytes", type=int, default=Arrivals.batch_bytes, help="most input for one micro-batch")
     return options

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,11 @@ RIDGE = 1e-4
 PRIOR_MOVIES = 50
 
 
+def least_squares() -> Estimator:
+    """Ridge regression in one pass. LinearRegression would take a second one for a summary that nobody reads."""
+    return GeneralizedLinearRegression(family="gaussian", regParam=RIDGE)
+
+
 def linear_pipeline(numbers: Sequence[str], estimator: Estimator) -> Pipeline:
     """``estimator`` on the columns ``numbers`` and one indicator per value in the array column ``tags``."""
     tags = CountVectorizer(inputCol="tags", outputCol="tag_flags", binary=True, vocabSize=MAX_TAGS)

@@ -3,11 +3,10 @@
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.models.features import RIDGE, linear_pipeline, with_track_record
+from reelmart.models.features import RIDGE, least_squares, linear_pipeline, with_track_record
 from reelmart.plans.links import dated_movies, with_genres
 from reelmart.schemas import COMPANIES
 from reelmart.sources.warehouse import Star
@@ -19,14 +18,8 @@ FIRST_SCORED_YEAR = 2018
 def predict_revenue(star: Star, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
     """True and predicted log revenue of each recent movie that has a positive budget and revenue."""
     movies = dated_movies(star).filter("budget > 0 AND revenue > 0")
-    model = LinearRegression(regParam=RIDGE, solver="normal")
-    scored = _score(
-        movies.selectExpr("*", "ln(revenue) AS label", "ln(revenue) - ln(budget) AS outcome"),
-        star,
-        first_scored_year,
-        model,
-        F.col("prediction"),
-    )
+    labelled = movies.withColumns({"label": F.ln("revenue"), "outcome": F.ln("revenue") - F.ln("budget")})
+    scored = _score(labelled, star, first_scored_year, least_squares(), F.col("prediction"))
     return scored.toDF("movie_id", "log_revenue", "predicted_log_revenue")
 
 
@@ -34,18 +27,17 @@ def predict_success(star: Star, first_scored_year: int = FIRST_SCORED_YEAR) -> D
     """Whether each recent movie with a budget earned more than that, and the predicted chance of it."""
     movies = dated_movies(star).filter("budget > 0 AND revenue IS NOT NULL")
     model = LogisticRegression(regParam=RIDGE, family="binomial", tol=1e-5)
-    scored = _score(
-        movies.selectExpr("*", "double(revenue > budget) AS label", "double(revenue > budget) AS outcome"),
-        star,
-        first_scored_year,
-        model,
-        vector_to_array("probability")[1],
-    )
+    success = (F.col("revenue") > F.col("budget")).cast("double")
+    labelled = movies.withColumns({"label": success, "outcome": success})
+    scored = _score(labelled, star, first_scored_year, model, vector_to_array("probability")[1])
     return scored.selectExpr("id AS movie_id", "label = 1 AS is_success", "score AS success_probability")
 
 
 def _score(movies: DataFrame, star: Star, first_scored_year: int, model: Estimator, score: Column) -> DataFrame:
-    """(id, label, score) of the recent movies; no rows if there is no older one to learn from."""
+    """(id, label, score) of the recent movies; no rows if there is no older one to learn from.
+
+    The model learns ``label``. Companies' track records are made of the ``outcome`` of older movies only.
+    """
     is_older = F.col("year") < first_scored_year
     known = movies.withColumn("outcome", F.when(is_older, F.col("outcome")))
     examples = materialize(

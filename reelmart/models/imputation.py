@@ -2,12 +2,11 @@
 
 from math import log
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.calendar import is_real_day, key_year
-from reelmart.models.features import RIDGE, linear_pipeline
+from reelmart.models.features import least_squares, linear_pipeline
 from reelmart.plans.links import with_genres
 from reelmart.schemas import FACT_MOVIES
 from reelmart.sources.warehouse import Star
@@ -39,7 +38,7 @@ def impute_budgets(star: Star) -> DataFrame:
     if known.isEmpty():
         estimated = movies.withColumn("estimate", F.expr("double(NULL)"))
     else:
-        model = linear_pipeline(["log_revenue", "has_revenue"], LinearRegression(regParam=RIDGE, solver="normal"))
+        model = linear_pipeline(["log_revenue", "has_revenue"], least_squares())
         bounded = F.least(F.greatest("prediction", F.lit(_LEAST_LOG_BUDGET)), F.lit(_GREATEST_LOG_BUDGET))
         estimated = model.fit(known).transform(movies).withColumn("estimate", F.exp(bounded))
     return estimated.selectExpr(

@@ -17,7 +17,7 @@ from reelmart.storage.scratch import materialize
 SLICE = "_slice"
 ORDINAL = "_ordinal"
 # A power of two, so that no slice spans two partitions.
-SLICE_ROWS = 1 << 17
+SLICE_ROWS = 1 << 15
 
 Order = Sequence[Column | str]
 

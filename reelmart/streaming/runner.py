@@ -5,7 +5,7 @@ micro-batch writes is published in one step under the batch's number, so a repla
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,17 +26,17 @@ BatchWriter = Callable[[DataFrame, int], Mapping[str, Snapshot]]
 class Arrivals:
     """Where files arrive, and how to take them.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` limits a micro-batch. Without an ``interval``
-    such as "1 minute", the stream takes what has arrived and ends; with one, it runs until it is stopped.
+    Without an ``interval`` such as "1 minute", the stream takes what has arrived and ends; with one, it runs until
+    it is stopped. A backlog is cut into micro-batches of ``batch_bytes``, which is the most that a stop can cost.
     """
 
     path: str
     format: str = "parquet"
-    options: Mapping[str, object] = field(default_factory=dict)
     interval: str | None = None
+    batch_bytes: int = 256 << 30
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        options = {**_FORMAT_OPTIONS.get(self.format, {}), **self.options}
+        options = {**_FORMAT_OPTIONS.get(self.format, {}), "maxBytesPerTrigger": self.batch_bytes}
         # Spark takes a plain path for a folder. A pattern with one choice matches a single file as well.
         parent, separator, name = self.path.rstrip("/").rpartition("/")
         return spark.readStream.load(f"{parent}{separator}{{{name}}}", self.format, schema, **options)

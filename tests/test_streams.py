@@ -56,7 +56,7 @@ class FailingStore(TableStore):
 def test_stops_and_late_files_lose_and_double_nothing(spark, odd_dir, tmp_path, name):
     job, table, quarantines = STREAMS[name]
     root = adopt_extract(TableStore(spark, f"{tmp_path}/store"), odd_dir).root
-    arrivals = Arrivals(f"{tmp_path}/in", options={"maxFilesPerTrigger": 1})
+    arrivals = Arrivals(f"{tmp_path}/in", batch_bytes=1)
 
     arrive(tmp_path / "in", table, range(1))
     job(arrivals, TableStore(spark, root))
@@ -67,6 +67,7 @@ def test_stops_and_late_files_lose_and_double_nothing(spark, odd_dir, tmp_path,
     store = TableStore(spark, root)
     result = job(arrivals, store)
 
+    assert len(list(tmp_path.glob("store/_streams/*/commits/[0-9]"))) == 4
     assert_matches_sql(decimals_as_doubles(result), Statements().complete(name), odd_dir)
     assert {quarantine: store.read(quarantine).count() for quarantine in quarantines} == quarantines
 
