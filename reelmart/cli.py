@@ -211,7 +211,7 @@ def _delivery_options() -> ArgumentParser:
         "--layout",
         choices=["files", "lines", "parquet"],
         default="files",
-        help="CSV and JSON arrays (default); CSV and JSON with one record per line, which tasks can split; Parquet",
+        help="CSV and JSON arrays (default); CSV and JSON with one record per line; Parquet tables",
     )
     options.add_argument("--answers", help="folder that 'lookup' wrote, in place of the delivery's saved searches")
     return options

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ordering import with_row_number
+from reelmart.operators.sizes import fits_broadcast
 
 # What a merge did with a row: 'inserted', 'updated', 'unchanged' (delivered as stored) or 'kept' (not touched).
 ACTION = "action"
@@ -16,20 +17,16 @@ def upsert(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataF
 
     Both sides have the same columns and one row per key, so the join cannot be skewed.
     """
-    values = [column for column in stored.columns if column not in key]
-    old = stored.select(*key, F.struct(*values).alias("_old"))
-    new = delivered.select(*key, F.struct(*values).alias("_new"))
-    return old.join(new, list(key), "full").selectExpr(
-        *(column if column in key else f"coalesce(_new, _old).{column} AS {column}" for column in stored.columns),
-        f"""CASE WHEN _new IS NULL THEN 'kept'
-                 WHEN _old IS NULL THEN 'inserted'
-                 WHEN _old = _new THEN 'unchanged'
-                 ELSE 'updated' END AS {ACTION}""",
-    )
+    if not _is_small_change(stored, delivered):
+        return _merged(stored, delivered, key)
+    touched, untouched = (stored.join(delivered, list(key), how) for how in ("left_semi", "left_anti"))
+    return _merged(touched, delivered, key).unionByName(untouched.withColumn(ACTION, F.lit("kept")))
 
 
 def absent_rows(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
     """The delivered rows whose key is not stored: all that has to be appended to an insert-only table."""
+    if _is_small_change(stored, delivered):
+        stored = stored.join(delivered, key[0], "left_semi")
     # Key columns compress so well that Spark would broadcast millions of stored rows for their file size.
     return delivered.join(stored.hint("merge"), list(key), "left_anti").select(*stored.columns)
 
@@ -48,3 +45,22 @@ def new_members(stored: DataFrame, delivered: DataFrame, key: str, name: str) ->
 def lowest_keys(dimension: DataFrame, key: str, name: str) -> DataFrame:
     """The key that each name stands for: the lowest, where a name is stored more than once."""
     return dimension.groupBy(name).agg(F.min(key).alias(key))
+
+
+def _is_small_change(stored: DataFrame, delivered: DataFrame) -> bool:
+    """Whether the delivery can be broadcast to pick out its stored rows, which spares all others the shuffle."""
+    return not fits_broadcast(stored) and fits_broadcast(delivered)
+
+
+def _merged(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = [column for column in stored.columns if column not in key]
+    old = stored.select(*key, F.struct(*values).alias("old"))
+    new = delivered.select(*key, F.struct(*values).alias("new"))
+    action = (
+        F.when(F.isnull("new"), "kept")
+        .when(F.isnull("old"), "inserted")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .otherwise("updated")
+    )
+    merged = old.join(new, list(key), "full").withColumns({"winner": F.coalesce("new", "old"), ACTION: action})
+    return merged.select(*key, "winner.*", ACTION)

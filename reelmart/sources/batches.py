@@ -16,15 +16,12 @@ from reelmart.operators.merge import new_members
 from reelmart.operators.sizes import measured
 from reelmart.operators.skew import salted_join
 from reelmart.schemas import BATCH_LINES, MOVIE_FIELDS
-from reelmart.sources.files import with_file_position
+from reelmart.sources.lines import CSV_FIELD, is_well_quoted, with_file_position
 from reelmart.storage.files import Location
 from reelmart.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A field stands wholly in double quotes, with inner ones doubled, or has neither quotes nor commas.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NUMBER_IN_PATH = r"batch_(?:no=)?([0-9]+)(?:\.[^/]*|/[^/]*)\z"
 
 
@@ -72,6 +69,6 @@ def batch_records(lines: DataFrame, fields: Sequence[str] = MOVIE_FIELDS) -> Dat
 
 def _field_texts(line: Column) -> Column:
     """The unquoted fields of a line, or null if it is ill-quoted. Most lines have no quote and need no pattern."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
     unquoted = F.transform(quoted, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted(line), unquoted)

@@ -1,6 +1,7 @@
 """A delivery: three raw inputs and the three lookups that complete them, opened when first used."""
 
 import logging
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from reelmart.sources import files
 from reelmart.sources.batches import read_batch_lines
 from reelmart.sources.languages import iso_register
 from reelmart.storage.files import Location
+from reelmart.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +76,8 @@ class FileDelivery(Delivery):
 
     ``folder`` holds ``movies_main.csv``, ``movie_extended.csv`` and ``ratings.json``, each a file or a folder
     of parts. The lookups are optional: the folder ``budget_batches``, and the Parquet tables of saved searches
-    and languages. Turn ``multiline`` off for JSON lines and CSV without line breaks in fields, which tasks can
-    split.
+    and languages. Turn ``multiline`` off for JSON lines and CSV without line breaks in fields. Jobs read each
+    input several times, so it is parsed once and kept as scratch data.
     """
 
     def __init__(self, spark: SparkSession, folder: str, multiline: bool = True):
@@ -84,15 +86,15 @@ class FileDelivery(Delivery):
 
     @cached_property
     def movies(self) -> DataFrame:
-        return files.read_movies_csv(self.spark, f"{self.folder}/movies_main.csv", self.multiline)
+        return self._parsed(files.read_movies_csv, "movies_main.csv")
 
     @cached_property
     def details(self) -> DataFrame:
-        return files.read_details_csv(self.spark, f"{self.folder}/movie_extended.csv", self.multiline)
+        return self._parsed(files.read_details_csv, "movie_extended.csv")
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return files.read_ratings_json(self.spark, f"{self.folder}/ratings.json", self.multiline)
+        return self._parsed(files.read_ratings_json, "ratings.json")
 
     @cached_property
     def batch_lines(self) -> DataFrame:
@@ -111,12 +113,15 @@ class FileDelivery(Delivery):
 
     def validate(self) -> None:
         """JSON has no header to check, so a field counts as missing if there are documents and none has it."""
-        files.read_csv(self.spark, f"{self.folder}/movies_main.csv", schemas.MOVIE_FIELDS, self.multiline)
-        files.read_csv(self.spark, f"{self.folder}/movie_extended.csv", schemas.DETAIL_FIELDS, self.multiline)
+        files.csv_header(self.spark, f"{self.folder}/movies_main.csv", schemas.MOVIE_FIELDS)
+        files.csv_header(self.spark, f"{self.folder}/movie_extended.csv", schemas.DETAIL_FIELDS)
         documents = self.ratings
         if not documents.isEmpty():
             present = [field for field in documents.columns if not documents.select(field).dropna().isEmpty()]
             files.require_columns(f"{self.folder}/ratings.json", present, documents.columns)
 
+    def _parsed(self, read: Callable[[SparkSession, str, bool], DataFrame], name: str) -> DataFrame:
+        return materialize(read(self.spark, f"{self.folder}/{name}", self.multiline))
+
     def _has_table(self, name: str) -> bool:
         return Location(self.spark, self._path(name)).exists()

@@ -1,23 +1,32 @@
-"""Readers for the CSV and JSON files of a delivery. A path may name one file, a folder of parts or a glob."""
+"""Readers for the CSV and JSON files of a delivery. A path may name one file, a folder of parts or a glob.
 
-from collections.abc import Sequence
+With ``multiline``, CSV fields may hold line breaks and a JSON file is one array. Without it, each line is a record,
+which is the quickest to read.
+"""
+
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reelmart.operators.ordering import ORDINAL, SLICE, number_slices
 from reelmart.schemas import DETAIL_FIELDS, MOVIE_FIELDS, RATING_DOCUMENTS
-from reelmart.storage.scratch import materialize
+from reelmart.sources.lines import csv_records, json_arrays, with_file_position
+
+log = logging.getLogger(__name__)
 
 # RFC 4180: a quote is escaped by doubling it, and backslashes and outer spaces are plain text.
 CSV_DIALECT = {
-    "header": True,
+    "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# A multiline file up to this size is left to one task.
+MAX_WHOLE_FILE_BYTES = 256 << 20
 
 
 class MissingColumnError(ValueError):
@@ -30,46 +39,53 @@ def require_columns(path: str, present: Sequence[str], required: Sequence[str])
         raise MissingColumnError(f"{path} lacks the required columns: {', '.join(missing)}")
 
 
-def read_csv(spark: SparkSession, path: str, required: Sequence[str], multiline: bool = True) -> DataFrame:
-    """All columns of headed CSV as text. Spark refuses a part whose header differs from the others'.
-
-    With ``multiline``, quoted fields may hold line breaks, but a file cannot be split between tasks. Large
-    deliveries should come in many parts, or be free of such breaks and turn it off.
-    """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline)
-    header = reader.csv(path).columns
-    require_columns(path, header, required)
-    schema = StructType([StructField(column, StringType()) for column in header])
-    return reader.schema(schema).option("enforceSchema", False).csv(path)
-
-
-def with_file_position(rows: DataFrame, name: str, per_file: bool = False) -> DataFrame:
-    """Add each record's ``file``, and its position from 1, to rows that come straight from a file scan.
-
-    Positions run on through the files in the order of their paths, unless ``per_file``. Records are not sorted
-    for this: a task reads each split in order, so only the splits' sizes need adding up.
-    """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    marks = {"file": F.col("_metadata.file_path"), SLICE: split, ORDINAL: F.monotonically_increasing_id()}
-    return number_slices(materialize(rows.withColumns(marks)), name, ["file"] if per_file else [])
-
-
 def read_movies_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Raw movie records. ``line_no`` is the file's column of that name, or else the record's position."""
-    records = read_csv(spark, path, MOVIE_FIELDS, multiline)
-    if "line_no" not in records.columns:
-        records = with_file_position(records.select(*MOVIE_FIELDS), "line_no")
-    return records.selectExpr("bigint(line_no) AS line_no", *MOVIE_FIELDS)
+    """Raw movie records. ``line_no`` is the file's column of that name, or else rises in file order."""
+    header = csv_header(spark, path, MOVIE_FIELDS)
+    records = _read_csv(spark, path, header, multiline, position=None if "line_no" in header else "line_no")
+    return records.select(F.col("line_no").cast("bigint"), *MOVIE_FIELDS)
 
 
 def read_details_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Raw detail rows: a movie id and four lists."""
-    return read_csv(spark, path, DETAIL_FIELDS, multiline).select(*DETAIL_FIELDS)
+    return _read_csv(spark, path, csv_header(spark, path, DETAIL_FIELDS), multiline).select(*DETAIL_FIELDS)
 
 
 def read_ratings_json(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Rating documents from files that each hold one JSON array, or without ``multiline`` from JSON lines.
+    """Rating documents. A field that one lacks is null. A broken file fails the job rather than yield nulls."""
+    arrays = _cut_if_huge(spark, path, partial(json_arrays, first_key="movie_id")) if multiline else None
+    if arrays is None:
+        return spark.read.schema(RATING_DOCUMENTS).options(multiLine=multiline, mode="FAILFAST").json(path)
+    return arrays.select(F.inline(F.from_json("text", f"array<struct<{RATING_DOCUMENTS}>>", {"mode": "FAILFAST"})))
 
-    A field that a document lacks is null. A broken file fails the job rather than yield a row of nulls.
-    """
-    return spark.read.schema(RATING_DOCUMENTS).options(multiLine=multiline, mode="FAILFAST").json(path)
+
+def csv_header(spark: SparkSession, path: str, required: Sequence[str]) -> list[str]:
+    """The file's columns, which may come in any order and be more than those ``required``."""
+    header = spark.read.options(**CSV_DIALECT).csv(path).columns
+    require_columns(path, header, required)
+    return header
+
+
+def _read_csv(
+    spark: SparkSession, path: str, header: Sequence[str], multiline: bool, position: str | None = None
+) -> DataFrame:
+    """All columns as text, and if asked for the ``position``. Spark refuses a part with another header."""
+    schema = StructType([StructField(column, StringType()) for column in header])
+    records = _cut_if_huge(spark, path, csv_records) if multiline else None
+    if records is None:
+        rows = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+        return with_file_position(rows, position) if position else rows
+    fields = F.inline(F.array(F.from_csv("text", schema.toDDL(), CSV_DIALECT)))
+    return records.select(fields, F.col("position").alias(position)) if position else records.select(fields)
+
+
+def _cut_if_huge(
+    spark: SparkSession, path: str, cut: Callable[[SparkSession, str], DataFrame | None]
+) -> DataFrame | None:
+    files = spark.read.format("binaryFile").load(path)
+    if files.filter(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty():
+        return None
+    records = cut(spark, path)
+    if records is None:
+        log.warning("The layout of %s does not allow splitting, so one task reads each file", path)
+    return records

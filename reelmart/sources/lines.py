@@ -1,0 +1,92 @@
+"""Files as plain text, which tasks can split however large a file is.
+
+Spark gives a whole file to one task if its records may span lines, as those of CSV and of a JSON array may. The
+readers here cut such a file anywhere and put the records together again. Each returns None if the file's layout
+does not allow that; Spark's own reader is then still right, only slower.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmart.operators.ordering import ORDINAL, SLICE, number_slices, with_row_number
+from reelmart.operators.sizes import measured
+from reelmart.storage.scratch import materialize
+
+# A CSV field stands wholly in double quotes, with inner ones doubled, or has neither quotes nor commas.
+CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+# No task gathers more lines than this as one record.
+MAX_RECORD_LINES = 10_000
+
+# From just inside a JSON document's opening brace to the end of it or of a later one. Objects nest one deep.
+_BETWEEN_BRACES = r'(?:"(?:[^"\\]++|\\.)*+"|[^{}"]++)'
+_REST_OF_DOCUMENT = rf"(?:{_BETWEEN_BRACES}|\{{{_BETWEEN_BRACES}*+\}})*+\}}"
+_REST_OF_DOCUMENTS = rf"{_REST_OF_DOCUMENT}(?:\s*,\s*\{{{_REST_OF_DOCUMENT})*+"
+_AFTER_DOCUMENTS = r"\s*(?:,\s*\{|\])\s*\z"
+
+
+def is_well_quoted(record: Column) -> Column:
+    return record.rlike(rf"\A{CSV_FIELD}(?:,{CSV_FIELD})*+\z")
+
+
+def with_file_position(rows: DataFrame, name: str, per_file: bool = False) -> DataFrame:
+    """Add each record's ``file``, and its position from 1, to rows that come straight from a file scan.
+
+    Positions run on through the files in the order of their paths, unless ``per_file``. Records are not sorted
+    for this: a task reads each split in order, so only the splits' sizes need adding up.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    marks = {"file": F.col("_metadata.file_path"), SLICE: split, ORDINAL: F.monotonically_increasing_id()}
+    return number_slices(materialize(rows.withColumns(marks)), name, ["file"] if per_file else [])
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ``text`` of each record after the header, and a ``position`` that rises in file order.
+
+    A record that spans lines starts on a line with an odd number of quotes and ends on the next such line. Only
+    those records are shuffled. A stray quote, or parts with different headers, give None.
+    """
+    lines = with_file_position(spark.read.text(path, lineSep="\n"), "position")
+    odd_lines = lines.filter(F.regexp_count("value", F.lit('"')) % 2 == 1).select("position")
+    spans = materialize(
+        with_row_number(odd_lines, "number", ["position"])
+        .groupBy(F.expr("(number + 1) div 2 AS span"))
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    )
+    if not spans.filter(F.col("last") - F.col("first") >= MAX_RECORD_LINES).isEmpty():
+        return None
+    spanned = measured(spans.select("first", F.explode(F.sequence("first", "last")).alias("position")))
+    in_order = F.array_sort(F.collect_list(F.struct("position", "value")))["value"]
+    long_records = materialize(
+        lines.join(spanned, "position")
+        .groupBy(F.col("first").alias("position"))
+        .agg(_without_line_end(F.array_join(in_order, "\n")).alias("text"))
+    )
+    texts = lines.select("position", _without_line_end(F.col("value")).alias("text"))
+    headers = materialize(lines.groupBy("file").agg(F.min("position").alias("position")))
+    if texts.join(headers, "position", "left_semi").select("text").distinct().count() > 1:
+        return None
+    if not long_records.filter(~is_well_quoted(F.col("text"))).isEmpty():
+        return None
+    records = texts.join(spanned, "position", "left_anti").filter("text <> ''").union(long_records)
+    return records.join(headers, "position", "left_anti")
+
+
+def json_arrays(spark: SparkSession, path: str, first_key: str) -> DataFrame | None:
+    """Files that hold one JSON array each, as the ``text`` of short arrays: a new one starts at each ``first_key``.
+
+    None if that key stands anywhere but first in a document, or if a file is cut off.
+    """
+    separator = f'"{first_key}"'
+    pieces, piece = spark.read.text(path, lineSep=separator), F.col("value")
+    opens_file = piece.rlike(rf"\A\s*\[\s*(?:[{{\]]\s*\z|\{{{_REST_OF_DOCUMENTS}{_AFTER_DOCUMENTS})")
+    continues_file = piece.rlike(rf"\A\s*:{_REST_OF_DOCUMENTS}{_AFTER_DOCUMENTS}")
+    closes_file = piece.rlike(r"\]\s*\z")
+    layout_holds = F.bool_and(opens_file | continues_file) & (F.count_if(opens_file) == F.count_if(closes_file))
+    if not pieces.agg(layout_holds).first()[0]:
+        return None
+    opened = F.when(opens_file, piece).otherwise(F.concat(F.lit("[{" + separator), piece))
+    return pieces.select(F.regexp_replace(opened, r"(?:,\s*)?\{\s*\z", "]").alias("text"))
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")

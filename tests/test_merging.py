@@ -39,6 +39,14 @@ def test_absent_rows_leave_stored_keys_alone(spark):
     assert rows_of(absent_rows(stored, delivered, ["id"])) == [(2, "c")]
 
 
+def test_a_small_delivery_is_merged_into_a_large_table(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    stored, delivered = spark.range(5000).selectExpr("id", "'a' AS name"), frame(spark, [(1, "b"), (-1, "c")], NAMED)
+    actions = upsert(stored, delivered, ["id"]).groupBy(ACTION, "name").count()
+    assert rows_of(actions) == [("inserted", "c", 1), ("kept", "a", 4999), ("updated", "b", 1)]
+    assert rows_of(absent_rows(stored, delivered, ["id"])) == [(-1, "c")]
+
+
 @pytest.mark.parametrize(
     "stored, expected",
     [

@@ -1,6 +1,8 @@
 """Reading the supplier's files. The broken files are made up for the tests."""
 
+import csv
 import json
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -10,10 +12,18 @@ from reelmart.plans.cleaning import flat_ratings
 from reelmart.sources.batches import batch_records, read_batch_lines, report_unreadable_batches
 from reelmart.sources.files import MissingColumnError, read_movies_csv, read_ratings_json
 from reelmart.sources.languages import iso_register
+from reelmart.sources.lines import csv_records, json_arrays
 from tests.catalogue import HEADER, write_supplier_files
 from tests.comparison import rows_of
 
 
+@pytest.fixture
+def as_if_huge(configure, monkeypatch):
+    """Makes small files too large for one task."""
+    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
+    monkeypatch.setattr("reelmart.sources.files.MAX_WHOLE_FILE_BYTES", 0)
+
+
 def test_movie_csv_keeps_awkward_text_and_ignores_further_columns(spark, tmp_path):
     path = tmp_path / "movies.csv"
     content = '\ufefftitle,poster,id,revenue,budget,release_date\n" A, ""B"" \\\r\nC ",x.jpg,1,3,2,d\nÉ\\,,2\n'
@@ -32,6 +42,57 @@ def test_positions_run_on_through_splits_and_files(spark, tmp_path, configure):
     assert rows_of(movies.select("line_no", "id")) == [(n, str(n)) for n in range(1, 301)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_huge_csv_file_is_split_despite_line_breaks_in_fields(spark, tmp_path, as_if_huge, caplog, line_end):
+    chance = random.Random(6)
+    rows = [(str(n), *("".join(chance.choices('aé ,"\n\r\\', k=4)) for _ in range(3)), None) for n in range(300)]
+    for name, part in {"a.csv": rows[:10], "b.csv": rows[10:]}.items():
+        with (tmp_path / name).open("w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_ALL).writerows([HEADER.split(","), *part, []])
+    movies = read_movies_csv(spark, str(tmp_path))
+    assert movies.orderBy("line_no").drop("line_no").collect() == rows
+    assert not caplog.messages
+
+
+def test_a_huge_csv_file_with_stray_quotes_is_read_whole(spark, tmp_path, as_if_huge, caplog):
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n1,7" Single\n2,Plain\n3,"Two\nLines"\n4,12" Single\n')
+    titles = read_movies_csv(spark, str(tmp_path)).orderBy("line_no").select("title")
+    assert [title for (title,) in titles.collect()] == ['7" Single', "Plain", "Two\nLines", '12" Single']
+    assert "does not allow splitting" in caplog.text
+
+
+def test_csv_parts_with_different_headers_are_not_split(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,title\n1,A\n")
+    (tmp_path / "b.csv").write_text("title,id\nB,2\n")
+    assert csv_records(spark, str(tmp_path)) is None
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_huge_json_array_is_split(spark, tmp_path, as_if_huge, indent):
+    documents = [{"movie_id": n, "ratings_summary": {"total_ratings": n}, "note": '}, {"movie_id"]'} for n in range(99)]
+    (tmp_path / "a.json").write_text(json.dumps(documents, indent=indent))
+    (tmp_path / "b.json").write_text(" [ ]\n")
+    (tmp_path / "c.json").write_text('[{"last_rated": 1}, {"movie_id": null}, {"last_rated": 2}]')
+    ratings = flat_ratings(read_ratings_json(spark, str(tmp_path)))
+    without_id = [(None, None, None, None, second) for second in (None, 1, 2)]
+    assert rows_of(ratings) == without_id + [(n, None, n, None, None) for n in range(99)]
+    assert ratings.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        '[{"movie_id": 1}, {"last_rated": 5, "movie_id": 2}]',
+        '[{"movie_id": 1, "similar": [{"movie_id": 2}]}]',
+        '[{"movie_id": 1}, {',
+    ],
+    ids=["other key order", "key nested", "cut off"],
+)
+def test_json_is_not_split_where_that_would_change_it(spark, tmp_path, text):
+    (tmp_path / "a.json").write_text(text)
+    assert json_arrays(spark, str(tmp_path), "movie_id") is None
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "movies.csv").write_text("id,title,release_date,revenue\n1,A,,0\n")
     with pytest.raises(MissingColumnError, match="budget"):
