@@ -41,6 +41,11 @@ def pair_entries(text: ColumnOrName, code_key: str) -> Column:
     return F.when(is_pair_list(text), entries.cast("array<struct<code: string, name: string>>"))
 
 
+def pair_codes(text: ColumnOrName, code_key: str) -> Column:
+    """The codes of ``pair_entries``, without the work of decoding names."""
+    return F.when(is_pair_list(text), _values(text, code_key))
+
+
 def _values(text: ColumnOrName, key: str) -> Column:
     """The value that each dict of a list has under ``key``."""
     wanted_item = rf"""(?:'{key}'|"{key}")\s*+:\s*+({_VALUE})"""

@@ -40,7 +40,8 @@ def kpis(star: Star) -> DataFrame:
     Adding up genres would count a movie once per genre. So each movie is also entered once under the null
     genre, which stands for "any", and only years are rolled up.
     """
-    movies = dated_movies(star).join(ratings(star), "id", "left")
+    # The join to genres implies the filter. With it both uses of the movies are alike, and share their shuffles.
+    movies = dated_movies(star).filter("id IS NOT NULL").join(ratings(star), "id", "left")
     yearly = (
         union_all([per_name(movies, star, GENRES), movies])
         .groupBy("genre_name", "year")

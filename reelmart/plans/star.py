@@ -1,12 +1,13 @@
 """From the cleaned layer to the star schema: one fact table, six dimensions and four bridges."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.calendar import WEEKEND_DAYS, date_key, day_attributes, key_date
-from reelmart.functions.lists import pair_entries
+from reelmart.functions.lists import pair_codes, pair_entries
 from reelmart.operators.constraints import one_row_per_key
 from reelmart.operators.merge import lowest_keys
 from reelmart.operators.ordering import with_row_number
@@ -16,7 +17,6 @@ from reelmart.schemas import (
     COUNTRIES,
     DIM_DATE,
     DIM_RATINGS,
-    FACETS,
     FACT_MOVIES,
     LANGUAGES,
     NAMED_FACETS,
@@ -82,54 +82,56 @@ def list_entries(details: DataFrame, facet: Facet) -> DataFrame:
     return lists.select("*", F.inline(pair_entries(facet.source, facet.key)).alias(facet.key, "name"))
 
 
-def countries(entries: DataFrame) -> DataFrame:
+def countries(details: DataFrame) -> DataFrame:
     """The country dimension: the distinct pairs that have both a code and a name."""
-    return entries.select(COUNTRIES.key, "name").dropna().distinct()
+    return list_entries(details, COUNTRIES).select(COUNTRIES.key, "name").dropna().distinct()
 
 
-def languages(entries: DataFrame, register: DataFrame) -> DataFrame:
+def languages(details: DataFrame, register: DataFrame) -> DataFrame:
     """The language dimension: distinct pairs, with missing and garbled names repaired from the register."""
     code = LANGUAGES.key
-    usable = F.expr(f"if(name IN ('', '{GARBLED_NAME}'), NULL, name) AS name")
-    pairs = entries.filter(F.isnotnull(code)).select(code, usable).distinct()
+    usable = F.when(~F.col("name").isin("", GARBLED_NAME), F.col("name")).alias("name")
+    pairs = list_entries(details, LANGUAGES).filter(F.isnotnull(code)).select(code, usable).distinct()
     overrides = F.create_map(*(F.lit(text) for override in LANGUAGE_OVERRIDES.items() for text in override))
     repaired = F.coalesce("name", F.try_element_at(overrides, code), "english_name")
     return pairs.join(register, code, "left").select(code, repaired.alias("name")).distinct()
 
 
-def code_dimension(entries: DataFrame, facet: Facet, register: DataFrame) -> DataFrame:
-    """The country or the language dimension, whichever ``facet`` is."""
-    return countries(entries) if facet is COUNTRIES else languages(entries, register)
+def listed_codes(details: DataFrame, facet: Facet) -> DataFrame:
+    """The distinct pairs of movie and country or language code. For languages, this is the bridge."""
+    codes = F.explode(pair_codes(facet.source, facet.key)).alias(facet.key)
+    return details.select(F.col("id").alias("movie_id"), codes).dropna().distinct()
 
 
-def code_bridge(details: DataFrame, entries: DataFrame, facet: Facet) -> DataFrame:
-    """The distinct pairs of movie and code. A country code counts only if some entry gives it a name."""
-    codes = entries.select(facet.source, facet.key).dropna().distinct()
-    if facet is COUNTRIES:
-        codes = salted_join(codes, countries(entries).select(facet.key).distinct(), facet.key, "left_semi")
-    return distinct_lookup(details.selectExpr("id AS movie_id", facet.source), codes, facet.source)
+def name_tables(details: DataFrame, facet: Facet) -> dict[Table, DataFrame]:
+    """The genre or company dimension and its bridge. ``details`` is read twice, so it should be a table."""
+    listed = listed_names(details, facet)
+    dimension = materialize(name_dimension(listed, facet))
+    return {facet.dimension: dimension, facet.bridge: name_bridge(listed, dimension, facet)}
 
 
-def facet_tables(
-    details: DataFrame, facets: Sequence[Facet], register: DataFrame | None = None
-) -> dict[Table, DataFrame]:
-    """The dimension and the bridge of each facet. ``details`` is read several times, so it should be a table.
-
-    Only the language dimension needs the ``register``, and is left out without one.
-    """
-    pairs = map_concurrently(details.sparkSession, lambda facet: _facet_tables(details, facet, register), facets)
-    return {table: rows for pair in pairs.values() for table, rows in pair.items()}
+def country_tables(details: DataFrame) -> dict[Table, DataFrame]:
+    """As ``name_tables``, for countries. A code is linked only if some entry gives it a name."""
+    dimension = materialize(countries(details))
+    named_codes = dimension.select(COUNTRIES.key).distinct()
+    bridge = salted_join(listed_codes(details, COUNTRIES), named_codes, COUNTRIES.key, "left_semi")
+    return {COUNTRIES.dimension: dimension, COUNTRIES.bridge: bridge.select(*COUNTRIES.bridge.columns)}
 
 
 def star_tables(cleaned: CleanedLayer, register: DataFrame) -> dict[Table, DataFrame]:
     """All eleven tables of a written cleaned layer."""
-    facts = fact_movies(cleaned.movies)
-    return {
+    facts, details = fact_movies(cleaned.movies), cleaned.extended
+    tables = {
         FACT_MOVIES: facts,
         DIM_DATE: calendar(facts),
         DIM_RATINGS: latest_ratings(cleaned.ratings),
-        **facet_tables(cleaned.extended, FACETS, register),
+        LANGUAGES.dimension: languages(details, register),
+        LANGUAGES.bridge: listed_codes(details, LANGUAGES),
     }
+    builders = [country_tables, *(partial(name_tables, facet=facet) for facet in NAMED_FACETS)]
+    for built in map_concurrently(details.sparkSession, lambda build: build(details), builders).values():
+        tables |= built
+    return tables
 
 
 def delivered_star(delivery: Delivery) -> dict[Table, DataFrame]:
@@ -138,15 +140,3 @@ def delivered_star(delivery: Delivery) -> dict[Table, DataFrame]:
     details = materialize(clean_details(delivery.details, movies))
     ratings = latest_ratings_of(movies, delivery.ratings)
     return star_tables(CleanedLayer(movies, details, ratings), delivery.language_codes)
-
-
-def _facet_tables(details: DataFrame, facet: Facet, register: DataFrame | None) -> dict[Table, DataFrame]:
-    if facet in NAMED_FACETS:
-        listed = listed_names(details, facet)
-        dimension = materialize(name_dimension(listed, facet))
-        return {facet.dimension: dimension, facet.bridge: name_bridge(listed, dimension, facet)}
-    entries = materialize(list_entries(details, facet))
-    tables = {facet.bridge: code_bridge(details, entries, facet)}
-    if facet is COUNTRIES or register is not None:
-        tables[facet.dimension] = code_dimension(entries, facet, register)
-    return tables

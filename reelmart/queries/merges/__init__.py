@@ -10,7 +10,7 @@ from reelmart.operators.merge import ACTION
 from reelmart.operators.skew import salted_join
 from reelmart.plans import star
 from reelmart.plans.cleaning import clean_lists, clean_movies
-from reelmart.schemas import CODED_FACETS, COMPANIES, DIM_RATINGS, FACT_MOVIES, GENRES, Facet, Table
+from reelmart.schemas import COMPANIES, COUNTRIES, DIM_RATINGS, FACT_MOVIES, GENRES, LANGUAGES, Facet, Table
 from reelmart.session import map_concurrently
 from reelmart.sources.delivery import Delivery
 from reelmart.sources.warehouse import adopt_extract
@@ -58,12 +58,9 @@ def merge_genre_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries and languages as loaded, one name per code, with the number of names that competed for it."""
     delivery, warehouse = Delivery(spark, data_dir), TableStore(spark, scratch_folder(spark))
-    details = materialize(clean_lists(delivery, *CODED_FACETS))
-
-    def delivered_pairs(facet: Facet) -> DataFrame:
-        return materialize(star.code_dimension(star.list_entries(details, facet), facet, delivery.language_codes))
-
-    pairs = map_concurrently(spark, delivered_pairs, CODED_FACETS)
+    details = materialize(clean_lists(delivery, COUNTRIES, LANGUAGES))
+    dimensions = {COUNTRIES: star.countries(details), LANGUAGES: star.languages(details, delivery.language_codes)}
+    pairs = map_concurrently(spark, lambda facet: materialize(dimensions[facet]), dimensions)
     load_tables({facet.dimension: ready_to_merge(rows, facet.dimension) for facet, rows in pairs.items()}, warehouse)
     loaded = {
         facet.kind: warehouse.read(facet.dimension.name)

@@ -36,13 +36,13 @@ def dim_production_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_production_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct country codes and names."""
-    return star.countries(star.list_entries(clean_lists(Delivery(spark, data_dir), COUNTRIES), COUNTRIES))
+    return star.countries(clean_lists(Delivery(spark, data_dir), COUNTRIES))
 
 
 def dim_spoken_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct language codes and repaired names."""
     delivery = Delivery(spark, data_dir)
-    return star.languages(star.list_entries(clean_lists(delivery, LANGUAGES), LANGUAGES), delivery.language_codes)
+    return star.languages(clean_lists(delivery, LANGUAGES), delivery.language_codes)
 
 
 def dim_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,27 +53,27 @@ def dim_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def br_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between cleaned movies and genres."""
-    return _facet_tables(Delivery(spark, data_dir), GENRES)[GENRES.bridge]
+    return _name_bridge(Delivery(spark, data_dir), GENRES)
 
 
 def br_movie_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between cleaned movies and companies."""
-    return _facet_tables(Delivery(spark, data_dir), COMPANIES)[COMPANIES.bridge]
+    return _name_bridge(Delivery(spark, data_dir), COMPANIES)
 
 
 def br_movie_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between cleaned movies and named countries."""
-    return _facet_tables(Delivery(spark, data_dir), COUNTRIES)[COUNTRIES.bridge]
+    return _country_tables(Delivery(spark, data_dir))[COUNTRIES.bridge]
 
 
 def br_movie_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between cleaned movies and languages."""
-    return _facet_tables(Delivery(spark, data_dir), LANGUAGES)[LANGUAGES.bridge]
+    return star.listed_codes(clean_lists(Delivery(spark, data_dir), LANGUAGES), LANGUAGES)
 
 
 def top_countries_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five countries with the most cleaned movies."""
-    return rankings.top_countries(_facet_tables(Delivery(spark, data_dir), COUNTRIES))
+    return rankings.top_countries(_country_tables(Delivery(spark, data_dir)))
 
 
 def country_language_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def country_language_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
         FACT_MOVIES: movies,
         DIM_RATINGS: star.latest_ratings(flat_ratings(delivery.ratings)),
-        **star.facet_tables(details, CODED_FACETS),
+        LANGUAGES.bridge: star.listed_codes(details, LANGUAGES),
+        **star.country_tables(details),
     }
     return decimals_as_doubles(box_office.country_language_revenue(tables))
 
@@ -93,5 +94,9 @@ def _name_dimension(delivery: Delivery, facet: Facet) -> DataFrame:
     return star.name_dimension(star.listed_names(clean_lists(delivery, facet), facet), facet)
 
 
-def _facet_tables(delivery: Delivery, facet: Facet) -> Star:
-    return star.facet_tables(materialize(clean_lists(delivery, facet)), [facet])
+def _name_bridge(delivery: Delivery, facet: Facet) -> DataFrame:
+    return star.name_tables(materialize(clean_lists(delivery, facet)), facet)[facet.bridge]
+
+
+def _country_tables(delivery: Delivery) -> Star:
+    return star.country_tables(materialize(clean_lists(delivery, COUNTRIES)))
