@@ -90,10 +90,12 @@ def null_safe_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
     return joined.drop("_other_key", "_other_salt", _SALT)
 
 
-def distinct_join(many: DataFrame, few: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
+def distinct_join(many: DataFrame, few: DataFrame, key: str, how: str, hot: Sequence | None = None) -> DataFrame:
     """A ``salted_join`` of the distinct rows of ``many``. Both steps share one shuffle and one sort."""
     if fits_broadcast(few):
         return many.distinct().join(few, key, how)
+    if hot is None:
+        hot = hot_keys(many, key)
     if not hot:
         return _sorted_distinct(many, [key]).join(few, key, how)
     many, few = _salted(with_hot_reduced(many, key, hot, lambda rows: rows.distinct()), few, key, hot)

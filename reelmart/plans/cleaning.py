@@ -87,11 +87,12 @@ def fill_zero_money(movies: DataFrame, batch_lines: DataFrame) -> DataFrame:
     """
     firsts = first_per_key(batch_records(batch_lines, ["id", *AMOUNTS]), ["id"], ["batch_no", "line_no"])
     saved = firsts.selectExpr("id", *(f"{amount} AS saved_{amount}" for amount in AMOUNTS))
-    filled = {amount: f"if({amount} = 0, coalesce(saved_{amount}, 0), {amount}) AS {amount}" for amount in AMOUNTS}
-    return movies.join(saved, "id", "left").selectExpr(
-        *(filled.get(column, column) for column in movies.columns),
-        *(f"{amount} = 0 AND coalesce(saved_{amount}, 0) <> 0 AS {amount}_filled" for amount in AMOUNTS),
-    )
+    filled = {}
+    for amount in AMOUNTS:
+        changes = f"{amount} = 0 AND coalesce(saved_{amount}, 0) <> 0"
+        filled[amount] = F.expr(f"if({changes}, saved_{amount}, {amount})")
+        filled[f"{amount}_filled"] = F.expr(changes)
+    return movies.join(saved, "id", "left").withColumns(filled).drop(*saved.columns[1:])
 
 
 def completed_movies(delivery: Delivery, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
@@ -145,8 +146,7 @@ def clean_lists(delivery: Delivery, *facets: Facet) -> DataFrame:
 
 def clean_ratings(documents: DataFrame, movies: DataFrame) -> DataFrame:
     """The distinct, flat rating documents of ``movies``."""
-    hot_movies = hot_keys(documents, "movie_id")
-    return distinct_join(flat_ratings(documents), movies.select("id"), "id", "left_semi", hot_movies)
+    return distinct_join(flat_ratings(documents), movies.select("id"), "id", "left_semi")
 
 
 def wide_movies(delivery: Delivery) -> DataFrame:

@@ -11,6 +11,9 @@ from tests.settings import changed, plans_for_large_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -23,10 +26,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": f"{work}/checkpoints",
         "spark.sql.warehouse.dir": f"{work}/warehouse",
         "spark.sql.artifact.isolation.enabled": "false",
-        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={work}/derby.log"
-        ),
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.stream.error.file={work}/derby.log",
     }
     # A task may fail once, as on a cluster.
     session = build_session("local[*, 2]", settings)
