@@ -17,6 +17,24 @@ def test_from_files_to_an_answer_in_sql(spark, tmp_path, capsys):
     assert "[1, 2, 4]" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "command, printed",
+    [
+        ("export {warehouse} {output}", "br_movie_genres"),
+        ("enrich {data} {output} --layout parquet", "650000.5"),
+        ("stream-movies {data}/movies_main.parquet {output}", "Epsilon"),
+        ("stream-revenue {data}/wh_movies.parquet {output}", "100.02"),
+        ("stream-ratings {data}/ratings.parquet {warehouse}", "2147483648"),
+        ("stream-activity {data}/ratings.parquet {warehouse} {output}", "2024-01-10"),
+    ],
+)
+def test_commands_on_an_adopted_warehouse(spark, odd_dir, tmp_path, capsys, command, printed):
+    folders = {"data": odd_dir, "warehouse": f"{tmp_path}/warehouse", "output": f"{tmp_path}/output"}
+    main(["adopt", odd_dir, folders["warehouse"]])
+    main([word.format(**folders) for word in command.split()])
+    assert printed in capsys.readouterr().out
+
+
 def test_a_mistyped_folder_cannot_empty_the_warehouse(spark, tmp_path):
     with pytest.raises(LookupError, match="no star tables"):
         main(["refresh", f"{tmp_path}/stra", f"{tmp_path}/warehouse"])

@@ -4,6 +4,7 @@ from decimal import Decimal
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelmart.operators.constraints import ready_to_merge
 from reelmart.plans.star import delivered_star
@@ -43,6 +44,19 @@ def test_database_upsert_is_exact_and_idempotent(spark, database):
     assert not database.has_table("temp_fact_movies")
 
 
+def test_rows_that_a_retried_task_staged_twice_are_merged_once(spark, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        write(writer, url, table, mode, properties)
+        write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database.upsert(frame(spark, [(1, "Drama")], DIM_GENRE.schema), DIM_GENRE)
+    assert rows_of(database.read(DIM_GENRE)) == [(1, "Drama")]
+
+
 def test_a_whole_star_loads_and_its_foreign_keys_are_enforced(spark, database, odd_dir):
     star = delivered_star(Delivery(spark, odd_dir))
     database.load(star)

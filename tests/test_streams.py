@@ -1,6 +1,8 @@
 """However a stream is ordered, cut and interrupted, it ends with the result of one batch over all its rows."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -36,7 +38,8 @@ def arrive(folder: Path, table: str, parts: range) -> None:
     rows = random.Random(5).sample(catalogue.ROWS[table], len(catalogue.ROWS[table]))
     folder.mkdir(exist_ok=True)
     for part in parts:
-        pq.write_table(catalogue.arrow_table(rows[part::4], catalogue.SCHEMAS[table]), folder / f"{part}.parquet")
+        pq.write_table(catalogue.arrow_table(rows[part::4], catalogue.SCHEMAS[table]), folder / ".unfinished")
+        (folder / ".unfinished").rename(folder / f"{part}.parquet")
 
 
 class FailingStore(TableStore):
@@ -72,6 +75,26 @@ def test_stops_and_late_files_lose_and_double_nothing(spark, odd_dir, tmp_path,
     assert {quarantine: store.read(quarantine).count() for quarantine in quarantines} == quarantines
 
 
+def test_a_running_stream_updates_its_table_as_files_arrive(spark, tmp_path):
+    arrive(tmp_path / "in", "wh_movies", range(0))
+    arrivals, root = Arrivals(f"{tmp_path}/in", interval="100 milliseconds"), f"{tmp_path}/store"
+    counted = []
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(movies.track_monthly_revenue, arrivals, TableStore(spark, root))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            for parts in (range(2), range(2, 4)):
+                arrive(tmp_path / "in", "wh_movies", parts)
+                stream.processAllAvailable()
+                months = TableStore(spark, root).read(movies.MONTHLY).collect()
+                counted.append(sum(month.num_movies for month in months))
+        finally:
+            stream.stop()
+    assert 0 < counted[0] < counted[1] == 8
+
+
 def test_ratings_can_arrive_as_json_arrays(spark, odd_dir, tmp_path):
     arrivals = Arrivals(f"{catalogue.write_supplier_files(tmp_path)}/ratings.json", "json")
     result = ratings.upsert_ratings(arrivals, adopt_extract(TableStore(spark, f"{tmp_path}/store"), odd_dir))
