@@ -6,49 +6,42 @@ passes, where passing labels along edges would need one pass per link. Passes co
 joins: a node with a third of all edges is never gathered in one place.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.sizes import broadcast_limit
+from reelmart.operators.frames import empty
 from reelmart.operators.skew import hot_keys, salted_join
 from reelmart.storage.scratch import materialize
 
-EDGE_BYTES = 16
-MIN_REMAINDER_EDGES = 10_000
-
 
-def connected_components(edges: DataFrame, remainder_edges: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node linked to another; a component is named after its lowest node.
 
-    ``edges`` has the bigint columns ``a`` and ``b``. Edges with a null end are ignored. Passes go on until
-    ``remainder_edges`` are left, by default as many as Spark would broadcast. One task labels those sooner than
-    another pass could be scheduled.
+    ``edges`` has the bigint columns ``a`` and ``b``. Edges with a null end are ignored.
     """
-    if remainder_edges is None:
-        remainder_edges = max(broadcast_limit(edges.sparkSession) // EDGE_BYTES, MIN_REMAINDER_EDGES)
+    labels = component_labels(edges)
+    lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
+    return salted_join(labels, lowest, "component").selectExpr("node", "lowest AS component")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """As ``connected_components``, but a component is named after whichever node it was contracted into."""
     merges = []
-    edges, count = _simplified(edges)
-    while count > remainder_edges:
+    while not (edges := _simplified(edges)).isEmpty():
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges, count = _simplified(_contract(edges, merges[-1]))
-    labels = materialize(_label_remainder(edges))
+        edges = _contract(edges, merges[-1])
     if not merges:
-        return labels
+        return empty(edges.sparkSession, "node bigint, component bigint")
+    labels = merges.pop().withColumnRenamed("target", "component")
     for merge in reversed(merges):
         inherited = salted_join(merge, labels.withColumnRenamed("node", "target"), "target", "left")
         labels = materialize(inherited.selectExpr("node", "coalesce(component, target) AS component"))
-    lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
-    return salted_join(labels, lowest, "component").selectExpr("node", "lowest AS component")
+    return labels
 
 
-def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The edges without loops and repeats, materialized, and their number."""
-    edges = materialize(edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    return edges, edges.count()
+def _simplified(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats, materialized."""
+    return materialize(edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -63,23 +56,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         moved = salted_join(contracted, merge.withColumnRenamed("node", end), end, hot=hot_keys(edges, end))
         contracted = moved.drop(end).withColumnRenamed("target", end)
     return contracted
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # Nested, so that it travels by value and executors need not have this package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, positions = np.unique(np.hstack(ends).ravel(), return_inverse=True)
-        a, b = positions.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(root, shortened := root[root]):
-                root = shortened
-            apart = root[a] != root[b]
-            a, b = root[a[apart]], root[b[apart]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -30,12 +30,11 @@ def data_dir(request):
 
 
 @pytest.mark.parametrize("graph", GRAPHS)
-@pytest.mark.parametrize("remainder_edges", [0, 40, 1000], ids=["passes only", "both", "remainder only"])
-def test_components(spark, as_if_large, graph, remainder_edges):
+def test_components(spark, as_if_large, graph):
     links = [(a, b) for a, b in GRAPHS[graph] if None not in (a, b) and a != b]
     ends = [(link, node) for link in links for node in link]
     expected = brute_force.components((node for _, node in ends), ends)
-    found = connected_components(frame(spark, GRAPHS[graph], "a bigint, b bigint"), remainder_edges)
+    found = connected_components(frame(spark, GRAPHS[graph], "a bigint, b bigint"))
     assert rows_of(found) == sorted((node, min(reach)) for node, reach in expected.items())
 
 
