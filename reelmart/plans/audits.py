@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.numbers import sum_or_zero
 from reelmart.functions.text import parse_id
 from reelmart.operators.constraints import declared_orphans, orphans
 from reelmart.operators.frames import union_all, union_labelled
@@ -10,6 +11,7 @@ from reelmart.operators.skew import hot_keys, salted_join
 from reelmart.plans.cleaning import typed_details
 from reelmart.plans.star import list_entries, listed_names
 from reelmart.schemas import CODE_WIDTH, CODED_FACETS, COUNTRIES, LANGUAGES, NAME_WIDTH, NAMED_FACETS, Facet
+from reelmart.sources.batches import batch_records, unreadable_batches
 from reelmart.sources.delivery import Delivery
 from reelmart.sources.warehouse import EXTRACT_NAMES, Star
 
@@ -74,6 +76,30 @@ def stale_links(delivery: Delivery, star: Star) -> DataFrame:
     return union_labelled("kind", {facet.kind: _stale_links(delivery, star, facet) for facet in NAMED_FACETS})
 
 
+def batch_files(lines: DataFrame) -> DataFrame:
+    """What became of every line of every batch file: skipped, or a record with an invalid, first or repeated id.
+
+    An id's first record is in its lowest batch, so records are only ever counted, never sorted or joined.
+    """
+    per_id = batch_records(lines, ["id"]).groupBy("batch_no", "id").count()
+    tallies = [
+        lines.selectExpr("batch_no", "if(line_no > 1, 1L, 0L) AS num_lines"),
+        unreadable_batches(lines).selectExpr("batch_no", "1L AS faults"),
+        per_id.selectExpr("batch_no", "count AS num_records", "nvl2(id, 0L, count) AS invalid_ids"),
+        per_id.groupBy("id").agg(F.min("batch_no").alias("batch_no"), F.expr("nvl2(id, 1L, 0L) AS first_records")),
+    ]
+    counted = ["faults", "num_lines", "num_records", "invalid_ids", "first_records"]
+    totals = union_all(tallies).groupBy("batch_no").agg(*(sum_or_zero(name).alias(name) for name in counted))
+    return totals.selectExpr(
+        "batch_no",
+        "if(faults > 0, 'unreadable', 'read') AS status",
+        "num_lines",
+        "num_lines - num_records AS skipped_lines",
+        *counted[2:],
+        "num_records - invalid_ids - first_records AS repeated_ids",
+    )
+
+
 def _stale_links(delivery: Delivery, star: Star, facet: Facet) -> DataFrame:
     listed = listed_names(typed_details(delivery.details, [facet]), facet)
     bridge = star[facet.bridge]

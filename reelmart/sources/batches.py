@@ -16,12 +16,14 @@ from reelmart.operators.merge import new_members
 from reelmart.operators.sizes import measured
 from reelmart.operators.skew import salted_join
 from reelmart.schemas import BATCH_LINES, MOVIE_FIELDS
-from reelmart.sources.lines import CSV_FIELD, is_well_quoted, with_file_position
 from reelmart.storage.files import Location
 from reelmart.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# A CSV field stands wholly in double quotes, with inner ones doubled, or has neither quotes nor commas.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_UNREADABLE = "\N{REPLACEMENT CHARACTER}"
 _NUMBER_IN_PATH = r"batch_(?:no=)?([0-9]+)(?:\.[^/]*|/[^/]*)\z"
 
 
@@ -29,29 +31,34 @@ def read_batch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(batch_no, line_no, line_text, file) for all files under ``folder``, which may be empty or absent.
 
     ``batch_7.csv`` and ``batch_no=7/part.csv`` are batch 7. Files without a number of their own follow the
-    numbered ones, in the order of their paths. Bytes that are not UTF-8 become U+FFFD.
+    numbered ones, in the order of their paths. Bytes that are not UTF-8 become U+FFFD, and a file that cannot be
+    read to its end becomes one line of that character. Batches are short, so each is read in one go: whole or not
+    at all.
     """
     if not Location(spark, folder).exists():
         return empty(spark, f"{BATCH_LINES}, file string")
-    text = spark.read.option("recursiveFileLookup", True).text(folder)
-    lines = with_file_position(text.select(F.make_valid_utf8("value").alias("line_text")), "line_no", True)
-    files = materialize(lines.filter("line_no = 1").select("file"))
+    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+    file = F.col("_metadata.file_path").alias("file")
+    files = materialize(spark.read.load(folder, "binaryFile", **options).select(file))
+    contents = spark.read.load(folder, "text", wholetext=True, **options).select(file, "value")
     number = F.regexp_extract("file", _NUMBER_IN_PATH, 1).try_cast("bigint")
     numbered = files.groupBy(number.alias("batch_no")).agg(F.min("file").alias("file")).dropna()
     batches = numbered.unionByName(new_members(numbered, files, "batch_no", "file"))
-    return salted_join(lines, materialize(batches), "file").select("batch_no", "line_no", "line_text", "file")
+    text = F.regexp_replace(F.coalesce(F.make_valid_utf8("value"), F.lit(_UNREADABLE)), r"(\r\n?|\n)\z", "")
+    lines = F.posexplode(F.split(text, r"\r\n?|\n")).alias("index", "line_text")
+    read = batches.join(contents, "file", "left").select("batch_no", lines, "file")
+    return materialize(read.selectExpr("batch_no", "index + 1L AS line_no", "line_text", "file"))
 
 
 def unreadable_batches(lines: DataFrame) -> DataFrame:
-    """One row per file that is not UTF-8: its batch_no, and its path where the lines carry one."""
-    garbled = lines.filter("contains(line_text, '\N{REPLACEMENT CHARACTER}')")
-    return garbled.drop("line_no", "line_text").distinct()
+    """One row per file that is damaged or not UTF-8: its batch_no, and its path where the lines carry one."""
+    return lines.filter(F.col("line_text").contains(_UNREADABLE)).drop("line_no", "line_text").distinct()
 
 
 def report_unreadable_batches(lines: DataFrame) -> None:
     """Log a warning for each file that ``batch_records`` skips."""
     for batch in unreadable_batches(lines).toLocalIterator():
-        log.warning("Skipping a batch file that is not UTF-8: %s", batch.asDict())
+        log.warning("Skipping a batch file that is damaged or not UTF-8: %s", batch.asDict())
 
 
 def batch_records(lines: DataFrame, fields: Sequence[str] = MOVIE_FIELDS) -> DataFrame:
@@ -69,6 +76,7 @@ def batch_records(lines: DataFrame, fields: Sequence[str] = MOVIE_FIELDS) -> Dat
 
 def _field_texts(line: Column) -> Column:
     """The unquoted fields of a line, or null if it is ill-quoted. Most lines have no quote and need no pattern."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     unquoted = F.transform(quoted, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted(line), unquoted)
+    is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, unquoted)

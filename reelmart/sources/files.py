@@ -1,38 +1,47 @@
 """Readers for the CSV and JSON files of a delivery. A path may name one file, a folder of parts or a glob.
 
-With ``multiline``, CSV fields may hold line breaks and a JSON file is one array. Without it, each line is a record,
-which is the quickest to read.
+The caller declares the layout, and the same bytes give the same rows at any size. With ``multiline``, CSV fields may
+hold line breaks and a JSON file is one array; tasks then read whole files, so a large delivery should come in parts.
+Without it, each line is a record, and tasks share even a single file.
 """
 
-import logging
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelmart.functions.text import non_empty
+from reelmart.operators.ordering import ORDINAL, SLICE, number_slices
 from reelmart.schemas import DETAIL_FIELDS, MOVIE_FIELDS, RATING_DOCUMENTS
-from reelmart.sources.lines import csv_records, json_arrays, with_file_position
+from reelmart.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-# RFC 4180: a quote is escaped by doubling it, and backslashes and outer spaces are plain text.
+# RFC 4180: a quote is escaped by doubling it, and backslashes and outer spaces are plain text. A quoted field that
+# goes on after a single quote is an error, because the parser could only guess where its record ends.
 CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "unescapedQuoteHandling": "RAISE_ERROR",
 }
-# A multiline file up to this size is left to one task.
-MAX_WHOLE_FILE_BYTES = 256 << 20
+
+# The text of a record that has more or fewer fields than the header.
+_MISSHAPEN = "_misshapen"
 
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the job needs."""
 
 
+class UnclosedQuoteError(ValueError):
+    """A CSV file ends inside a quoted field, which would swallow all records after it."""
+
+
 def require_columns(path: str, present: Sequence[str], required: Sequence[str]) -> None:
     missing = [column for column in required if column not in present]
     if missing:
@@ -40,23 +49,21 @@ def require_columns(path: str, present: Sequence[str], required: Sequence[str])
 
 
 def read_movies_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Raw movie records. ``line_no`` is the file's column of that name, or else rises in file order."""
-    header = csv_header(spark, path, MOVIE_FIELDS)
-    records = _read_csv(spark, path, header, multiline, position=None if "line_no" in header else "line_no")
+    """Raw movie records. ``line_no`` is the file's column of that name, or else counts the records from 1."""
+    records = _read_csv(spark, path, MOVIE_FIELDS, multiline)
+    if "line_no" not in records.columns:
+        records = _with_position(records, "line_no")
     return records.select(F.col("line_no").cast("bigint"), *MOVIE_FIELDS)
 
 
 def read_details_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Raw detail rows: a movie id and four lists."""
-    return _read_csv(spark, path, csv_header(spark, path, DETAIL_FIELDS), multiline).select(*DETAIL_FIELDS)
+    return _read_csv(spark, path, DETAIL_FIELDS, multiline).select(*DETAIL_FIELDS)
 
 
 def read_ratings_json(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Rating documents. A field that one lacks is null. A broken file fails the job rather than yield nulls."""
-    arrays = _cut_if_huge(spark, path, partial(json_arrays, first_key="movie_id")) if multiline else None
-    if arrays is None:
-        return spark.read.schema(RATING_DOCUMENTS).options(multiLine=multiline, mode="FAILFAST").json(path)
-    return arrays.select(F.inline(F.from_json("text", f"array<struct<{RATING_DOCUMENTS}>>", {"mode": "FAILFAST"})))
+    return spark.read.schema(RATING_DOCUMENTS).options(multiLine=multiline, mode="FAILFAST").json(path)
 
 
 def csv_header(spark: SparkSession, path: str, required: Sequence[str]) -> list[str]:
@@ -66,26 +73,60 @@ def csv_header(spark: SparkSession, path: str, required: Sequence[str]) -> list[
     return header
 
 
-def _read_csv(
-    spark: SparkSession, path: str, header: Sequence[str], multiline: bool, position: str | None = None
-) -> DataFrame:
-    """All columns as text, and if asked for the ``position``. Spark refuses a part with another header."""
-    schema = StructType([StructField(column, StringType()) for column in header])
-    records = _cut_if_huge(spark, path, csv_records) if multiline else None
-    if records is None:
-        rows = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
-        return with_file_position(rows, position) if position else rows
-    fields = F.inline(F.array(F.from_csv("text", schema.toDDL(), CSV_DIALECT)))
-    return records.select(fields, F.col("position").alias(position)) if position else records.select(fields)
-
-
-def _cut_if_huge(
-    spark: SparkSession, path: str, cut: Callable[[SparkSession, str], DataFrame | None]
-) -> DataFrame | None:
-    files = spark.read.format("binaryFile").load(path)
-    if files.filter(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty():
-        return None
-    records = cut(spark, path)
-    if records is None:
-        log.warning("The layout of %s does not allow splitting, so one task reads each file", path)
-    return records
+def _read_csv(spark: SparkSession, path: str, required: Sequence[str], multiline: bool) -> DataFrame:
+    """The ``required`` columns and any ``line_no``, as text. Spark refuses a part with another header."""
+    header = csv_header(spark, path, required)
+    wanted = [column for column in header if column in (*required, "line_no")]
+    if not multiline:
+        return spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(path, _as_text(header)).select(*wanted)
+    _require_closed_quotes(spark, path)
+    line_end, names = _line_end(spark, path, header)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, lineSep=line_end, enforceSchema=False)
+    rows = reader.csv(path, _as_text([*names, _MISSHAPEN]), columnNameOfCorruptRecord=_MISSHAPEN)
+    *fields, last = (F.col(f"`{name.replace('`', '``')}`") for name in names)
+    runs_on = F.isnotnull(_MISSHAPEN) & last.rlike(r"[\r\n](?!\z)")
+    message = F.concat(F.lit("Two records are not separated as the header is, in "), "_metadata.file_path")
+    ended = F.when(runs_on, F.raise_error(message)).otherwise(non_empty(F.regexp_replace(last, r"\r\z", "")))
+    is_blank = fields[0].eqNullSafe("\r") & fields[1].isNull()
+    # As one array, all fields are parsed whichever are used, so that the parser can tell a misshapen record.
+    records = rows.filter(~is_blank).select(F.explode(F.array(F.array(*fields, ended))).alias("fields"))
+    return records.select(*(F.col("fields")[header.index(column)].alias(column) for column in wanted))
+
+
+def _line_end(spark: SparkSession, path: str, header: list[str]) -> tuple[str, list[str]]:
+    """LF, unless only CR ends the header; and the column names as the parser then sees them.
+
+    Left to guess CRLF, the parser would change line breaks inside fields and run on over a bare LF.
+    """
+    with suppress(Py4JJavaError, PySparkException):
+        *names, last = spark.read.options(**CSV_DIALECT, multiLine=True, lineSep="\n").csv(path).columns
+        if len(names) + 1 == len(header):
+            return "\n", [*names, last]
+    return "\r", header
+
+
+def _as_text(columns: Sequence[str]) -> StructType:
+    return StructType([StructField(column, StringType()) for column in columns])
+
+
+def _require_closed_quotes(spark: SparkSession, path: str) -> None:
+    """Apart from doubled ones, the last quote of a file must not be one that opens a field."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.replace("value", F.lit('""')).alias("line"),
+    )
+    opens_field = F.max_by(F.col("line").rlike(r'''(?:\A|,)"[^",][^"]*+\z'''), "position").alias("is_open")
+    files = lines.filter(F.col("line").contains('"')).groupBy("file").agg(opens_field)
+    if unclosed := files.filter("is_open").first():
+        raise UnclosedQuoteError(f"{unclosed.file} ends inside a quoted field")
+
+
+def _with_position(records: DataFrame, name: str) -> DataFrame:
+    """Number records from 1 through the files in the order of their paths.
+
+    They are not sorted for this: a task reads each split in order, so only the splits' sizes need adding up.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    marked = records.withColumns({SLICE: split, ORDINAL: F.monotonically_increasing_id()})
+    return number_slices(materialize(marked), name)

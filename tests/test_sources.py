@@ -1,6 +1,7 @@
 """Reading the supplier's files. The broken files are made up for the tests."""
 
 import csv
+import gzip
 import json
 import random
 from datetime import date
@@ -8,20 +9,18 @@ from decimal import Decimal
 
 import pytest
 
+from reelmart.plans.audits import batch_files
 from reelmart.plans.cleaning import flat_ratings
 from reelmart.sources.batches import batch_records, read_batch_lines, report_unreadable_batches
-from reelmart.sources.files import MissingColumnError, read_movies_csv, read_ratings_json
+from reelmart.sources.files import MissingColumnError, UnclosedQuoteError, read_movies_csv, read_ratings_json
 from reelmart.sources.languages import iso_register
-from reelmart.sources.lines import csv_records, json_arrays
 from tests.catalogue import HEADER, write_supplier_files
 from tests.comparison import rows_of
 
 
-@pytest.fixture
-def as_if_huge(configure, monkeypatch):
-    """Makes small files too large for one task."""
-    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
-    monkeypatch.setattr("reelmart.sources.files.MAX_WHOLE_FILE_BYTES", 0)
+@pytest.fixture(params=["128m", "1500"], ids=["one split", "many splits"])
+def any_size(request, configure):
+    configure({"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.openCostInBytes": "0"})
 
 
 def test_movie_csv_keeps_awkward_text_and_ignores_further_columns(spark, tmp_path):
@@ -43,54 +42,62 @@ def test_positions_run_on_through_splits_and_files(spark, tmp_path, configure):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_huge_csv_file_is_split_despite_line_breaks_in_fields(spark, tmp_path, as_if_huge, caplog, line_end):
+def test_line_breaks_in_fields_survive_at_any_size(spark, tmp_path, any_size, line_end):
     chance = random.Random(6)
     rows = [(str(n), *("".join(chance.choices('aé ,"\n\r\\', k=4)) for _ in range(3)), None) for n in range(300)]
     for name, part in {"a.csv": rows[:10], "b.csv": rows[10:]}.items():
         with (tmp_path / name).open("w", encoding="utf-8-sig", newline="") as file:
             csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_ALL).writerows([HEADER.split(","), *part, []])
     movies = read_movies_csv(spark, str(tmp_path))
-    assert movies.orderBy("line_no").drop("line_no").collect() == rows
-    assert not caplog.messages
+    assert rows_of(movies) == [(line_no, *row) for line_no, row in enumerate(rows, start=1)]
 
 
-def test_a_huge_csv_file_with_stray_quotes_is_read_whole(spark, tmp_path, as_if_huge, caplog):
-    (tmp_path / "a.csv").write_text(f'{HEADER}\n1,7" Single\n2,Plain\n3,"Two\nLines"\n4,12" Single\n')
-    titles = read_movies_csv(spark, str(tmp_path)).orderBy("line_no").select("title")
-    assert [title for (title,) in titles.collect()] == ['7" Single', "Plain", "Two\nLines", '12" Single']
-    assert "does not allow splitting" in caplog.text
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("ends", [("\r", "\r", "\r"), ("\n", "\r\n", "\n"), ("\r\n", "\n", "\r\n")])
+def test_mixed_line_ends_leave_no_trace(spark, tmp_path, multiline, ends):
+    (tmp_path / "a.csv").write_bytes("".join(map(str.__add__, [HEADER, "1,A,,5,6", "2,B,,7,8"], ends)).encode())
+    movies = read_movies_csv(spark, str(tmp_path), multiline)
+    assert rows_of(movies) == [(1, "1", "A", None, "5", "6"), (2, "2", "B", None, "7", "8")]
 
 
-def test_csv_parts_with_different_headers_are_not_split(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("id,title\n1,A\n")
-    (tmp_path / "b.csv").write_text("title,id\nB,2\n")
-    assert csv_records(spark, str(tmp_path)) is None
+@pytest.mark.parametrize("usual, stray", [("\r", "\n"), ("\n", "\r")])
+def test_a_line_end_that_the_parser_cannot_see_fails_the_job(spark, tmp_path, usual, stray):
+    (tmp_path / "a.csv").write_bytes(f"{HEADER}{usual}1,A,,5,6{stray}2,B,,7,8".encode())
+    with pytest.raises(Exception, match="not separated as the header is, in .*a.csv"):
+        read_movies_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("indent", [None, 2])
-def test_a_huge_json_array_is_split(spark, tmp_path, as_if_huge, indent):
-    documents = [{"movie_id": n, "ratings_summary": {"total_ratings": n}, "note": '}, {"movie_id"]'} for n in range(99)]
-    (tmp_path / "a.json").write_text(json.dumps(documents, indent=indent))
-    (tmp_path / "b.json").write_text(" [ ]\n")
-    (tmp_path / "c.json").write_text('[{"last_rated": 1}, {"movie_id": null}, {"last_rated": 2}]')
-    ratings = flat_ratings(read_ratings_json(spark, str(tmp_path)))
-    without_id = [(None, None, None, None, second) for second in (None, 1, 2)]
-    assert rows_of(ratings) == without_id + [(n, None, n, None, None) for n in range(99)]
-    assert ratings.selectExpr("spark_partition_id()").distinct().count() > 2
+def test_stray_quotes_are_plain_text(spark, tmp_path, any_size):
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n1,7" x,"a\nb",5" y,1\n2,"ends,"\n3,12" Single\n' + "4,Plain\n" * 400)
+    assert rows_of(read_movies_csv(spark, str(tmp_path)))[:3] == [
+        (1, "1", '7" x', "a\nb", '5" y', "1"),
+        (2, "2", "ends,", None, None, None),
+        (3, "3", '12" Single', None, None, None),
+    ]
+
+
+def test_an_unclosed_quote_fails_the_job_instead_of_swallowing_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n1,"Open,,1,1\n2,B,,1,1\n3,C,,1,1\n')
+    with pytest.raises(UnclosedQuoteError, match="a.csv"):
+        read_movies_csv(spark, f"{tmp_path}/a.csv")
+    (tmp_path / "b.csv").write_text(f'{HEADER}\n1,"Open,,1,1\n2,"B",,1,1\n')
+    with pytest.raises(Exception, match="b.csv"):
+        read_movies_csv(spark, f"{tmp_path}/b.csv").collect()
+
+
+def test_csv_parts_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n1,A\n")
+    (tmp_path / "b.csv").write_text("title,id,release_date,budget,revenue\nB,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_movies_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize(
-    "text",
-    [
-        '[{"movie_id": 1}, {"last_rated": 5, "movie_id": 2}]',
-        '[{"movie_id": 1, "similar": [{"movie_id": 2}]}]',
-        '[{"movie_id": 1}, {',
-    ],
-    ids=["other key order", "key nested", "cut off"],
-)
-def test_json_is_not_split_where_that_would_change_it(spark, tmp_path, text):
-    (tmp_path / "a.json").write_text(text)
-    assert json_arrays(spark, str(tmp_path), "movie_id") is None
+@pytest.mark.parametrize("multiline", [True, False])
+def test_json_keys_may_come_in_any_order_at_any_size(spark, tmp_path, any_size, multiline):
+    documents = [{"note": '}, {"movie_id"]', "ratings_summary": {"total_ratings": n}, "movie_id": n} for n in range(99)]
+    (tmp_path / "a.json").write_text(json.dumps(documents) if multiline else "\n".join(map(json.dumps, documents)))
+    ratings = flat_ratings(read_ratings_json(spark, str(tmp_path), multiline))
+    assert rows_of(ratings) == [(n, None, n, None, None) for n in range(99)]
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
@@ -130,6 +137,23 @@ def test_bad_batch_lines_and_files_are_skipped(spark, tmp_path, caplog):
     assert ["batch_1.csv" in message for message in caplog.messages] == [True]
 
 
+def test_a_damaged_batch_file_is_skipped_whole_and_reported(spark, tmp_path, caplog):
+    content = gzip.compress("\r\n".join([HEADER, *(f"{n},Title,,1,1" for n in range(90_000))]).encode())
+    (tmp_path / "batch_1.csv.gz").write_bytes(content[: len(content) // 2])
+    (tmp_path / "batch_2.csv.gz").write_bytes(b"not compressed at all")
+    assert batch_records(read_batch_lines(spark, str(tmp_path))).isEmpty()
+
+    (tmp_path / "batch_3.csv.gz").write_bytes(gzip.compress(f"{HEADER}\r\n7\r\n\r\n007\r\nx\r\n".encode()))
+    lines = read_batch_lines(spark, str(tmp_path))
+    assert rows_of(batch_files(lines)) == [
+        (1, "unreadable", 0, 0, 0, 0, 0, 0),
+        (2, "unreadable", 0, 0, 0, 0, 0, 0),
+        (3, "read", 4, 1, 3, 1, 1, 1),
+    ]
+    report_unreadable_batches(lines)
+    assert len(caplog.messages) == 2 and "batch_1.csv.gz" in caplog.text and "batch_2.csv.gz" in caplog.text
+
+
 def test_batch_files_without_a_number_follow_the_numbered_ones(spark, tmp_path):
     for movie, name in enumerate(["batch_7.csv", "another.csv", "more.csv"]):
         (tmp_path / name).write_text(f"{HEADER}\n{movie}\n")
