@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import hot_keys, salted_join
 
-# Keeps a linear model small enough to be solved from one pass over the data.
-MAX_TAGS = 1024
+# CountVectorizer insists on a limit, so it gets the length of the longest possible vector.
+_ALL_TAGS = 2**31 - 1
 # A light ridge penalty: tags such as the twelve months are collinear with the intercept.
 RIDGE = 1e-4
 # A company's record counts as if it had this many further movies of average outcome.
@@ -19,13 +19,13 @@ PRIOR_MOVIES = 50
 
 
 def least_squares() -> Estimator:
-    """Ridge regression in one pass. LinearRegression would take a second one for a summary that nobody reads."""
-    return GeneralizedLinearRegression(family="gaussian", regParam=RIDGE)
+    """Ridge regression for any number of features. Spark solves it in one pass if they are few, else iteratively."""
+    return LinearRegression(regParam=RIDGE, solver="auto")
 
 
 def linear_pipeline(numbers: Sequence[str], estimator: Estimator) -> Pipeline:
     """``estimator`` on the columns ``numbers`` and one indicator per value in the array column ``tags``."""
-    tags = CountVectorizer(inputCol="tags", outputCol="tag_flags", binary=True, vocabSize=MAX_TAGS)
+    tags = CountVectorizer(inputCol="tags", outputCol="tag_flags", binary=True, vocabSize=_ALL_TAGS)
     features = VectorAssembler(inputCols=[*numbers, "tag_flags"], outputCol="features")
     return Pipeline(stages=[tags, features, estimator])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.models.forecasts import FIRST_SCORED_YEAR, predict_revenue, predict_success
 from reelmart.models.imputation import impute_budgets
 from reelmart.queries.statements import Statements
-from reelmart.schemas import FACT_MOVIES
+from reelmart.schemas import FACT_MOVIES, GENRES
 from reelmart.sources.warehouse import Star, Warehouse
 from tests.catalogue import frame
 from tests.comparison import connect, rows_of
@@ -95,3 +95,15 @@ def test_every_odd_movie_gets_a_positive_estimate_unless_no_budget_is_known(spar
     assert estimated.estimated_budget[20] == estimated.estimated_budget[21]
     unknown = with_movies(spark, odd_dir, [(1, None, None, Decimal(-1), None)])
     assert rows_of(impute_budgets(unknown)) == [(1, True, None, None)]
+
+
+def test_none_of_thousands_of_genres_is_lost(spark):
+    """Only its genre tells whether a movie is cheap or dear, and there are more than a one-pass solver takes."""
+    genres, movies = 4200, spark.range(2 * 4200)
+    star = {
+        FACT_MOVIES: movies.selectExpr("id", "0 AS date_id", "if(id % 2 = 0, 1e3, 1e7) AS budget", "1 AS revenue"),
+        GENRES.dimension: spark.range(genres).selectExpr("id AS genre_id", "'Genre ' || id AS genre_name"),
+        GENRES.bridge: movies.selectExpr("id AS movie_id", f"id % {genres} AS genre_id"),
+    }
+    estimated = by_movie(impute_budgets(star))
+    assert np.allclose(estimated.estimated_budget, estimated.filled_budget, rtol=0.05)
