@@ -12,15 +12,20 @@ from reelmart.operators.sizes import fits_broadcast
 ACTION = "action"
 
 
-def upsert(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key of either side, with ACTION. A delivered row wins whole, its nulls included.
+def with_stored(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each delivered row beside its stored one, if any. Both have one row per key, so the join cannot be skewed."""
+    if _is_small_change(stored, delivered):
+        stored = stored.join(delivered, list(key), "left_semi")
+    return delivered.join(stored, list(key), "left")
 
-    Both sides have the same columns and one row per key, so the join cannot be skewed.
-    """
-    if not _is_small_change(stored, delivered):
-        return _merged(stored, delivered, key)
-    touched, untouched = (stored.join(delivered, list(key), how) for how in ("left_semi", "left_anti"))
-    return _merged(touched, delivered, key).unionByName(untouched.withColumn(ACTION, F.lit("kept")))
+
+def compare(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each delivered row with the ACTION of upserting it whole, and with any further columns of its stored row."""
+    values = F.struct(*(column for column in delivered.columns if column not in key))
+    further = [column for column in stored.columns if column not in delivered.columns]
+    old = stored.select(*key, values.alias("old"), *further)
+    action = F.when(F.isnull("old"), "inserted").when(F.col("old") == values, "unchanged").otherwise("updated")
+    return with_stored(old, delivered, key).select(*delivered.columns, action.alias(ACTION), *further)
 
 
 def absent_rows(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -50,17 +55,3 @@ def lowest_keys(dimension: DataFrame, key: str, name: str) -> DataFrame:
 def _is_small_change(stored: DataFrame, delivered: DataFrame) -> bool:
     """Whether the delivery can be broadcast to pick out its stored rows, which spares all others the shuffle."""
     return not fits_broadcast(stored) and fits_broadcast(delivered)
-
-
-def _merged(stored: DataFrame, delivered: DataFrame, key: Sequence[str]) -> DataFrame:
-    values = [column for column in stored.columns if column not in key]
-    old = stored.select(*key, F.struct(*values).alias("old"))
-    new = delivered.select(*key, F.struct(*values).alias("new"))
-    action = (
-        F.when(F.isnull("new"), "kept")
-        .when(F.isnull("old"), "inserted")
-        .when(F.col("old") == F.col("new"), "unchanged")
-        .otherwise("updated")
-    )
-    merged = old.join(new, list(key), "full").withColumns({"winner": F.coalesce("new", "old"), ACTION: action})
-    return merged.select(*key, "winner.*", ACTION)

@@ -1,17 +1,16 @@
-"""Row numbers, ranks and neighbours over orders too large for one task.
+"""Row numbers, counts and predecessors over orders too large for one task.
 
 A window sends each group, or with no partition clause the whole table, to a single task. Here the order is cut
 into *slices* that are processed in parallel. Only one summary row per slice and group goes through a window,
 to tell each slice what comes before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.sizes import measured
-from reelmart.operators.skew import null_safe_join
 from reelmart.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -47,13 +46,13 @@ def number_slices(sliced: DataFrame, name: str, within: Sequence[str] = ()) -> D
     return numbered.selectExpr(*kept, f"{ORDINAL} + _shift AS {name}")
 
 
-def value_counts(rows: DataFrame, value: str, within: Sequence[str] = (), descending: bool = False) -> DataFrame:
+def value_counts(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct ``value``: its ``row_count``, the ``rows_before`` it, and all ``group_rows``.
 
     Null is the lowest value. ``within`` must hold no nulls.
     """
     counts = rows.groupBy(*within, value).agg(F.count("*").alias("row_count"))
-    sliced = sorted_slices(counts, [*within, F.desc(value) if descending else F.asc(value)])
+    sliced = sorted_slices(counts, [*within, value])
     runs = sliced.groupBy(*within, SLICE).agg(F.sum("row_count").alias("_rows"))
     offsets = runs.select(
         *within,
@@ -68,12 +67,6 @@ def value_counts(rows: DataFrame, value: str, within: Sequence[str] = (), descen
     )
 
 
-def with_rank(rows: DataFrame, name: str, value: str) -> DataFrame:
-    """``rank()`` over the whole table by ``value`` descending, nulls last. Only distinct values are sorted."""
-    ranks = value_counts(rows, value, descending=True).selectExpr(value, f"rows_before + 1 AS {name}")
-    return null_safe_join(rows, ranks, value)
-
-
 def with_previous(
     sliced: DataFrame, name: str, values: Sequence[str], order: str, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -81,14 +74,17 @@ def with_previous(
 
     SLICE must not fall as ``order`` rises. It may be null in all rows of a group that needs no cutting.
     """
-    return _with_neighbour(sliced, name, values, order, within, F.lag, F.max_by)
-
-
-def with_next(
-    sliced: DataFrame, name: str, values: Sequence[str], order: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """As ``with_previous``, for the row after."""
-    return _with_neighbour(sliced, name, values, order, within, F.lead, F.min_by)
+    # A struct is never null itself, which tells "no row before in this slice" from that row's nulls.
+    inside = F.lag(F.struct(*values)).over(Window.partitionBy(*within, SLICE).orderBy(order))
+    last_row = F.struct(*(F.max_by(value, order).alias(value) for value in values))
+    edges = sliced.filter(F.isnotnull(SLICE)).groupBy(*within, SLICE).agg(last_row.alias("_edge"))
+    across = F.lag("_edge").over(Window.partitionBy(*within).orderBy(SLICE))
+    return (
+        sliced.withColumn(name, inside)
+        .join(measured(edges.select(*within, SLICE, across.alias("_across"))), [*within, SLICE], "left")
+        .withColumn(name, F.coalesce(name, "_across"))
+        .drop("_across")
+    )
 
 
 def top_per_group(rows: DataFrame, name: str, order: Order, within: Sequence[str], count: int) -> DataFrame:
@@ -108,27 +104,3 @@ def top(rows: DataFrame, name: str, order: Order, count: int) -> DataFrame:
 
 def _rows_in_earlier_slices(within: Sequence[str]) -> Column:
     return F.sum("_rows").over(Window.partitionBy(*within).orderBy(SLICE)) - F.col("_rows")
-
-
-def _with_neighbour(
-    sliced: DataFrame,
-    name: str,
-    values: Sequence[str],
-    order: str,
-    within: Sequence[str],
-    step: Callable[[Column | str], Column],
-    edge: Callable[[str, str], Column],
-) -> DataFrame:
-    # A struct is never null itself, which tells "no neighbour in this slice" from a neighbour's nulls.
-    inside = step(F.struct(*values)).over(Window.partitionBy(*within, SLICE).orderBy(order))
-    edge_row = F.struct(*(edge(value, order).alias(value) for value in values))
-    edges = sliced.filter(F.isnotnull(SLICE)).groupBy(*within, SLICE).agg(edge_row.alias("_edge"))
-    across = step("_edge").over(Window.partitionBy(*within).orderBy(SLICE))
-    # Where the whole table is one sequence, shuffling its slices by range lets a final sort go without a shuffle.
-    gathered = sliced if within else sliced.repartitionByRange(SLICE)
-    return (
-        gathered.withColumn(name, inside)
-        .join(measured(edges.select(*within, SLICE, across.alias("_across"))), [*within, SLICE], "left")
-        .withColumn(name, F.coalesce(name, "_across"))
-        .drop("_across")
-    )

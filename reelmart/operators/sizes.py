@@ -13,6 +13,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will broadcast these rows in a join of its own accord."""
     return _estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

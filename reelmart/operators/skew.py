@@ -13,11 +13,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.sizes import fits_broadcast, is_tiny
+from reelmart.operators.sizes import fits_broadcast, is_tiny, measured, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 2_000
-MAX_HOT_KEYS = 256
 
 _SALT = "_salt"
 _SHARE = "_share"
@@ -26,19 +25,20 @@ _SHARE = "_share"
 def hot_keys(rows: DataFrame, column: str, read: Callable[[str], Column] = F.col) -> list:
     """The values of ``column``, None included, that would each fill half a shuffle partition or more.
 
-    ``read`` derives keys from the column, in the sample only. At most the heaviest MAX_HOT_KEYS are returned;
-    any other key holds less than that fraction of the rows, and is joined unsalted.
+    They come heaviest first, and there can be no more than two per partition. ``read`` derives keys from the
+    column, in the sample only.
     """
     values = rows.select(column)
     if is_tiny(values):
         return []
+    partitions = shuffle_partitions(rows.sparkSession)
     sample = values.sample(SAMPLE_FRACTION, seed=0).select(read(column).alias("key"))
     sizes = sample.rollup("key").agg(F.grouping("key").alias("is_total"), F.count("*").alias("size"))
-    heaviest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(MAX_HOT_KEYS + 1)
+    heaviest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(2 * partitions + 1)
     if not heaviest:
         return []
     total, *keys = heaviest
-    least = max(MIN_HOT_ROWS * SAMPLE_FRACTION, total.size / _shuffle_partitions(rows) / 2)
+    least = max(MIN_HOT_ROWS * SAMPLE_FRACTION, total.size / partitions / 2)
     return [row.key for row in keys if row.size >= least]
 
 
@@ -49,8 +49,8 @@ def is_hot(key: str, hot: Sequence) -> Column:
 
 
 def salt_count(rows: DataFrame) -> int:
-    """Into how many parts a hot key is cut: enough to reach every shuffle partition about evenly."""
-    return 4 * _shuffle_partitions(rows)
+    """Into how many parts the hottest keys are cut: enough to reach every shuffle partition about evenly."""
+    return 4 * shuffle_partitions(rows.sparkSession)
 
 
 def with_hot_reduced(rows: DataFrame, key: str, hot: Sequence, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -82,14 +82,6 @@ def salted_join(
     return many.join(few, [*keys, _SALT], how).drop(_SALT)
 
 
-def null_safe_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """An inner ``salted_join`` in which a null key matches a null key."""
-    many, few = _salted(many, few, key, hot_keys(many, key))
-    few = few.withColumnsRenamed({key: "_other_key", _SALT: "_other_salt"})
-    joined = many.join(few, F.expr(f"{key} <=> _other_key AND {_SALT} = _other_salt"))
-    return joined.drop("_other_key", "_other_salt", _SALT)
-
-
 def distinct_join(many: DataFrame, few: DataFrame, key: str, how: str, hot: Sequence | None = None) -> DataFrame:
     """A ``salted_join`` of the distinct rows of ``many``. Both steps share one shuffle and one sort."""
     if fits_broadcast(few):
@@ -102,9 +94,10 @@ def distinct_join(many: DataFrame, few: DataFrame, key: str, how: str, hot: Sequ
     return _sorted_distinct(many, [key, _SALT]).join(few, [key, _SALT], how).drop(_SALT)
 
 
-def distinct_lookup(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+def distinct_lookup(many: DataFrame, few: DataFrame, key: str, hot: Sequence | None = None) -> DataFrame:
     """The distinct rows of ``many`` after ``key`` is exchanged for the other columns of its partners in ``few``."""
-    hot = [] if fits_broadcast(few) else hot_keys(many, key)
+    if hot is None:
+        hot = [] if fits_broadcast(few) else hot_keys(many, key)
     return salted_join(many.distinct() if hot else many, few, key, hot=hot).drop(key).distinct()
 
 
@@ -118,9 +111,8 @@ def left_join_distinct(
     if not right_hot:
         return salted_join(left, _sorted_distinct(right, [key]), key, "left", left_hot)
     right = right.withColumn(_SHARE, _salt(right, key, right_hot))
-    # At most MAX_HOT_KEYS times salt_count rows.
     shares = right.filter(is_hot(key, right_hot)).select(key, _SHARE).distinct()
-    left = left.join(F.broadcast(shares), key, "left").fillna({_SHARE: 0})
+    left = salted_join(left, measured(shares), key, "left", left_hot).fillna({_SHARE: 0})
     right = _sorted_distinct(with_hot_reduced(right, key, right_hot, lambda rows: rows.distinct()), [key, _SHARE])
     still_hot = [value for value in left_hot if value not in right_hot]
     return salted_join(left, right, [key, _SHARE], "left", still_hot).drop(_SHARE)
@@ -137,17 +129,21 @@ def _sorted_distinct(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salted(many: DataFrame, few: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
-    last_salt = F.when(is_hot(key, hot), salt_count(many) - 1).otherwise(0)
     return (
         many.withColumn(_SALT, _salt(many, key, hot)),
-        few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
+        few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), _parts(many, key, hot) - 1))),
     )
 
 
 def _salt(rows: DataFrame, key: str, hot: Sequence) -> Column:
-    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(salt_count(rows))).cast("int")
+    spread = F.pmod(F.xxhash64(*rows.columns), _parts(rows, key, hot)).cast("int")
     return F.when(is_hot(key, hot), spread).otherwise(0)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _parts(rows: DataFrame, key: str, hot: Sequence) -> Column:
+    """The n-th heaviest key holds an n-th of the rows at most, so it needs only that share of ``salt_count``."""
+    tiers, place = [], 1
+    while place <= len(hot):
+        tiers.append(F.when(is_hot(key, hot[place - 1 : 4 * place - 1]), max(salt_count(rows) // place, 2)))
+        place *= 4
+    return F.coalesce(*tiers, F.lit(1))

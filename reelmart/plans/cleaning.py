@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.lists import is_empty_pair_list
 from reelmart.functions.text import FIELD_READERS, non_empty, parse_date, parse_id
 from reelmart.operators.dedup import first_per_key
 from reelmart.operators.frames import without_nan
+from reelmart.operators.sizes import fits_broadcast, measured
 from reelmart.operators.skew import distinct_join, hot_keys, left_join_distinct, salted_join
 from reelmart.schemas import AMOUNTS, CODED_FACETS, DIM_RATINGS, FACETS, MOVIE_FIELDS, Facet
 from reelmart.sources.batches import batch_records
@@ -80,6 +81,11 @@ def fill_release_dates(movies: DataFrame, hits: DataFrame, hot_titles: Sequence[
     return searched.withColumns(filled).drop("hit_release_date")
 
 
+def money_from_hits() -> list[Column]:
+    """Budget and revenue as doubles. One that is 0 takes the value of its ``hit_`` column if that is positive."""
+    return [F.expr(f"if({a} = 0 AND hit_{a} > 0, hit_{a}, double({a})) AS {a}") for a in AMOUNTS]
+
+
 def fill_zero_money(movies: DataFrame, batch_lines: DataFrame) -> DataFrame:
     """Take each amount that is 0 from the id's first batch record, and flag it in ``<amount>_filled``.
 
@@ -103,7 +109,7 @@ def completed_movies(delivery: Delivery, rules: CleaningRules = STANDARD_RULES)
     """
     by_id = fill_zero_money(first_per(typed_movies(delivery.movies), "id"), delivery.batch_lines)
     titled = by_id.select("line_no", *MOVIE_FIELDS).filter("title IS NOT NULL")
-    hits = first_hits(delivery.search_hits, "release_date")
+    hits = first_hits(_hits_worth_reading(delivery), "release_date")
     if rules.unique_titles:
         completed = fill_release_dates(first_per(titled, "title"), hits)
     else:
@@ -163,5 +169,14 @@ def overlay_corrections(raw: DataFrame) -> DataFrame:
     return records.groupBy("id").agg(*latest, F.count("*").alias("num_records"))
 
 
+def _hits_worth_reading(delivery: Delivery) -> DataFrame:
+    """Only undated movies need a hit. If their titles are few, all other hits are dropped before any sort."""
+    hits = delivery.search_hits
+    if fits_broadcast(hits):
+        return hits
+    undated = measured(delivery.movies.filter(F.isnull(parse_date("release_date"))).select("title").distinct())
+    return hits.join(undated, "title", "left_semi") if fits_broadcast(undated) else hits
+
+
 def _hot_detail_ids(raw: DataFrame) -> list[int]:
     return [movie for movie in hot_keys(raw, "id", parse_id) if movie is not None]

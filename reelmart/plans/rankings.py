@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.constraints import one_row_per_key
-from reelmart.operators.ordering import top, top_per_group, with_rank, with_row_number
+from reelmart.functions.lists import pair_entries
+from reelmart.operators.ordering import top, top_per_group, with_row_number
+from reelmart.operators.sorting import TotalOrder
 from reelmart.plans.links import dated_movies, per_name, ratings
 from reelmart.schemas import COUNTRIES, FACT_MOVIES, GENRES
 from reelmart.sources.warehouse import Star
 
 _MOVIE = ("movie_id", "title", "revenue")
+# Columns that ascend as revenue descends, with unknown revenues last.
+_FALLING_REVENUE = {"is_unknown": "revenue IS NULL", "shortfall": "-revenue"}
 
 
 def rank_by_genre(star: Star) -> DataFrame:
@@ -18,9 +21,11 @@ def rank_by_genre(star: Star) -> DataFrame:
 
 
 def rank_by_year(star: Star) -> DataFrame:
-    """Every dated movie's position by revenue in its release year."""
-    ranked = with_row_number(_by_year(star), "year_rank", _highest_grossing(), ["year"])
-    return ranked.orderBy("year", "year_rank")
+    """Every dated movie's position by revenue in its release year, in that order."""
+    key = ["year", *_FALLING_REVENUE, "movie_id"]
+    order = TotalOrder(_with_falling_revenue(_by_year(star)), key)
+    position, first_of_year = order.ranks(len(key), 1)
+    return order.with_columns({"year_rank": position - first_of_year + 1}).select("year", *_MOVIE, "year_rank")
 
 
 def top_by_genre(star: Star, count: int = 5) -> DataFrame:
@@ -43,7 +48,9 @@ def leaders(ranked: DataFrame, group: str, rank: str, count: int = 5) -> DataFra
 def revenue_rank(star: Star) -> DataFrame:
     """Every movie's rank by revenue, not adjusted for inflation. Equal revenues share a rank."""
     movies = star[FACT_MOVIES].withColumnRenamed("id", "movie_id").select(*_MOVIE)
-    return with_rank(movies, "revenue_rank", "revenue").select(*_MOVIE, "revenue_rank")
+    order = TotalOrder(_with_falling_revenue(movies), [*_FALLING_REVENUE, "movie_id"])
+    (rank,) = order.ranks(len(_FALLING_REVENUE))
+    return order.with_columns({"revenue_rank": rank}).select(*_MOVIE, "revenue_rank")
 
 
 def top_rated(star: Star, count: int = 10) -> DataFrame:
@@ -59,11 +66,12 @@ def top_genres(star: Star, count: int = 10) -> DataFrame:
     return top(releases, "place", [F.desc("num_movies"), "genre_name"], count)
 
 
-def top_countries(star: Star, count: int = 5) -> DataFrame:
-    """The production countries with the most releases. Links are counted before they are named."""
-    releases = star[COUNTRIES.bridge].groupBy(COUNTRIES.key).agg(_num_movies())
-    named = one_row_per_key(star[COUNTRIES.dimension], COUNTRIES.dimension).join(releases, COUNTRIES.key)
-    return top(named, "place", [F.desc("num_movies"), COUNTRIES.key], count)
+def top_countries(details: DataFrame, count: int = 5) -> DataFrame:
+    """The production countries with the most releases in cleaned details. Codes that no entry names are left out."""
+    code, name = COUNTRIES.key, F.max("name").alias("name")
+    entries = details.select("id", F.inline(pair_entries(COUNTRIES.source, code)).alias(code, "name"))
+    releases = entries.groupBy("id", code).agg(name).groupBy(code).agg(name, _num_movies())
+    return top(releases.dropna(), "place", [F.desc("num_movies"), code], count)
 
 
 def _by_genre(star: Star) -> DataFrame:
@@ -75,6 +83,10 @@ def _by_year(star: Star) -> DataFrame:
     return dated_movies(star).withColumnRenamed("id", "movie_id").select("year", *_MOVIE)
 
 
+def _with_falling_revenue(movies: DataFrame) -> DataFrame:
+    return movies.withColumns({name: F.expr(value) for name, value in _FALLING_REVENUE.items()})
+
+
 def _highest_grossing() -> list[Column]:
     return [F.desc("revenue"), F.asc("movie_id")]
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.calendar import WEEKEND_DAYS, date_key, day_attributes, key_date
@@ -11,7 +11,8 @@ from reelmart.functions.lists import pair_codes, pair_entries
 from reelmart.operators.constraints import one_row_per_key
 from reelmart.operators.merge import lowest_keys
 from reelmart.operators.ordering import with_row_number
-from reelmart.operators.skew import distinct_lookup, salted_join
+from reelmart.operators.sizes import fits_broadcast
+from reelmart.operators.skew import distinct_lookup, hot_keys, salted_join
 from reelmart.plans.cleaning import CleanedLayer, clean_details, clean_movies, flat_ratings
 from reelmart.schemas import (
     COUNTRIES,
@@ -68,9 +69,15 @@ def name_dimension(listed: DataFrame, facet: Facet) -> DataFrame:
     return numbered.select(facet.key, facet.label)
 
 
-def name_bridge(listed: DataFrame, dimension: DataFrame, facet: Facet) -> DataFrame:
+def name_bridge(details: DataFrame, dimension: DataFrame, facet: Facet) -> DataFrame:
     """The distinct links of the listed names, under the keys that ``dimension`` gives them."""
-    return distinct_lookup(listed, lowest_keys(dimension, facet.key, facet.label), facet.label)
+
+    def sampled_names(lists: str) -> Column:
+        return F.expr(f"explode(transform(split({lists}, ','), piece -> trim(piece)))")
+
+    keys = lowest_keys(dimension, facet.key, facet.label)
+    hot = [] if fits_broadcast(keys) else hot_keys(details, facet.source, sampled_names)
+    return distinct_lookup(listed_names(details, facet), keys, facet.label, hot)
 
 
 def list_entries(details: DataFrame, facet: Facet) -> DataFrame:
@@ -105,9 +112,8 @@ def listed_codes(details: DataFrame, facet: Facet) -> DataFrame:
 
 def name_tables(details: DataFrame, facet: Facet) -> dict[Table, DataFrame]:
     """The genre or company dimension and its bridge. ``details`` is read twice, so it should be a table."""
-    listed = listed_names(details, facet)
-    dimension = materialize(name_dimension(listed, facet))
-    return {facet.dimension: dimension, facet.bridge: name_bridge(listed, dimension, facet)}
+    dimension = materialize(name_dimension(listed_names(details, facet), facet))
+    return {facet.dimension: dimension, facet.bridge: name_bridge(details, dimension, facet)}
 
 
 def country_tables(details: DataFrame) -> dict[Table, DataFrame]:

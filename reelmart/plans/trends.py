@@ -6,8 +6,11 @@ Windows here run over yearly or monthly totals, whose number the calendar bounds
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmart.functions.calendar import day_attributes, key_date, month_name
-from reelmart.operators.ordering import ORDINAL, SLICE, sorted_slices, with_next
+from reelmart.functions.calendar import day_attributes, is_real_day, key_date, month_name
+from reelmart.functions.numbers import sum_or_zero
+from reelmart.operators.frames import union_all
+from reelmart.operators.merge import with_stored
+from reelmart.operators.sorting import TotalOrder
 from reelmart.plans.links import dated_movies, per_name, ratings
 from reelmart.schemas import GENRES
 from reelmart.sources.warehouse import Star
@@ -55,12 +58,15 @@ def year_to_date(star: Star) -> DataFrame:
 
 def sequential_performance(star: Star) -> DataFrame:
     """Each movie's revenue against that of the very next movie, by release day and then id."""
-    movies = dated_movies(star).select(
-        F.col("id").alias("movie_id"), "title", key_date("date_id").alias("full_date"), "revenue"
-    )
-    sequence = with_next(sorted_slices(movies, ["full_date", "movie_id"]), "next", ["revenue"], ORDINAL)
-    return sequence.orderBy(SLICE, ORDINAL).selectExpr(
-        *movies.columns, "next.revenue AS next_movie_revenue", "revenue - next.revenue AS revenue_difference"
+    order = TotalOrder(dated_movies(star), ["date_id", "id", "revenue"])
+    sequence = order.with_columns({"next": order.following()}).withColumn("full_date", key_date("date_id"))
+    return sequence.selectExpr(
+        "id AS movie_id",
+        "title",
+        "full_date",
+        "revenue",
+        "next.revenue AS next_movie_revenue",
+        "revenue - next.revenue AS revenue_difference",
     )
 
 
@@ -108,6 +114,35 @@ def release_day_performance(star: Star) -> DataFrame:
     )
 
 
+def restatement(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each month's revenue before and after upserting ``delivered`` facts, and what the difference is made of.
+
+    Stored facts are only added up; just the delivered ones are compared with their earlier selves.
+    """
+
+    def booked(facts: DataFrame, side: str) -> DataFrame:
+        period = F.when(is_real_day("date_id"), F.expr("date_id div 100")).alias(f"{side}_period")
+        return facts.select("id", period, F.expr(f"nvl(revenue, 0) AS {side}"))
+
+    before = booked(stored, "before")
+    changes = with_stored(before, booked(delivered, "after"), ["id"])
+    moved = "before IS NOT NULL AND NOT before_period <=> after_period"
+    effects = f"""stack(2,
+        after_period, if(before IS NULL, after, 0), if({moved}, after, 0), NULL,
+            if(before_period = after_period, after - before, 0),
+        before_period, NULL, NULL, if({moved}, before, 0), NULL) AS (period, added, moved_in, moved_out, revised)"""
+    opening = before.selectExpr("before_period AS period", "before AS revenue_before")
+    entries = union_all([opening, changes.selectExpr(effects)])
+    figures = entries.columns[1:]
+    totals = entries.filter("period IS NOT NULL").groupBy("period").agg(*(sum_or_zero(f).alias(f) for f in figures))
+    return totals.selectExpr(
+        "int(period div 100) AS year",
+        "int(period % 100) AS month",
+        *figures,
+        "revenue_before + added + moved_in + revised - moved_out AS revenue_after",
+    )
+
+
 def _revenue_by(star: Star, *period: str) -> DataFrame:
     return dated_movies(star).groupBy(*period).agg(F.sum("revenue").alias("total_revenue"))
 

@@ -10,7 +10,6 @@ from reelmart.plans import box_office, rankings, star
 from reelmart.plans.cleaning import clean_details, clean_lists, clean_movies, flat_ratings
 from reelmart.schemas import CODED_FACETS, COMPANIES, COUNTRIES, DIM_RATINGS, FACT_MOVIES, GENRES, LANGUAGES, Facet
 from reelmart.sources.delivery import Delivery
-from reelmart.sources.warehouse import Star
 from reelmart.storage.scratch import materialize
 
 
@@ -63,7 +62,7 @@ def br_movie_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def br_movie_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between cleaned movies and named countries."""
-    return _country_tables(Delivery(spark, data_dir))[COUNTRIES.bridge]
+    return star.country_tables(materialize(clean_lists(Delivery(spark, data_dir), COUNTRIES)))[COUNTRIES.bridge]
 
 
 def br_movie_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def br_movie_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_countries_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five countries with the most cleaned movies."""
-    return rankings.top_countries(_country_tables(Delivery(spark, data_dir)))
+    return rankings.top_countries(clean_lists(Delivery(spark, data_dir), COUNTRIES))
 
 
 def country_language_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +95,3 @@ def _name_dimension(delivery: Delivery, facet: Facet) -> DataFrame:
 
 def _name_bridge(delivery: Delivery, facet: Facet) -> DataFrame:
     return star.name_tables(materialize(clean_lists(delivery, facet)), facet)[facet.bridge]
-
-
-def _country_tables(delivery: Delivery) -> Star:
-    return star.country_tables(materialize(clean_lists(delivery, COUNTRIES)))

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
-from reelmart.operators import ordering, skew
+from reelmart.operators import ordering, skew, sorting
 
 
 @contextmanager
@@ -28,5 +28,6 @@ def plans_for_large_tables(spark: SparkSession) -> Iterator[None]:
         changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
         patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=3),
         patch.object(ordering, "SLICE_ROWS", 4),
+        patch.object(sorting, "MIN_RANGE_ROWS", 2),
     ):
         yield

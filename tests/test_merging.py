@@ -6,7 +6,7 @@ import pytest
 
 from reelmart.operators.constraints import ConstraintError, conform, ready_to_merge, require_foreign_keys
 from reelmart.operators.dedup import first_per_key, last_per_key
-from reelmart.operators.merge import ACTION, absent_rows, new_members, upsert
+from reelmart.operators.merge import absent_rows, compare, new_members
 from reelmart.schemas import DIM_GENRE, DIM_RATINGS, FACT_MOVIES
 from tests.catalogue import frame
 from tests.comparison import rows_of
@@ -20,18 +20,15 @@ def test_one_row_per_key_sorts_null_lowest_and_breaks_ties_by_the_other_columns(
     assert rows_of(last_per_key(rows, ["id"], ["at"])) == [(None, 1, "d"), (1, 5, "b")]
 
 
-def test_upsert_names_its_action_and_is_idempotent(spark):
+def test_comparing_names_what_an_upsert_does_to_each_row(spark):
     stored = frame(spark, [(1, "a"), (2, "b"), (3, None), (4, "d")], NAMED)
     delivered = frame(spark, [(2, "B"), (3, None), (4, None), (5, None)], NAMED)
-    merged = upsert(stored, delivered, ["id"])
-    assert rows_of(merged) == [
-        (1, "a", "kept"),
+    assert rows_of(compare(stored, delivered, ["id"])) == [
         (2, "B", "updated"),
         (3, None, "unchanged"),
         (4, None, "updated"),
         (5, None, "inserted"),
     ]
-    assert rows_of(upsert(merged.drop(ACTION), delivered, ["id"]).drop(ACTION)) == rows_of(merged.drop(ACTION))
 
 
 def test_absent_rows_leave_stored_keys_alone(spark):
@@ -42,8 +39,7 @@ def test_absent_rows_leave_stored_keys_alone(spark):
 def test_a_small_delivery_is_merged_into_a_large_table(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
     stored, delivered = spark.range(5000).selectExpr("id", "'a' AS name"), frame(spark, [(1, "b"), (-1, "c")], NAMED)
-    actions = upsert(stored, delivered, ["id"]).groupBy(ACTION, "name").count()
-    assert rows_of(actions) == [("inserted", "c", 1), ("kept", "a", 4999), ("updated", "b", 1)]
+    assert rows_of(compare(stored, delivered, ["id"])) == [(-1, "c", "inserted"), (1, "b", "updated")]
     assert rows_of(absent_rows(stored, delivered, ["id"])) == [(-1, "c")]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelmart.operators import ordering
+from reelmart.operators.sorting import TotalOrder
 from tests.catalogue import frame
 from tests.comparison import rows_of
 
@@ -34,15 +35,20 @@ def test_row_number(rows, within):
     assert rows_of(ordering.with_row_number(rows, "n", order, within)) == rows_of(expected)
 
 
-def test_rank(rows):
-    expected = rows.withColumn("n", F.rank().over(Window.orderBy(F.desc("score"))))
-    assert rows_of(ordering.with_rank(rows, "n", "score").select(*expected.columns)) == rows_of(expected)
+def test_ranks_and_successors_carry_across_ranges(rows):
+    key = ["team", "score", "id"]
+    order = TotalOrder(rows, key)
+    ranks = dict(zip("abc", order.ranks(1, 2, 3)))
+    found = order.with_columns(ranks | {"next": order.following()["score"]})
+    plain = {name: F.rank().over(Window.orderBy(*key[:length])) for length, name in enumerate("abc", start=1)}
+    expected = rows.withColumns(plain | {"next": F.lead("score").over(Window.orderBy(*key))})
+    assert found.collect() == expected.orderBy(*key).collect()
 
 
-@pytest.mark.parametrize("sliced, plain", [(ordering.with_previous, F.lag), (ordering.with_next, F.lead)])
-def test_neighbours_are_found_across_slices_even_if_null(rows, sliced, plain):
-    found = sliced(ordering.sorted_slices(rows, ["team", "id"]), "other", ["score"], ordering.ORDINAL, ["team"])
-    expected = rows.select("id", plain("score").over(Window.partitionBy("team").orderBy("id")))
+def test_the_row_before_is_found_across_slices_even_if_null(rows):
+    sliced = ordering.sorted_slices(rows, ["team", "id"])
+    found = ordering.with_previous(sliced, "other", ["score"], ordering.ORDINAL, ["team"])
+    expected = rows.select("id", F.lag("score").over(Window.partitionBy("team").orderBy("id")))
     assert rows_of(found.select("id", "other.score")) == rows_of(expected)
 
 

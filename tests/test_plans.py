@@ -30,6 +30,19 @@ def test_cleaning_shuffles_the_movies_twice_and_each_lookup_once(spark, small_di
     assert sorted(keys) == ["id", "id", "title", "title"]
 
 
+@pytest.mark.parametrize("query", [reports.rank_by_year, reports.revenue_rank, reports.sequential_movie_performance])
+def test_rankings_of_all_movies_shuffle_them_once_and_join_nothing(plan_of, query):
+    plan = plan_of(query)
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
+    assert "title" in plan.partition("FileScan")[2] and "_ordinal" not in plan and "Join" not in plan
+
+
+def test_top_countries_parse_their_lists_once_and_write_nothing(plan_of):
+    plan = plan_of(star.top_countries_by_count)
+    assert len(re.findall(r"Generate inline", plan)) == 1
+    assert "ReadSchema: struct<id:string,production_countries:string>" in plan
+
+
 def test_yearly_revenue_reads_two_columns_and_pushes_its_filter_down(plan_of):
     plan = plan_of(reports.revenue_yearly)
     assert "ReadSchema: struct<date_id:int,revenue:decimal(18,2)>" in plan

@@ -50,9 +50,12 @@ def test_salting_spreads_a_hot_key(spark):
     assert largest_share(skew.salted_join(many, totals, "key")) < 1 / 5
 
 
-def test_null_safe_join_matches_nulls(many, few):
-    expected = many.join(few, many.key.eqNullSafe(few.key)).select(many.key, "payload", "label")
-    assert rows_of(skew.null_safe_join(many, few, "key")) == rows_of(expected)
+def test_more_partitions_allow_more_hot_keys(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    many, few = spark.range(3000).selectExpr("id % 300 AS key", "id"), spark.range(300).toDF("key")
+    hot = skew.hot_keys(many, "key")
+    assert sorted(hot) == list(range(300))
+    assert rows_of(skew.salted_join(many, few, "key", hot=hot)) == rows_of(many)
 
 
 @pytest.mark.parametrize("hot", [[], [1]])
