@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.jobs.load import last_load, load_links, load_tables
-from reelmart.operators.constraints import conform, ready_to_merge
 from reelmart.operators.frames import decimals_as_doubles, union_labelled
 from reelmart.operators.merge import ACTION
 from reelmart.operators.skew import salted_join
-from reelmart.plans import star
+from reelmart.plans import star, trends
 from reelmart.plans.cleaning import clean_lists, clean_movies
 from reelmart.schemas import COMPANIES, COUNTRIES, DIM_RATINGS, FACT_MOVIES, GENRES, LANGUAGES, Facet, Table
 from reelmart.session import map_concurrently
 from reelmart.sources.delivery import Delivery
-from reelmart.sources.warehouse import adopt_extract
+from reelmart.sources.warehouse import Warehouse, adopt_extract
 from reelmart.storage.scratch import materialize, scratch_folder
 from reelmart.storage.store import TableStore
 
@@ -25,10 +24,16 @@ def trial_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
 
 def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the delivery, with what happened to each movie."""
-    facts = conform(star.fact_movies(clean_movies(Delivery(spark, data_dir))), FACT_MOVIES)
+    facts = star.fact_movies(clean_movies(Delivery(spark, data_dir)))
     return decimals_as_doubles(_loaded(facts, FACT_MOVIES, data_dir))
 
 
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How ``upsert_movies`` changes each month's revenue: by new movies, revised figures and moved releases."""
+    facts = star.fact_movies(clean_movies(Delivery(spark, data_dir)))
+    return decimals_as_doubles(trends.restatement(Warehouse.from_extract(spark, data_dir)[FACT_MOVIES], facts))
+
+
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ratings after the delivery, each 'inserted', 'replaced' or 'kept'. The delivery always wins."""
     delivery = Delivery(spark, data_dir)
@@ -61,7 +66,7 @@ def upsert_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
     details = materialize(clean_lists(delivery, COUNTRIES, LANGUAGES))
     dimensions = {COUNTRIES: star.countries(details), LANGUAGES: star.languages(details, delivery.language_codes)}
     pairs = map_concurrently(spark, lambda facet: materialize(dimensions[facet]), dimensions)
-    load_tables({facet.dimension: ready_to_merge(rows, facet.dimension) for facet, rows in pairs.items()}, warehouse)
+    load_tables({facet.dimension: rows for facet, rows in pairs.items()}, warehouse)
     loaded = {
         facet.kind: warehouse.read(facet.dimension.name)
         .join(rows.groupBy(facet.key).agg(F.count("name").alias("num_names")), facet.key)
@@ -79,8 +84,7 @@ def _loaded(rows: DataFrame, table: Table, data_dir: str) -> DataFrame:
 
 def _with_links_loaded(spark: SparkSession, data_dir: str, facet: Facet) -> TableStore:
     warehouse = trial_warehouse(spark, data_dir)
-    details = materialize(clean_lists(Delivery(spark, data_dir), facet))
-    load_links(star.listed_names(details, facet), facet, warehouse)
+    load_links(materialize(clean_lists(Delivery(spark, data_dir), facet)), facet, warehouse)
     return warehouse
 
 

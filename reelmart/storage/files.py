@@ -26,6 +26,16 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder another path. Nothing is ever replaced."""
+        self._file_system.mkdirs(target._path.getParent())
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"{self.uri} could not be moved to {target.uri}")
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

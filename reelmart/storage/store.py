@@ -7,13 +7,13 @@ write goes to a new folder, and becomes visible when a small numbered manifest t
     <root>/_manifests/0000000007.json          the highest number is current
 
 Nothing is ever changed or deleted: readers are never disturbed, and ``unused_folders`` tells a retention policy
-what it may clear. A store has one writer at a time.
+what it may clear. Jobs may write different tables at the same time; of two that change the same table, one fails.
 """
 
 import json
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +24,21 @@ from reelmart.storage.files import Location
 
 log = logging.getLogger(__name__)
 
-# Once appends have spread a table over this many folders, the next one first rewrites them as one.
+# Once appends have spread a table over this many folders, the next one first rewrites the smaller half as one.
 MAX_FOLDERS = 100
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: its Parquet folders, and the id of the run that published it."""
+    """One state of a table: its Parquet folders or files, and the id of the run that published it.
+
+    ``ranges`` has the least and greatest key and the row count of each file, if ``storage.ranges`` keeps the table.
+    """
 
     paths: list[str]
     schema: str
     run_id: str | None = None
+    ranges: dict[str, list] = field(default_factory=dict)
 
     def split_last(self) -> tuple["Snapshot", "Snapshot"]:
         """What the table held before its latest append, and what that added."""
@@ -42,12 +46,16 @@ class Snapshot:
 
 
 class TableStore:
-    """The tables under ``root``, as published when this object was made or by this object since."""
+    """The tables under ``root``, as they were when this object was made, reloaded or last published."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root).uri
         self._manifests = Location(spark, f"{self.root}/_manifests")
+        self.reload()
+
+    def reload(self) -> None:
+        """Take in what other jobs have published."""
         numbers = [int(name[:-5]) for name in self._manifests.names() if name.endswith(".json")]
         self._version = max(numbers, default=0)
         manifest = json.loads(self._manifest(self._version).read_text()) if numbers else {}
@@ -78,25 +86,36 @@ class TableStore:
             name in self.snapshots and self.snapshots[name].run_id == run_id for name in names
         )
 
-    def write(self, name: str, rows: DataFrame, append: bool = False) -> Snapshot:
+    def write(self, name: str, rows: DataFrame, append: bool = False, max_file_rows: int = 0) -> Snapshot:
         """Write the next state of a table without publishing it. With ``append``, its present rows stay."""
         path = f"{name}/{uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{path}")
+        rows.write.option("maxRecordsPerFile", max_file_rows).parquet(f"{self.root}/{path}")
         written = Snapshot([path], ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes))
-        return self.appended(name, written) if append else written
+        return self._appended(name, written) if append else written
 
-    def appended(self, name: str, written: Snapshot) -> Snapshot:
+    def _appended(self, name: str, written: Snapshot) -> Snapshot:
         """The state of table ``name`` with the ``written`` rows added to its present ones."""
         earlier = self.snapshots[name].paths if name in self.snapshots else []
         if len(earlier) >= MAX_FOLDERS:
-            earlier = self.write(name, self.read(name)).paths
+            sizes = [Location(self.spark, folder).size() for folder in self.folders(self.snapshots[name])]
+            by_size = [path for _, path in sorted(zip(sizes, earlier))]
+            small, large = by_size[: len(earlier) // 2 + 1], by_size[len(earlier) // 2 + 1 :]
+            earlier = [*large, *self.write(name, self.open(replace(written, paths=small))).paths]
         return replace(written, paths=[*earlier, *written.paths])
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Snapshot]:
         return map_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
 
     def publish(self, snapshots: Mapping[str, Snapshot], run_id: str | None = None) -> None:
-        """Make the given snapshots current in one step. Other tables stay as they are."""
+        """Make the given snapshots current in one step. Other tables stay as they are.
+
+        Raises FileExistsError if another job has published one of these tables since this object last looked.
+        """
+        if self._manifest(self._version + 1).exists():
+            known = self.snapshots
+            self.reload()
+            if outdated := [name for name in snapshots if self.snapshots.get(name) != known.get(name)]:
+                raise FileExistsError(f"Another job has changed {', '.join(outdated)} in {self.root}")
         current = self.snapshots | {name: replace(new, run_id=run_id) for name, new in snapshots.items()}
         manifest = {name: asdict(snapshot) for name, snapshot in current.items()}
         self._manifest(self._version + 1).create_text(json.dumps(manifest, indent=1))
@@ -111,6 +130,7 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """Data folders that no current table uses: superseded states, and leftovers of stopped runs."""
         used = {folder for snapshot in self.snapshots.values() for folder in self.folders(snapshot)}
+        used |= {file.rpartition("/")[0] for file in used}
         tables = [Location(self.spark, f"{self.root}/{name}") for name in self.snapshots]
         return sorted({f"{table.uri}/{folder}" for table in tables for folder in table.names()} - used)
 

@@ -46,6 +46,13 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert TableStore(spark, str(tmp_path)).read("numbers").count() == 1
 
 
+def test_writers_of_different_tables_do_not_disturb_each_other(spark, tmp_path):
+    first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    first.replace({"numbers": spark.range(1)})
+    second.replace({"others": spark.range(2)})
+    assert set(TableStore(spark, str(tmp_path)).snapshots) == {"numbers", "others"}
+
+
 def test_appended_rows_join_the_present_ones_and_the_store_can_be_copied(spark, tmp_path):
     store = TableStore(spark, f"{tmp_path}/here")
     for start in (0, 1):
