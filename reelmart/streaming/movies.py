@@ -7,8 +7,10 @@ from reelmart.functions.text import parse_id
 from reelmart.plans.cleaning import typed_movies
 from reelmart.plans.links import dated_movies
 from reelmart.schemas import FACT_MOVIES, MONEY, MOVIE_FIELDS, RAW_MOVIES
+from reelmart.storage.ranges import RangedTable
+from reelmart.storage.scratch import materialize
 from reelmart.storage.store import Snapshot, TableStore
-from reelmart.streaming.rolling import RollingTable
+from reelmart.streaming.rolling import roll_in
 from reelmart.streaming.runner import Arrivals, run_increments, run_totals
 
 INTAKE = "movie_intake"
@@ -26,15 +28,15 @@ def ingest_movies(arrivals: Arrivals, store: TableStore) -> DataFrame:
 
     "First" goes by ``line_no``, not by arrival. The table is the state, so no state store grows with the ids.
     """
-    table = RollingTable(store, INTAKE, _INTAKE_SCHEMA, _first_records)
+    table = RangedTable(store, INTAKE, _INTAKE_SCHEMA, "id")
 
-    def write(batch: DataFrame, batch_no: int) -> dict[str, Snapshot]:
+    def write(batch: DataFrame) -> dict[str, Snapshot]:
         accepted = typed_movies(batch).filter("id IS NOT NULL").withColumn("num_records", F.expr("1L"))
         refused = store.write(REFUSED, batch.filter(F.isnull(parse_id("id"))), append=True)
-        return {REFUSED: refused, **table.write(accepted, batch_no)}
+        return {REFUSED: refused, INTAKE: roll_in(table, materialize(_first_records(accepted)), _first_records)}
 
     run_increments(INTAKE, arrivals.read(store.spark, RAW_MOVIES), store, write, arrivals.interval)
-    return table.settle()
+    return store.read(INTAKE, _INTAKE_SCHEMA)
 
 
 def track_monthly_revenue(arrivals: Arrivals, store: TableStore) -> DataFrame:

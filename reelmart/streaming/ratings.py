@@ -7,6 +7,7 @@ the written tables rather than in the executors' state stores.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.jobs.load import ranged_table
 from reelmart.operators.frames import union_all, without_nan
 from reelmart.operators.sizes import measured
 from reelmart.operators.skew import salted_join
@@ -15,62 +16,66 @@ from reelmart.plans.links import per_name
 from reelmart.plans.rating_feed import rating_day
 from reelmart.plans.star import latest_ratings
 from reelmart.schemas import DIM_RATINGS, FACT_MOVIES, GENRES, RATING_DOCUMENTS
-from reelmart.sources.warehouse import Star, Warehouse
+from reelmart.sources.warehouse import Star
+from reelmart.storage.ranges import FILE, RangedTable
 from reelmart.storage.scratch import materialize
 from reelmart.storage.store import Snapshot, TableStore
-from reelmart.streaming.rolling import RollingTable
+from reelmart.streaming.rolling import roll_in
 from reelmart.streaming.runner import Arrivals, run_increments
 
 REFUSED = "refused_ratings"
 UPDATES = "rating_updates"
 ACTIVITY = "rating_activity"
 
-_UPDATES_SCHEMA = "rating_day date, id bigint, last_rated bigint"
+_UPDATES_SCHEMA = "day int, id bigint, last_rated bigint"
 _ACTIVITY_SCHEMA = "rating_day date, genre_name string, num_updates bigint, num_movies bigint"
-_MOVIE_DAY = ["rating_day", "id"]
+_MOVIE_DAY = ["day", "id"]
 
 
 def upsert_ratings(arrivals: Arrivals, warehouse: TableStore) -> DataFrame:
     """Keep the warehouse's ratings at each movie's latest document; an older one never overwrites a newer.
 
-    Documents of movies that the warehouse does not hold are set aside in REFUSED.
+    Documents of movies that the warehouse does not hold when they arrive are set aside in REFUSED.
     """
-    table = RollingTable(
-        warehouse, DIM_RATINGS.name, DIM_RATINGS.schema, lambda rows: latest_ratings(without_nan(rows))
-    )
-    movies = Warehouse.from_store(warehouse)[FACT_MOVIES].selectExpr("id", "true AS is_known")
+    movies, table = ranged_table(warehouse, FACT_MOVIES), ranged_table(warehouse, DIM_RATINGS)
 
-    def write(batch: DataFrame, batch_no: int) -> dict[str, Snapshot]:
+    def write(batch: DataFrame) -> dict[str, Snapshot]:
         documents = flat_ratings(batch)
-        latest = materialize(latest_ratings(documents).join(movies, "id", "left"))
-        refused = _documents_of(documents, unknown=latest.filter("is_known IS NULL").select("id"))
-        accepted = latest.filter("is_known").drop("is_known")
-        return {REFUSED: warehouse.write(REFUSED, refused, append=True), **table.write(accepted, batch_no)}
+        latest = materialize(latest_ratings(documents))
+        accepted = materialize(latest.join(movies.near(latest).select("id"), "id"))
+        refused = _documents_of(documents, unknown=latest.select("id").join(accepted, "id", "left_anti"))
+        return {
+            REFUSED: warehouse.write(REFUSED, refused, append=True),
+            DIM_RATINGS.name: roll_in(table, accepted, latest_ratings),
+        }
 
     stream = arrivals.read(warehouse.spark, RATING_DOCUMENTS)
     run_increments(DIM_RATINGS.name, stream, warehouse, write, arrivals.interval)
-    return table.settle()
+    return without_nan(warehouse.read(DIM_RATINGS.name, DIM_RATINGS.schema))
 
 
 def track_activity(arrivals: Arrivals, star: Star, store: TableStore) -> DataFrame:
     """Keep ACTIVITY at the distinct updates, and their movies, per genre and UTC day of rating.
 
-    UPDATES holds each (movie, second) once. A micro-batch appends what is new to it, and adds only that to the
-    totals, of which there is one per day and genre.
+    UPDATES holds each (movie, second) once, in ranges of days. A micro-batch reads only the days that it brings,
+    appends what is new to them, and adds only that to the totals, of which there is one per day and genre.
     """
-
-    def write(batch: DataFrame, _: int) -> dict[str, Snapshot]:
-        updates = batch.select(rating_day().alias("rating_day"), F.expr("movie_id AS id"), "last_rated").dropna()
-        known = _known_updates(store, updates)
-        new = updates.distinct().join(known, updates.columns, "left_anti")
-        written = store.write(UPDATES, new.sortWithinPartitions("rating_day"))
-        gains = per_name(_gains(store.open(written), known), star, GENRES)
+    history = RangedTable(store, UPDATES, _UPDATES_SCHEMA, "day")
+
+    def write(batch: DataFrame) -> dict[str, Snapshot]:
+        arrived = batch.select(F.unix_date(rating_day()).alias("day"), F.expr("movie_id AS id"), "last_rated")
+        updates = materialize(arrived.dropna().distinct())
+        # A movie has at most 86,400 updates on one day, so this join cannot be skewed.
+        touched = history.near(updates).join(updates.select(*_MOVIE_DAY).distinct(), _MOVIE_DAY, "left_semi")
+        known = materialize(touched.drop(FILE))
+        new = materialize(updates.join(known, updates.columns, "left_anti"))
+        gains = per_name(_gains(new, known), star, GENRES).withColumn("rating_day", F.date_from_unix_date("day"))
         totals = (
             union_all([store.read(ACTIVITY, _ACTIVITY_SCHEMA), gains])
             .groupBy("rating_day", "genre_name")
             .agg(F.sum("num_updates").alias("num_updates"), F.sum("num_movies").alias("num_movies"))
         )
-        return {UPDATES: store.appended(UPDATES, written), ACTIVITY: store.write(ACTIVITY, totals)}
+        return {UPDATES: history.insert(new), ACTIVITY: store.write(ACTIVITY, totals)}
 
     run_increments(ACTIVITY, arrivals.read(store.spark, RATING_DOCUMENTS), store, write, arrivals.interval)
     return store.read(ACTIVITY, _ACTIVITY_SCHEMA)
@@ -84,17 +89,6 @@ def _documents_of(documents: DataFrame, unknown: DataFrame) -> DataFrame:
     return matched.unionByName(documents.filter("id IS NULL"))
 
 
-def _known_updates(store: TableStore, updates: DataFrame) -> DataFrame:
-    """The stored updates of the movies and days in ``updates``. A movie has at most 86,400 on one day."""
-    stored = store.read(UPDATES, _UPDATES_SCHEMA)
-    if UPDATES not in store.snapshots:
-        return stored
-    # 32-bit time has fewer than 25,000 days. As literals they let the scan skip all other days' data.
-    days = [row.rating_day for row in updates.select("rating_day").distinct().collect()]
-    touched = updates.select(*_MOVIE_DAY).distinct()
-    return materialize(stored.filter(F.col("rating_day").isin(days)).join(touched, _MOVIE_DAY, "left_semi"))
-
-
 def _gains(new: DataFrame, known: DataFrame) -> DataFrame:
     """Per movie and day: its new updates, and 1 movie unless that day has counted the movie already."""
     marked = union_all([new.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])

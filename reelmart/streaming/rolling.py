@@ -1,51 +1,21 @@
-"""A large keyed table that a stream updates without rewriting it for every micro-batch."""
+"""Merging a micro-batch into a large keyed table."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelmart.operators.frames import union_all
-from reelmart.storage.store import Snapshot, TableStore
+from reelmart.operators.merge import compare
+from reelmart.storage.ranges import FILE, RangedTable
+from reelmart.storage.scratch import materialize
+from reelmart.storage.store import Snapshot
 
-MERGE_EVERY = 10
 
+def roll_in(table: RangedTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Snapshot:
+    """Write the table with each change combined with the stored row of its key, for the caller to publish.
 
-@dataclass(frozen=True)
-class RollingTable:
-    """Table ``name``, and beside it ``<name>_pending`` with the changes of the latest micro-batches.
-
-    ``combine`` reduces rows to one per key, and must not care how they are ordered or grouped. A micro-batch
-    appends only its own rows; each ``merge_every``-th one merges all that is pending into the table.
+    ``changes`` is materialized and has one row per key. ``combine`` reduces rows to one per key, and must not care
+    how they are ordered or grouped.
     """
-
-    store: TableStore
-    name: str
-    schema: str
-    combine: Callable[[DataFrame], DataFrame]
-    merge_every: int = MERGE_EVERY
-
-    @property
-    def pending(self) -> str:
-        return f"{self.name}_pending"
-
-    def current(self, *changes: DataFrame) -> DataFrame:
-        """The table with everything pending, and any further ``changes``, applied."""
-        stored = (self.store.read(name, self.schema) for name in (self.name, self.pending))
-        return self.combine(union_all([*stored, *changes]))
-
-    def write(self, changes: DataFrame, batch_no: int) -> dict[str, Snapshot]:
-        """Write a micro-batch's changes, for the caller to publish."""
-        if batch_no % self.merge_every == 0:
-            return self._merged(changes)
-        return {self.pending: self.store.write(self.pending, self.combine(changes), append=True)}
-
-    def settle(self) -> DataFrame:
-        """Merge what is still pending, and return the table as written."""
-        if self.pending in self.store.snapshots and self.store.snapshots[self.pending].paths:
-            self.store.publish(self._merged())
-        return self.store.read(self.name, self.schema)
-
-    def _merged(self, *changes: DataFrame) -> dict[str, Snapshot]:
-        table = self.store.write(self.name, self.current(*changes))
-        return {self.name: table, self.pending: Snapshot([], table.schema)}
+    stored = materialize(table.near(changes).join(changes, table.key, "left_semi"))
+    combined = combine(stored.drop(FILE).unionByName(changes))
+    return table.upsert(materialize(compare(stored, combined, [table.key])))

@@ -19,7 +19,10 @@ _FORMAT_OPTIONS = {
     "json": {"multiLine": True, "mode": "FAILFAST"},
 }
 
-BatchWriter = Callable[[DataFrame, int], Mapping[str, Snapshot]]
+# How often a micro-batch is worked out before it gives way to other jobs that keep changing its tables.
+ATTEMPTS = 3
+
+BatchWriter = Callable[[DataFrame], Mapping[str, Snapshot]]
 
 
 @dataclass(frozen=True)
@@ -45,13 +48,20 @@ class Arrivals:
 def run_increments(
     name: str, stream: DataFrame, store: TableStore, write: BatchWriter, interval: str | None
 ) -> None:
-    """Publish what ``write`` makes of each micro-batch, once."""
+    """Publish what ``write`` makes of each micro-batch, once, on top of whatever other jobs have published."""
 
     def publish_once(batch: DataFrame, batch_no: int) -> None:
         run_id = f"{name}:{batch_no}"
-        if all(snapshot.run_id != run_id for snapshot in store.snapshots.values()):
-            with scratch_scope(store.spark):
-                store.publish(write(batch, batch_no), run_id)
+        for attempts_left in reversed(range(ATTEMPTS)):
+            store.reload()
+            if any(snapshot.run_id == run_id for snapshot in store.snapshots.values()):
+                return
+            try:
+                with scratch_scope(store.spark):
+                    return store.publish(write(batch), run_id)
+            except FileExistsError:
+                if not attempts_left:
+                    raise
 
     _run(name, stream.writeStream.foreachBatch(publish_once), store, interval)
 

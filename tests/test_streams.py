@@ -2,19 +2,23 @@
 
 import random
 import time
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmart.jobs.load import load_tables, refresh_warehouse
 from reelmart.operators.frames import decimals_as_doubles
 from reelmart.queries.statements import Statements
+from reelmart.schemas import DIM_RATINGS, FACT_MOVIES
 from reelmart.sources.warehouse import Warehouse, adopt_extract
 from reelmart.storage.store import TableStore
 from reelmart.streaming import movies, ratings
-from reelmart.streaming.rolling import RollingTable
 from reelmart.streaming.runner import Arrivals
 from tests import catalogue
 from tests.comparison import assert_matches_sql, rows_of
@@ -38,8 +42,37 @@ def arrive(folder: Path, table: str, parts: range) -> None:
     rows = random.Random(5).sample(catalogue.ROWS[table], len(catalogue.ROWS[table]))
     folder.mkdir(exist_ok=True)
     for part in parts:
-        pq.write_table(catalogue.arrow_table(rows[part::4], catalogue.SCHEMAS[table]), folder / ".unfinished")
-        (folder / ".unfinished").rename(folder / f"{part}.parquet")
+        drop_file(folder, table, rows[part::4])
+
+
+def drop_file(folder: Path, table: str, rows: list[tuple]) -> None:
+    pq.write_table(catalogue.arrow_table(rows, catalogue.SCHEMAS[table]), folder / ".unfinished")
+    (folder / ".unfinished").rename(folder / f"{uuid4().hex}.parquet")
+
+
+@contextmanager
+def running(job: Callable, store: TableStore, folder: Path, table: str) -> Iterator[Callable[[list], TableStore]]:
+    """Keeps a job running. Yields a function that lets rows arrive and returns the store as others then see it."""
+    folder.mkdir()
+    with ThreadPoolExecutor() as pool:
+        started = pool.submit(job, Arrivals(str(folder), interval="100 milliseconds"), store)
+        while not (store.spark.streams.active or started.done()):
+            time.sleep(0.1)
+        (stream,) = store.spark.streams.active
+
+        def deliver(rows: list[tuple]) -> TableStore:
+            drop_file(folder, table, rows)
+            stream.processAllAvailable()
+            return TableStore(store.spark, store.root)
+
+        try:
+            yield deliver
+        finally:
+            stream.stop()
+
+
+def rating(movie: int) -> tuple:
+    return movie, (1.0, 1, 0.0), 2**30, None
 
 
 class FailingStore(TableStore):
@@ -75,38 +108,55 @@ def test_stops_and_late_files_lose_and_double_nothing(spark, odd_dir, tmp_path,
     assert {quarantine: store.read(quarantine).count() for quarantine in quarantines} == quarantines
 
 
-def test_a_running_stream_updates_its_table_as_files_arrive(spark, tmp_path):
-    arrive(tmp_path / "in", "wh_movies", range(0))
-    arrivals, root = Arrivals(f"{tmp_path}/in", interval="100 milliseconds"), f"{tmp_path}/store"
-    counted = []
-    with ThreadPoolExecutor() as pool:
-        job = pool.submit(movies.track_monthly_revenue, arrivals, TableStore(spark, root))
-        while not (spark.streams.active or job.done()):
-            time.sleep(0.1)
-        (stream,) = spark.streams.active
-        try:
-            for parts in (range(2), range(2, 4)):
-                arrive(tmp_path / "in", "wh_movies", parts)
-                stream.processAllAvailable()
-                months = TableStore(spark, root).read(movies.MONTHLY).collect()
-                counted.append(sum(month.num_movies for month in months))
-        finally:
-            stream.stop()
-    assert 0 < counted[0] < counted[1] == 8
+def test_monthly_totals_follow_each_file(spark, tmp_path):
+    facts, store = catalogue.ROWS["wh_movies"], TableStore(spark, f"{tmp_path}/store")
+    with running(movies.track_monthly_revenue, store, tmp_path / "in", "wh_movies") as deliver:
+        for part, dated_so_far in ((facts[:3], 3), (facts[3:], 8)):
+            assert sum(month.num_movies for month in deliver(part).read(movies.MONTHLY).collect()) == dated_so_far
+
+
+def test_the_intake_table_shows_each_file_at_once(spark, tmp_path):
+    store = TableStore(spark, f"{tmp_path}/store")
+    with running(movies.ingest_movies, store, tmp_path / "in", "movies_main") as deliver:
+        for movie in (1, 2, 3):
+            seen = deliver([(movie, str(movie), "Title", None, None, None)])
+            assert rows_of(seen.read(movies.INTAKE).select("id")) == [(n,) for n in range(1, movie + 1)]
+
+
+def test_live_ratings_show_at_once_follow_loads_and_do_not_outlive_a_refresh(spark, odd_dir, tmp_path):
+    store = adopt_extract(TableStore(spark, f"{tmp_path}/store"), odd_dir)
+
+    def new_ratings(seen: TableStore) -> list[int]:
+        return sorted(row.id for row in seen.read(DIM_RATINGS.name).filter(f"last_rated = {2**30}").collect())
+
+    with running(ratings.upsert_ratings, store, tmp_path / "in", "ratings") as deliver:
+        assert new_ratings(deliver([rating(22), rating(500)])) == [22]
+        assert new_ratings(deliver([rating(23)])) == [22, 23]
+        new_movie = catalogue.frame(spark, [(500, "New", None, None, None)], FACT_MOVIES.schema)
+        load_tables({FACT_MOVIES: new_movie}, TableStore(spark, store.root))
+        assert new_ratings(deliver([rating(500)])) == [22, 23, 500]
+
+    refresh_warehouse({**Warehouse(spark, {}), FACT_MOVIES: new_movie}, TableStore(spark, store.root))
+    assert ratings.upsert_ratings(Arrivals(f"{tmp_path}/in"), TableStore(spark, store.root)).isEmpty()
+
+
+def test_a_micro_batch_that_a_load_overtakes_is_worked_out_again(spark, odd_dir, tmp_path, monkeypatch):
+    store = adopt_extract(TableStore(spark, f"{tmp_path}/store"), odd_dir)
+
+    def overtaken(*args) -> None:
+        monkeypatch.undo()
+        loaded = catalogue.frame(spark, [(23, 2.0, 2, 0.0, 7)], DIM_RATINGS.schema)
+        load_tables({DIM_RATINGS: loaded}, TableStore(spark, store.root))
+        store.publish(*args)
+
+    monkeypatch.setattr(store, "publish", overtaken)
+    (tmp_path / "in").mkdir()
+    drop_file(tmp_path / "in", "ratings", [rating(22)])
+    result = ratings.upsert_ratings(Arrivals(f"{tmp_path}/in"), store)
+    assert rows_of(result.filter("id IN (22, 23)").select("id", "avg_rating")) == [(22, 1.0), (23, 2.0)]
 
 
 def test_ratings_can_arrive_as_json_arrays(spark, odd_dir, tmp_path):
     arrivals = Arrivals(f"{catalogue.write_supplier_files(tmp_path)}/ratings.json", "json")
     result = ratings.upsert_ratings(arrivals, adopt_extract(TableStore(spark, f"{tmp_path}/store"), odd_dir))
     assert_matches_sql(result, Statements().complete("stream_ratings_upsert"), odd_dir)
-
-
-def test_a_rolling_table_is_current_between_its_rewrites(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    table = RollingTable(store, "numbers", "id bigint", lambda rows: rows.distinct(), merge_every=2)
-    sizes = []
-    for batch_no in range(4):
-        store.publish(table.write(spark.range(batch_no + 1), batch_no))
-        sizes.append((store.read("numbers").count(), table.current().count()))
-    assert sizes == [(1, 1), (1, 2), (3, 3), (3, 4)]
-    assert rows_of(table.settle()) == [(0,), (1,), (2,), (3,)]
