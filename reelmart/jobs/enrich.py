@@ -3,26 +3,33 @@
 The batches are what ``sources.batches`` reads, so one delivery's lookups serve all later ones.
 """
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ordering import with_row_number
-from reelmart.plans.cleaning import deduplicate, fill_release_dates, first_hits, typed_movies
+from reelmart.plans.cleaning import deduplicate, fill_release_dates, first_hits, money_from_hits, typed_movies
 from reelmart.schemas import AMOUNTS, MOVIE_FIELDS
-from reelmart.sinks.csv import append_csv_batches, read_written_csv
+from reelmart.sinks.csv import append_csv_batches, finished_batches, read_written_csv
 from reelmart.sources.delivery import Delivery
+from reelmart.storage.files import Location
+from reelmart.storage.scratch import materialize
 
 BATCH_SIZE = 1000
 _BATCH_SCHEMA = "id bigint, title string, release_date date, budget double, revenue double, batch_no bigint"
 
 
 def enrich_money(delivery: Delivery, output: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Write the batches that ``output`` lacks, and return the records of all its batches.
+    """Write those batches of the delivery that ``output`` lacks, and return the records of all its batches.
 
-    A folder belongs to one delivery: a batch number that is already there counts as done.
+    A later delivery is numbered on from the earlier ones in the same folder.
     """
-    append_csv_batches(enriched_batches(delivery, batch_size), output, order="line_no")
-    return read_written_csv(delivery.spark, output, _BATCH_SCHEMA).select("id", "batch_no", *MOVIE_FIELDS[1:])
+    batches = materialize(enriched_batches(delivery, batch_size))
+    first, last = _reserve_numbers(batches, output)
+    append_csv_batches(batches.withColumn("batch_no", F.col("batch_no") + first - 1), output, order="line_no")
+    saved = read_written_csv(delivery.spark, output, _BATCH_SCHEMA).filter(F.col("batch_no").between(first, last))
+    return saved.select("id", "batch_no", *MOVIE_FIELDS[1:])
 
 
 def enriched_batches(delivery: Delivery, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -42,6 +49,23 @@ def enriched_batches(delivery: Delivery, batch_size: int = BATCH_SIZE) -> DataFr
             "id",
             F.translate("title", "\r\n", "  ").alias("title"),
             "release_date",
-            *(F.expr(f"if({a} = 0 AND hit_{a} > 0, hit_{a}, double({a})) AS {a}") for a in AMOUNTS),
+            *money_from_hits(),
         )
     )
+
+
+def _reserve_numbers(batches: DataFrame, output: str) -> tuple[int, int]:
+    """The first and last number of these batches in ``output``.
+
+    The folder notes them under a checksum of the batches, by which a restart tells its own work from another's.
+    """
+    checksum, count = batches.selectExpr("hex(nvl(bit_xor(xxhash64(*)), 0))", "nvl(max(batch_no), 0)").first()
+    notes = Location(batches.sparkSession, output).child("_deliveries")
+    reserved = {name: json.loads(notes.child(name).read_text()) for name in notes.names() if name.endswith(".json")}
+    name = f"{checksum}.json"
+    if name not in reserved:
+        (written,) = finished_batches(batches.sparkSession, output).selectExpr("nvl(max(batch_no), 0)").first()
+        taken = max([written, *(last for _, last in reserved.values())])
+        reserved[name] = [taken + 1, taken + count]
+        notes.child(name).create_text(json.dumps(reserved[name]))
+    return tuple(reserved[name])

@@ -1,11 +1,11 @@
 """The export job: the star as CSV, for tools outside the warehouse.
 
-Each run writes ``<output>/export_<number>/<folder>/<table>/part-*.csv`` and then ``export_<number>/_SUCCESS``.
-The highest number with that marker is the export. So a new one replaces the earlier one at a stroke, and a
-tool that is still reading never sees tables from two runs.
+The export is always ``<output>/<folder>/<table>/part-*.csv``, and is complete while ``<output>/_SUCCESS`` exists.
+A new one is written aside and then takes the place of the earlier one, so a failed run leaves that intact. Like all
+superseded output, the earlier one is not deleted: it is kept under ``<output>/_unused``.
 """
 
-import re
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +25,28 @@ FOLDERS = {
     **{facet.bridge: "bridges" for facet in FACETS},
 }
 
-
-def export_star(spark: SparkSession, star: Star, output: str) -> str:
-    """Write the next export under ``output``, and return its folder."""
-    root = Location(spark, output)
-    export = _export(root, max(_numbers(root), default=0) + 1)
-    map_concurrently(spark, lambda table: write_csv(conform(star[table], table), _path(export.uri, table)), FOLDERS)
-    export.child("_SUCCESS").create_text("")
-    return export.uri
+_MARKER, _UNUSED = "_SUCCESS", "_unused"
 
 
-def current_export(spark: SparkSession, output: str) -> str | None:
-    """The folder of the latest complete export under ``output``, if there is one."""
-    root = Location(spark, output)
-    exports = (_export(root, number) for number in sorted(_numbers(root), reverse=True))
-    return next((export.uri for export in exports if export.child("_SUCCESS").exists()), None)
+def export_star(spark: SparkSession, star: Star, output: str) -> str:
+    """Replace the export at ``output``, and return that folder."""
+    root, run = Location(spark, output), uuid4().hex
+    draft, earlier = (root.child(f"{_UNUSED}/{name}-{run}") for name in ("draft", "superseded"))
+    map_concurrently(spark, lambda table: write_csv(conform(star[table], table), _path(draft.uri, table)), FOLDERS)
+    draft.child(_MARKER).create_text("")
+    parts = [_MARKER, *(f"{folder}/{table.name}" for table, folder in FOLDERS.items())]
+    for part in parts:
+        if root.child(part).exists():
+            root.child(part).move_to(earlier.child(part))
+    for part in reversed(parts):
+        draft.child(part).move_to(root.child(part))
+    return root.uri
+
+
+def unused_exports(spark: SparkSession, output: str) -> list[str]:
+    """The folders of earlier and of failed exports."""
+    unused = Location(spark, output).child(_UNUSED)
+    return sorted(unused.child(name).uri for name in unused.names())
 
 
 def read_export(spark: SparkSession, export: str) -> Star:
@@ -62,13 +69,5 @@ def export_summary(spark: SparkSession, export: str) -> DataFrame:
     return union_all(summaries)
 
 
-def _numbers(root: Location) -> list[int]:
-    return [int(found[1]) for name in root.names() if (found := re.fullmatch(r"export_(\d+)", name))]
-
-
-def _export(root: Location, number: int) -> Location:
-    return root.child(f"export_{number:06d}")
-
-
 def _path(export: str, table: Table) -> str:
     return f"{export}/{FOLDERS[table]}/{table.name}"

@@ -1,6 +1,7 @@
 """CSV output in which any text survives: commas, quotes, backslashes, line breaks and outer spaces."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.operators.frames import empty
 from reelmart.sources.files import CSV_DIALECT
@@ -30,7 +31,7 @@ def append_csv_batches(rows: DataFrame, folder: str, order: str) -> None:
     Batches must be of bounded size. Rows are sorted by ``order``, which is not written. Each task commits its
     files as it finishes, so a stop keeps the finished batches, and the next call writes only the others.
     """
-    missing = rows.join(_finished_batches(rows.sparkSession, folder), "batch_no", "left_anti")
+    missing = rows.join(finished_batches(rows.sparkSession, folder), "batch_no", "left_anti")
     (
         missing.repartition("batch_no")
         .sortWithinPartitions("batch_no", order)
@@ -42,7 +43,10 @@ def append_csv_batches(rows: DataFrame, folder: str, order: str) -> None:
     )
 
 
-def _finished_batches(spark: SparkSession, folder: str) -> DataFrame:
+def finished_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``batch_no`` of each file that ``append_csv_batches`` has written to ``folder``. No file is opened."""
     if not Location(spark, folder).exists():
         return empty(spark, "batch_no bigint")
-    return spark.read.schema("value string, batch_no bigint").text(folder).select("batch_no").distinct()
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    number = F.regexp_extract("path", r"batch_no=([0-9]+)/[^/]*\z", 1).try_cast("bigint")
+    return files.select(number.alias("batch_no")).dropna().distinct()

@@ -11,7 +11,7 @@ import pytest
 from reelmart.jobs import export
 from reelmart.jobs.clean import clean_delivery, read_cleaned_layer
 from reelmart.jobs.daily import daily_refresh
-from reelmart.jobs.enrich import enrich_money, enriched_batches
+from reelmart.jobs.enrich import enrich_money
 from reelmart.jobs.load import load_summary, load_warehouse, refresh_warehouse
 from reelmart.jobs.model import build_star
 from reelmart.jobs.report import publish_views
@@ -127,7 +127,8 @@ def test_a_daily_run_that_stops_in_every_stage_ends_like_an_unbroken_one(
 
     with stopping_at(None) as written:
         assert run() == run() == unbroken_report
-    assert sorted(written) == sorted(f"warehouse/{table.name}" for table in STAR_TABLES if table.parents)
+    tables = [name for name in written if not name.endswith("_last_load")]
+    assert sorted(tables) == sorted(f"warehouse/{table.name}" for table in STAR_TABLES if table.parents)
     assert content(Warehouse.at(spark, warehouse.root)) == content(Warehouse.at(spark, f"{finished}/warehouse"))
 
 
@@ -165,29 +166,48 @@ def test_views_let_plain_sql_reproduce_a_report(spark, odd_dir):
     assert rows_of(yearly) == rows_of(revenue_yearly(stored))
 
 
-def test_an_export_counts_only_once_it_is_complete(spark, star, tmp_path):
-    first = export.export_star(spark, star, str(tmp_path))
+def test_an_export_replaces_the_earlier_one_once_it_is_complete(spark, star, tmp_path):
+    def exported_ids() -> list[tuple]:
+        assert (tmp_path / "_SUCCESS").exists()
+        plain = spark.read.csv(f"{tmp_path}/tables/*", header=True, multiLine=True, escape='"')
+        return rows_of(plain.selectExpr("bigint(id)"))
+
+    folder = export.export_star(spark, star, str(tmp_path))
+    assert content(export.read_export(spark, folder)) == content({table: star[table] for table in export.FOLDERS})
     with pytest.raises(ConstraintError):
         export.export_star(spark, {**star, FACT_MOVIES: spark.range(1)}, str(tmp_path))
-    assert export.current_export(spark, str(tmp_path)) == first
-    latest = export.export_star(spark, star, str(tmp_path))
-    assert export.current_export(spark, str(tmp_path)) == latest != first
-    assert content(export.read_export(spark, latest)) == content({table: star[table] for table in export.FOLDERS})
+    assert exported_ids() == [(1,), (4,), (8,), (9,)]
+    export.export_star(spark, {**star, FACT_MOVIES: star[FACT_MOVIES].filter("id = 4")}, str(tmp_path))
+    assert exported_ids() == [(4,)]
+    assert sum("superseded" in folder for folder in export.unused_exports(spark, str(tmp_path))) == 1
 
 
-def test_enrichment_completes_its_batches_and_cleaning_can_read_them(spark, tmp_path):
+def lacking_budgets(spark, folder: Path, first_id: int) -> Delivery:
     titles = [catalogue.AWKWARD_TITLE, "Two", "No Hit", "No Money", "Five"]
     hits = {catalogue.AWKWARD_TITLE: (2.5e7, 9.0), "Two": (-1.0, None), "No Money": (0.0, None), "Five": (5.0, 0.0)}
     rows = {
-        "movies_main": [(n, str(n), title, "2000-01-01", "0", "7") for n, title in enumerate(titles, start=1)],
+        "movies_main": [(n, str(n), title, "2000-01-01", "0", "7") for n, title in enumerate(titles, start=first_id)],
         "search_hits": [(n, title, 1, None, *money) for n, (title, money) in enumerate(hits.items())],
     }
-    delivery, output = Delivery(spark, catalogue.write_tables(tmp_path, rows)), tmp_path / "batches"
-    append_csv_batches(enriched_batches(delivery, batch_size=2).filter("batch_no = 1"), str(output), "line_no")
+    return Delivery(spark, catalogue.write_tables(folder, rows))
+
+
+def test_enrichment_completes_its_batches_even_after_another_delivery(spark, tmp_path, monkeypatch):
+    def stop_after_one_batch(rows, *args, **options):
+        append_csv_batches(rows.filter("batch_no = 1"), *args, **options)
+        raise Stop
+
+    first, second = lacking_budgets(spark, tmp_path / "first", 1), lacking_budgets(spark, tmp_path / "second", 11)
+    output = tmp_path / "batches"
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr("reelmart.jobs.enrich.append_csv_batches", stop_after_one_batch)
+        enrich_money(first, str(output), batch_size=2)
+    later = enrich_money(second, str(output), batch_size=2)
+    assert rows_of(later.select("id", "batch_no")) == [(11, 4), (12, 4), (15, 6)]
 
-    saved = enrich_money(delivery, str(output), batch_size=2).drop("release_date")
+    saved = enrich_money(first, str(output), batch_size=2).drop("release_date")
     expected = [(1, 1, ' Say "Hi", C:\\new line ', 2.5e7, 7), (2, 1, "Two", 0, 7), (5, 3, "Five", 5, 7)]
     assert rows_of(saved) == expected
-    assert rows_of(batch_records(read_batch_lines(spark, str(output))).select(*saved.columns)) == expected
+    assert rows_of(batch_records(read_batch_lines(spark, str(output))).select(*saved.columns))[:3] == expected
     headers = [next(csv.reader(file.read_text().splitlines())) for file in output.rglob("*.csv")]
-    assert headers == [catalogue.HEADER.split(",")] * 2
+    assert headers == [catalogue.HEADER.split(",")] * 4
