@@ -1,12 +1,17 @@
 """Ask a live search service about the movies that lack a date or money, and save its answers.
 
 The answers have the columns of ``search_hits``, so that cleaning can join them and never waits for a network.
+
+Spark finds, numbers and completes the movies. The service sets the pace of the asking, so one task at a time does
+that, for a bounded wave of batches; only thus can requests and errors be counted exactly.
 """
 
 import logging
-from collections.abc import Iterator
-from itertools import groupby, islice
-from math import ceil
+from collections import deque
+from collections.abc import Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelmart.operators.frames import without_nan
 from reelmart.operators.ordering import with_row_number
-from reelmart.plans.cleaning import deduplicate, typed_movies
+from reelmart.plans.cleaning import deduplicate, fill_release_dates, money_from_hits, typed_movies
 from reelmart.schemas import SEARCH_HITS
 from reelmart.sources.title_search import TitleSearch
-from reelmart.storage.scratch import materialize
+from reelmart.storage.scratch import materialize, scratch_scope
+from reelmart.storage.shipping import ship_package
 from reelmart.storage.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -27,66 +34,117 @@ ANSWERS = "search_hits"
 CONCURRENT_REQUESTS = 10
 MAX_CONNECTION_ERRORS = 5
 
+_ANSWERS_SCHEMA = f"{SEARCH_HITS}, batch_no bigint, found boolean, failure string"
+_HIT_FIELDS = {"release_date": str, "budget": float, "revenue": float}
+
 
 class ServiceUnavailableError(ConnectionError):
     """The job gave up on the service. Finished batches are saved, and the next run asks only for the rest."""
 
 
 def look_up_titles(
-    raw_movies: DataFrame, search: TitleSearch, output: str, batch_size: int = 1000, wave_batches: int = 100
+    raw_movies: DataFrame, search: TitleSearch, output: str, batch_size: int = 1000, wave_batches: int = 20
 ) -> DataFrame:
-    """Search each incomplete movie's title that ``output`` has no answer for, and return all answers.
+    """Search each incomplete movie's title that ``output`` has no answer for, and return those movies completed.
 
-    Batches are asked and saved ``wave_batches`` at a time. A batch that meets a connection error is asked again
-    in the next wave. A title without a hit is saved with nulls, so that it is not asked twice.
+    The result is (id, title, found, release_date, budget, revenue). A title that meets a connection error is asked
+    again. One whose lookup fails otherwise is logged and saved as no hit, with its ``failure``.
     """
     store = TableStore(raw_movies.sparkSession, output)
-    answered = store.read(ANSWERS, SEARCH_HITS)
-    questions = materialize(_questions(raw_movies, answered, batch_size))
-    unasked = iter(range(ceil(questions.count() / batch_size)))
-    wave, errors = list(islice(unasked, wave_batches)), 0
-    while wave:
-        answers = materialize(_ask(questions.filter(F.col("batch_no").isin(wave)), search))
-        saved = answers.filter("error IS NULL").select(*answered.columns)
-        store.publish({ANSWERS: store.write(ANSWERS, saved, append=True)})
-        for batch_no, error in answers.select("batch_no", "error").distinct().take(wave_batches):
-            if error is None:
-                wave.remove(batch_no)
-            else:
-                errors += 1
-                log.warning("Connection error %d, in batch %d: %s", errors, batch_no, error)
+    ship_package(store.spark)
+    movies = deduplicate(typed_movies(raw_movies))
+    incomplete = materialize(movies.filter("release_date IS NULL OR budget = 0 OR revenue = 0"))
+    questions = materialize(_questions(incomplete, store.read(ANSWERS, _ANSWERS_SCHEMA), batch_size))
+    first, last = questions.selectExpr("nvl(min(batch_no), 1)", "nvl(max(batch_no), 0)").first()
+    errors = 0
+    for start in range(first, last + 1, wave_batches):
+        wave = questions.filter(F.col("batch_no").between(start, start + wave_batches - 1))
+        errors += _ask_and_save(wave, search, store, MAX_CONNECTION_ERRORS - errors)
         if errors >= MAX_CONNECTION_ERRORS:
             raise ServiceUnavailableError(f"Stopped after {errors} connection errors")
-        wave += islice(unasked, wave_batches - len(wave))
-    return store.read(ANSWERS, SEARCH_HITS)
+    return _completed(incomplete, store.read(ANSWERS, _ANSWERS_SCHEMA))
 
 
-def _questions(raw_movies: DataFrame, answered: DataFrame, batch_size: int) -> DataFrame:
-    incomplete = deduplicate(typed_movies(raw_movies)).filter("release_date IS NULL OR budget = 0 OR revenue = 0")
+def _questions(incomplete: DataFrame, answered: DataFrame, batch_size: int) -> DataFrame:
     titles = incomplete.select("title").join(answered, "title", "left_anti")
-    logged = answered.agg(F.expr("nvl(max(log_no), 0)")).scalar()
-    return with_row_number(titles, "position", ["title"]).select(
-        F.expr(f"(position - 1) div {batch_size} AS batch_no"), (F.col("position") + logged).alias("log_no"), "title"
+    logged, batches = answered.selectExpr("nvl(max(log_no), 0)", "nvl(max(batch_no), 0)").first()
+    return with_row_number(titles, "position", ["title"]).selectExpr(
+        f"(position - 1) div {batch_size} + {batches + 1} AS batch_no", f"position + {logged} AS log_no", "title"
     )
 
 
-def _ask(questions: DataFrame, search: TitleSearch) -> DataFrame:
-    """Each task asks one title at a time, so the number of tasks limits the load on the service.
-
-    A task stops at its first connection error, and yields that batch as a single row with the ``error``.
-    """
-    schema = StructType.fromDDL(f"batch_no bigint, {SEARCH_HITS}, error string")
-    arrow_schema = to_arrow_schema(schema)
-
-    def ask(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for chunk in chunks for row in chunk.to_pylist())
-        for batch_no, batch in groupby(rows, key=lambda row: row["batch_no"]):
-            try:
-                answers = [{**(search(row["title"]) or {}), **row, "hit_rank": 1, "error": None} for row in batch]
-            except ConnectionError as error:
-                yield pa.RecordBatch.from_pylist([{"batch_no": batch_no, "error": repr(error)}], arrow_schema)
-                return
-            yield pa.RecordBatch.from_pylist(answers, arrow_schema)
-
-    lane = F.expr(f"int(batch_no % {CONCURRENT_REQUESTS})")
-    return questions.repartitionById(CONCURRENT_REQUESTS, lane).sortWithinPartitions("log_no").mapInArrow(ask, schema)
+def _completed(incomplete: DataFrame, answers: DataFrame) -> DataFrame:
+    fields = (f"{field} AS hit_{field}" for field in _HIT_FIELDS)
+    dated = fill_release_dates(incomplete, without_nan(answers).selectExpr("title", "found", *fields))
+    return dated.select("id", "title", "found", "release_date", *money_from_hits())
+
+
+def _ask_and_save(wave: DataFrame, search: TitleSearch, store: TableStore, errors_allowed: int) -> int:
+    """Publish the batches of the wave that were finished, and return the number of connection errors."""
+    schema = StructType.fromDDL(f"{_ANSWERS_SCHEMA}, connection_error string")
+    ask = partial(_ask, search=search, errors_allowed=errors_allowed, schema=to_arrow_schema(schema))
+    with scratch_scope(store.spark):
+        outcome = materialize(wave.repartition(1).sortWithinPartitions("log_no").mapInArrow(ask, schema))
+        answers = outcome.filter("connection_error IS NULL").drop("connection_error")
+        store.publish({ANSWERS: store.write(ANSWERS, answers, append=True)})
+        troubles = outcome.filter("failure IS NOT NULL OR connection_error IS NOT NULL").collect()
+    for trouble in troubles:
+        if trouble.failure:
+            log.warning("The lookup of %r failed and counts as no hit: %s", trouble.title, trouble.failure)
+        else:
+            log.warning("Connection error: %s", trouble.connection_error)
+    return sum(not trouble.failure for trouble in troubles)
+
+
+def _ask(
+    chunks: Iterator[pa.RecordBatch], search: TitleSearch, errors_allowed: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The answers of each batch that can be finished, then one row per connection error."""
+    caller = _Caller(search, errors_allowed)
+    questions = (question for chunk in chunks for question in chunk.to_pylist())
+    for _, batch in groupby(questions, key=lambda question: question["batch_no"]):
+        if (answers := caller.answer_all(batch)) is None:
+            break
+        yield pa.RecordBatch.from_pylist(answers, schema)
+    yield pa.RecordBatch.from_pylist([{"connection_error": error} for error in caller.errors], schema)
+
+
+class _Caller:
+    """Keeps CONCURRENT_REQUESTS going while the service answers, and otherwise only as many as may still fail."""
+
+    def __init__(self, search: TitleSearch, errors_allowed: int):
+        self._search, self._errors_allowed = search, errors_allowed
+        self._is_answering = False
+        self.errors: list[str] = []
+
+    def answer_all(self, questions: Iterable[dict]) -> list[dict] | None:
+        """An answer to every question, or None once the allowed errors are used up."""
+        waiting, running, answers = deque(questions), {}, []
+        with ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
+            while waiting or running:
+                limit = CONCURRENT_REQUESTS if self._is_answering else self._errors_allowed - len(self.errors)
+                while waiting and len(running) < limit:
+                    question = waiting.popleft()
+                    running[pool.submit(self._answer, question["title"])] = question
+                for request in wait(running, return_when=FIRST_COMPLETED).done:
+                    question, error = running.pop(request), request.exception()
+                    self._is_answering = error is None
+                    if error is None:
+                        answers.append({**question, "hit_rank": 1, **request.result()})
+                        continue
+                    waiting.append(question)
+                    self.errors.append(repr(error))
+                    if len(self.errors) == self._errors_allowed:
+                        return None
+        return answers
+
+    def _answer(self, title: str) -> dict:
+        try:
+            if (hit := self._search(title)) is None:
+                return {"found": False}
+            fields = {name: read(hit[name]) for name, read in _HIT_FIELDS.items() if hit.get(name) is not None}
+            return {"found": True, **fields}
+        except (ConnectionError, TimeoutError):
+            raise
+        except Exception as error:
+            return {"found": False, "failure": repr(error)}

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 class Delivery:
     """A delivery that has landed as Parquet tables, ``<folder>/<table>.parquet``.
 
-    To take one input from elsewhere, assign it: ``delivery.search_hits = look_up_titles(...)``.
+    To take one input from elsewhere, assign it: ``delivery.search_hits = store.read("search_hits")``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -9,9 +9,12 @@ from urllib.parse import quote
 from urllib.request import Request, urlopen
 
 # Takes a title. Returns the best hit, with any of release_date, budget and revenue, or None if there is none.
-# Raises ConnectionError if the service cannot answer now. It is sent to the executors, so it must pickle.
+# Raises ConnectionError if the service cannot answer now. It must pickle, and is called from several threads.
 TitleSearch = Callable[[str], Mapping | None]
 
+# Refusals that say nothing about the title that was asked for.
+_NO_SERVICE = (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN, HTTPStatus.TOO_MANY_REQUESTS)
+
 
 def http_search(
     search_url: str,
@@ -22,7 +25,7 @@ def http_search(
     """A TitleSearch for a service whose ``search_url``, given ``{title}``, answers ``{"results": [hit, ...]}``.
 
     If the money is only on a film's own page, ``details_url`` names that page, given the hit's ``{id}``.
-    Credentials belong in ``headers``. A refused request, such as one with a bad key, fails the job.
+    Credentials belong in ``headers``. A bad key counts as a connection error, so it is never saved as "no hit".
     """
 
     def get(url: str) -> dict:
@@ -32,7 +35,7 @@ def http_search(
         except HTTPError as error:
             if error.code == HTTPStatus.NOT_FOUND:
                 return {}
-            if error.code == HTTPStatus.TOO_MANY_REQUESTS or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR:
+            if error.code in _NO_SERVICE or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR:
                 raise ConnectionError(f"The search service answered {error.code}") from error
             raise
         except (OSError, HTTPException) as error:

@@ -2,6 +2,8 @@
 
 import io
 import json
+import time
+from datetime import date
 from pathlib import Path
 from urllib.error import HTTPError, URLError
 
@@ -15,11 +17,15 @@ from tests.catalogue import frame
 from tests.comparison import rows_of
 
 FOUND = {"release_date": "2001-02-03", "budget": 5, "revenue": None, "title": "Its Own Title", "id": 7}
+COMPLETED = [
+    (n, title, False, None, 0.0, 1.0) if title == "B" else (n, title, True, date(2001, 2, 3), 5.0, 1.0)
+    for n, title in enumerate("ABCDEF")
+]
 
 
 @pytest.fixture
 def movies(spark):
-    incomplete = [(n, str(n), title, None, "1", "1") for n, title in enumerate("ABCDEF")]
+    incomplete = [(n, str(n), title, None, "0", "1") for n, title in enumerate("ABCDEF")]
     return frame(spark, [*incomplete, (8, "8", "Complete", "2000-01-01", "1", "1"), (9, "9", "A", *"000")], RAW_MOVIES)
 
 
@@ -36,12 +42,13 @@ def service(requests: Path, failures: int = 0) -> title_search.TitleSearch:
     return search
 
 
-def test_incomplete_movies_are_answered_despite_a_few_errors(movies, tmp_path):
-    answers = look_up_titles(movies, service(tmp_path / "requests", failures=2), f"{tmp_path}/out", batch_size=2)
-    assert rows_of(answers) == [
-        (n, title, 1, *((None, None) if title == "B" else ("2001-02-03", 5.0)), None)
-        for n, title in enumerate("ABCDEF", start=1)
-    ]
+def many_movies(spark, count: int):
+    return frame(spark, [(n, str(n), f"Title {n}", None, "0", "0") for n in range(count)], RAW_MOVIES)
+
+
+def test_incomplete_movies_are_completed_despite_a_few_errors(movies, tmp_path):
+    completed = look_up_titles(movies, service(tmp_path / "requests", failures=2), f"{tmp_path}/out", batch_size=2)
+    assert rows_of(completed) == COMPLETED
 
 
 def test_the_job_gives_up_but_keeps_finished_batches_for_the_next_run(spark, movies, tmp_path):
@@ -50,9 +57,45 @@ def test_the_job_gives_up_but_keeps_finished_batches_for_the_next_run(spark, mov
     assert (tmp_path / "first").read_text().count("F") == MAX_CONNECTION_ERRORS
     assert TableStore(spark, f"{tmp_path}/out").read(ANSWERS).count() == 4
 
-    answers = look_up_titles(movies, service(tmp_path / "second"), f"{tmp_path}/out", batch_size=2)
-    assert (tmp_path / "second").read_text() == "EF"
-    assert rows_of(answers.select("log_no", "title")) == list(enumerate("ABCDEF", start=1))
+    assert rows_of(look_up_titles(movies, service(tmp_path / "second"), f"{tmp_path}/out", batch_size=2)) == COMPLETED
+    assert sorted((tmp_path / "second").read_text()) == ["E", "F"]
+    answers = TableStore(spark, f"{tmp_path}/out").read(ANSWERS).select("log_no", "batch_no", "title")
+    assert rows_of(answers) == list(zip(range(1, 7), [1, 1, 2, 2, 3, 3], "ABCDEF"))
+
+
+def test_a_total_outage_costs_exactly_five_requests(spark, tmp_path):
+    def search(title: str) -> None:
+        with (tmp_path / "requests").open("a") as file:
+            file.write(".")
+        raise ConnectionError("no route")
+
+    with pytest.raises(ServiceUnavailableError, match="after 5 connection errors"):
+        look_up_titles(many_movies(spark, 300), search, f"{tmp_path}/out", batch_size=20, wave_batches=3)
+    assert (tmp_path / "requests").read_text() == "....."
+    assert TableStore(spark, f"{tmp_path}/out").read(ANSWERS).isEmpty()
+
+
+def test_a_single_batch_keeps_ten_requests_going_and_never_more(spark, tmp_path):
+    in_flight = set()
+
+    def search(title: str) -> dict:
+        in_flight.add(title)
+        time.sleep(0.2)
+        others = len(in_flight)
+        in_flight.remove(title)
+        return {"budget": others}
+
+    completed = look_up_titles(many_movies(spark, 60), search, f"{tmp_path}/out")
+    assert max(movie.budget for movie in completed.collect()) == 10
+
+
+def test_a_bad_answer_is_logged_and_counts_as_no_hit(movies, tmp_path, caplog):
+    def search(title: str) -> dict:
+        return json.loads("<html>") if title == "A" else {"budget": "lots" if title == "B" else 5}
+
+    completed = look_up_titles(movies, search, f"{tmp_path}/out")
+    assert rows_of(completed.select("title", "found")) == [(title, title not in "AB") for title in "ABCDEF"]
+    assert "'A' failed" in caplog.text and "'B' failed" in caplog.text
 
 
 def test_http_search_takes_the_first_hit_and_its_details(monkeypatch):
@@ -73,8 +116,10 @@ def test_http_search_takes_the_first_hit_and_its_details(monkeypatch):
     assert search("none") is None
 
 
-@pytest.mark.parametrize("status, raised", [(None, ConnectionError), (429, ConnectionError), (401, HTTPError)])
-def test_only_passing_failures_count_as_connection_errors(monkeypatch, status, raised):
+@pytest.mark.parametrize(
+    "status, raised", [(None, ConnectionError), (429, ConnectionError), (401, ConnectionError), (400, HTTPError)]
+)
+def test_only_failures_of_the_whole_service_count_as_connection_errors(monkeypatch, status, raised):
     def urlopen(request, timeout):
         raise HTTPError(request.full_url, status, "", None, None) if status else URLError("no route")
 
