@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.dedup import last_per_key
 from reelmart.operators.frames import union_all, without_nan
+from reelmart.operators.sizes import fits_broadcast
+from reelmart.operators.skew import hot_keys, salted_join
 from reelmart.schemas import Table
 
+MISSING_PARENT = "missing_parent"
+
 _VIOLATIONS_SHOWN = 10
 
 
@@ -85,5 +89,17 @@ def require_foreign_keys(tables: Mapping[Table, DataFrame]) -> None:
         raise ConstraintError(f"No parent row for {'; '.join(examples)}")
 
 
+def with_missing_parent(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """Add MISSING_PARENT: the first foreign key column that finds no row among ``parents``, or null if all do."""
+    missing = [F.lit(None).cast("string")]
+    checked = rows
+    for column, parent in table.parents.items():
+        found = f"_found_{column}"
+        keys = parents[parent].selectExpr(f"{parent.key[0]} AS {column}", f"true AS {found}")
+        checked = salted_join(checked, keys, column, "left", [] if fits_broadcast(keys) else hot_keys(rows, column))
+        missing.append(F.when(F.isnotnull(column) & F.isnull(found), column))
+    return checked.select(*rows.columns, F.coalesce(*missing).alias(MISSING_PARENT))
+
+
 def _key_value(*columns: str) -> str:
     return " || '/' || ".join(f"string({column})" for column in columns) + " AS key_value"

@@ -1,18 +1,21 @@
 """CSV and JDBC output. The database is the Derby that ships with Spark, inside the test's own JVM."""
 
 from decimal import Decimal
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from reelmart.jobs.publish import publish_star
 from reelmart.operators.constraints import ready_to_merge
-from reelmart.plans.star import delivered_star
-from reelmart.schemas import DIM_GENRE, DIM_RATINGS, FACT_MOVIES, GENRES
+from reelmart.plans.star import calendar, delivered_star
+from reelmart.schemas import DIM_DATE, DIM_GENRE, DIM_RATINGS, FACT_MOVIES, GENRES
 from reelmart.sinks.csv import read_written_csv, write_csv
 from reelmart.sinks.dialects import dialect_for
 from reelmart.sinks.jdbc import Database
 from reelmart.sources.delivery import Delivery
+from reelmart.sources.warehouse import Warehouse
 from tests.catalogue import AWKWARD_TITLE, frame
 from tests.comparison import in_order, rows_of
 
@@ -67,6 +70,21 @@ def test_a_whole_star_loads_and_its_foreign_keys_are_enforced(spark, database, o
         assert rows_of(database.read(table)) == rows_of(ready_to_merge(rows, table))
 
 
+def test_orphans_and_their_children_are_quarantined_before_anything_is_loaded(spark, odd_dir, tmp_path):
+    stored, loaded = Warehouse.from_extract(spark, odd_dir), {}
+    recorder = SimpleNamespace(spark=spark, load=lambda star: loaded.update(links=rows_of(star[GENRES.bridge])))
+    refused = publish_star({**stored, DIM_DATE: calendar(stored[FACT_MOVIES])}, recorder, str(tmp_path))
+    assert loaded["links"] == [(1, 4), (1, 6), (1, 9), (20, 3), (20, 9), (21, 3), (22, 5)]
+    assert rows_of(refused.groupBy("table_name", "missing_parent").count()) == [
+        ("br_movie_companies", "company_id", 1),
+        ("br_movie_companies", "movie_id", 2),
+        ("br_movie_genres", "genre_id", 1),
+        ("br_movie_genres", "movie_id", 2),
+        ("dim_ratings", "id", 1),
+        ("fact_movies", "date_id", 1),
+    ]
+
+
 def test_mysql_gets_its_own_merge_statement():
     mysql = dialect_for("jdbc:mysql://db.invalid/films")
     assert mysql.merge(DIM_GENRE, "staged") == (
