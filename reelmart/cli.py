@@ -7,10 +7,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.jobs import clean, daily, enrich, export, load, lookup, model, report
+from reelmart.jobs import backfill, clean, daily, enrich, export, load, lookup, model, publish, repair, report
+from reelmart.plans import audits
 from reelmart.plans.cleaning import STANDARD_RULES, CleaningRules
+from reelmart.schemas import RATING_EXPORTS
 from reelmart.session import build_session
 from reelmart.sinks.jdbc import Database
+from reelmart.sources.batches import read_batch_lines
 from reelmart.sources.delivery import Delivery, FileDelivery
 from reelmart.sources.languages import iso_register
 from reelmart.sources.title_search import http_search
@@ -29,8 +32,11 @@ _LOCATIONS = {
     "extract": "folder of wh_*.parquet tables",
     "work": "folder for the cleaned layer and the star",
     "arrivals": "folder in which files arrive",
+    "exports": "Parquet table of rating documents, each with the day it was exported_on",
+    "batches": "folder of CSV batches with money figures",
+    "quarantine": "folder for the rows that are refused",
     "output": "folder to write to",
-    "store": "folder of Parquet tables that any of the jobs wrote",
+    "store": "folder that any of the jobs wrote",
 }
 
 
@@ -76,6 +82,22 @@ def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
     return daily.daily_refresh(_delivery(spark, args), args.work, warehouse, args.run_id, _rules(args))
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the daily ratings exports that the warehouse has missed."""
+    exports = spark.read.schema(RATING_EXPORTS).parquet(args.exports)
+    return backfill.backfill_ratings(exports, TableStore(spark, args.warehouse)).orderBy("exported_on", ascending=False)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a copy of the warehouse without orphans, placeholders and names that are stored twice."""
+    return repair.repair_warehouse(spark, Warehouse.at(spark, args.warehouse), args.output)
+
+
+def _audit_batches(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Account for every file and line of a folder of CSV batches, unreadable files first."""
+    return audits.batch_files(read_batch_lines(spark, args.batches)).orderBy("status", "skipped_lines", ascending=False)
+
+
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a new warehouse from existing Parquet tables."""
     adopt_extract(TableStore(spark, args.warehouse), args.extract)
@@ -97,12 +119,13 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return export.export_summary(spark, export.export_star(spark, Warehouse.at(spark, args.star), args.output))
 
 
-def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the warehouse's tables into a database. The password is taken from REELMART_DB_PASSWORD."""
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Upsert the warehouse into a database, except for orphans. The password is taken from REELMART_DB_PASSWORD."""
     properties = dict(setting.split("=", 1) for setting in args.set)
     if password := os.environ.get("REELMART_DB_PASSWORD"):
         properties["password"] = password
-    Database(spark, args.url, properties).load(Warehouse.at(spark, args.warehouse))
+    database = Database(spark, args.url, properties)
+    return publish.publish_star(Warehouse.at(spark, args.warehouse), database, args.quarantine)
 
 
 def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -139,7 +162,7 @@ def _stream_activity(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the data folders that no current table uses, for a retention policy to clear."""
-    for folder in TableStore(spark, args.store).unused_folders():
+    for folder in TableStore(spark, args.store).unused_folders() + export.unused_exports(spark, args.store):
         print(folder)
 
 
@@ -186,11 +209,14 @@ def _parser() -> ArgumentParser:
     command("daily", _daily, "delivery work warehouse", reading, rules).add_argument(
         "--run-id", required=True, help="name of this delivery, such as its date"
     )
+    command("backfill", _backfill, "exports warehouse")
+    command("repair", _repair, "warehouse output")
+    command("audit-batches", _audit_batches, "batches")
     command("adopt", _adopt, "extract warehouse")
     command("report", _report, "warehouse output")
     command("sql", _sql, "warehouse").add_argument("statement")
     command("export", _export, "star output")
-    publishing = command("publish", _publish, "warehouse")
+    publishing = command("publish", _publish, "warehouse quarantine")
     publishing.add_argument("url", help="JDBC URL")
     publishing.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="connection property")
     asking = command("lookup", _lookup, "delivery output", reading)

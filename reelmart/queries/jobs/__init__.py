@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.jobs import clean, daily, enrich, export, load, model, report
+from reelmart.jobs import backfill, clean, daily, enrich, export, load, model, repair, report
 from reelmart.operators.frames import decimals_as_doubles
 from reelmart.plans.star import delivered_star
 from reelmart.queries.merges import trial_warehouse
@@ -42,6 +42,16 @@ def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(daily.daily_refresh(delivery, scratch_folder(spark), warehouse, run_id="trial"))
 
 
+def ratings_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all daily ratings exports in date order. Returns what each changed."""
+    return backfill.backfill_ratings(Delivery(spark, data_dir).ratings, trial_warehouse(spark, data_dir))
+
+
+def warehouse_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a repaired copy of the warehouse. Returns the rows set aside, merged and repointed per table."""
+    return repair.repair_warehouse(spark, Warehouse.from_extract(spark, data_dir), scratch_folder(spark))
+
+
 def money_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the money that the title searches supply as CSV batches. Returns their records."""
     return enrich.enrich_money(Delivery(spark, data_dir), f"{scratch_folder(spark)}/batches")

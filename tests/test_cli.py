@@ -21,6 +21,9 @@ def test_from_files_to_an_answer_in_sql(spark, tmp_path, capsys):
     "command, printed",
     [
         ("export {warehouse} {output}", "br_movie_genres"),
+        ("backfill {data}/ratings.parquet {warehouse}", "2024-01-11"),
+        ("repair {warehouse} {output}", "wh_movie_companies"),
+        ("publish {warehouse} {output} jdbc:derby:memory:commands;create=true", "No Such Day"),
         ("enrich {data} {output} --layout parquet", "650000.5"),
         ("stream-movies {data}/movies_main.parquet {output}", "Epsilon"),
         ("stream-revenue {data}/wh_movies.parquet {output}", "100.02"),
