@@ -41,6 +41,13 @@ def describe(rows: DataFrame, measures: Sequence[str], quartiles: bool = False)
     return rows.agg(F.array(*map(figures, measures)).alias("figures")).select(F.inline("figures"))
 
 
+def summarize(rows: DataFrame) -> DataFrame:
+    """``describe`` of every column, with its sketched quartiles as ``p25``, ``p50`` and ``p75``."""
+    quartiles = (f"quartiles[{position}] AS p{round(100 * share)}" for position, share in enumerate(QUARTILES.values()))
+    described = describe(rows, rows.columns, quartiles=True)
+    return described.selectExpr("* EXCEPT (max_value, quartiles)", *quartiles, "max_value")
+
+
 def box_plots(label: str, frames: Mapping[str, DataFrame], measures: Sequence[str]) -> DataFrame:
     """Exact quartiles, whiskers and outliers of each measure in each frame, with fences at 1.5 quartile ranges.
 

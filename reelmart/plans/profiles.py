@@ -42,6 +42,25 @@ def duplicate_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def repeat_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The repeated rows and repeated ids of each table, which a load that expects one row per id has to resolve."""
+    counts = {
+        name: rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("id")
+        .agg(F.sum("copies").alias("id_rows"), F.count("*").alias("variants"))
+        .selectExpr(
+            "nvl(sum(id_rows), 0) AS total_rows",
+            "nvl(sum(id_rows - variants), 0) AS duplicate_rows",
+            "count(id) AS distinct_ids",
+            "count_if(id_rows > 1) AS repeated_ids",
+            "nvl(max(id_rows), 0) AS max_rows_per_id",
+        )
+        for name, rows in tables.items()
+    }
+    return union_labelled("table_name", counts)
+
+
 def raw_null_counts(delivery: Delivery) -> DataFrame:
     """``null_counts`` of the three raw inputs. Empty text and NaN are missing."""
     return null_counts(

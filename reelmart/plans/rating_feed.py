@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.dedup import last_per_key
 from reelmart.operators.ordering import SLICE, with_previous
 from reelmart.operators.skew import hot_keys, is_hot, with_hot_reduced
-from reelmart.operators.statistics import describe
+from reelmart.operators.statistics import summarize
 from reelmart.plans.cleaning import flat_ratings
 from reelmart.schemas import DIM_RATINGS
 
@@ -69,11 +69,4 @@ def changes(documents: DataFrame) -> DataFrame:
 
 def summary_statistics(documents: DataFrame) -> DataFrame:
     """Count, mean, spread, range and sketched quartiles of each field, over the distinct documents."""
-    distinct = flat_ratings(documents).withColumnRenamed("id", "movie_id").distinct()
-    return describe(distinct, distinct.columns, quartiles=True).selectExpr(
-        "* EXCEPT (max_value, quartiles)",
-        "quartiles[0] AS p25",
-        "quartiles[1] AS p50",
-        "quartiles[2] AS p75",
-        "max_value",
-    )
+    return summarize(flat_ratings(documents).withColumnRenamed("id", "movie_id").distinct())

@@ -42,6 +42,12 @@ def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(cleaning.clean_movies(Delivery(spark, data_dir)))
 
 
+def clean_movies_keep_remakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``clean_movies``, but different movies may share a title."""
+    rules = cleaning.CleaningRules(unique_titles=False)
+    return decimals_as_doubles(cleaning.clean_movies(Delivery(spark, data_dir), rules))
+
+
 def clean_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct, informative detail rows of the cleaned movies."""
     delivery = Delivery(spark, data_dir)

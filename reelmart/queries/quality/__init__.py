@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.jobs.clean import clean_delivery
 from reelmart.operators.frames import decimals_as_doubles
-from reelmart.plans import audits, duplicates, profiles, rating_feed, rejects, scorecard
+from reelmart.operators.statistics import summarize
+from reelmart.plans import audits, cleaning, duplicates, profiles, rating_feed, rejects, scorecard
 from reelmart.sources.delivery import Delivery
 from reelmart.sources.warehouse import Warehouse
 from reelmart.storage.scratch import scratch_folder
@@ -35,6 +36,11 @@ def audit_implausible_money(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(rejects.implausible_amounts(Delivery(spark, data_dir)))
 
 
+def audit_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the lines of each batch file, so that nothing is skipped silently."""
+    return audits.batch_files(Delivery(spark, data_dir).batch_lines)
+
+
 def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unreadable values per raw column."""
     return profiles.raw_null_counts(Delivery(spark, data_dir))
@@ -45,6 +51,11 @@ def profile_cleaned_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.null_counts(clean_delivery(Delivery(spark, data_dir), scratch_folder(spark))._asdict())
 
 
+def profile_cleaned_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated rows and repeated ids that are left in each dataset after cleaning."""
+    return profiles.repeat_counts(clean_delivery(Delivery(spark, data_dir), scratch_folder(spark))._asdict())
+
+
 def profile_zero_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies without a budget or revenue, before and after the batch fill."""
     return profiles.zero_money(Delivery(spark, data_dir))
@@ -85,6 +96,12 @@ def ratings_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_feed.summary_statistics(Delivery(spark, data_dir).ratings)
 
 
+def cleaned_ratings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of each column of the cleaned ratings."""
+    delivery = Delivery(spark, data_dir)
+    return summarize(cleaning.clean_ratings(delivery.ratings, cleaning.clean_movies(delivery)))
+
+
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and range of the warehouse's measures."""
     return scorecard.measures(Warehouse.from_extract(spark, data_dir))
