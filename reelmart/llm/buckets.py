@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmart.llm.runtime import bounded_slices, ship_package
+from reelmart.llm.runtime import bounded_slices
+from reelmart.operators.sizes import shuffle_partitions
+from reelmart.storage.shipping import ship_package
 
 BUCKET_RECORDS = 2_000_000
 
@@ -34,7 +36,7 @@ def match_in_buckets(
     """
     spark = rows.sparkSession
     ship_package(spark)
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), expected_records // BUCKET_RECORDS + 1)
+    buckets = max(shuffle_partitions(spark), expected_records // BUCKET_RECORDS + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

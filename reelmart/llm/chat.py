@@ -65,9 +65,8 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     without ``conv_id`` form one conversation. The whole text is parsed once more and must give back its turns.
     """
     rendered = format_turns(turns.select("conv_id", "turn", "role", "text"))
-    entry = F.struct(
-        F.isnull("turn"), "turn", *(or_empty(name).alias(name) for name in ("role", "text")), "formatted", "escape_level"
-    )
+    source = (or_empty(name).alias(name) for name in ("role", "text"))
+    entry = F.struct(F.isnull("turn"), "turn", *source, "formatted", "escape_level")
     conversations = rendered.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
 
     def text_span(turn: Column, end: Column) -> Column:

@@ -47,7 +47,7 @@ DETECTORS = (
     Detector("jwt", (".eyJ",), r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Detector("bearer", ("Bearer ",), f"{_VALUE}{{20,}}", lead="Bearer ++"),
     Detector("url_password", ("://",), r"[^\s:/@]++(?=@)", lead=r"://[^\s:/@]++:", min_length=6),
-    Detector("private_key", ("PRIVATE KEY",), r"[A-Za-z0-9+/=\s]{64,}", lead=r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Detector("private_key", ("PRIVATE KEY",), r"[A-Za-z0-9+/=\s]{64,}", lead="-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
 )
 
 

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.multi_index import Quantiser
 from reelmart.llm.ragged import offsets_of, ranges
-from reelmart.llm.runtime import ship_package
 from reelmart.operators.ordering import top_per_group
 from reelmart.storage.scratch import materialize
+from reelmart.storage.shipping import ship_package
 
 log = logging.getLogger(__name__)
 
@@ -197,8 +197,9 @@ def _route(batches: Iterator[pa.RecordBatch], layout: Broadcast, budget: int) ->
 def _rerank(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
-            lists = (batch[name][row].values.to_numpy() for name in ("query_ids", "askers", "asked", "vec_ids", "cells"))
-            query_ids, askers, asked, vec_ids, cells = lists
+            query_ids, askers, asked, vec_ids, cells = (
+                batch[name][row].values.to_numpy() for name in ("query_ids", "askers", "asked", "vec_ids", "cells")
+            )
             queries = np.frombuffer(batch["queries"][row].as_py()).reshape(len(query_ids), -1)
             vectors = np.frombuffer(batch["vectors"][row].as_py()).reshape(len(vec_ids), -1)
             scores = np.full((len(queries), len(vectors)), -np.inf)

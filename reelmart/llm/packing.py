@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.chunks import ID
-from reelmart.llm.runtime import ship_package, text_bytes
+from reelmart.llm.runtime import text_bytes
 from reelmart.llm.tokenizing import tokenize
+from reelmart.storage.shipping import ship_package
 
 GROUP_SEQUENCES = 256
 

@@ -87,7 +87,7 @@ def redact(documents: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def _place(span: Column) -> Column:
-    return F.struct(*(span[field].cast("bigint").alias(field) for field in ("start", "end")), span["kind"].alias("kind"))
+    return F.concat_ws(":", span["kind"], span["start"], span["end"])
 
 
 def _calibrated(held_out: DataFrame, miss_cost: float) -> dict[str, float]:

@@ -39,7 +39,8 @@ def _is_card(value: Column) -> Column:
         weighted = digit.cast("int") * (1 + index % 2)
         return F.when(weighted > 9, weighted - 9).otherwise(weighted)
 
-    return _digits(value).between(13, 19) & (total(F.transform(F.reverse(find_all(value, "[0-9]")), luhn_term)) % 10 == 0)
+    checksum = total(F.transform(F.reverse(find_all(value, "[0-9]")), luhn_term))
+    return _digits(value).between(13, 19) & (checksum % 10 == 0)
 
 
 def _is_ip(value: Column) -> Column:
@@ -79,7 +80,9 @@ GENERATORS = (
     Generator("ip", "colon", r"(?i)(?<![\w:])[0-9a-f]{1,4}+(?:::?[0-9a-f]{1,4}+){2,7}+"),
     # These find a card or phone number also where the patterns above run on into a neighbouring number.
     Generator("card", "digit", r"[0-9](?<![0-9.+-][0-9])[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"),
-    Generator("phone", "digit", r"(?:\+[0-9]{1,3}[ .-]?|(?<![0-9]))\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"),
+    Generator(
+        "phone", "digit", r"(?:\+[0-9]{1,3}[ .-]?|(?<![0-9]))\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+    ),
     Generator("phone", "digit", r"0(?<![0-9]0)[0-9]{1,4}+(?:[ /.-][0-9]{2,8}+){1,4}+"),
     Generator("ssn", "digit", r"[0-9](?<![0-9]{2})[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
     Generator("iban", "digit", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}+(?: ?[0-9]{1,3}+)?"),
