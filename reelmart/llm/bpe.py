@@ -9,6 +9,7 @@ import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmart.llm.chunks import ID, ChunkEncoder
 from reelmart.llm.runtime import on_texts
@@ -33,13 +34,21 @@ def decode(documents: DataFrame, rank_file: str) -> DataFrame:
     An id that the file lacks is an error.
     """
     ranks = _shared(documents, rank_file)
+    decoded = on_texts(documents.sparkSession, lambda ids: _decode_all(ids, ranks.value), "string", takes=pa.binary())
+    return documents.withColumn("text", decoded("token_ids"))
 
-    def decode_batch(batch: pa.Array) -> pa.Array:
-        decoder = StreamingDecoder(_tokens(ranks.value))
-        return pa.array([_decoded(decoder, np.frombuffer(ids.as_buffer(), ID)) for ids in batch], pa.string())
 
-    decoded = on_texts(documents.sparkSession, decode_batch, "string", takes=pa.binary())
-    return documents.withColumn("text", decoded("token_ids"))
+def round_trip(documents: DataFrame, rank_file: str) -> DataFrame:
+    """Add ``token_ids`` and the text ``decoded`` from them. A task needs one Python worker for this, not two."""
+    ranks = _shared(documents, rank_file)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoder(ranks.value)(texts)
+        return pa.StructArray.from_arrays([ids, _decode_all(ids, ranks.value)], ["ids", "text"])
+
+    both = on_texts(documents.sparkSession, there_and_back, "struct<ids: binary, text: string>")
+    parts = {"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.text")}
+    return documents.withColumn("decoded", both("text")).withColumns(parts)
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -66,6 +75,9 @@ def _tokens(content: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in parse_ranks(content).items()}
 
 
-def _decoded(decoder: StreamingDecoder, ids: np.ndarray) -> str:
-    parts = [decoder.feed(ids[start : start + _IDS_PER_FEED].tolist()) for start in range(0, len(ids), _IDS_PER_FEED)]
-    return "".join(parts) + decoder.finish()
+def _decode_all(batch: pa.Array, content: bytes) -> pa.Array:
+    decoder, texts = StreamingDecoder(_tokens(content)), []
+    for ids in (np.frombuffer(packed.as_buffer(), ID) for packed in batch):
+        parts = [decoder.feed(ids[at : at + _IDS_PER_FEED].tolist()) for at in range(0, len(ids), _IDS_PER_FEED)]
+        texts.append("".join(parts) + decoder.finish())
+    return pa.array(texts, pa.string())

@@ -9,14 +9,14 @@ from string import ascii_letters, digits, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelmart.llm.ragged import binary_array, bytes_of
 
 ID = np.dtype("<u4")
 
-# A remembered chunk takes about 200 bytes. Chunks beyond these bounds are tokenised again when they recur.
-MEMO_CHUNKS = 690_000
-MEMO_CHUNK_BYTES = 48
+# Chunks that are first met after the memo has reached this size are tokenised again in every batch.
+MEMO_BYTES = 24 << 20
 
 
 def _cut_table() -> np.ndarray:
@@ -51,18 +51,23 @@ class ChunkEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]]):
         self._encode_chunks = encode_chunks
-        self._memo: dict[bytes, bytes] = {}
+        # Two parallel arrays take a sixth of the memory of a dict.
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         chunks, first_chunks = chunks_of(texts)
         encoded = chunks.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._memo.get, distinct))
-        unknown = [index for index, known in enumerate(ids) if known is None]
-        fresh = self._encode_chunks([distinct[index].decode(errors="replace") for index in unknown])
-        for index, packed in zip(unknown, fresh, strict=True):
-            ids[index] = packed
-            if len(self._memo) < MEMO_CHUNKS and len(distinct[index]) <= MEMO_CHUNK_BYTES:
-                self._memo[distinct[index]] = packed
-        data, offsets = bytes_of(pa.array(ids, pa.binary()).take(encoded.indices))
+        data, offsets = bytes_of(self._ids_of(encoded.dictionary).take(encoded.indices))
         return binary_array(data, offsets[first_chunks])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        recurring = pc.index_in(self._known, distinct)
+        entry = np.full(len(distinct), -1)
+        entry[recurring.drop_null().to_numpy()] = np.flatnonzero(recurring.is_valid())
+        unknown = distinct.filter(entry < 0)
+        entry[entry < 0] = len(self._known) + np.arange(len(unknown))
+        texts = [chunk.decode(errors="replace") for chunk in unknown.to_numpy(zero_copy_only=False)]
+        ids = pa.concat_arrays([self._known_ids, pa.array(self._encode_chunks(texts), pa.binary())])
+        if self._known.nbytes + self._known_ids.nbytes < MEMO_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, unknown]), ids
+        return ids.take(entry)

@@ -129,13 +129,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    rank_file = _tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    encoded = bpe.encode(read_documents(spark, data_dir), rank_file).select("doc_id", "token_ids")
-    return bpe.decode(encoded, rank_file).selectExpr(
+    return bpe.round_trip(read_documents(spark, data_dir), _tokenizer_file(BYTE_RANKS, tokenizer_dir)).selectExpr(
         "doc_id",
         f"length(token_ids) div {ID.itemsize} AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
-        "sha2(text, 256) AS decoded_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
