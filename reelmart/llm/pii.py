@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.boosting import fit_margin
-from reelmart.llm.expressions import masked, or_empty
+from reelmart.llm.expressions import let, masked, or_empty, running
 from reelmart.llm.pii_candidates import FEATURES, KINDS, candidates
 from reelmart.llm.pii_examples import made_up_examples
 from reelmart.storage.scratch import materialize
@@ -66,16 +66,8 @@ def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
     score = f"transform(array(found.features), x -> {model.margin})[0]"
     scored = f"transform(pii, found -> struct(found.start, found.end, found.kind, found.is_certain, {score} AS score))"
     thresholds = F.map_from_arrays(F.lit(KINDS), F.lit([model.thresholds.get(kind, 0.0) for kind in KINDS]))
-    selected = F.filter(F.expr(scored), lambda span: span["is_certain"] | (span["score"] >= thresholds[span["kind"]]))
-
-    def is_last_of_its_place(span: Column, index: Column) -> Column:
-        return ~_place(span).eqNullSafe(_place(F.get("pii", index + 1)))
-
-    return (
-        documents.withColumn("pii", candidates(or_empty("text")))
-        .withColumn("pii", F.sort_array(selected))
-        .withColumn("pii", F.filter("pii", is_last_of_its_place))
-    )
+    proposed = documents.withColumn("pii", candidates(or_empty("text")))
+    return proposed.withColumn("pii", _selected(F.expr(scored), thresholds))
 
 
 def redact(documents: DataFrame, model: PiiModel) -> DataFrame:
@@ -86,6 +78,30 @@ def redact(documents: DataFrame, model: PiiModel) -> DataFrame:
     return find_personal_data(documents, model).withColumn("text", masked(F.col("text"), F.col("pii")))
 
 
+def _selected(scored: Column, thresholds: Column) -> Column:
+    """The certain spans, and those that the trees accept and that lie in no other accepted one."""
+
+    def is_accepted(span: Column) -> Column:
+        return span["score"] >= thresholds[span["kind"]]
+
+    def outermost_first(span: Column) -> Column:
+        return F.struct(span["start"], -span["end"], span["kind"], ~span["is_certain"], span.alias("span"))
+
+    def sweep(spans: Column, reached: Column) -> Column:
+        def stays(span: Column, index: Column) -> Column:
+            is_repeat = _place(span).eqNullSafe(_place(F.get(spans, index - 1)))
+            return span["is_certain"] | ~is_repeat & (span["end"] > F.coalesce(F.get(reached, index - 1), F.lit(0)))
+
+        return F.filter(spans, stays)
+
+    def resolve(spans: Column) -> Column:
+        ends = F.transform(spans, lambda span: F.when(is_accepted(span), span["end"]))
+        return let(running(ends, F.greatest), lambda reached: sweep(spans, reached))
+
+    wanted = F.filter(scored, lambda span: span["is_certain"] | is_accepted(span))
+    return let(F.sort_array(F.transform(wanted, outermost_first))["span"], resolve)
+
+
 def _place(span: Column) -> Column:
     return F.concat_ws(":", span["kind"], span["start"], span["end"])
 

@@ -15,6 +15,7 @@ from reelmart.llm.expressions import count_characters, find_all, let, matches, t
 CONTEXT = 32
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_FOUR_GROUPS = r"[0-9](?<![0-9.+-][0-9])[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"
 
 # Words that announce each kind of value, and words that announce a harmless look-alike.
 CUES = {
@@ -79,7 +80,8 @@ GENERATORS = (
     ),
     Generator("ip", "colon", r"(?i)(?<![\w:])[0-9a-f]{1,4}+(?:::?[0-9a-f]{1,4}+){2,7}+"),
     # These find a card or phone number also where the patterns above run on into a neighbouring number.
-    Generator("card", "digit", r"[0-9](?<![0-9.+-][0-9])[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"),
+    Generator("card", "digit", _FOUR_GROUPS),
+    Generator("card", "digit", rf"{_FOUR_GROUPS}(?! [0-9]{{4}}\b)"),
     Generator(
         "phone", "digit", r"(?:\+[0-9]{1,3}[ .-]?|(?<![0-9]))\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
     ),

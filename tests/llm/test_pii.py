@@ -17,6 +17,7 @@ MASKED = {
     "Our office has (212) 555-0187 as its line": "Our office has [PHONE] as its line",
     "mobile 2125550187": "mobile [PHONE]",
     "seen 97.51.17.173 4111111111111111 there": "seen [IP] [CARD] there",
+    "since 2019 5123 4567 8901 2340.": "since [CARD].",
     "The applicant's SSN is 123-45-6789.": "The applicant's SSN is [SSN].",
     "They were born 1984-03-12 in Lyon": "They were born [BIRTH_DATE] in Lyon",
     "Konto DE89 3704 0044 0532 0130 00 bitte": "Konto [IBAN] bitte",
