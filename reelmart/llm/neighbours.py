@@ -31,7 +31,8 @@ from reelmart.storage.shipping import ship_package
 log = logging.getLogger(__name__)
 
 SHARD_COMPONENTS = 1 << 20
-BLOCK_QUERIES = 256
+# A block holds this many queries, or fewer if together they would visit more cells than this.
+BLOCK_QUERIES, BLOCK_VISITS = 256, 1 << 21
 # The sizes of all cells are kept in one array, so this bounds it to 8 MB.
 MAX_CENTROIDS = 1024
 
@@ -113,7 +114,7 @@ class MultiIndex:
         spread = usable(queries).repartition(queries.count() // BLOCK_QUERIES + 1, "vec_id")
         schema = "shard bigint, query_ids array<bigint>, queries binary, askers array<bigint>, asked array<bigint>"
         blocks = spread.mapInArrow(partial(_route, layout=self.layout, budget=budget), schema)
-        # Shards compress too little to tell from their file size whether they would fit a broadcast.
+        # Shards of equal vectors compress so well that their file size says nothing about a broadcast.
         found = blocks.join(self.shards.hint("merge"), "shard").mapInArrow(
             partial(_rerank, count=count), "query_id bigint, vec_id bigint, score double, cell bigint"
         )
@@ -183,7 +184,9 @@ def _route(batches: Iterator[pa.RecordBatch], layout: Broadcast, budget: int) ->
     places: Layout = layout.value
     bounds = offsets_of(places.sizes)
     first_shard, last_shard = bounds[:-1] // places.shard_entries, (bounds[1:] - 1) // places.shard_entries
-    for block in (batch.slice(at, BLOCK_QUERIES) for batch in batches for at in range(0, len(batch), BLOCK_QUERIES)):
+    visits_per_query = len(places.sizes) * budget // max(bounds[-1], budget, 1) + 1
+    size = min(BLOCK_QUERIES, BLOCK_VISITS // visits_per_query)
+    for block in (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size)):
         ids, queries = block["vec_id"].to_numpy(), _matrix(block["embedding"], places.dimensions)
         visits = [np.array(places.visit(query, budget), np.int64) for query in queries]
         cell, visitor = np.concatenate(visits), np.repeat(np.arange(len(visits)), list(map(len, visits)))

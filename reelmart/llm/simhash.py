@@ -88,11 +88,6 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
     ship_package(fingerprints.sparkSession)
     forest = "shard bigint, part int, parts int, keys array<bigint>, fingerprints array<bigint>, edges array<bigint>"
     shards = materialize(_sharded(fingerprints, radius).groupBy("shard", "part").applyInArrow(_grow, forest))
-    trees = shards.selectExpr("shard", "part", "explode(sequence(part, parts - 1)) AS probe_part", *Forest._fields)
-    probes = shards.selectExpr("shard", "part AS probe_part", "keys AS probe_keys", "fingerprints AS probes")
-    probes = probes.withColumn("part", F.expr("explode(sequence(0, probe_part))"))
-    meeting = ["shard", "part", "probe_part"]
-    paired = probes.repartition(*meeting).join(F.broadcast(trees) if fits_broadcast(trees) else trees, meeting)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +95,7 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
                 *nodes, keys, probing = (values.values.to_numpy() for values in row)
                 yield _spanning_links(Forest(*nodes), keys, probing, radius)
 
-    return paired.mapInArrow(search, "a bigint, b bigint")
+    return _with_probes(shards).mapInArrow(search, "a bigint, b bigint")
 
 
 def block_masks(radius: int, fingerprints: int) -> list[int]:
@@ -142,6 +137,16 @@ def _grow(nodes: pa.Table) -> pa.Table:
     return pa.table(place | {name: [values] for name, values in forest._asdict().items()})
 
 
+def _with_probes(shards: DataFrame) -> DataFrame:
+    """Each part's trees beside the nodes of that part and of every later one of its shard, as probes."""
+    meeting = ["shard", "part", "probe_part"]
+    probes = shards.selectExpr("shard", "part AS probe_part", "keys AS probe_keys", "fingerprints AS probes")
+    probes = probes.withColumn("part", F.expr("explode(sequence(0, probe_part))")).repartition(*meeting)
+    if fits_broadcast(shards):
+        return probes.join(F.broadcast(shards), ["shard", "part"])
+    return probes.join(shards.withColumn("probe_part", F.expr("explode(sequence(part, parts - 1))")), meeting)
+
+
 def _spanning_links(forest: Forest, keys: np.ndarray, probes: np.ndarray, radius: int) -> pa.RecordBatch:
     """Each fingerprint that the search connects to a lower one, with the lowest of those."""
     members, member = np.unique(np.concatenate([probes, forest.fingerprints]), return_inverse=True)

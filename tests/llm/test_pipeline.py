@@ -2,9 +2,10 @@ import random
 import re
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
-from reelmart.llm import pii, queries
+from reelmart.llm import pii, queries, simhash, substrings
 from reelmart.storage.scratch import materialize
 from tests.catalogue import frame
 from tests.comparison import rows_of
@@ -61,3 +62,14 @@ def test_filtering_and_masking_neither_shuffle_nor_run_python(
 ):
     query(spark, small_dir).explain()
     assert not re.search("Exchange|Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("operator", [simhash.near_duplicate_groups, substrings.remove_repeats, queries.packed_pieces])
+def test_results_are_the_same_when_every_task_is_lost_once(spark, operator):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost executor")
+
+    docs = frame(spark, [(n, f"{prose(n % 7, 40)} {prose(n % 3, 20)}") for n in range(30)], "doc_id long, text string")
+    assert rows_of(operator(docs.mapInArrow(fail_once, docs.schema))) == rows_of(operator(docs))
