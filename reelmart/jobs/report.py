@@ -66,8 +66,7 @@ def _genre_rankings(star: Star) -> Reports:
 
 
 def _year_rankings(star: Star) -> Reports:
-    ranked = rankings.rank_by_year(star)
-    return {"rank_by_year": ranked, "top_five_by_year": rankings.leaders(ranked, "year", "year_rank")}
+    return {"rank_by_year": rankings.rank_by_year(star), "top_five_by_year": rankings.top_by_year(star)}
 
 
 def _sequence(star: Star) -> Reports:

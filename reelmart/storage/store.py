@@ -86,10 +86,10 @@ class TableStore:
             name in self.snapshots and self.snapshots[name].run_id == run_id for name in names
         )
 
-    def write(self, name: str, rows: DataFrame, append: bool = False, max_file_rows: int = 0) -> Snapshot:
+    def write(self, name: str, rows: DataFrame, append: bool = False) -> Snapshot:
         """Write the next state of a table without publishing it. With ``append``, its present rows stay."""
         path = f"{name}/{uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", max_file_rows).parquet(f"{self.root}/{path}")
+        rows.write.parquet(f"{self.root}/{path}")
         written = Snapshot([path], ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes))
         return self._appended(name, written) if append else written
 
@@ -128,11 +128,15 @@ class TableStore:
         self.publish(self.write_all(tables), run_id)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that no current table uses: superseded states, and leftovers of stopped runs."""
-        used = {folder for snapshot in self.snapshots.values() for folder in self.folders(snapshot)}
-        used |= {file.rpartition("/")[0] for file in used}
-        tables = [Location(self.spark, f"{self.root}/{name}") for name in self.snapshots]
-        return sorted({f"{table.uri}/{folder}" for table in tables for folder in table.names()} - used)
+        """Data folders that no current table uses: superseded states, and leftovers of stopped runs.
+
+        Of a folder that is partly in use, the superseded files are listed.
+        """
+        used = {path for snapshot in self.snapshots.values() for path in self.folders(snapshot)}
+        partly_used = {path.rpartition("/")[0] for path in used if path.startswith(f"{self.root}/")}
+        parents = partly_used | {f"{self.root}/{name}" for name in self.snapshots}
+        present = {f"{parent}/{name}" for parent in parents for name in Location(self.spark, parent).names()}
+        return sorted(path for path in present - used - partly_used if not path.endswith("/_SUCCESS"))
 
     def _manifest(self, version: int) -> Location:
         return self._manifests.child(f"{version:010d}.json")
