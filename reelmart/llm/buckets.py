@@ -11,11 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmart.llm.runtime import bounded_slices
+from reelmart.llm.runtime import bounded_slices, release_memory
 from reelmart.operators.sizes import shuffle_partitions
 from reelmart.storage.shipping import ship_package
 
-BUCKET_RECORDS = 2_000_000
+BUCKET_RECORDS = 1_000_000
+
+# Hashing and dealing out every word takes some fifty times the size of the texts.
+_BATCH_BYTES = 2 << 20
 
 # From a batch of rows: the hashes of its records, the records, and results that the batch settles on its own.
 Scatter = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -40,10 +43,11 @@ def match_in_buckets(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch["text"]):
+            for part in bounded_slices(batch["text"], _BATCH_BYTES):
                 hashes, records, settled = scatter(batch[part])
                 yield _parcels(records, hashes, buckets, is_result=False)
                 yield _parcels(settled, settled["doc_id"], buckets, is_result=True)
+        release_memory()
 
     def receive(parcels: pa.Table) -> pa.Table:
         found = match(_contents(parcels, record, is_result=False))

@@ -29,6 +29,7 @@ def on_texts(
         for texts in batches:
             for rows in bounded_slices(texts):
                 yield function(texts[rows].cast(takes).fill_null(""))
+        release_memory()
 
     # The result is deterministic, but unless told otherwise Spark computes it again for every use of the column.
     return apply.asNondeterministic()
@@ -41,6 +42,11 @@ def bounded_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+def release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_bytes(documents: DataFrame) -> int:
     """The size of all texts, by which operators choose into how many bounded parts to cut their work."""
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
