@@ -1,7 +1,8 @@
 """Session set-up, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -29,16 +30,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def side_by_side(spark: SparkSession, most: int) -> Iterator[Callable[..., Future]]:
+    """Yields a function that starts up to ``most`` actions in threads. The block ends when all have ended.
+
+    Job groups, tags and the scratch scope carry over.
+    """
+    with ThreadPoolExecutor(max_workers=max(most, 1)) as pool:
+        yield lambda action, *args: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *args)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Run ``action`` for a handful of items at once, so that small tables do not leave the cluster idle.
 
-    Waits for all of them, then raises the first failure. Job groups, tags and the scratch scope carry over.
+    Waits for all of them, then raises the first failure.
     """
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = {
-            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
-        }
+    with side_by_side(spark, len(items)) as start:
+        futures = {item: start(action, item) for item in items}
     return {item: future.result() for item, future in futures.items()}

@@ -106,16 +106,22 @@ class TableStore:
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Snapshot]:
         return map_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
 
-    def publish(self, snapshots: Mapping[str, Snapshot], run_id: str | None = None) -> None:
+    def publish(
+        self,
+        snapshots: Mapping[str, Snapshot],
+        run_id: str | None = None,
+        based_on: Mapping[str, Snapshot] | None = None,
+    ) -> None:
         """Make the given snapshots current in one step. Other tables stay as they are.
 
-        Raises FileExistsError if another job has published one of these tables since this object last looked.
+        Raises FileExistsError if another job has changed one of these tables since the state that they are
+        ``based_on``, by default the one that this object knows.
         """
+        known = self.snapshots if based_on is None else based_on
         if self._manifest(self._version + 1).exists():
-            known = self.snapshots
             self.reload()
-            if outdated := [name for name in snapshots if self.snapshots.get(name) != known.get(name)]:
-                raise FileExistsError(f"Another job has changed {', '.join(outdated)} in {self.root}")
+        if outdated := [name for name in snapshots if self.snapshots.get(name) != known.get(name)]:
+            raise FileExistsError(f"Another job has changed {', '.join(outdated)} in {self.root}")
         current = self.snapshots | {name: replace(new, run_id=run_id) for name, new in snapshots.items()}
         manifest = {name: asdict(snapshot) for name, snapshot in current.items()}
         self._manifest(self._version + 1).create_text(json.dumps(manifest, indent=1))

@@ -51,6 +51,8 @@ def test_writers_of_different_tables_do_not_disturb_each_other(spark, tmp_path):
     first.replace({"numbers": spark.range(1)})
     second.replace({"others": spark.range(2)})
     assert set(TableStore(spark, str(tmp_path)).snapshots) == {"numbers", "others"}
+    with pytest.raises(FileExistsError, match="numbers"):
+        second.publish(second.write_all({"numbers": spark.range(3)}), based_on={})
 
 
 def test_appended_rows_join_the_present_ones_and_the_store_can_be_copied(spark, tmp_path):
