@@ -1,14 +1,17 @@
 """Bringing together records of equal hash when there is one for every word of a corpus.
 
 As Spark rows, such records would take several times the size of the corpus. Here a task sends one row to each
-bucket per batch, which holds its records for that bucket packed into bytes.
+bucket per batch, which holds its records for that bucket packed into bytes. Where there are so many buckets that
+such a parcel would hold only a record or two, records travel in two hops, each to about the square root as many.
 """
 
 from collections.abc import Callable, Iterator
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmart.llm.runtime import bounded_slices, release_memory
@@ -16,6 +19,7 @@ from reelmart.operators.sizes import shuffle_partitions
 from reelmart.storage.shipping import ship_package
 
 BUCKET_RECORDS = 1_000_000
+MAX_DIRECT_BUCKETS = 30_000
 
 # Hashing and dealing out every word takes some fifty times the size of the texts.
 _BATCH_BYTES = 2 << 20
@@ -39,23 +43,40 @@ def match_in_buckets(
     """
     spark = rows.sparkSession
     ship_package(spark)
-    buckets = max(shuffle_partitions(spark), expected_records // BUCKET_RECORDS + 1)
+    tasks = shuffle_partitions(spark)
+    buckets = tasks * (expected_records // (BUCKET_RECORDS * tasks) + 1)
+    per_relay = isqrt(buckets) if buckets > MAX_DIRECT_BUCKETS else None
+
+    def deal(records: np.ndarray, hashes: np.ndarray, is_result: bool) -> pa.RecordBatch:
+        bucket = hashes % buckets
+        if per_relay:
+            return _parcels(records_of(_addressed(records.dtype), bucket, records), bucket // per_relay, is_result)
+        return _parcels(records, bucket, is_result)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch["text"], _BATCH_BYTES):
                 hashes, records, settled = scatter(batch[part])
-                yield _parcels(records, hashes, buckets, is_result=False)
-                yield _parcels(settled, settled["doc_id"], buckets, is_result=True)
+                yield deal(records, hashes, is_result=False)
+                yield deal(settled, settled["doc_id"], is_result=True)
         release_memory()
 
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for is_result, kind in ((False, record), (True, result)):
+                addressed = _contents(batch, _addressed(kind), is_result)
+                yield _parcels(addressed["record"], addressed["bucket"], is_result)
+
     def receive(parcels: pa.Table) -> pa.Table:
         found = match(_contents(parcels, record, is_result=False))
         return _table(np.concatenate([found, _contents(parcels, result, is_result=True)]))
 
     parcels = rows.mapInArrow(send, "bucket int, is_result boolean, content binary")
-    schema = from_arrow_schema(_table(np.empty(0, result)).schema)
-    return parcels.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(receive, schema)
+    if per_relay:
+        lane = F.pmod(F.xxhash64("content"), F.lit(ceil(4 * tasks * per_relay / buckets)))
+        parcels = parcels.repartition("bucket", lane).sortWithinPartitions("bucket").mapInArrow(relay, parcels.schema)
+    dealt = parcels.withColumn("task", F.col("bucket") % tasks).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "bucket").applyInArrow(receive, from_arrow_schema(_table(np.empty(0, result)).schema))
 
 
 def records_of(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
@@ -65,13 +86,16 @@ def records_of(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def _parcels(records: np.ndarray, hashes: np.ndarray, buckets: int, is_result: bool) -> pa.RecordBatch:
-    bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
-    sizes = np.bincount(bucket)
-    used = np.flatnonzero(sizes)
-    matrix = records.view(np.uint8).reshape(-1, records.itemsize).take(np.argsort(bucket, kind="stable"), axis=0)
+def _addressed(kind: np.dtype) -> np.dtype:
+    return np.dtype([("bucket", "u4"), ("record", kind)])
+
+
+def _parcels(records: np.ndarray, bucket: np.ndarray, is_result: bool) -> pa.RecordBatch:
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    used, starts = np.unique(bucket[order], return_index=True)
+    matrix = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
     # First bytes of all records, then second bytes and so on: ids and positions become runs that compress well.
-    contents = [matrix[end - size : end].T.tobytes() for size, end in zip(sizes[used], np.cumsum(sizes[used]))]
+    contents = [part.T.tobytes() for part in np.split(matrix, starts)[1:]]
     return pa.record_batch(
         {
             "bucket": pa.array(used, pa.int32()),
@@ -81,8 +105,8 @@ def _parcels(records: np.ndarray, hashes: np.ndarray, buckets: int, is_result: b
     )
 
 
-def _contents(parcels: pa.Table, kind: np.dtype, is_result: bool) -> np.ndarray:
-    contents = parcels["content"].filter(parcels["is_result"].to_numpy() == is_result)
+def _contents(parcels: pa.Table | pa.RecordBatch, kind: np.dtype, is_result: bool) -> np.ndarray:
+    contents = parcels["content"].filter(parcels["is_result"].to_numpy(zero_copy_only=False) == is_result)
     planes = [np.frombuffer(content.as_buffer(), np.uint8).reshape(kind.itemsize, -1) for content in contents]
     return np.hstack(planes).T.copy().view(kind).ravel() if planes else np.empty(0, kind)
 

@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from reelmart.llm import substrings
+from reelmart.llm import buckets, substrings
 from reelmart.llm.queries import substring_dedup
 from reelmart.llm.statements import statement
 from tests.catalogue import frame
@@ -18,9 +18,12 @@ def numbered(prefix: str, count: int) -> list[str]:
     return [f"{prefix}{number}" for number in range(count)]
 
 
-@pytest.mark.parametrize("window", [4, 13])
-def test_removed_words_match_brute_force(spark, window):
+@pytest.mark.parametrize("window, hops", [(4, 1), (13, 1), (13, 2)])
+def test_removed_words_match_brute_force(spark, monkeypatch, window, hops):
     """Texts are spliced from earlier ones and from two words, so blocks are common and repeats of any length."""
+    if hops == 2:
+        monkeypatch.setattr(buckets, "BUCKET_RECORDS", 100)
+        monkeypatch.setattr(buckets, "MAX_DIRECT_BUCKETS", 4)
     chance, texts = random.Random(window), [numbered("w", 200)]
     for _ in range(80):
         text = []
