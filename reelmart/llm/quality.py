@@ -8,6 +8,7 @@ only the order: every document is judged, and the verdict is the same in any ord
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from time import perf_counter
 
 from pyspark.sql import Column, DataFrame
@@ -30,9 +31,9 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(text: Column) -> Column:
-    def windows(all_words: Column) -> Column:
+    def windows(all_words: Column, combine: Callable[..., Column]) -> Column:
         starts = F.when(F.size(all_words) > REPEAT_WINDOW, F.sequence(F.lit(0), F.size(all_words) - REPEAT_WINDOW))
-        return F.transform(starts, lambda start: F.array_join(F.slice(all_words, start + 1, REPEAT_WINDOW), " "))
+        return F.transform(starts, lambda start: combine(*(all_words[start + step] for step in range(REPEAT_WINDOW))))
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
@@ -45,13 +46,14 @@ def _repeated_words(text: Column) -> Column:
         steps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
         return total(F.transform(steps, lambda step: F.least(step, F.lit(REPEAT_WINDOW))))
 
-    def count(found: Column) -> Column:
-        entries = F.transform(found, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        # Most texts repeat nothing, which a hash set shows sooner than sorting.
-        has_repeats = F.size(F.array_distinct(found)) < F.size(found)
-        return F.when(has_repeats, let(let(F.sort_array(entries), starts_of_repeats), covered)).otherwise(0)
+    def count(all_words: Column) -> Column:
+        # Most texts repeat nothing, which the hashes of their windows show far sooner than sorting the words.
+        may_repeat = F.size(F.array_distinct(windows(all_words, F.xxhash64))) <= F.size(all_words) - REPEAT_WINDOW
+        spelled = windows(all_words, partial(F.concat_ws, " "))
+        entries = F.transform(spelled, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
+        return F.coalesce(F.when(may_repeat, let(let(F.sort_array(entries), starts_of_repeats), covered)), F.lit(0))
 
-    return let(let(words(text), windows), count)
+    return let(words(text), count)
 
 
 # What rules can ask about a text.
