@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.chunks import ID, ChunkEncoder
-from reelmart.llm.runtime import on_texts
+from reelmart.llm.runtime import in_batches, on_texts
 from reelmart.llm.transducer import MergeTransducer, StreamingDecoder
 
 # The GPT-2 pattern that cuts a text into the pieces that are encoded separately.
@@ -25,7 +25,7 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
     """Add ``token_ids``, packed as in ``chunks``. There are no special tokens, and a null text has no ids."""
     ranks = _shared(documents, rank_file)
     encoded = on_texts(documents.sparkSession, lambda texts: _encoder(ranks.value)(texts), "binary")
-    return documents.withColumn("token_ids", encoded("text"))
+    return documents.withColumn("token_ids", encoded)
 
 
 def decode(documents: DataFrame, rank_file: str) -> DataFrame:
@@ -34,8 +34,9 @@ def decode(documents: DataFrame, rank_file: str) -> DataFrame:
     An id that the file lacks is an error.
     """
     ranks = _shared(documents, rank_file)
-    decoded = on_texts(documents.sparkSession, lambda ids: _decode_all(ids, ranks.value), "string", takes=pa.binary())
-    return documents.withColumn("text", decoded("token_ids"))
+    ids = F.coalesce("token_ids", F.lit(b""))
+    decoded = in_batches(documents.sparkSession, lambda batch: _decode_all(batch, ranks.value), "string", ids)
+    return documents.withColumn("text", decoded)
 
 
 def round_trip(documents: DataFrame, rank_file: str) -> DataFrame:
@@ -48,7 +49,7 @@ def round_trip(documents: DataFrame, rank_file: str) -> DataFrame:
 
     both = on_texts(documents.sparkSession, there_and_back, "struct<ids: binary, text: string>")
     parts = {"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.text")}
-    return documents.withColumn("decoded", both("text")).withColumns(parts)
+    return documents.withColumn("decoded", both).withColumns(parts)
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:

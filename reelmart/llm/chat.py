@@ -41,16 +41,17 @@ _LEVELS = ([], [_MARKERS, _LINE_BREAKS], [_ENTITY_LOOKALIKES, _MARKERS, _LINE_BR
 def format_turns(turns: DataFrame) -> DataFrame:
     """Add ``formatted``, and the ``escape_level`` that it took to read back as ``role`` and ``text``.
 
-    A null role or text is empty. Nothing is shuffled, so this also serves conversations too long for one row.
+    A null role or text is empty, and bytes that are not UTF-8 read as U+FFFD. Nothing is shuffled, so this also
+    serves conversations too long for one row.
     """
-    source = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
+    source = F.struct(_content("role").alias("role"), _content("text").alias("text"))
 
     def attempt(level: int) -> Column:
         def if_identical(formatted: Column) -> Column:
             result = F.struct(formatted.alias("formatted"), F.lit(level).alias("escape_level"))
             return F.when(parse(formatted) == F.array(source), result)
 
-        role, text = (_escaped(or_empty(field), field, _LEVELS[level]) for field in ("role", "text"))
+        role, text = (_escaped(_content(field), field, _LEVELS[level]) for field in ("role", "text"))
         return let(F.concat(F.lit(START), role, F.lit("\n"), text, F.lit(f"{END}\n")), if_identical)
 
     rendered = turns.withColumn("formatted", F.coalesce(*map(attempt, range(len(_LEVELS)))))
@@ -65,7 +66,7 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     without ``conv_id`` form one conversation. The whole text is parsed once more and must give back its turns.
     """
     rendered = format_turns(turns.select("conv_id", "turn", "role", "text"))
-    source = (or_empty(name).alias(name) for name in ("role", "text"))
+    source = (_content(name).alias(name) for name in ("role", "text"))
     entry = F.struct(F.isnull("turn"), "turn", *source, "formatted", "escape_level")
     conversations = rendered.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
 
@@ -109,6 +110,10 @@ def unescape(content: Column) -> Column:
     return content
 
 
+def _content(field: str) -> Column:
+    return F.make_valid_utf8(or_empty(field))
+
+
 def _escaped(content: Column, field: str, escapes: list[_Escape]) -> Column:
     for escape in escapes:
         if field in escape.fields:

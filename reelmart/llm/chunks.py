@@ -66,7 +66,7 @@ class ChunkEncoder:
         entry[recurring.drop_null().to_numpy()] = np.flatnonzero(recurring.is_valid())
         unknown = distinct.filter(entry < 0)
         entry[entry < 0] = len(self._known) + np.arange(len(unknown))
-        texts = [chunk.decode(errors="replace") for chunk in unknown.to_numpy(zero_copy_only=False)]
+        texts = [chunk.decode() for chunk in unknown.to_numpy(zero_copy_only=False)]
         ids = pa.concat_arrays([self._known_ids, pa.array(self._encode_chunks(texts), pa.binary())])
         if self._known.nbytes + self._known_ids.nbytes < MEMO_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, unknown]), ids

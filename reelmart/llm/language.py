@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.crf import forward_backward
 from reelmart.llm.expressions import words
 from reelmart.llm.ragged import MIX, Words, bytes_of, offsets_of, ranges
-from reelmart.llm.runtime import on_texts
+from reelmart.llm.runtime import BATCH_BYTES, on_texts
 from reelmart.operators.ordering import top_per_group
 from reelmart.operators.sizes import measured
 from reelmart.storage.scratch import materialize
@@ -70,8 +70,10 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     letter is UNDETERMINED, with score 0 and no segments, as is every text if the model has learned no language.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    labelled = on_texts(documents.sparkSession, lambda texts: _label(texts, shared.value), _LANGUAGE)
-    return documents.withColumn("language", labelled("text"))
+    # Every word has a score per language, so more languages mean smaller batches.
+    batch_bytes = BATCH_BYTES // (len(model.languages) // 5 + 1)
+    labelled = on_texts(documents.sparkSession, lambda texts: _label(texts, shared.value), _LANGUAGE, batch_bytes)
+    return documents.withColumn("language", labelled)
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:

@@ -166,9 +166,9 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    row, column = ranges(0, pc.list_value_length(embeddings).to_numpy())
-    matrix = np.zeros((len(embeddings), max(dimensions, column.max(initial=0) + 1)))
-    matrix[row, column] = pc.list_flatten(embeddings).to_numpy()
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    matrix = np.zeros((len(embeddings), lengths.max(initial=dimensions)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(embeddings).to_numpy()
     return matrix[:, :dimensions]
 
 

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.llm.expressions import or_empty
 from reelmart.storage.scratch import materialize
 from reelmart.storage.shipping import ship_package
 
@@ -16,23 +17,31 @@ from reelmart.storage.shipping import ship_package
 BATCH_BYTES = 4 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHORT_OFFSETS = {pa.large_string(): pa.string(), pa.large_binary(): pa.binary()}
 
+BatchFunction = Callable[[pa.Array], pa.Array]
 
-def on_texts(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, takes: pa.DataType = pa.string()
-) -> Callable[[str], Column]:
-    """A column function that passes texts to ``function`` a few megabytes at a time, null ones as empty."""
+
+def on_texts(spark: SparkSession, function: BatchFunction, returns: str, batch_bytes: int = BATCH_BYTES) -> Column:
+    """``in_batches`` over the column ``text``. Bytes that are not UTF-8 read as U+FFFD."""
+    return in_batches(spark, function, returns, F.make_valid_utf8(or_empty("text")), batch_bytes)
+
+
+def in_batches(
+    spark: SparkSession, function: BatchFunction, returns: str, values: Column, batch_bytes: int = BATCH_BYTES
+) -> Column:
+    """What ``function`` makes of the string or binary ``values``, which it gets a few megabytes at a time."""
     ship_package(spark)
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in bounded_slices(texts):
-                yield function(texts[rows].cast(takes).fill_null(""))
+        for batch in batches:
+            kind = _SHORT_OFFSETS.get(batch.type, batch.type)
+            yield from (function(batch[rows].cast(kind)) for rows in bounded_slices(batch, batch_bytes))
         release_memory()
 
     # The result is deterministic, but unless told otherwise Spark computes it again for every use of the column.
-    return apply.asNondeterministic()
+    return apply.asNondeterministic()(values)
 
 
 def bounded_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:

@@ -7,7 +7,7 @@ is sent to every block of probes that can have partners in it: by broadcast whil
 session's limit, and through a shuffle beyond it.
 
 Copies are reduced to one fingerprint first. A crowded tree is split between shards, all of which meet all of its
-probes, and a search keeps only enough links to connect what it finds. So no link is lost and no group is squared.
+probes, and a search keeps only enough links to connect what it finds. So none is lost, yet no group yields all pairs.
 """
 
 from collections.abc import Iterator
@@ -45,7 +45,7 @@ def with_fingerprint(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()], pa.int64())
 
-    return documents.withColumn("fingerprint", on_texts(documents.sparkSession, fingerprints, "bigint")("text"))
+    return documents.withColumn("fingerprint", on_texts(documents.sparkSession, fingerprints, "bigint"))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:

@@ -27,8 +27,8 @@ def tokenize(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    encode = on_texts(spark, lambda texts: _encoder(definition.value)(texts), "binary")
-    return documents.withColumn("token_ids", encode("text"))
+    encoded = on_texts(spark, lambda texts: _encoder(definition.value)(texts), "binary")
+    return documents.withColumn("token_ids", encoded)
 
 
 @lru_cache(maxsize=1)

@@ -73,3 +73,13 @@ def test_results_are_the_same_when_every_task_is_lost_once(spark, operator):
 
     docs = frame(spark, [(n, f"{prose(n % 7, 40)} {prose(n % 3, 20)}") for n in range(30)], "doc_id long, text string")
     assert rows_of(operator(docs.mapInArrow(fail_once, docs.schema))) == rows_of(operator(docs))
+
+
+def test_bytes_that_are_not_utf8_stop_no_operator(spark, tmp_path, only_certain_personal_data):
+    # Corrupted on purpose: a lone continuation byte and a cut-off character.
+    text = f"'{prose(1, 20)} ' || string(X'80E69D') || ' made.up@example.org' AS text"
+    docs = spark.range(2).selectExpr("id AS doc_id", text, "'xx' AS lang", "'web' AS source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for query in (corpus_pipeline.run, queries.byte_bpe, queries.language_id, queries.secret_scan):
+        assert query(spark, str(tmp_path)).collect()
+    assert queries.chat_digests(docs.selectExpr("1 AS conv_id", "1 AS turn", "'assistant' AS role", "text")).collect()
