@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.chunks import ID
 from reelmart.llm.runtime import text_bytes
 from reelmart.llm.tokenizing import tokenize
+from reelmart.operators.sizes import shuffle_partitions
 from reelmart.storage.shipping import ship_package
 
 GROUP_SEQUENCES = 256
@@ -71,17 +72,20 @@ def pack(
     if expected_tokens is None:
         expected_tokens = (documents.agg(F.sum(F.octet_length("token_ids"))).first()[0] or 0) // ID.itemsize
     groups = max(expected_tokens // (GROUP_SEQUENCES * capacity), 1)
+    tasks = min(groups, shuffle_partitions(documents.sparkSession))
     items = (
         documents.selectExpr("bigint(doc_id)", "token_ids", f"length(token_ids) div {ID.itemsize} AS doc_tokens")
         .withColumn("start", F.expr(f"explode(if(doc_tokens > 0, sequence(0, doc_tokens - 1, {capacity}), NULL))"))
         .withColumn("token_ids", F.expr(f"substring(token_ids, start * {ID.itemsize} + 1, {capacity * ID.itemsize})"))
         .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "token_ids"), F.lit(groups)))
+        .withColumn("task", F.expr(f"int(group % {tasks})"))
     )
 
     def pack_group(group: pa.Table) -> pa.Table:
         return _packed(group, capacity, cost)
 
-    return items.groupBy("group").applyInArrow(pack_group, _PIECES)
+    # Dealt in turn: by hash, some tasks would get several times their share of the groups.
+    return items.repartitionById(tasks, "task").groupBy("task", "group").applyInArrow(pack_group, _PIECES)
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
