@@ -87,7 +87,7 @@ GENERATORS = (
     ),
     Generator("phone", "digit", r"0(?<![0-9]0)[0-9]{1,4}+(?:[ /.-][0-9]{2,8}+){1,4}+"),
     Generator("ssn", "digit", r"[0-9](?<![0-9]{2})[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
-    Generator("iban", "digit", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}+(?: ?[0-9]{1,3}+)?"),
+    Generator("iban", "digit", r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}+(?: ?[0-9]{1,3}+)?"),
     Generator("birth_date", "digit", r"[0-9](?<![0-9]{2})[0-9]{0,3}+([./-])[0-9]{1,2}+\1[0-9]{2,4}+"),
 )
 

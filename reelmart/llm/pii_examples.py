@@ -30,7 +30,7 @@ _AMBIGUOUS = {
 _HARMLESS = [
     "1#:##:##", "#:##:##", "9##.#.###.#", "##.#.#####.####", "1############", "#.################", "0# ##", "0#.##",
     "##########################", "978-#-###-#####-#", "?###########?", "??-#########-?", "1## ### ### ### ###",
-    "0#/1#/20##",
+    "0#/1#/20##", "FE##B#B##BC#E###AD##", "#AB##CD##EF####AB##C#D###E##",
 ]
 
 _ANNOUNCEMENTS = {

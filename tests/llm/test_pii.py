@@ -27,6 +27,7 @@ HARMLESS = [
     "It grossed 2125550187 dollars",
     "Tracking 4111111111111112 is on its way",
     "Build 999.1.200.3 under the Apache License, Version 2.0.",
+    "Keys CA71F0E93DD2A418BE60 and 7FE25B8B31BC0E4471D2",
     "Pi is 3.14159265358979323846 or so",
     'token = "abe2125550187fcdae4f03e1e339fcaa4c5bb6c8"',
 ]
