@@ -6,6 +6,7 @@ Only hashes are shuffled and returned, never the values.
 """
 
 from dataclasses import dataclass
+from string import digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxx|123456|abcdef"
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?"""
+# A long run of digits and letters of both cases. Nothing but its ownership tells such a key from a public id.
+_OPAQUE = r"(?<!\w)(?=\p{Alnum}{32})(?=\p{Alnum}*?[0-9])(?=\p{Alnum}*?[a-z])(?=\p{Alnum}*?[A-Z])(?!AIza)\p{Alnum}++"
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,7 @@ DETECTORS = (
     Detector("bearer", ("Bearer ",), f"{_VALUE}{{20,}}", lead="Bearer ++"),
     Detector("url_password", ("://",), r"[^\s:/@]++(?=@)", lead=r"://[^\s:/@]++:", min_length=6),
     Detector("private_key", ("PRIVATE KEY",), r"[A-Za-z0-9+/=\s]{64,}", lead="-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Detector("opaque", tuple(digits), _OPAQUE),
 )
 
 
@@ -73,7 +77,7 @@ def scan(
     ``repository`` and ``owner`` name columns; null counts as one more value of each. ``start`` and ``end`` span the
     match in code points, and the secret itself runs from ``secret_start`` to ``end``. The verdict is EXAMPLE for a
     widely copied value, else PLACEHOLDER for one that does not look real, else LIVE. A null text has no candidates.
-    Repeated rows report theirs once and raise no count.
+    Repeated rows report theirs once and raise no count. Other columns are ignored.
     """
     text = or_empty("text")
     found = F.concat(*(_candidates(text, detector, policy) for detector in detectors))

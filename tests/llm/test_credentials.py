@@ -41,6 +41,7 @@ def test_each_format_is_found_and_only_its_hash_is_returned(spark):
         "bearer": ("Authorization: Bearer ", made_up("k", 24), "\n"),
         "url_password": ("postgres://app:", made_up("l", 10), "@db.invalid/x"),
         "private_key": ("-----BEGIN RSA PRIVATE KEY-----", f"\n{made_up('m', 80)}\n", "-----END"),
+        "opaque": ("login with ", "q7" + made_up("n", 40), " now"),
     }
     rows = [(n, kind, "owner", "".join(parts)) for n, (kind, parts) in enumerate(formats.items())]
     found = scan(frame(spark, rows, FILES), "repository", "owner")
@@ -49,6 +50,13 @@ def test_each_format_is_found_and_only_its_hash_is_returned(spark):
     )
 
 
+def test_an_opaque_string_is_reported_only_if_it_has_few_owners(spark, tmp_path):
+    rows = [(n, "q7" + made_up("public" if n else "private", 40), f"owner{n}") for n in range(4)]
+    frame(spark, rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_scan(spark, str(tmp_path)).select("doc_id", "spans", "n_copied_examples")
+    assert rows_of(found) == [(0, "opaque:0:42", 0), (1, "", 1), (2, "", 1), (3, "", 1)]
+
+
 def test_odd_rows_hold_no_secret(odd_documents):
     assert scan(odd_documents, "start", "lang").isEmpty() and scan(odd_documents.limit(0), "key", "key").isEmpty()
 
@@ -61,4 +69,5 @@ def test_basic_matches_equal_plain_patterns_for_every_document(spark, tmp_path):
     frame(spark, rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     for row, text in zip(rows_of(secret_scan(spark, str(tmp_path))), texts, strict=True):
         spans = listed(basic_secrets(text))
-        assert row[1:6] == (*(spans.count(kind) for kind in ("assign", "access", "hex")), digest(spans), spans)
+        assert row[1:5] == (*(spans.count(kind) for kind in ("assign", "access", "hex")), digest(spans))
+        assert ",".join(span for span in row[5].split(",") if not span.startswith("opaque")) == spans
