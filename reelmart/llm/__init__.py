@@ -1,6 +1,10 @@
 """Operators that prepare text corpora for training language models. Nothing else in the library depends on them.
 
-Unless an operator says otherwise, a *word* is a run of characters other than ASCII white space, a null text is an
-empty one, positions count from 0 and ends are exclusive. A column that an operator adds replaces any column of the
-same name.
+Unless an operator says otherwise:
+
+- A *word* is a run of characters other than ASCII white space. Positions count from 0, and ends are exclusive.
+- A null text is an empty one, and a very long text is processed whole.
+- An empty table gives an empty result.
+- An operator that adds a column replaces any column of that name, and leaves all others alone. One that returns
+  rows of its own ignores further columns, whatever they are called.
 """

@@ -22,7 +22,11 @@ _IDS_PER_FEED = 4096
 
 
 def encode(documents: DataFrame, rank_file: str) -> DataFrame:
-    """Add ``token_ids``, packed as in ``chunks``. There are no special tokens, and a null text has no ids."""
+    """Add ``token_ids``, packed as in ``chunks``, in place of any column of that name.
+
+    There are no special tokens, and a null or empty text has no ids. Of equal merges the leftmost goes first. Time
+    is linear even in one endless word. Each row is encoded on its own, so repeated rows get the same ids.
+    """
     ranks = _shared(documents, rank_file)
     encoded = on_texts(documents.sparkSession, lambda texts: _encoder(ranks.value)(texts), "binary")
     return documents.withColumn("token_ids", encoded)

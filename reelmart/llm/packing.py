@@ -66,7 +66,8 @@ def pack(
 
     ``documents`` has ``doc_id`` and packed ``token_ids``. A document is cut only if it is longer than ``capacity``
     or no sequence has room for it. Every row is packed, also a repeated one or one without id; a row without tokens
-    gives no piece. Sequence ids are unique but have gaps. A rough ``expected_tokens`` saves a pass over the input.
+    gives no piece. Of equally long documents the smaller id is placed first, and other columns are ignored.
+    Sequence ids are unique but have gaps. A rough ``expected_tokens`` saves a pass over the input.
     """
     ship_package(documents.sparkSession)
     if expected_tokens is None:

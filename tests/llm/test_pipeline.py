@@ -51,9 +51,12 @@ def test_each_stage_does_its_part_and_leaves_the_rest_alone(spark):
     assert {piece.doc_id for piece in corpus_pipeline.pack_sequences(spark, docs, "").collect()} == {1, 3, 4, 7}
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path, only_certain_personal_data):
+@pytest.mark.parametrize(
+    "query", [corpus_pipeline.run, queries.quality_rules, queries.language_id, queries.secret_scan, queries.byte_bpe]
+)
+def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path, only_certain_personal_data, query):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert not query(spark, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize("query", [queries.quality_rules, queries.personal_data])
