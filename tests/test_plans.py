@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide whether a query survives large tables, and the order of reports."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from reelmart.queries import cleaning, quality, reports, star
+from tests.comparison import rows_of
 
 
 @pytest.fixture
@@ -37,6 +39,15 @@ def test_rankings_of_all_movies_shuffle_them_once_and_join_nothing(plan_of, quer
     assert "title" in plan.partition("FileScan")[2] and "_ordinal" not in plan and "Join" not in plan
 
 
+def test_only_the_hits_of_undated_titles_are_sorted(spark, small_dir, configure, capsys):
+    expected = rows_of(cleaning.clean_movies(spark, small_dir))
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(Path(small_dir, "search_hits.parquet").stat().st_size - 1)})
+    cleaned = cleaning.clean_movies(spark, small_dir)
+    cleaned.explain()
+    assert re.search(r"BroadcastHashJoin \[title#\d+\], \[title#\d+\], LeftSemi", capsys.readouterr().out)
+    assert rows_of(cleaned) == expected
+
+
 def test_top_countries_parse_their_lists_once_and_write_nothing(plan_of):
     plan = plan_of(star.top_countries_by_count)
     assert len(re.findall(r"Generate inline", plan)) == 1
