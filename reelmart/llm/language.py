@@ -29,7 +29,9 @@ UNDETERMINED = "und"
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
 _HASH_BITS = 17
 _NGRAM_LETTERS, _AFFIX_LETTERS = 3, 5
-_RUNS_PER_DOCUMENT, _RUN_WORDS, _RUNS_PER_SEQUENCE, _RUNS_PER_UPDATE = 3, 24, 3, 192
+# What a sampled document contributes to training at most, also in scripts that are written without spaces.
+_RUNS_PER_DOCUMENT, _RUN_WORDS, _RUN_CHARACTERS = 3, 24, 500
+_RUNS_PER_SEQUENCE, _RUNS_PER_UPDATE = 3, 192
 _LEARNING_RATE, _TRANSITION_RATE, _MIN_UPDATES = 0.1, 0.5, 60
 
 _LANGUAGE = "struct<lang: string, score: double, segments: array<struct<start: int, end: int, lang: string>>>"
@@ -80,16 +82,17 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """(lang, draw, words) of each language's distinct texts with the lowest hashes. Only those texts are shuffled."""
     texts = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
     texts = texts.filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    lowest = top_per_group(texts.select("lang", "draw").distinct(), "place", ["draw"], ["lang"], per_language)
-    limits = measured(lowest.groupBy("lang").agg(F.max("draw").alias("last_draw")))
-    chosen = texts.join(limits, "lang").filter("draw <= last_draw").dropDuplicates(["lang", "draw"])
+    shares = measured(texts.groupBy("lang").agg((per_language / F.approx_count_distinct("draw")).alias("share")))
+    drawn = texts.join(shares, "lang").filter(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
+    chosen = top_per_group(drawn.dropDuplicates(["lang", "draw"]), "place", ["draw"], ["lang"], per_language)
     return chosen.select("lang", "draw", words(F.col("text")).alias("words"))
 
 
 def _lexicons(sample: DataFrame, size: int) -> dict[str, list[str]]:
     """For each language in order, the words that are in most of its documents."""
     forms = F.array_distinct(F.transform("words", lambda word: F.lower(F.regexp_replace(word, _NOT_LETTERS, ""))))
-    counts = sample.select("lang", F.explode(forms).alias("form")).filter("form <> ''").groupBy("lang", "form").count()
+    counts = sample.select("lang", F.explode(forms).alias("form")).groupBy("lang", "form").count()
+    counts = counts.filter(F.length("form").between(1, _RUN_CHARACTERS))
     common = top_per_group(counts, "place", [F.desc("count"), "form"], ["lang"], size)
     return dict(sorted(common.groupBy("lang").agg(F.sort_array(F.collect_list("form"))).collect()))
 
@@ -98,7 +101,7 @@ def _runs(sample: DataFrame) -> pa.Table:
     """A few (lang, text) runs of words from anywhere in each document, shuffled."""
     runs = sample.select("*", F.explode(F.lit(list(range(_RUNS_PER_DOCUMENT)))).alias("run"))
     start, length = "pmod(xxhash64(draw, run, 1), size(words)) + 1", f"pmod(xxhash64(draw, run, 2), {_RUN_WORDS}) + 1"
-    text = f"array_join(slice(words, int({start}), int({length})), ' ') AS text"
+    text = f"left(array_join(slice(words, int({start}), int({length})), ' '), {_RUN_CHARACTERS}) AS text"
     shuffled = runs.selectExpr("lang", text, "xxhash64(draw, run, lang) AS place").toArrow().sort_by("place")
     return shuffled.combine_chunks()
 
