@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.multi_index import Quantiser
 from reelmart.llm.ragged import offsets_of, ranges
+from reelmart.llm.runtime import settle
 from reelmart.operators.ordering import top_per_group
-from reelmart.storage.scratch import materialize
 from reelmart.storage.shipping import ship_package
 
 log = logging.getLogger(__name__)
@@ -63,15 +63,18 @@ class Layout:
 
 @dataclass(frozen=True)
 class MultiIndex:
+    """``shards`` holds the vectors as packed values of type ``component``, in the precision in which they came."""
+
     layout: Broadcast
     shards: DataFrame
+    component: type[np.floating]
 
     @classmethod
     def build(cls, vectors: DataFrame, sample_rows: int = 50_000) -> "MultiIndex":
         """Index every usable row of (vec_id, embedding). The codebooks are fitted on at most ``sample_rows``."""
         spark = vectors.sparkSession
         ship_package(spark)
-        rows = materialize(usable(vectors))
+        rows = settle(usable(vectors))
         count, dimensions = rows.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
         sample = _matrix(_sample(rows, sample_rows).toArrow()["embedding"], dimensions) if count else np.zeros((1, 1))
         quantiser = Quantiser.fit(sample, min(max(isqrt(count // _CELL_ENTRIES), 32), MAX_CENTROIDS))
@@ -92,15 +95,17 @@ class MultiIndex:
             cell, held = cells.to_numpy(), layout.value.sizes
             return pa.array((offsets_of(held)[cell] + draws.to_numpy() % held[cell]) // shard_entries)
 
+        component = np.float32 if dict(rows.dtypes)["embedding"] == "array<float>" else np.float64
+
         def pack(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
             lists = {f"{name}s": [shard[name].to_numpy()] for name in ("cell", "vec_id")}
-            packed = _matrix(shard["embedding"], dimensions).tobytes()
+            packed = _matrix(shard["embedding"], dimensions).astype(component).tobytes()
             return pa.table({"shard": shard["shard"][:1], **lists, "vectors": [packed]})
 
         placed = entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id"))).groupBy("shard")
         schema = "shard bigint, cells array<bigint>, vec_ids array<bigint>, vectors binary"
-        return cls(layout, materialize(placed.applyInArrow(pack, schema)))
+        return cls(layout, settle(placed.applyInArrow(pack, schema)), component)
 
     @property
     def size(self) -> int:
@@ -112,11 +117,12 @@ class MultiIndex:
         With a budget of ``size``, this is brute force.
         """
         spread = usable(queries).repartition(queries.count() // BLOCK_QUERIES + 1, "vec_id")
-        schema = "shard bigint, query_ids array<bigint>, queries binary, askers array<bigint>, asked array<bigint>"
+        schema = "shard bigint, query_ids array<bigint>, queries binary, askers array<int>, asked array<int>"
         blocks = spread.mapInArrow(partial(_route, layout=self.layout, budget=budget), schema)
         # Shards of equal vectors compress so well that their file size says nothing about a broadcast.
         found = blocks.join(self.shards.hint("merge"), "shard").mapInArrow(
-            partial(_rerank, count=count), "query_id bigint, vec_id bigint, score double, cell bigint"
+            partial(_rerank, count=count, component=self.component),
+            "query_id bigint, vec_id bigint, score double, cell bigint",
         )
         best = top_per_group(found, "rank", [F.desc("score"), "vec_id"], ["query_id"], count)
         return best.selectExpr("query_id", "int(rank)", "vec_id", "score", "cell")
@@ -124,7 +130,7 @@ class MultiIndex:
     def calibrate(self, queries: DataFrame, count: int, recall: float, sample_queries: int = 200) -> int:
         """The least budget that finds ``recall`` of the true neighbours of at most ``sample_queries`` queries."""
         layout = self.layout.value
-        sample = materialize(_sample(usable(queries), sample_queries))
+        sample = settle(_sample(usable(queries), sample_queries))
         truth = self.search(sample, count, self.size).groupBy(F.col("query_id").alias("vec_id"))
         wanted = truth.agg(F.collect_list("cell").alias("cells")).join(sample, "vec_id").toArrow()
         needed = []
@@ -188,23 +194,23 @@ def _route(batches: Iterator[pa.RecordBatch], layout: Broadcast, budget: int) ->
     size = min(BLOCK_QUERIES, BLOCK_VISITS // visits_per_query)
     for block in (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size)):
         ids, queries = block["vec_id"].to_numpy(), _matrix(block["embedding"], places.dimensions)
-        visits = [np.array(places.visit(query, budget), np.int64) for query in queries]
+        visits = [np.array(places.visit(query, budget), np.int32) for query in queries]
         cell, visitor = np.concatenate(visits), np.repeat(np.arange(len(visits)), list(map(len, visits)))
         visit, shards = ranges(first_shard[cell], last_shard[cell] - first_shard[cell] + 1)
         for shard, here in _groups(shards):
             present, askers = np.unique(visitor[visit[here]], return_inverse=True)
-            row = shard, ids[present], queries[present].tobytes(), askers, cell[visit[here]]
+            row = shard, ids[present], queries[present].tobytes(), askers.astype(np.int32), cell[visit[here]]
             yield pa.record_batch([[value] for value in row], ["shard", "query_ids", "queries", "askers", "asked"])
 
 
-def _rerank(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+def _rerank(batches: Iterator[pa.RecordBatch], count: int, component: type[np.floating]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             query_ids, askers, asked, vec_ids, cells = (
                 batch[name][row].values.to_numpy() for name in ("query_ids", "askers", "asked", "vec_ids", "cells")
             )
             queries = np.frombuffer(batch["queries"][row].as_py()).reshape(len(query_ids), -1)
-            vectors = np.frombuffer(batch["vectors"][row].as_py()).reshape(len(vec_ids), -1)
+            vectors = np.frombuffer(batch["vectors"][row].as_py(), component).reshape(len(vec_ids), -1).astype(float)
             scores = np.full((len(queries), len(vectors)), -np.inf)
             for cell, visits in _groups(asked):
                 entries = slice(*np.searchsorted(cells, [cell, cell + 1]))
