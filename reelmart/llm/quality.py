@@ -89,8 +89,7 @@ class Estimate:
 
 def share_rule(name: str, part: str, whole: str, percent: int) -> Rule:
     """Rejects a text in which signal ``part`` is over ``percent`` of signal ``whole``."""
-    # The whole is not computed for the many texts that have none of the part.
-    return Rule(name, (part, whole), lambda some, of: let(some, lambda n: (n > 0) & (100 * n > percent * of)))
+    return Rule(name, (part, whole), lambda some, of: 100 * some > percent * of)
 
 
 TOO_SHORT = Rule("too_short", ("n_words",), lambda n_words: n_words < 10)
@@ -154,11 +153,20 @@ def estimate_rules(
 
 
 def cascade(rules: Sequence[Rule], known: Sequence[str] = ()) -> Column:
-    """The name of the first of ``rules`` that rejects ``text``. Spark evaluates no branch after that one."""
-    first_failed = F.when(F.lit(False), F.lit(None).cast("string"))
-    for rule in rules:
-        first_failed = first_failed.when(violates(rule, known), rule.name)
-    return first_failed
+    """The name of the first of ``rules`` that rejects ``text``, or null.
+
+    Spark evaluates no branch after that one, and a signal is computed once, when the first rule asks for it.
+    """
+
+    def from_rule(place: int, values: dict[str, Column]) -> Column:
+        if place == len(rules):
+            return F.lit(None).cast("string")
+        rule = rules[place]
+        if missing := next((name for name in rule.signals if name not in values), None):
+            return let(_signal(missing), lambda value: from_rule(place, values | {missing: value}))
+        return F.when(rule.rejects(*map(values.get, rule.signals)), rule.name).otherwise(from_rule(place + 1, values))
+
+    return from_rule(0, {name: F.col(name) for name in known})
 
 
 def violates(rule: Rule, known: Sequence[str] = ()) -> Column:

@@ -58,6 +58,12 @@ def test_rules_after_the_first_that_rejects_are_not_computed(spark):
     assert rows_of(short.select(quality.cascade([quality.TOO_SHORT, trap]))) == [("too_short",)] * 2
 
 
+def test_rules_share_their_signals(spark, capsys):
+    rules = [quality.TOO_SHORT, quality.share_rule("symbols", "n_symbols", "n_words", 25)]
+    spark.range(2).selectExpr("string(id) AS text").select(quality.cascade(rules).alias("rejected_by")).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
 def test_whole_table(spark, small_dir):
     judged = quality_rules(spark, small_dir)
     assert_matches_sql(judged, statement("quality_rules"), small_dir)
