@@ -10,7 +10,7 @@ from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -23,6 +23,7 @@ MAX_DIRECT_BUCKETS = 30_000
 
 # Hashing and dealing out every word takes some fifty times the size of the texts.
 _BATCH_BYTES = 2 << 20
+_PARCELS = "bucket int, is_result boolean, content binary"
 
 # From a batch of rows: the hashes of its records, the records, and results that the batch settles on its own.
 Scatter = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -36,7 +37,7 @@ def match_in_buckets(
     result: np.dtype,
     expected_records: int,
 ) -> DataFrame:
-    """The results that ``scatter`` settles, and those that ``match`` finds among the records of each bucket.
+    """The distinct results that ``scatter`` settles, and those that ``match`` finds among the records of each bucket.
 
     ``rows`` has a ``text``, and results have a ``doc_id``. There are as many buckets as keep each to about
     BUCKET_RECORDS, provided that ``scatter`` sends only a few records per batch for a frequent hash.
@@ -69,14 +70,23 @@ def match_in_buckets(
 
     def receive(parcels: pa.Table) -> pa.Table:
         found = match(_contents(parcels, record, is_result=False))
-        return _table(np.concatenate([found, _contents(parcels, result, is_result=True)]))
-
-    parcels = rows.mapInArrow(send, "bucket int, is_result boolean, content binary")
-    if per_relay:
-        lane = F.pmod(F.xxhash64("content"), F.lit(ceil(4 * tasks * per_relay / buckets)))
-        parcels = parcels.repartition("bucket", lane).sortWithinPartitions("bucket").mapInArrow(relay, parcels.schema)
-    dealt = parcels.withColumn("task", F.col("bucket") % tasks).repartitionById(tasks, "task")
-    return dealt.groupBy("task", "bucket").applyInArrow(receive, from_arrow_schema(_table(np.empty(0, result)).schema))
+        results = np.concatenate([found, _contents(parcels, result, is_result=True)])
+        return pa.table(deal(results, results["doc_id"], is_result=True))
+
+    def unpack(parcels: pa.Table) -> pa.Table:
+        # Many buckets find the same result. The copies meet here, before they become rows.
+        results = _table(_contents(parcels, result, is_result=True))
+        return results.group_by(list(result.names), use_threads=False).aggregate([])
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        if per_relay:
+            lane = F.pmod(F.xxhash64("content"), F.lit(ceil(4 * tasks * per_relay / buckets)))
+            parcels = parcels.repartition("bucket", lane).sortWithinPartitions("bucket").mapInArrow(relay, _PARCELS)
+        dealt = parcels.withColumn("task", F.col("bucket") % tasks).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "bucket")
+
+    matched = by_bucket(rows.mapInArrow(send, _PARCELS)).applyInArrow(receive, _PARCELS)
+    return by_bucket(matched).applyInArrow(unpack, from_arrow_schema(_table(np.empty(0, result)).schema))
 
 
 def records_of(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:

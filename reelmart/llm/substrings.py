@@ -136,7 +136,7 @@ def _pair(passages: DataFrame, window: int) -> DataFrame:
     expected = passages.count() * STRIDE
     pairs = match_in_buckets(passages, partial(_hit_windows, window=window), _pairs, _WINDOW, _PAIR, expected)
     keys = ["doc_id", "passage", "source_id", "source_passage"]
-    return pairs.repartition("doc_id", "passage").distinct().groupBy(*keys).agg(F.collect_list("shift").alias("shifts"))
+    return pairs.repartition("doc_id", "passage").groupBy(*keys).agg(F.collect_list("shift").alias("shifts"))
 
 
 def _hit_windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
