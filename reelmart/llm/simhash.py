@@ -60,10 +60,7 @@ def group_fingerprints(fingerprinted: DataFrame, radius: int = 4) -> DataFrame:
     a component.
     """
     rows = materialize(fingerprinted.select("doc_id", "fingerprint"))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    labels = component_labels(links(distinct.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
-    labelled = distinct.join(labels, "fingerprint", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    labelled = _components(rows, "doc_id", radius)
     firsts = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = salted_join(labelled, firsts, "component").select("fingerprint", "component_id")
     return salted_join(rows, named, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -72,13 +69,17 @@ def group_fingerprints(fingerprinted: DataFrame, radius: int = 4) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group, with all its columns.
 
-    Of rows that share a ``doc_id``, the one whose text has the least hash stays. Rows without an id go.
+    Every group keeps exactly one row. Rows are told apart by id and text, so different texts under one id are judged
+    separately. A row without an id stays only if its group has none with an id; remaining ties go by hash.
     """
-    groups = near_duplicate_groups(documents, shingle_words, radius)
-    firsts = groups.filter("doc_id = component_id").select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"))))
-    return once.filter("copy = 1").join(firsts, "doc_id", "left_semi").select("row.*")
+    identity = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    identified = with_fingerprint(documents.select(identity.alias("identity"), "text"), shingle_words)
+    labelled = _components(identified.drop("text"), "identity", radius)
+    firsts = labelled.groupBy("component").agg(F.min("identity").alias("identity"))
+    rows = documents.select(identity.alias("identity"), F.struct("*").alias("row"))
+    copies = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").dropFields("text").cast("string")))
+    once = rows.withColumn("copy", F.row_number().over(copies)).filter("copy = 1")
+    return once.join(firsts, "identity", "left_semi").select("row.*")
 
 
 def links(fingerprints: DataFrame, radius: int) -> DataFrame:
@@ -116,6 +117,14 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "big", signed=True)
 
 
+def _components(rows: DataFrame, first_by: str, radius: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the least value of column ``first_by`` in its rows, and its ``component``."""
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(first_by).alias(first_by)))
+    labels = component_labels(links(distinct.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
+    labelled = distinct.join(labels, "fingerprint", "left")
+    return materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+
+
 def _sharded(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Each fingerprint once per mask, with the ``key`` of its tree, its ``shard``, and its ``part`` of ``parts``."""
     count = fingerprints.count()

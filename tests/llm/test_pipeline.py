@@ -43,12 +43,12 @@ def test_each_stage_does_its_part_and_leaves_the_rest_alone(spark):
         docs = materialize(stage(spark, docs, ""))
         assert docs.dtypes == first.dtypes
         kept.append([doc_id for doc_id, *_ in rows_of(docs)])
-    assert kept == [[None, 1, 2, 3, 4, 7, 7], *[[1, 3, 4, 7]] * 3]
+    assert kept == [[None, 1, 2, 3, 4, 7, 7], *[[None, 1, 3, 4, 7]] * 3]
     assert rows_of(docs.select("text", "n_chars")) == sorted(
-        [(prose(1), -1), (f"{prose(3)}\n", 1800), (f"{prose(4)} [EMAIL]", 1807), (prose(7), -1)]
+        [(prose(1), -1), (f"{prose(3)}\n", 1800), (f"{prose(4)} [EMAIL]", 1807), (prose(7), -1), (prose(8), -1)]
     )
     assert {value for row in docs.collect() for value in row[5:]} == {"mine"}
-    assert {piece.doc_id for piece in corpus_pipeline.pack_sequences(spark, docs, "").collect()} == {1, 3, 4, 7}
+    assert {piece.doc_id for piece in corpus_pipeline.pack_sequences(spark, docs, "").collect()} == {None, 1, 3, 4, 7}
 
 
 @pytest.mark.parametrize(

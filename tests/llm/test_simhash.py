@@ -64,3 +64,13 @@ def test_whole_table(spark, small_dir):
     expected = [(doc_id, f"{fingerprints[doc_id]:016x}", groups[doc_id]) for doc_id in sorted(groups)]
     assert rows_of(simhash_groups(spark, small_dir)) == expected
     assert len(set(groups.values())) < len(groups)
+
+
+@pytest.mark.parametrize("plans", [None, "as_if_large"])
+def test_every_group_keeps_one_row_also_where_ids_are_shared_or_missing(spark, request, plans):
+    if plans:
+        request.getfixturevalue(plans)
+    rows = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (3, "c"), (3, "d"), (None, "a"), (None, "e"), (None, "e")]
+    documents = frame(spark, rows, "doc_id bigint, text string").selectExpr("*", "map('k', 1) AS identity")
+    kept = simhash.drop_near_duplicates(documents).drop("identity")
+    assert rows_of(kept) == in_order([(1, "a"), (2, "b"), (3, "c"), (3, "d"), (None, "e")])
