@@ -22,7 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. A repeated row stays once, and one without id goes."""
+    """Keep the first document of each SimHash group. A repeated row stays once, and rows without an id come last."""
     return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
