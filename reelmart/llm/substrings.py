@@ -10,7 +10,8 @@ the document that it repeats.
    joined into maximal repeats. Hashes only propose; nothing is removed unless the words themselves are equal.
 
 Blocks and windows that several documents of one batch share are settled in that batch, so a passage in a third of
-all documents sends no more to its bucket than a few records per batch.
+all documents sends no more to its bucket than a few records per batch. All its copies are then compared with
+the same earliest one, which is salted.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from reelmart.llm.buckets import match_in_buckets, records_of
 from reelmart.llm.expressions import SPACE, WORD, find_all, gaps_between, let, total, words
 from reelmart.llm.ragged import Words, ranges
 from reelmart.llm.runtime import bounded_slices, settle, text_bytes
+from reelmart.operators.skew import hot_keys, salted_join
 
 # Documents are compared in passages that hold this many window starts, which fit into one bigint as bits.
 STRIDE = 60
@@ -55,7 +57,8 @@ def find_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna()
     hits = settle(_windows_by_passage(_probe(texts, block), window - block))
     passages = settle(_cut_passages(texts, hits, window))
-    return settle(_joined_runs(_extend(_pair(passages, window), passages, window)))
+    pairs = settle(_pair(passages, window))
+    return settle(_joined_runs(_extend(_side_by_side(pairs, passages), window)))
 
 
 def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
@@ -132,11 +135,9 @@ def _cut_passages(texts: DataFrame, hits: DataFrame, window: int) -> DataFrame:
 
 
 def _pair(passages: DataFrame, window: int) -> DataFrame:
-    """(doc_id, passage, source_id, source_passage, shifts): how to lay passages side by side to extend their hits."""
+    """(doc_id, passage, source_id, source_passage, shift): how to lay passages side by side to extend their hits."""
     expected = passages.count() * STRIDE
-    pairs = match_in_buckets(passages, partial(_hit_windows, window=window), _pairs, _WINDOW, _PAIR, expected)
-    keys = ["doc_id", "passage", "source_id", "source_passage"]
-    return pairs.repartition("doc_id", "passage").groupBy(*keys).agg(F.collect_list("shift").alias("shifts"))
+    return match_in_buckets(passages, partial(_hit_windows, window=window), _pairs, _WINDOW, _PAIR, expected)
 
 
 def _hit_windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,16 +176,26 @@ def _per_group(pick: np.ufunc, group: np.ndarray, values: np.ndarray) -> np.ndar
     return picked
 
 
-def _extend(pairs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
+def _side_by_side(pairs: DataFrame, passages: DataFrame) -> DataFrame:
+    """One row per pair of passages, with its ``shifts``, its ``text`` and its ``source_text``."""
+    own, source = ["doc_id", "passage"], ["source_id", "source_passage"]
+    # Without ``distinct``, repeated rows on both sides would multiply.
+    texts = passages.drop("starts").repartition(*own).distinct()
+    sources = texts.selectExpr("doc_id AS source_id", "passage AS source_passage", "text AS source_text")
+    shifts = pairs.repartition(*own).groupBy(*own, *source).agg(F.collect_list("shift").alias("shifts"))
+    copies = shifts.join(texts, own)
+    origin = {"origin": F.xxhash64(*source)}
+    if hot := hot_keys(pairs.withColumns(origin), "origin"):
+        return salted_join(copies.withColumns(origin), sources.withColumns(origin), ["origin", *source], hot=hot)
+    return copies.join(sources, source)
+
+
+def _extend(side_by_side: DataFrame, window: int) -> DataFrame:
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch["text"], _EXTENSION_BATCH_BYTES):
                 yield _equal_runs(batch[part], window)
 
-    # Without ``distinct``, repeated rows on both sides would multiply.
-    texts = passages.drop("starts").repartition("doc_id", "passage").distinct()
-    sources = texts.selectExpr("doc_id AS source_id", "passage AS source_passage", "text AS source_text")
-    side_by_side = pairs.join(texts, ["doc_id", "passage"]).join(sources, ["source_id", "source_passage"])
     return side_by_side.mapInArrow(
         extend, "doc_id bigint, text_hash bigint, source_id bigint, start int, end int, source_start int"
     )

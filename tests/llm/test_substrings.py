@@ -2,6 +2,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.llm import buckets, substrings
 from reelmart.llm.queries import substring_dedup
@@ -52,6 +53,20 @@ def test_a_passage_in_all_documents_of_a_batch_sends_two_probes_per_block():
     assert (len(sent), len(settled)) == (2 * 10, 500 * 10)
 
 
+def test_the_copies_of_one_passage_are_compared_by_many_tasks(spark, as_if_large, uncoalesced, monkeypatch):
+    sizes, extend = [], substrings._extend
+
+    def counting(side_by_side, window):
+        sizes.extend(size for _, size in side_by_side.groupBy(F.spark_partition_id()).count().collect())
+        return extend(side_by_side, window)
+
+    monkeypatch.setattr(substrings, "_extend", counting)
+    rows = [(doc_id, " ".join(numbered("p", 20))) for doc_id in range(400)]
+    found = substrings.find_repeats(frame(spark, rows, DOCUMENTS)).select("doc_id", "start", "end")
+    assert rows_of(found) == [(doc_id, 0, 20) for doc_id in range(1, 400)]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_odd_rows_and_white_space_stay_as_they_are(spark, odd_documents):
     copy = frame(spark, [(2**62 + 1, f"\n Own\twords {LONG_TEXT}\nend \n")] * 2, DOCUMENTS)
     found = substrings.remove_repeats(odd_documents.unionByName(copy, allowMissingColumns=True))
