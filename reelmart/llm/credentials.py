@@ -72,7 +72,10 @@ def scan(
     policy: OwnershipPolicy = OwnershipPolicy(),
     detectors: tuple[Detector, ...] = DETECTORS,
 ) -> DataFrame:
-    """One row per candidate: (doc_id, kind, start, end, secret_start, secret_hash, n_repositories, n_owners, verdict).
+    """One row per candidate, with its place, the hash of its secret, how widely that is held, and a verdict.
+
+    The columns are doc_id, text_hash, kind, start, end, secret_start, secret_hash, n_repositories, n_owners and
+    verdict. ``text_hash``, the ``xxhash64`` of the text, tells apart documents that share an id or have none.
 
     ``repository`` and ``owner`` name columns; null counts as one more value of each. ``start`` and ``end`` span the
     match in code points, and the secret itself runs from ``secret_start`` to ``end``. The verdict is EXAMPLE for a
@@ -82,7 +85,9 @@ def scan(
     text = or_empty("text")
     found = F.concat(*(_candidates(text, detector, policy) for detector in detectors))
     holders = F.col(repository).alias("repository"), F.col(owner).alias("owner")
-    candidates = materialize(documents.select("doc_id", *holders, F.inline(found)).distinct())
+    # Hashed first: beside ``inline``, Spark would hash the text again for each of its candidates.
+    hashed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), *holders, "text")
+    candidates = materialize(hashed.select("*", F.inline(found)).drop("text").distinct())
     # In three steps, so that a value in a third of all repositories is counted by all tasks together.
     ownership = (
         candidates.select("secret_hash", "owner", "repository")
@@ -97,7 +102,7 @@ def scan(
     )
     verdict = F.when(is_example, EXAMPLE).when(F.col("looks_real"), LIVE).otherwise(PLACEHOLDER)
     judged = salted_join(candidates, ownership, "secret_hash").withColumn("verdict", verdict)
-    return judged.select("doc_id", "kind", "start", "end", "secret_start", *ownership.columns, "verdict")
+    return judged.select("doc_id", "text_hash", "kind", "start", "end", "secret_start", *ownership.columns, "verdict")
 
 
 def _candidates(text: Column, detector: Detector, policy: OwnershipPolicy) -> Column:

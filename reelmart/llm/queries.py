@@ -112,16 +112,19 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return [span["start"], F.array_position(F.lit(kinds), span["kind"])]
 
     documents = read_documents(spark, data_dir)
-    is_basic, is_live = F.col("kind").isin(basic), F.col("verdict") == credentials.LIVE
+    is_basic = F.col("kind").isin(basic)
+    is_live, is_example = (F.col("verdict") == verdict for verdict in (credentials.LIVE, credentials.EXAMPLE))
     span = F.struct("kind", "start", "end")
-    findings = credentials.scan(documents, repository="doc_id", owner="source").groupBy("doc_id").agg(
-        F.collect_list(F.when(is_basic, span)).alias("base"),
-        F.collect_list(F.when(is_basic | is_live, span)).alias("spans"),
-        _listed(F.collect_list(F.when(is_live, span)), by_start).alias("live_spans"),
-        F.count_if(is_live).alias("n_live"),
-        F.count_if(F.col("verdict") == credentials.EXAMPLE).alias("n_copied_examples"),
+    scanned = credentials.scan(documents, repository="doc_id", owner="source")
+    findings = scanned.groupBy(F.struct("doc_id", "text_hash").alias("identity")).agg(
+        F.collect_set(F.when(is_basic, span)).alias("base"),
+        F.collect_set(F.when(is_basic | is_live, span)).alias("spans"),
+        _listed(F.collect_set(F.when(is_live, span)), by_start).alias("live_spans"),
+        F.size(F.collect_set(F.when(is_live, span))).cast("bigint").alias("n_live"),
+        F.size(F.collect_set(F.when(is_example, span))).cast("bigint").alias("n_copied_examples"),
     )
-    found = documents.select("doc_id").join(findings, "doc_id", "left")
+    rows = documents.selectExpr("doc_id", "struct(doc_id, xxhash64(text) AS text_hash) AS identity")
+    found = rows.join(findings, "identity", "left").drop("identity")
     found = found.fillna({"live_spans": "", "n_live": 0, "n_copied_examples": 0})
     found = found.withColumns({name: F.coalesce(name, F.array()) for name in ("base", "spans")})
     return _span_report(found, basic, by_start)

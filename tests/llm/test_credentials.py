@@ -5,7 +5,7 @@ import random
 from reelmart.llm.credentials import scan
 from reelmart.llm.queries import secret_scan
 from tests.catalogue import frame
-from tests.comparison import rows_of
+from tests.comparison import in_order, rows_of
 from tests.llm.brute_force import basic_secrets, digest, listed
 
 FILES = "doc_id bigint, repository string, owner string, text string"
@@ -57,6 +57,14 @@ def test_an_opaque_string_is_reported_only_if_it_has_few_owners(spark, tmp_path)
     assert rows_of(found) == [(0, "opaque:0:42", 0), (1, "", 1), (2, "", 1), (3, "", 1)]
 
 
+def test_rows_that_share_an_id_or_have_none_get_the_spans_of_their_own_text(spark, tmp_path):
+    key, word = "AKIA" + made_up("key", 16), f"token={made_up('word', 10)}"
+    rows = [(None, key, "a"), (None, None, "a"), (1, key, "a"), (1, word, "a"), (2, word, "a"), (2, word, "b")]
+    frame(spark, rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_scan(spark, str(tmp_path)).select("doc_id", "spans")
+    assert rows_of(found) == in_order((doc_id, listed(basic_secrets(text))) for doc_id, text, _ in rows)
+
+
 def test_odd_rows_hold_no_secret(odd_documents):
     assert scan(odd_documents, "start", "lang").isEmpty() and scan(odd_documents.limit(0), "key", "key").isEmpty()
 
