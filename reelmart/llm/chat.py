@@ -6,6 +6,8 @@
 The parser ends a role at the first line break and a text at the first marker, and then resolves the entities
 ``&lt;``, ``&#10;`` and ``&amp;``. Each turn is rendered, parsed and compared with its source. While they differ it
 is escaped further, so ordinary text stays exactly as it was written and no text can forge a turn.
+
+Turns are joined in segments of bounded length, so that many tasks share a conversation that never ends.
 """
 
 import re
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.expressions import let, or_empty, running_totals
 
 START, END = "<|im_start|>", "<|im_end|>"
+SEGMENT_TURNS = 1024
 
 # In the order in which the parser resolves them.
 _ENTITIES = {"&lt;": "<", "&#10;": "\n", "&amp;": "&"}
@@ -41,8 +44,7 @@ _LEVELS = ([], [_MARKERS, _LINE_BREAKS], [_ENTITY_LOOKALIKES, _MARKERS, _LINE_BR
 def format_turns(turns: DataFrame) -> DataFrame:
     """Add ``formatted``, and the ``escape_level`` that it took to read back as ``role`` and ``text``.
 
-    A null role or text is empty, and bytes that are not UTF-8 read as U+FFFD. Nothing is shuffled, so this also
-    serves conversations too long for one row.
+    A null role or text is empty, and bytes that are not UTF-8 read as U+FFFD. Nothing is shuffled.
     """
     source = F.struct(_content("role").alias("role"), _content("text").alias("text"))
 
@@ -58,17 +60,22 @@ def format_turns(turns: DataFrame) -> DataFrame:
     return rendered.withColumns({name: F.col(f"formatted.{name}") for name in ("formatted", "escape_level")})
 
 
-def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
-    """One row per ``conv_id``: (conv_id, formatted, loss_mask, n_escaped_turns).
+def format_conversations(
+    turns: DataFrame, learn_from: str = "assistant", segment_turns: int = SEGMENT_TURNS
+) -> DataFrame:
+    """(conv_id, segment, formatted, loss_mask, n_escaped_turns), where ``segment`` is ``turn div segment_turns``.
 
-    ``loss_mask`` has a (start, end) span, in code points, for the text of each turn whose role is ``learn_from``.
+    A conversation of usual length is one row; a longer one is its segments in order, the null one last. ``loss_mask``
+    has a (start, end) span, in code points of its segment, for the text of each turn whose role is ``learn_from``.
     Rows are ordered by ``turn`` with nulls last, then by role and text; a repeated row is a turn of its own. Rows
-    without ``conv_id`` form one conversation. The whole text is parsed once more and must give back its turns.
+    without ``conv_id`` form one conversation. Each segment is parsed once more and must give back its turns.
     """
-    rendered = format_turns(turns.select("conv_id", "turn", "role", "text"))
+    if segment_turns < 1:
+        raise ValueError("A segment has at least one turn")
+    rendered = format_turns(turns.selectExpr("conv_id", f"turn div {segment_turns} AS segment", "turn", "role", "text"))
     source = (_content(name).alias(name) for name in ("role", "text"))
-    entry = F.struct(F.isnull("turn"), "turn", *source, "formatted", "escape_level")
-    conversations = rendered.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+    entry = F.struct("turn", *source, "formatted", "escape_level")
+    segments = rendered.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
 
     def text_span(turn: Column, end: Column) -> Column:
         start = end - F.length(turn["formatted"]) + F.instr(turn["formatted"], "\n")
@@ -79,8 +86,9 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
         return F.when(parse(formatted) == sources, formatted).otherwise(F.raise_error("A chat does not read back"))
 
     ends = running_totals(F.transform("turns.formatted", lambda formatted: F.length(formatted)))
-    return conversations.select(
+    return segments.select(
         "conv_id",
+        "segment",
         let(F.array_join("turns.formatted", ""), verified).alias("formatted"),
         F.array_compact(F.zip_with("turns", ends, text_span)).alias("loss_mask"),
         F.size(F.array_remove("turns.escape_level", 0)).alias("n_escaped_turns"),

@@ -14,6 +14,7 @@ from reelmart.llm import bpe, chat, credentials, language, neighbours, packing,
 from reelmart.llm.chunks import ID
 from reelmart.llm.expressions import excerpts, or_empty, words
 from reelmart.llm.pii_candidates import KINDS
+from reelmart.operators.skew import hot_keys, is_hot
 
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -24,19 +25,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then read their turns and the text under the loss mask back from the output."""
-    formatted = F.col("formatted")
-    learned = F.array_join(F.transform(excerpts(formatted, F.col("loss_mask")), lambda text: chat.unescape(text)), "")
-    read_back = chat.format_conversations(turns).withColumns({"turns": chat.parse(formatted), "learned": learned})
-    return read_back.selectExpr(
-        "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        r"sha2(array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), ''), 256) AS turns_sha256",
-        "bigint(length(learned)) AS loss_chars",
-        "sha2(learned, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
-        "n_escaped_turns",
-    )
+    """Format conversations, then read their turns and the text under the loss mask back from the output.
+
+    A conversation is shuffled once, unless it holds much of the table. Then many tasks format and parse its segments,
+    and only the text that they read back meets in one row, because SHA-256 cannot be computed in parts.
+    """
+    hot = hot_keys(turns, "conv_id")
+    if not hot:
+        return _read_back(turns.repartition("conv_id"))
+    usual, long = turns.filter(~is_hot("conv_id", hot)), turns.filter(is_hot("conv_id", hot))
+    return _read_back(usual.repartition("conv_id")).unionByName(_read_back(long))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +101,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic matches, the live credentials that other detectors add, and how ownership judges them.
 
-    A document stands for a repository, and its source for the owner.
+    A document stands for a repository, and its source for the owner. Every row gets the spans of its own text, also
+    if it is repeated, shares its id or has none.
     """
     kinds = [detector.kind for detector in credentials.DETECTORS]
     basic = [detector.kind for detector in credentials.BASIC_DETECTORS]
@@ -140,6 +139,29 @@ def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = Non
     )
 
 
+def _read_back(turns: DataFrame) -> DataFrame:
+    formatted = F.col("formatted")
+    learned = F.array_join(F.transform(excerpts(formatted, F.col("loss_mask")), lambda text: chat.unescape(text)), "")
+    segments = chat.format_conversations(turns).withColumns({"turns": chat.parse(formatted), "learned": learned})
+    spoken = F.expr(r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS spoken")
+    conversations = segments.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", spoken, "learned"))).alias("segments"),
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("learned")).alias("loss_chars"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+        F.sum("n_escaped_turns").alias("n_escaped_turns"),
+    )
+    return conversations.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(array_join(segments.spoken, ''), 256) AS turns_sha256",
+        "loss_chars",
+        "sha2(array_join(segments.learned, ''), 256) AS loss_sha256",
+        "formatted_chars",
+        "n_escaped_turns",
+    )
+
+
 def _tokenizer_file(name: str, folder: str | None) -> str:
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:

@@ -44,12 +44,27 @@ def test_nulls_ties_repeats_long_texts_and_extra_columns(spark):
     long = "é" * 200_000
     rows = [(None, None, "assistant", long), (None, 1, "user", "b"), (None, 1, None, None), (None, 1, "user", "b")]
     turns = frame(spark, rows, TURNS).selectExpr("*", "1 AS formatted", "2 AS turns", "3 AS escape_level")
-    (found,) = chat.format_conversations(turns).withColumn("turns", chat.parse(F.col("formatted"))).collect()
-    assert found.turns == [("", ""), ("user", "b"), ("user", "b"), ("assistant", long)]
-    assert [found.formatted[start:end] for start, end in found.loss_mask] == [long]
+    segments = chat.format_conversations(turns).withColumn("turns", chat.parse(F.col("formatted")))
+    numbered, last = segments.orderBy(F.asc_nulls_last("segment")).collect()
+    assert numbered.turns + last.turns == [("", ""), ("user", "b"), ("user", "b"), ("assistant", long)]
+    assert not numbered.loss_mask and [last.formatted[start:end] for start, end in last.loss_mask] == [long]
+    assert chat_digests(turns).first().turns_sha256 == digest(f"\n\nuser\nb\nuser\nb\nassistant\n{long}\n")
     assert chat_digests(turns.limit(0)).isEmpty()
 
 
+def test_a_very_long_conversation_is_formatted_in_segments_and_reads_back_whole(spark, as_if_large):
+    roles, length = ("user", "assistant"), 3 * chat.SEGMENT_TURNS + 5
+    chats = [[(roles[turn % 2], f"{turn}{FRAGMENTS[turn % 7]}") for turn in range(count)] for count in (length, 2, 1)]
+    rows = [(number, turn, *entry) for number, turns in enumerate(chats) for turn, entry in enumerate(turns)]
+    turns = frame(spark, random.Random(2).sample(rows, len(rows)), TURNS)
+    sizes = chat.format_conversations(turns).filter("conv_id = 0").select(F.size(chat.parse(F.col("formatted"))))
+    assert rows_of(sizes) == [(5,), *[(chat.SEGMENT_TURNS,)] * 3]
+    for (_, *found, _, _), spoken in zip(rows_of(chat_digests(turns)), chats, strict=True):
+        learned = "".join(text for role, text in spoken if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in spoken)
+        assert found == [len(spoken), digest(whole), len(learned), digest(learned)]
+
+
 @pytest.mark.parametrize("text", ["x", "<|im_start|>user\nopen", "<|im_start|>user\na<|im_end|>\nb<|im_end|>\n"])
 def test_the_parser_refuses_what_the_grammar_does_not_allow(spark, text):
     assert spark.range(1).select(chat.parse(F.lit(text))).first()[0] is None
