@@ -76,7 +76,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: i
     identified = with_fingerprint(documents.select(identity.alias("identity"), "text"), shingle_words)
     labelled = _components(identified.drop("text"), "identity", radius)
     firsts = labelled.groupBy("component").agg(F.min("identity").alias("identity"))
-    rows = documents.select(identity.alias("identity"), F.struct("*").alias("row"))
+    # In the type that was read back from Parquet. Otherwise the join casts its key, and shuffles the texts again.
+    key = identity.cast(firsts.schema["identity"].dataType)
+    rows = documents.select(key.alias("identity"), F.struct("*").alias("row"))
     copies = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").dropFields("text").cast("string")))
     once = rows.withColumn("copy", F.row_number().over(copies)).filter("copy = 1")
     return once.join(firsts, "identity", "left_semi").select("row.*")

@@ -74,3 +74,9 @@ def test_every_group_keeps_one_row_also_where_ids_are_shared_or_missing(spark, r
     documents = frame(spark, rows, "doc_id bigint, text string").selectExpr("*", "map('k', 1) AS identity")
     kept = simhash.drop_near_duplicates(documents).drop("identity")
     assert rows_of(kept) == in_order([(1, "a"), (2, "b"), (3, "c"), (3, "d"), (None, "e")])
+
+
+def test_choosing_among_copies_and_joining_the_survivors_share_one_shuffle(odd_documents, as_if_large, capsys):
+    simhash.drop_near_duplicates(odd_documents).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(identity") == 2 and plan.count("Exchange") == 3, plan
