@@ -3,7 +3,8 @@
 The answers have the columns of ``search_hits``, so that cleaning can join them and never waits for a network.
 
 Spark finds, numbers and completes the movies. The service sets the pace of the asking, so one task at a time does
-that, for a bounded wave of batches; only thus can requests and errors be counted exactly.
+that, for a bounded wave of batches; only thus can requests and errors be counted exactly. As waves cannot overlap,
+each is a single task that reads only its own titles and writes its answers where they stay.
 """
 
 import logging
@@ -12,9 +13,10 @@ from collections.abc import Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,7 +26,7 @@ from reelmart.operators.ordering import with_row_number
 from reelmart.plans.cleaning import deduplicate, fill_release_dates, money_from_hits, typed_movies
 from reelmart.schemas import SEARCH_HITS
 from reelmart.sources.title_search import TitleSearch
-from reelmart.storage.scratch import materialize, scratch_scope
+from reelmart.storage.scratch import materialize, scratch_folder
 from reelmart.storage.shipping import ship_package
 from reelmart.storage.store import TableStore
 
@@ -54,23 +56,26 @@ def look_up_titles(
     ship_package(store.spark)
     movies = deduplicate(typed_movies(raw_movies))
     incomplete = materialize(movies.filter("release_date IS NULL OR budget = 0 OR revenue = 0"))
-    questions = materialize(_questions(incomplete, store.read(ANSWERS, _ANSWERS_SCHEMA), batch_size))
-    first, last = questions.selectExpr("nvl(min(batch_no), 1)", "nvl(max(batch_no), 0)").first()
     errors = 0
-    for start in range(first, last + 1, wave_batches):
-        wave = questions.filter(F.col("batch_no").between(start, start + wave_batches - 1))
+    for wave in _waves(incomplete, store.read(ANSWERS, _ANSWERS_SCHEMA), batch_size, wave_batches):
         errors += _ask_and_save(wave, search, store, MAX_CONNECTION_ERRORS - errors)
         if errors >= MAX_CONNECTION_ERRORS:
             raise ServiceUnavailableError(f"Stopped after {errors} connection errors")
     return _completed(incomplete, store.read(ANSWERS, _ANSWERS_SCHEMA))
 
 
-def _questions(incomplete: DataFrame, answered: DataFrame, batch_size: int) -> DataFrame:
-    titles = incomplete.select("title").join(answered, "title", "left_anti")
+def _waves(incomplete: DataFrame, answered: DataFrame, batch_size: int, wave_batches: int) -> Iterator[DataFrame]:
+    """The unanswered titles as (batch_no, log_no, title), numbered on from the answers, in one folder per wave."""
+    spark, folder = incomplete.sparkSession, scratch_folder(incomplete.sparkSession)
+    titles = with_row_number(incomplete.select("title").join(answered, "title", "left_anti"), "position", ["title"])
     logged, batches = answered.selectExpr("nvl(max(log_no), 0)", "nvl(max(batch_no), 0)").first()
-    return with_row_number(titles, "position", ["title"]).selectExpr(
+    questions = titles.selectExpr(
         f"(position - 1) div {batch_size} + {batches + 1} AS batch_no", f"position + {logged} AS log_no", "title"
     )
+    placed = questions.withColumn("wave", F.expr(f"(batch_no - {batches + 1}) div {wave_batches}"))
+    placed.write.partitionBy("wave").parquet(folder)
+    for wave in range(placed.selectExpr("nvl(max(wave) + 1, 0)").first()[0]):
+        yield spark.read.schema(questions.schema).parquet(f"{folder}/wave={wave}")
 
 
 def _completed(incomplete: DataFrame, answers: DataFrame) -> DataFrame:
@@ -81,19 +86,24 @@ def _completed(incomplete: DataFrame, answers: DataFrame) -> DataFrame:
 
 def _ask_and_save(wave: DataFrame, search: TitleSearch, store: TableStore, errors_allowed: int) -> int:
     """Publish the batches of the wave that were finished, and return the number of connection errors."""
-    schema = StructType.fromDDL(f"{_ANSWERS_SCHEMA}, connection_error string")
+    schema, troubles = StructType.fromDDL(f"{_ANSWERS_SCHEMA}, connection_error string"), Observation()
     ask = partial(_ask, search=search, errors_allowed=errors_allowed, schema=to_arrow_schema(schema))
-    with scratch_scope(store.spark):
-        outcome = materialize(wave.repartition(1).sortWithinPartitions("log_no").mapInArrow(ask, schema))
-        answers = outcome.filter("connection_error IS NULL").drop("connection_error")
-        store.publish({ANSWERS: store.write(ANSWERS, answers, append=True)})
-        troubles = outcome.filter("failure IS NOT NULL OR connection_error IS NOT NULL").collect()
-    for trouble in troubles:
-        if trouble.failure:
-            log.warning("The lookup of %r failed and counts as no hit: %s", trouble.title, trouble.failure)
-        else:
-            log.warning("Connection error: %s", trouble.connection_error)
-    return sum(not trouble.failure for trouble in troubles)
+    outcome = (
+        wave.coalesce(1)
+        .sortWithinPartitions("log_no")
+        .mapInArrow(ask, schema)
+        .observe(troubles, F.expr("count(failure) AS failures"), F.expr("collect_list(connection_error) AS errors"))
+    )
+    saved = store.write(ANSWERS, outcome.filter("connection_error IS NULL").drop("connection_error"), append=True)
+    store.publish({ANSWERS: saved})
+    failures, errors = itemgetter("failures", "errors")(troubles.get)
+    if failures:
+        _, added = saved.split_last()
+        for failed in store.open(added).filter("failure IS NOT NULL").collect():
+            log.warning("The lookup of %r failed and counts as no hit: %s", failed.title, failed.failure)
+    for error in errors:
+        log.warning("Connection error: %s", error)
+    return len(errors)
 
 
 def _ask(
@@ -102,15 +112,18 @@ def _ask(
     """The answers of each batch that can be finished, then one row per connection error."""
     caller = _Caller(search, errors_allowed)
     questions = (question for chunk in chunks for question in chunk.to_pylist())
-    for _, batch in groupby(questions, key=lambda question: question["batch_no"]):
+    for _, batch in groupby(questions, key=itemgetter("batch_no")):
         if (answers := caller.answer_all(batch)) is None:
             break
-        yield pa.RecordBatch.from_pylist(answers, schema)
-    yield pa.RecordBatch.from_pylist([{"connection_error": error} for error in caller.errors], schema)
+        yield pa.RecordBatch.from_struct_array(pa.array(answers, pa.struct(schema)))
+    yield pa.RecordBatch.from_pylist([{"connection_error": error} for error in caller.errors[:errors_allowed]], schema)
 
 
 class _Caller:
-    """Keeps CONCURRENT_REQUESTS going while the service answers, and otherwise only as many as may still fail."""
+    """Keeps CONCURRENT_REQUESTS going while the service answers, and otherwise only as many as may still fail.
+
+    Requests run in lanes: threads that fetch their next title themselves, which costs far less than handing it over.
+    """
 
     def __init__(self, search: TitleSearch, errors_allowed: int):
         self._search, self._errors_allowed = search, errors_allowed
@@ -119,24 +132,34 @@ class _Caller:
 
     def answer_all(self, questions: Iterable[dict]) -> list[dict] | None:
         """An answer to every question, or None once the allowed errors are used up."""
-        waiting, running, answers = deque(questions), {}, []
+        waiting, lanes, answers = deque(questions), set(), []
         with ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
-            while waiting or running:
-                limit = CONCURRENT_REQUESTS if self._is_answering else self._errors_allowed - len(self.errors)
-                while waiting and len(running) < limit:
-                    question = waiting.popleft()
-                    running[pool.submit(self._answer, question["title"])] = question
-                for request in wait(running, return_when=FIRST_COMPLETED).done:
-                    question, error = running.pop(request), request.exception()
-                    self._is_answering = error is None
-                    if error is None:
-                        answers.append({**question, "hit_rank": 1, **request.result()})
-                        continue
-                    waiting.append(question)
-                    self.errors.append(repr(error))
-                    if len(self.errors) == self._errors_allowed:
-                        return None
-        return answers
+            while (errors_left := self._errors_allowed - len(self.errors)) > 0:
+                if not lanes and not waiting:
+                    return answers
+                limit = CONCURRENT_REQUESTS if self._is_answering else errors_left
+                while waiting and len(lanes) < limit:
+                    lanes.add(pool.submit(self._run_lane, waiting, answers))
+                lanes = wait(lanes, return_when=FIRST_COMPLETED).not_done
+        return None
+
+    def _run_lane(self, waiting: deque[dict], answers: list[dict]) -> None:
+        """Ask until no title waits, or until the service fails or comes back, which changes how many lanes may run."""
+        while len(self.errors) < self._errors_allowed:
+            try:
+                question = waiting.popleft()
+            except IndexError:
+                return
+            try:
+                answers.append({**question, "hit_rank": 1, **self._answer(question["title"])})
+            except BaseException as error:
+                self._is_answering = False
+                self.errors.append(repr(error))
+                waiting.append(question)
+                return
+            if not self._is_answering:
+                self._is_answering = True
+                return
 
     def _answer(self, title: str) -> dict:
         try:

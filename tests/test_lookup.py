@@ -3,13 +3,15 @@
 import io
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 from urllib.error import HTTPError, URLError
 
 import pytest
 
-from reelmart.jobs.lookup import ANSWERS, MAX_CONNECTION_ERRORS, ServiceUnavailableError, look_up_titles
+from reelmart.jobs.lookup import ANSWERS, MAX_CONNECTION_ERRORS, ServiceUnavailableError, _Caller, look_up_titles
 from reelmart.schemas import RAW_MOVIES
 from reelmart.sources import title_search
 from reelmart.storage.store import TableStore
@@ -98,6 +100,45 @@ def test_a_bad_answer_is_logged_and_counts_as_no_hit(movies, tmp_path, caplog):
     assert "'A' failed" in caplog.text and "'B' failed" in caplog.text
 
 
+def test_each_further_wave_costs_one_spark_job(spark, movies, tmp_path):
+    def jobs(wave_batches: int) -> int:
+        context, output = spark.sparkContext, f"{tmp_path}/{wave_batches}"
+        context.setLocalProperty("spark.jobGroup.id", output)
+        try:
+            completed = look_up_titles(movies, service(tmp_path / "requests"), output, 1, wave_batches)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert rows_of(completed) == COMPLETED
+        return len(context.statusTracker().getJobIdsForGroup(output))
+
+    assert jobs(wave_batches=1) - jobs(wave_batches=6) == 5
+
+
+def test_threads_are_not_handed_their_titles_one_by_one():
+    titles = [f"Title {n:04}" for n in range(1000)]
+    with patch.object(ThreadPoolExecutor, "submit", autospec=True, side_effect=ThreadPoolExecutor.submit) as submit:
+        answers = _Caller(lambda title: None, MAX_CONNECTION_ERRORS).answer_all({"title": title} for title in titles)
+    assert sorted(answer["title"] for answer in answers) == titles
+    assert submit.call_count < 50
+
+
+def test_connection_errors_add_up_over_waves(spark, movies, tmp_path):
+    asked = set()
+
+    def search(title: str) -> dict | None:
+        if title not in asked:
+            asked.add(title)
+            raise ConnectionError("reset")
+        return None if title == "B" else FOUND
+
+    with pytest.raises(ServiceUnavailableError, match="after 5 connection errors"):
+        look_up_titles(movies, search, f"{tmp_path}/out", batch_size=1, wave_batches=3)
+    assert rows_of(TableStore(spark, f"{tmp_path}/out").read(ANSWERS).select("title")) == list(zip("ABCD"))
+    completed = look_up_titles(movies, service(tmp_path / "second"), f"{tmp_path}/out", batch_size=1, wave_batches=1)
+    assert rows_of(completed) == COMPLETED
+    assert (tmp_path / "second").read_text() == "EF"
+
+
 def test_http_search_takes_the_first_hit_and_its_details(monkeypatch):
     pages = {
         "https://films.invalid/search?q=A%2FB%20%26": {"results": [{"id": 7, "release_date": "2001-02-03"}, {"id": 8}]},
