@@ -1,16 +1,16 @@
 """Learn from older releases, and score the recent ones from budget, month, genres and companies alone."""
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.models.features import RIDGE, least_squares, linear_pipeline, with_track_record
 from reelmart.plans.links import dated_movies, with_genres
 from reelmart.schemas import COMPANIES
 from reelmart.sources.warehouse import Star
-from reelmart.storage.scratch import materialize
+from reelmart.storage.scratch import materialize, scratch_folder
 
 FIRST_SCORED_YEAR = 2018
 
@@ -54,4 +54,15 @@ def _score(movies: DataFrame, star: Star, first_scored_year: int, model: Estimat
     if older.isEmpty():
         return older.selectExpr("id", "label", "label AS score")
     fitted = linear_pipeline(["log_budget", "track_record"], model).fit(older)
-    return fitted.transform(recent).select("id", "label", score.alias("score"))
+    return _without_summary(movies.sparkSession, fitted).transform(recent).select("id", "label", score.alias("score"))
+
+
+def _without_summary(spark: SparkSession, fitted: PipelineModel) -> PipelineModel:
+    """``fitted`` with its model saved and loaded again, which leaves the training summary behind.
+
+    A summary can hold the session, and a session that has used an ``Observation`` cannot be sent to tasks.
+    """
+    *preparation, model = fitted.stages
+    folder = scratch_folder(spark)
+    model.save(folder)
+    return PipelineModel([*preparation, model.load(folder)])

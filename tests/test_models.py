@@ -5,6 +5,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from reelmart.models.forecasts import FIRST_SCORED_YEAR, predict_revenue, predict_success
@@ -88,6 +89,14 @@ def test_one_older_movie_is_enough_to_score_and_none_is_not(spark, odd_dir, pred
     assert predict(with_movies(spark, odd_dir, [recent])).isEmpty()
 
 
+def test_success_is_scored_in_a_session_that_has_observed_a_query(spark, odd_dir):
+    spark.range(1).observe(Observation(), F.count("id")).collect()
+    hit, flop = (27, None, 20170601, Decimal(4), Decimal(9)), (28, None, 20170701, Decimal(8), Decimal(2))
+    recent = (50, None, 20200601, Decimal(4), Decimal(5))
+    ((movie, is_success, chance),) = predict_success(with_movies(spark, odd_dir, [hit, flop, recent])).collect()
+    assert (movie, is_success) == (50, True) and 0.5 < chance <= 1
+
+
 def test_every_odd_movie_gets_a_positive_estimate_unless_no_budget_is_known(spark, odd_dir):
     estimated = by_movie(impute_budgets(Warehouse.from_extract(spark, odd_dir)))
     assert np.isfinite(np.log(estimated.estimated_budget)).all()
