@@ -1,12 +1,14 @@
 """The batch jobs: what they write, and what a stop, a restart and a second run leave behind."""
 
 import csv
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from reelmart.jobs import export
 from reelmart.jobs.clean import clean_delivery, read_cleaned_layer
@@ -17,7 +19,7 @@ from reelmart.jobs.model import build_star
 from reelmart.jobs.report import publish_views
 from reelmart.operators.constraints import ConstraintError
 from reelmart.plans.trends import revenue_yearly
-from reelmart.schemas import FACT_MOVIES, GENRES, STAR_TABLES
+from reelmart.schemas import FACT_MOVIES, GENRES, NAMED_FACETS, STAR_TABLES
 from reelmart.sinks.csv import append_csv_batches
 from reelmart.sources.batches import batch_records, read_batch_lines
 from reelmart.sources.delivery import Delivery, FileDelivery
@@ -143,6 +145,36 @@ def test_loading_twice_changes_nothing_and_leaves_no_staging_data(spark, star, w
     assert set(scratch.rglob("*")) == earlier_scratch
 
 
+@pytest.fixture
+def written_frames(monkeypatch) -> dict[str, DataFrame]:
+    """The frame from which each table was last written."""
+    frames, write = {}, TableStore.write
+
+    def watched(store, name, rows, **options):
+        frames[name] = rows
+        return write(store, name, rows, **options)
+
+    monkeypatch.setattr(TableStore, "write", watched)
+    return frames
+
+
+def test_links_too_many_to_broadcast_are_merged_without_a_copy(
+    spark, star, warehouse, finished, as_if_large, written_frames
+):
+    load_warehouse(star, warehouse)
+    for facet in NAMED_FACETS:
+        assert set(star[facet.bridge].inputFiles()) <= set(written_frames[facet.bridge.name].inputFiles())
+    assert content(Warehouse.from_store(warehouse)) == content(Warehouse.at(spark, f"{finished}/warehouse"))
+
+
+def test_a_few_links_spare_a_large_bridge_its_shuffle(spark, star, warehouse, configure, written_frames, capsys):
+    warehouse.replace({GENRES.bridge.name: spark.range(50_000).selectExpr("id AS movie_id", "3L AS genre_id")})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    load_warehouse(star, warehouse)
+    written_frames[GENRES.bridge.name].explain()
+    assert re.search(r"BroadcastHashJoin \[movie_id#\d+L\], \[movie_id#\d+L\], LeftSemi", capsys.readouterr().out)
+
+
 def test_stored_keys_keep_their_meaning(spark, finished):
     merged = Warehouse.at(spark, f"{finished}/warehouse")
     assert set(rows_of(merged[GENRES.dimension])) == {*catalogue.ROWS["wh_genres"], (10, "Comedy"), (11, "Noir")}
