@@ -28,18 +28,31 @@ def hot_keys(rows: DataFrame, column: str, read: Callable[[str], Column] = F.col
     They come heaviest first, and there can be no more than two per partition. ``read`` derives keys from the
     column, in the sample only.
     """
-    values = rows.select(column)
+    hot, _ = hot_and_copied_keys(rows, column, read)
+    return hot
+
+
+def hot_and_copied_keys(
+    rows: DataFrame, column: str, read: Callable[[str], Column] = F.col, varying: Sequence[str] = ()
+) -> tuple[list, list]:
+    """The ``hot_keys``, and from the same sample those of them whose exact copies alone may make them hot.
+
+    Rows that differ in the ``varying`` columns are no copies. Without such columns, any row may be one.
+    """
+    values = rows.select(column, *varying)
     if is_tiny(values):
-        return []
+        return [], []
     partitions = shuffle_partitions(rows.sparkSession)
-    sample = values.sample(SAMPLE_FRACTION, seed=0).select(read(column).alias("key"))
-    sizes = sample.rollup("key").agg(F.grouping("key").alias("is_total"), F.count("*").alias("size"))
+    sample = values.sample(SAMPLE_FRACTION, seed=0).select(read(column).alias("key"), *varying)
+    variants = (F.count_distinct(*varying) if varying else F.lit(0)).alias("variants")
+    sizes = sample.rollup("key").agg(F.grouping("key").alias("is_total"), F.count("*").alias("size"), variants)
     heaviest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(2 * partitions + 1)
     if not heaviest:
-        return []
+        return [], []
     total, *keys = heaviest
     least = max(MIN_HOT_ROWS * SAMPLE_FRACTION, total.size / partitions / 2)
-    return [row.key for row in keys if row.size >= least]
+    hot = [row for row in keys if row.size >= least]
+    return [row.key for row in hot], [row.key for row in hot if row.size - row.variants >= least]
 
 
 def is_hot(key: str, hot: Sequence) -> Column:
@@ -82,15 +95,20 @@ def salted_join(
     return many.join(few, [*keys, _SALT], how).drop(_SALT)
 
 
-def distinct_join(many: DataFrame, few: DataFrame, key: str, how: str, hot: Sequence | None = None) -> DataFrame:
-    """A ``salted_join`` of the distinct rows of ``many``. Both steps share one shuffle and one sort."""
+def distinct_join(
+    many: DataFrame, few: DataFrame, key: str, how: str, hot: Sequence | None = None, varying: Sequence[str] = ()
+) -> DataFrame:
+    """A ``salted_join`` of the distinct rows of ``many``. Both steps share one shuffle and one sort.
+
+    Reducing the copies of hot keys first takes a second pass over ``many``. If ``hot`` is left to be found, name
+    ``varying`` columns in which the rows of a key usually differ, and that pass is made only where copies abound.
+    """
     if fits_broadcast(few):
         return many.distinct().join(few, key, how)
-    if hot is None:
-        hot = hot_keys(many, key)
+    hot, copied = hot_and_copied_keys(many, key, varying=varying) if hot is None else (hot, hot)
     if not hot:
         return _sorted_distinct(many, [key]).join(few, key, how)
-    many, few = _salted(with_hot_reduced(many, key, hot, lambda rows: rows.distinct()), few, key, hot)
+    many, few = _salted(with_hot_reduced(many, key, copied, lambda rows: rows.distinct()), few, key, hot)
     return _sorted_distinct(many, [key, _SALT]).join(few, [key, _SALT], how).drop(_SALT)
 
 

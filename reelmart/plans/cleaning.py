@@ -152,7 +152,7 @@ def clean_lists(delivery: Delivery, *facets: Facet) -> DataFrame:
 
 def clean_ratings(documents: DataFrame, movies: DataFrame) -> DataFrame:
     """The distinct, flat rating documents of ``movies``."""
-    return distinct_join(flat_ratings(documents), movies.select("id"), "id", "left_semi")
+    return distinct_join(flat_ratings(documents), movies.select("id"), "id", "left_semi", varying=["last_rated"])
 
 
 def wide_movies(delivery: Delivery) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators import skew
+from reelmart.plans.cleaning import clean_ratings, flat_ratings
+from reelmart.storage.scratch import materialize
 from tests.catalogue import frame
 from tests.comparison import rows_of
 
@@ -70,6 +72,29 @@ def test_distinct_join_spreads_a_hot_key_and_its_exact_copies(spark):
     assert largest_share(skew.distinct_join(many, spark.range(9000).toDF("key"), "key", "inner", [0])) < 1 / 4
 
 
+def test_only_hot_keys_whose_rows_repeat_count_as_copied(spark):
+    varied, copies, unknown = [(1, n) for n in range(9)], [(None, 5)] * 8, [(2, None)] * 7
+    rows = frame(spark, [*varied, (1, 0), *copies, *unknown, (3, 1), (3, 1)], "key int, payload int")
+    assert skew.hot_and_copied_keys(rows, "key", varying=["payload"]) == ([1, None, 2], [None, 2])
+    assert skew.hot_and_copied_keys(rows, "key") == ([1, None, 2], [1, None, 2])
+    assert skew.hot_and_copied_keys(rows.limit(0), "key", varying=["payload"]) == ([], [])
+
+
+@pytest.mark.parametrize(
+    "last_rated, scans", [("id", 1), ("7L", 2), ("bigint(NULL)", 2)], ids=["popular", "resent", "undated"]
+)
+def test_ratings_are_read_twice_only_if_a_hot_movie_has_many_copies(spark, capsys, last_rated, scans):
+    summary = "named_struct('avg_rating', 3D, 'total_ratings', 1L, 'std_dev', double('NaN')) AS ratings_summary"
+    movie = "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 1 THEN id END AS movie_id"
+    numbers, movies = spark.range(9000).union(spark.range(30)), spark.range(8000)
+    documents = materialize(numbers.selectExpr(movie, summary, f"{last_rated} AS last_rated"))
+    cleaned = clean_ratings(documents, movies)
+    cleaned.explain()
+    assert capsys.readouterr().out.count("FileScan") == scans
+    assert rows_of(cleaned) == rows_of(flat_ratings(documents).distinct().join(movies, "id", "left_semi"))
+    assert largest_share(cleaned) < 1 / 4
+
+
 def test_distinct_lookup(many, few):
     assert rows_of(skew.distinct_lookup(many, few, "key")) == rows_of(many.join(few, "key").drop("key").distinct())
 
