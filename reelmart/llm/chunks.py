sequence_packing: shuffle token ids as smallints where they fit

Symptom: Packing shuffled 1.56 times its input, because every token id travelled in four bytes even when the vocabulary needs only two.
Evidence: On 0.51 GB the one exchange into the packing groups wrote and read 795 MB in both of two runs, with 34 MB of task memory and 0.80 GB of disk.
Fix: The tokenizer step also returns the ids as array<smallint>, which is shuffled in their place; ids from 65,536 on travel as before, and groups and output are unchanged.
Effect: at 0.6 GB of input CPU 449 -> 461 s, shuffle 0.95 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1995 -> 1892 s, shuffle 9.51 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 49 -> 43 s, peak JVM execution memory of a task 101 -> 68 MB; with hot keys, at 0.6 GB of input CPU 227 -> 256 s, shuffle 0.28 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,9 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmart.llm.ragged import binary_array, bytes_of
+from reelmart.llm.ragged import binary_array, bytes_of, offsets_of
 
 ID = np.dtype("<u4")
+# Spark's smallint is signed, so it holds the ids below 65,536 once they are shifted down by this much.
+SMALLINT_SHIFT = 1 << 15
 
 # Chunks that are first met after the memo has reached this size are tokenised again in every batch.
 MEMO_BYTES = 24 << 20
@@ -46,6 +48,21 @@ def chunks_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def to_smallints(token_ids: pa.Array) -> pa.Array:
+    """Each text's ids as a list of smallints, at half the size. All lists are null if an id is too large for that."""
+    ids = np.frombuffer(b"".join(token_ids.to_pylist()), ID)
+    if ids.max(initial=0) >= 2 * SMALLINT_SHIFT:
+        return pa.nulls(len(token_ids), pa.list_(pa.int16()))
+    lengths = pc.binary_length(token_ids).to_numpy() // ID.itemsize
+    return pa.ListArray.from_arrays(offsets_of(lengths), (ids - SMALLINT_SHIFT).astype(np.int16))
+
+
+def from_smallints(lists: pa.ChunkedArray) -> pa.Array:
+    """The reverse of ``to_smallints``. A null list stays null."""
+    packed = [None if short is None else (short.astype(ID) + SMALLINT_SHIFT).tobytes() for short in lists.to_numpy()]
+    return pa.array(packed, pa.binary())
+
+
 class ChunkEncoder:
     """Encodes texts by asking ``encode_chunks`` for the packed ids of the chunks that it has not met before."""
 

@@ -15,10 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.chunks import ID
+from reelmart.llm.chunks import ID, SMALLINT_SHIFT, from_smallints
 from reelmart.llm.runtime import text_bytes
 from reelmart.llm.tokenizing import tokenize
 from reelmart.operators.sizes import shuffle_partitions
@@ -51,9 +52,12 @@ class Placement(NamedTuple):
 def pack_texts(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096) -> DataFrame:
     """Tokenise ``text``, end every document with ``end_id``, and ``pack``. A null text is that id alone."""
     ended = F.concat("token_ids", F.lit(np.array(end_id, ID).tobytes())).alias("token_ids")
-    tokenized = tokenize(documents.select("doc_id", "text"), tokenizer_file).select("doc_id", ended)
+    short_end = F.lit(end_id - SMALLINT_SHIFT).try_cast("smallint")
+    short_ended = F.when(short_end.isNotNull(), F.concat("short_ids", F.array(short_end))).alias("short_ids")
+    tokenized = tokenize(documents.select("doc_id", "text"), tokenizer_file, short_ids="short_ids")
+    tokenized = tokenized.select("doc_id", ended, short_ended)
     expected_tokens = text_bytes(documents) // _BYTES_PER_TOKEN + documents.count()
-    return pack(tokenized, capacity, expected_tokens=expected_tokens)
+    return pack(tokenized, capacity, expected_tokens=expected_tokens, short_ids="short_ids")
 
 
 def pack(
@@ -61,6 +65,7 @@ def pack(
     capacity: int = 4096,
     cost: AttentionCost = AttentionCost(),
     expected_tokens: int | None = None,
+    short_ids: str | None = None,
 ) -> DataFrame:
     """One row per piece: (doc_id, start, length, doc_tokens, sequence_id, offset, token_ids).
 
@@ -68,6 +73,9 @@ def pack(
     or no sequence has room for it. Every row is packed, also a repeated one or one without id; a row without tokens
     gives no piece. Of equally long documents the smaller id is placed first, and other columns are ignored.
     Sequence ids are unique but have gaps. A rough ``expected_tokens`` saves a pass over the input.
+
+    ``short_ids`` names a column as ``tokenize`` adds it. Where that is not null, it is shuffled in place of
+    ``token_ids``, which are twice as large. The result is the same.
     """
     ship_package(documents.sparkSession)
     if expected_tokens is None:
@@ -75,15 +83,19 @@ def pack(
     groups = max(expected_tokens // (GROUP_SEQUENCES * capacity), 1)
     tasks = min(groups, shuffle_partitions(documents.sparkSession))
     items = (
-        documents.selectExpr("bigint(doc_id)", "token_ids", f"length(token_ids) div {ID.itemsize} AS doc_tokens")
+        documents.withColumn("short", F.col(short_ids) if short_ids else F.lit(None).cast("array<smallint>"))
+        .selectExpr("bigint(doc_id)", "token_ids", "short", f"length(token_ids) div {ID.itemsize} AS doc_tokens")
         .withColumn("start", F.expr(f"explode(if(doc_tokens > 0, sequence(0, doc_tokens - 1, {capacity}), NULL))"))
         .withColumn("token_ids", F.expr(f"substring(token_ids, start * {ID.itemsize} + 1, {capacity * ID.itemsize})"))
         .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "token_ids"), F.lit(groups)))
         .withColumn("task", F.expr(f"int(group % {tasks})"))
+        .withColumn("token_ids", F.expr("if(short IS NULL, token_ids, NULL)"))
+        .withColumn("short", F.expr(f"slice(short, int(start) + 1, {capacity})"))
     )
 
     def pack_group(group: pa.Table) -> pa.Table:
-        return _packed(group, capacity, cost)
+        token_ids = pc.coalesce(group["token_ids"], from_smallints(group["short"]))
+        return _packed(group.drop_columns(["token_ids", "short"]).append_column("token_ids", token_ids), capacity, cost)
 
     # Dealt in turn: by hash, some tasks would get several times their share of the groups.
     return items.repartitionById(tasks, "task").groupBy("task", "group").applyInArrow(pack_group, _PIECES)

@@ -8,9 +8,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelmart.llm.chunks import ID, ChunkEncoder
+from reelmart.llm.chunks import ID, ChunkEncoder, to_smallints
 from reelmart.llm.runtime import on_texts
 
 # A call costs as much as a short word does, so words are sent in groups with this one between them.
@@ -20,15 +21,28 @@ _WORDS_PER_CALL = 100
 _TRIAL_TEXT = "  It's 1984,isn't it?  Zoé said:\t“yes ” (twice) ...\n\n e.g. snake_case, a-b <|endoftext|> 東京 \n"
 
 
-def tokenize(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+def tokenize(documents: DataFrame, tokenizer_file: str, short_ids: str | None = None) -> DataFrame:
     """Add ``token_ids``, packed as in ``chunks``. Special tokens are neither added nor recognised in the text.
 
-    A null text has no ids. The file is read where the application starts.
+    A null text has no ids. The file is read where the application starts. ``short_ids`` names a further column to
+    add, with the same ids as ``chunks.to_smallints`` gives them.
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    encoded = on_texts(spark, lambda texts: _encoder(definition.value)(texts), "binary")
-    return documents.withColumn("token_ids", encoded)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return _encoder(definition.value)(texts)
+
+    if not short_ids:
+        return documents.withColumn("token_ids", on_texts(spark, encode, "binary"))
+    # One function gives both, because a second would take another Python worker in every task.
+    both = on_texts(spark, lambda texts: _with_smallints(encode(texts)), "packed binary, short array<smallint>")
+    columns = {"token_ids": F.col("_ids.packed"), short_ids: F.col("_ids.short")}
+    return documents.withColumn("_ids", both).withColumns(columns).drop("_ids")
+
+
+def _with_smallints(packed: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays([packed, to_smallints(packed)], ["packed", "short"])
 
 
 @lru_cache(maxsize=1)

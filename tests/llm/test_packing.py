@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -76,6 +77,39 @@ def test_odd_rows(odd_documents, tokenizer_dir):
     assert [piece.token_ids for piece in pieces if piece.doc_id in (1, 2, 3)] == [packed([2])] * 3
 
 
+@pytest.mark.parametrize("end_id", [2, 65_535, 65_536])
+def test_short_ids_change_no_piece(odd_documents, tokenizer_dir, monkeypatch, end_id):
+    monkeypatch.setattr(packing, "GROUP_SEQUENCES", 4)
+    file = f"{tokenizer_dir}/{PACKING_TOKENIZER}"
+    pieces = rows_of(packing.pack_texts(odd_documents, file, end_id, capacity=64))
+    pack = packing.pack
+    monkeypatch.setattr(packing, "pack", lambda *args, short_ids, **options: pack(*args, **options))
+    assert pieces == rows_of(packing.pack_texts(odd_documents, file, end_id, capacity=64))
+
+
+@pytest.mark.parametrize("large_types", ["false", "true"])
+def test_ids_too_large_for_smallints_are_packed_with_the_others(spark, configure, tmp_path, large_types):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    configure({"spark.sql.execution.arrow.useLargeVarTypes": large_types})
+    numbers = Tokenizer(models.WordLevel({str(number): number for number in range(65_537)}, unk_token="0"))
+    numbers.pre_tokenizer = pre_tokenizers.Whitespace()
+    numbers.save(file := f"{tmp_path}/numbers.json")
+    ids = [[0, 32_767, 32_768, 65_535], [1, 65_536], []]
+    documents = frame(spark, enumerate(" ".join(map(str, each)) for each in ids), "doc_id bigint, text string")
+    lengths = tokenize(documents, file, short_ids="short").selectExpr("doc_id", "array_size(short)")
+    assert rows_of(lengths) == [(0, 4), (1, None), (2, 0)]
+    pieces = packing.pack_texts(documents, file, end_id=2).select("doc_id", "token_ids")
+    assert rows_of(pieces) == [(doc_id, packed([*each, 2])) for doc_id, each in enumerate(ids)]
+
+
+def test_ids_are_shuffled_once_and_in_full_width_only_where_they_have_no_short_form(
+    odd_documents, tokenizer_dir, capsys
+):
+    packing.pack_texts(odd_documents, f"{tokenizer_dir}/{PACKING_TOKENIZER}", end_id=2).explain()
+    (shuffled,) = re.findall(r"Exchange .*\n(.*)", capsys.readouterr().out)
+    assert re.search(r"if \(isnull\(short#\d+\)\) .* else null AS token_ids", shuffled)
+
+
 def test_whole_table(spark, small_dir, tokenizer_dir):
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{PACKING_TOKENIZER}")
     texts = read_documents(spark, small_dir).select("doc_id", "text").collect()
